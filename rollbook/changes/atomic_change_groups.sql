@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT DISTINCT seq, group_id,
            CASE WHEN kind = 'first_name'
-                THEN usuario.id_usuario IS NOT NULL AND (new_value IS NULL OR length(new_value) > 100)
+                THEN usuario.id_usuario IS NOT NULL
+                     AND (new_value IS NULL OR length(new_value) > 100)
                 ELSE change.id_usuario IN (SELECT usuario_id FROM credencial_acceso)
                      AND (new_value IS NULL
                           OR lower(strip_accents(new_value)) NOT IN ('activo', 'inactivo')

@@ -59,7 +59,8 @@ def guard_credential_updates(
     store = Store(spark, data_dir, store_dir)
     with store.commit("guard_credential_updates", ACCOUNT_CHANGES) as draft:
         feed = draft.read(ACCOUNT_CHANGES)
-        changes = materialize(judge_credential_changes(draft, feed, "credential_status", how="left"))
+        changes = judge_credential_changes(draft, feed, "credential_status", how="left")
+        changes = materialize(changes)
         judged = changes.where("credential_estado IS NOT NULL")
         updates = rules.per_credential(judged, rules.credential_status_write())
         draft.replace(CREDENTIALS, update_by_key(draft.read(CREDENTIALS), updates, "usuario_id"))

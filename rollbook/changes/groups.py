@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.changes import rules
 from rollbook.changes.credentials import judge_credential_changes
+from rollbook.operators.constraints import refuse
 from rollbook.operators.joins import lookup, union_all
 from rollbook.operators.updates import update_by_key
 from rollbook.operators.writes import quarantine
@@ -34,8 +35,7 @@ def atomic_change_groups(
             "group_id", "'group:rolled_back' AS failure"
         )
         decided = lookup(judged, failed_groups.distinct(), "group_id")
-        decided = decided.withColumn("reason", F.coalesce("reason", "failure")).drop("failure")
-        decided = materialize(decided)
+        decided = materialize(refuse(decided, "failure"))
         new_names = rules.per_user(decided, rules.user_write("first_name"))
         new_statuses = rules.per_credential(decided, rules.credential_status_write())
         draft.replace(USERS, update_by_key(users, new_names, "id_usuario"))

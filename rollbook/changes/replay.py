@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.changes import rules
-from rollbook.functions.status import ACTIVE, INACTIVE, is_active, is_inactive, status_of
+from rollbook.functions.status import (
+    ACTIVE,
+    INACTIVE,
+    breaks_status_rule,
+    is_active,
+    is_inactive,
+    status_of,
+)
 from rollbook.functions.times import instant, wall_clock
 from rollbook.operators.accounts import join_accounts
 from rollbook.operators.constraints import is_accepted
@@ -29,13 +36,12 @@ def replay_account_changes(
     """
     store = Store(spark, data_dir, store_dir)
     user_kinds = ("first_name", "user_status")
-    kinds = (*user_kinds, *rules.CREDENTIAL_KINDS)
     with store.commit("replay_account_changes", ACCOUNT_CHANGES) as draft:
         users, credentials = draft.read(USERS), draft.read(CREDENTIALS)
-        feed = draft.read(ACCOUNT_CHANGES).where(rules.is_kind(*kinds))
+        feed = draft.read(ACCOUNT_CHANGES)
+        feed = feed.where(rules.is_kind(*user_kinds, *rules.CREDENTIAL_KINDS))
         changes = with_statuses_in_force(feed.distinct(), users, credentials, like=feed)
-        has_target = rules.is_kind(*user_kinds) | F.isnotnull("credential_estado")
-        judged = materialize(rules.judge(changes.where(has_target), *kinds))
+        judged = materialize(judge_in_order(changes, user_kinds))
         users, credentials = apply_accepted(judged, users, credentials, user_kinds)
         draft.replace(USERS, users)
         draft.replace(CREDENTIALS, credentials)
@@ -64,7 +70,7 @@ def refused_activations_in_order(
     feed = store.read(ACCOUNT_CHANGES).where(activates | rules.is_kind("user_status"))
     changes = feed.select("seq", "id_usuario", "changed_at", "kind", "new_value").distinct()
     changes = with_statuses_in_force(changes, store.read(USERS), store.read(CREDENTIALS), like=feed)
-    refused = activates & F.isnotnull("credential_estado") & is_inactive("user_estado")
+    refused = activates & F.col("has_credential") & is_inactive("user_estado")
     return changes.where(refused).select("seq", "id_usuario", "changed_at", "status_seq")
 
 
@@ -73,33 +79,41 @@ def with_statuses_in_force(
 ) -> DataFrame:
     """The stored users' changes with what the status rule needs to know just before each.
 
-    `user_estado` is the user's status, and `status_seq` the change that set it. No accepted change
-    breaks the rule, so an account can only be in breach from the start until a change mends it.
-    `credential_estado` is therefore the stored status up to that change, `INACTIVO` after it, and
-    null without a credential. `like` is a cheap stand-in for the changes; see `Timeline`.
+    That is the `user_estado`, the `status_seq` of the change that set it, whether the user
+    `has_credential`, and whether the account is `in_breach`. No accepted change breaks the rule,
+    so a breach can only last from the stored state until a change mends it. One scan therefore
+    suffices. `like` is a cheap stand-in for the changes; see `Timeline`.
     """
     sent = status_of("new_value")
-    sets_user = rules.is_kind("user_status")
-    mends = (sets_user & (sent == ACTIVE)) | (
-        rules.is_kind("credential_status") & (sent == INACTIVE)
-    )
+    sets_user, sets_credential = rules.is_kind("user_status"), rules.is_kind("credential_status")
+    mends = (sets_user & (sent == ACTIVE)) | (sets_credential & (sent == INACTIVE))
     scanned = Timeline(like, ["id_usuario"], ["seq"]).scan(
         changes,
         status=previous(F.when(sets_user & sent.isNotNull(), F.struct("seq", "new_value"))),
         mended=previous(F.when(mends, True)),
     )
-    stored = join_accounts(users, credentials, "left").selectExpr(
-        "id_usuario", "estado AS stored_user", "credential_estado AS stored_credential"
+    stored = join_accounts(users, credentials, "left").select(
+        "id_usuario",
+        F.col("estado").alias("stored_estado"),
+        F.isnotnull("id_credencial").alias("has_credential"),
+        breaks_status_rule("estado", "credential_estado").alias("stored_in_breach"),
     )
     return lookup(scanned, stored, "id_usuario", "inner").selectExpr(
         *changes.columns,
-        "coalesce(status.new_value, stored_user) AS user_estado",
+        "coalesce(status.new_value, stored_estado) AS user_estado",
         "status.seq AS status_seq",
-        f"IF(mended AND stored_credential IS NOT NULL, '{INACTIVE}', stored_credential)"
-        " AS credential_estado",
+        "has_credential",
+        "stored_in_breach AND mended IS NULL AS in_breach",
     )
 
 
+def judge_in_order(changes: DataFrame, user_kinds: Sequence[str]) -> DataFrame:
+    """Judge changes that have their statuses in force. Those without a target drop out."""
+    on_credential = rules.is_kind(*rules.CREDENTIAL_KINDS) & F.col("has_credential")
+    with_target = changes.where(rules.is_kind(*user_kinds) | on_credential)
+    return rules.judge(with_target, *user_kinds, *rules.CREDENTIAL_KINDS)
+
+
 def apply_accepted(
     judged: DataFrame, users: DataFrame, credentials: DataFrame, user_kinds: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -109,7 +123,7 @@ def apply_accepted(
         rules.per_user(
             judged,
             *map(rules.user_write, user_kinds),
-            rules.credential_status_write(),
+            rules.credential_status_write(rules.deactivates() & F.col("has_credential")),
             rules.password_write(),
             F.max(login).alias("last_login"),
             F.count("reason").alias("refused"),

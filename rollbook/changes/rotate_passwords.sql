@@ -2,7 +2,8 @@ WITH judged AS (
     SELECT DISTINCT change.*,
            coalesce(length(new_value) <= 255 AND coalesce(length(new_salt), 0) <= 64, false)
            AND NOT coalesce(lower(strip_accents(credential.estado)) = 'activo'
-                            AND lower(strip_accents(usuario.estado)) = 'inactivo', false) AS accepted
+                            AND lower(strip_accents(usuario.estado)) = 'inactivo',
+                            false) AS accepted
     FROM account_changes AS change
     JOIN credencial_acceso AS credential ON usuario_id = change.id_usuario
     LEFT JOIN usuario ON usuario.id_usuario = usuario_id

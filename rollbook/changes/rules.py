@@ -34,22 +34,30 @@ def of_kind(changes: DataFrame, *kinds: str) -> DataFrame:
 
 def against_users(changes: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
     """Add the stored `user_estado`. By default, changes of unknown users drop out."""
-    return lookup(changes, users.selectExpr("id_usuario", "estado AS user_estado"), "id_usuario", how)
+    statuses = users.selectExpr("id_usuario", "estado AS user_estado")
+    return lookup(changes, statuses, "id_usuario", how)
 
 
 def against_credentials(
     changes: DataFrame, users: DataFrame, credentials: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """Add the stored `credential_estado`, and `user_estado` unless the credential is an orphan."""
-    statuses = credentials.selectExpr("usuario_id AS id_usuario", "estado AS credential_estado")
-    owners = users.selectExpr("id_usuario", "estado AS user_estado")
-    return lookup(changes, statuses.join(owners, "id_usuario", "left"), "id_usuario", how)
+    """Add the stored `credential_estado` and `user_estado`, and whether they are `in_breach`.
+
+    By default, changes without a credential drop out. Those of an orphan credential stay.
+    """
+    statuses = (
+        credentials.selectExpr("usuario_id AS id_usuario", "estado AS credential_estado")
+        .join(users.selectExpr("id_usuario", "estado AS user_estado"), "id_usuario", "left")
+        .withColumn("in_breach", breaks_status_rule("user_estado", "credential_estado"))
+    )
+    return lookup(changes, statuses, "id_usuario", how)
 
 
 def judge(changes: DataFrame, *kinds: str) -> DataFrame:
     """Add the `reason` for refusing changes of these kinds.
 
-    Changes of a credential need `user_estado` and `credential_estado` as they stand beforehand.
+    A change of a credential needs the `user_estado` that it meets, and whether the account is
+    `in_breach` of the status rule at that moment.
     """
     reasons = (F.when(is_kind(kind), reason_for(_failures(kind))) for kind in kinds)
     return changes.withColumn("reason", F.coalesce(*reasons))
@@ -58,14 +66,12 @@ def judge(changes: DataFrame, *kinds: str) -> DataFrame:
 def _failures(kind: str) -> dict[str, Column]:
     if kind in USER_COLUMNS:
         return checks(USERS, **{USER_COLUMNS[kind]: "new_value"})
-    written = {
-        "credential_status": {"estado": "new_value"},
-        "password": {"hash_password": "new_value", "salt": "new_salt"},
-        "login": {},
-    }[kind]
+    if kind == "credential_status":
+        breach = breaks_status_rule("user_estado", "new_value")
+        return checks(CREDENTIALS, estado="new_value") | {"estado:inactive_user": breach}
     # The status rule looks at the resulting row, whichever of its columns was changed.
-    guard = breaks_status_rule("user_estado", written.get("estado", "credential_estado"))
-    return checks(CREDENTIALS, **written) | {"estado:inactive_user": guard}
+    written = {"hash_password": "new_value", "salt": "new_salt"} if kind == "password" else {}
+    return checks(CREDENTIALS, **written) | {"estado:inactive_user": F.col("in_breach")}
 
 
 def deactivates() -> Column:
@@ -91,11 +97,11 @@ def password_write() -> Column:
     ).alias("last_password")
 
 
-def credential_status_write() -> Column:
-    """Aggregate: the credential's last status, whether sent or forced by a user's deactivation."""
+def credential_status_write(forced: Column | None = None) -> Column:
+    """Aggregate: the credential's last status, as sent or as `forced` by a user's deactivation."""
     sent = is_kind("credential_status")
     estado = F.when(sent, F.col("new_value")).otherwise(INACTIVE)
-    applies = is_accepted() & (sent | deactivates())
+    applies = is_accepted() & (sent if forced is None else sent | forced)
     return last_write(applies, estado=estado).alias("last_credential_status")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.changes import rules
 from rollbook.operators.accounts import join_accounts
 from rollbook.operators.claims import refused_updates
-from rollbook.operators.constraints import is_accepted
+from rollbook.operators.constraints import is_accepted, refuse
 from rollbook.operators.joins import lookup, union_all
 from rollbook.operators.text_keys import with_text_keys
 from rollbook.operators.timeline import Timeline, previous
@@ -54,7 +54,7 @@ def set_user_status(spark: SparkSession, data_dir: str, store_dir: str | None =
 
         deactivations = F.count_if(rules.deactivates()).alias("deactivations")
         statuses = rules.per_user(judged, rules.user_write("user_status"), deactivations)
-        forced = rules.per_credential(judged, rules.credential_status_write())
+        forced = rules.per_credential(judged, rules.credential_status_write(rules.deactivates()))
         users = update_by_key(users, statuses, "id_usuario")
         credentials = update_by_key(draft.read(CREDENTIALS), forced, "usuario_id")
         draft.replace(USERS, users)
@@ -79,8 +79,7 @@ def update_emails_in_order(
         changes = materialize(rules.judge(changes, "email"))
         known = changes.where("stored_email IS NOT NULL")
         taken = _taken_emails(known.where(is_accepted()), users)
-        judged = known.join(taken, "seq", "left").withColumn("reason", F.coalesce("reason", "taken"))
-        judged = materialize(judged.drop("taken"))
+        judged = materialize(refuse(known.join(taken, "seq", "left"), "taken"))
         updates = rules.per_user(judged, rules.user_write("email"))
         draft.replace(USERS, update_by_key(users, updates, "id_usuario"))
         quarantine(draft, judged)

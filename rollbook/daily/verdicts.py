@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from rollbook.changes import rules
 from rollbook.changes.activation import call_reason
-from rollbook.changes.replay import with_statuses_in_force
+from rollbook.changes.replay import judge_in_order, with_statuses_in_force
 from rollbook.loads.credentials import classify, refuse_second_credentials
 from rollbook.operators.claims import refused_updates
-from rollbook.operators.constraints import is_accepted, key_values, validate
+from rollbook.operators.constraints import is_accepted, key_values, refuse, validate
 from rollbook.operators.joins import lookup, union_all
 from rollbook.operators.text_keys import with_text_keys
 from rollbook.sources.scratch import materialize
@@ -45,14 +45,12 @@ def judge_unique_values(
         claims.selectExpr("seq AS position", f"coalesce({holder}, 'new ' || seq) AS holder", key),
         key_values(users, USERS.unique, "id_usuario").selectExpr(f"{holder} AS holder", key),
     )
-    refused = materialize(refused.selectExpr("position AS seq", "true AS taken"))
-
-    def with_verdict(rows: DataFrame, reason: str) -> DataFrame:
-        verdict = F.coalesce("reason", F.when(F.col("taken"), reason))
-        return rows.join(refused, "seq", "left").withColumn("reason", verdict).drop("taken")
-
-    signups = materialize(with_verdict(signups, "username_or_email:unique"))
-    return signups, with_verdict(emails, "email:unique")
+    refused = materialize(refused.toDF("seq"))
+    signups, emails = (
+        refuse(rows.join(refused.withColumn("taken", F.lit(reason)), "seq", "left"), "taken")
+        for rows, reason in ((signups, "username_or_email:unique"), (emails, "email:unique"))
+    )
+    return materialize(signups), emails
 
 
 def judge_under_status_rule(
@@ -82,10 +80,7 @@ def judge_under_status_rule(
     new_credentials = refuse_second_credentials(classify(sent, credentials))
 
     created = new_credentials.where("is_new").selectExpr("usuario_id AS id_usuario", "seq AS since")
-    has_credential = F.expr("credential_estado IS NOT NULL OR seq > since")
-    has_target = rules.is_kind(*user_kinds) | (
-        rules.is_kind(*rules.CREDENTIAL_KINDS) & has_credential
-    )
-    changes = lookup(changes, created, "id_usuario").where(has_target)
-    judged = rules.judge(changes, *user_kinds, *rules.CREDENTIAL_KINDS)
+    changes = lookup(changes, created, "id_usuario")
+    changes = changes.withColumn("has_credential", F.expr("has_credential OR seq > since"))
+    judged = judge_in_order(changes, user_kinds)
     return new_credentials, judged.withColumn("reason", F.coalesce("failed_call", "reason"))

@@ -19,6 +19,9 @@ COLLATION = "UNICODE_CI_AI"
 _ACCENTS = "\u0300\u0301\u0302\u0303\u0304\u0307\u0308\u030a\u030b\u030c\u0327\u0328"
 _LETTERS = string.ascii_lowercase + "αβγδεζηθικλμνξοπρστυφχψω" + "абвгдежзийклмнопрстуфхцчшщъыьэюя"
 
+# Most texts have no other letters beyond ASCII, and replacing these beats a full translation.
+_EVERYDAY_LETTERS = "áéíóúüñ"
+
 # Folded characters that the collation tells apart one by one: printable ASCII, the Greek and
 # Cyrillic alphabets, unified Han ideographs, and pictographs.
 _DISTINCT_CHARACTERS = r" -~α-ρσ-ωа-я\x{4E00}-\x{9FFF}\x{20000}-\x{2A6DF}\x{1F300}-\x{1F64F}"
@@ -48,7 +51,11 @@ def collated(text: Column | str) -> Column:
 
 def fold(text: Column | str) -> Column:
     """The text with its Latin, Greek and Cyrillic letters in lower case and without accents."""
-    return F.translate(text, "".join(_FOLDS) + _ACCENTS, "".join(_FOLDS.values()))
+    any_text = F.translate(text, "".join(_FOLDS) + _ACCENTS, "".join(_FOLDS.values()))
+    everyday_text = as_column(text)
+    for letter in _EVERYDAY_LETTERS:
+        everyday_text = F.replace(everyday_text, F.lit(letter), F.lit(_FOLDS[letter]))
+    return F.when(_is_unusual(text), any_text).otherwise(F.lower(everyday_text))
 
 
 def needs_collation(text: Column | str) -> Column:
@@ -56,7 +63,11 @@ def needs_collation(text: Column | str) -> Column:
 
     Two texts without such characters are equal under the collation exactly if their folds are.
     """
-    return as_column(text).rlike("[^ -~]") & fold(text).rlike(f"[^{_DISTINCT_CHARACTERS}]")
+    return _is_unusual(text) & fold(text).rlike(f"[^{_DISTINCT_CHARACTERS}]")
+
+
+def _is_unusual(text: Column | str) -> Column:
+    return as_column(text).rlike(f"[^ -~{_EVERYDAY_LETTERS}]")
 
 
 def canonical(text: Column | str, spellings: Sequence[str]) -> Column:

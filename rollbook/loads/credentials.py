@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.status import breaks_status_rule, coerced_status
-from rollbook.operators.constraints import apply_defaults, is_accepted, reason_for, validate
+from rollbook.operators.constraints import (
+    apply_defaults,
+    is_accepted,
+    reason_for,
+    refuse,
+    validate,
+)
 from rollbook.operators.joins import lookup, union_all
 from rollbook.operators.updates import last_write, update_by_key
 from rollbook.operators.writes import assign_ids, quarantine, require_accepted
@@ -39,8 +45,7 @@ def classify(rows: DataFrame, stored: DataFrame) -> DataFrame:
     `is_new` marks the first accepted row of each user without a stored credential.
     """
     no_user = reason_for({"usuario_id:foreign_key": F.isnull("user_estado")})
-    rows = validate(rows, CREDENTIALS).withColumn("reason", F.coalesce("reason", no_user))
-    rows = materialize(rows)
+    rows = materialize(refuse(validate(rows, CREDENTIALS), no_user))
     inserts = (
         rows.where(is_accepted())
         .groupBy("usuario_id")
@@ -53,8 +58,7 @@ def classify(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def refuse_second_credentials(classified: DataFrame) -> DataFrame:
     """Refuse the otherwise acceptable rows that aren't new."""
-    second = reason_for({"usuario_id:unique": ~F.col("is_new")})
-    return classified.withColumn("reason", F.coalesce("reason", second))
+    return refuse(classified, reason_for({"usuario_id:unique": ~F.col("is_new")}))
 
 
 def complete(draft: Draft, classified: DataFrame) -> DataFrame:
@@ -106,8 +110,7 @@ def upsert_credentials(
     with Store(spark, data_dir, store_dir).commit("upsert_credentials", CREDENTIAL_BATCH) as draft:
         is_update = ~F.col("is_new")
         guard = {"estado:inactive_user": is_update & breaks_status_rule("user_estado", "estado")}
-        judged = _classify_batch(draft, draft.read(CREDENTIAL_BATCH))
-        judged = judged.withColumn("reason", F.coalesce("reason", reason_for(guard)))
+        judged = refuse(_classify_batch(draft, draft.read(CREDENTIAL_BATCH)), reason_for(guard))
         new = CREDENTIALS.conform(complete(draft, judged.where("is_new")))
         credentials = union_all(
             [

@@ -17,7 +17,9 @@ judged AS (
     FROM batch
 )
 SELECT seq,
-       CASE WHEN inserted THEN 'inserted' WHEN is_valid THEN 'duplicate' ELSE 'invalid' END AS outcome,
+       CASE WHEN inserted THEN 'inserted'
+            WHEN is_valid THEN 'duplicate'
+            ELSE 'invalid' END AS outcome,
        username, email, estado,
        if(inserted, (SELECT greatest(max(id_usuario), 0) FROM usuario)
                     + row_number() OVER (PARTITION BY inserted ORDER BY seq), NULL) AS id_usuario,

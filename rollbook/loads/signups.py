@@ -57,18 +57,15 @@ def parse_signups(lines: DataFrame, now: str) -> DataFrame:
     An absent member takes its column's default, whereas an explicit null stays null. A line is
     malformed unless it is exactly one JSON object whose known members have the right types.
     """
-    # Spark's parser ignores whatever follows the first value. The payload is therefore put into
-    # an envelope whose last member is only reached, and only right, if the payload ends cleanly.
     # Members are read as variants, which keep their JSON type and tell a null from an absence.
-    seal = F.md5("payload")
-    envelope = F.concat(F.lit('{"values":['), "payload", F.lit('],"seal":"'), seal, F.lit('"}'))
-    members = ", ".join(f"{member.name}: variant" for member in _MEMBERS)
-    schema = f"values array<struct<{members}>>, seal string, corrupt string"
-    parsed = lines.withColumn("parsed", F.from_json(envelope, schema, _STRICT_JSON))
-    parsed = parsed.withColumn("sent", F.get("parsed.values", 0))
-
-    well_formed = (F.col("parsed.seal") == seal) & F.expr(
-        "parsed.corrupt IS NULL AND size(parsed.values) = 1 AND sent IS NOT NULL"
+    schema = ", ".join([*(f"{member.name} variant" for member in _MEMBERS), "corrupt string"])
+    parsed = lines.withColumn("sent", F.from_json("payload", schema, _STRICT_JSON))
+    # The parser ignores whatever follows the first value. A payload is one value and no more
+    # exactly if it counts as one element of an array, with or without another one after it.
+    well_formed = F.expr(
+        """sent IS NOT NULL AND sent.corrupt IS NULL
+           AND json_array_length('[' || payload || ']') = 1
+           AND json_array_length('[' || payload || ', 0]') = 2"""
     )
     values = {}
     for member in _MEMBERS:

@@ -81,9 +81,19 @@ def reason_for(failures: Mapping[str, Column]) -> Column:
 
 
 def is_accepted() -> Column:
+    """Whether a judged row has no reason to be refused."""
     return F.isnull("reason")
 
 
+def refuse(judged: DataFrame, reason: Column | str) -> DataFrame:
+    """Give a `reason`, where it isn't null, to the rows that were accepted so far.
+
+    If it is given as a column's name, that column is used up.
+    """
+    refused = judged.withColumn("reason", F.coalesce("reason", reason))
+    return refused.drop(reason) if isinstance(reason, str) else refused
+
+
 def error_columns() -> dict[str, Column]:
     """`codigo_sql` and `estado_sql` of a judged row's decisive check; null for other reasons."""
     rule = "substring_index(substring_index(reason, ',', 1), ':', -1)"

@@ -9,6 +9,7 @@ where the cuts fall; results are exact wherever they do.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,6 +64,14 @@ def sum_before(value: Column | str) -> Running:
     )
 
 
+class _Cuts(NamedTuple):
+    """Where chunks begin: a constant sorted array of keys with orders, and which keys those are."""
+
+    positions: Column
+    size: int
+    key_hashes: list[int]
+
+
 class Timeline:
     """An order of rows within each key, cut into chunks of a size that one task can sort.
 
@@ -75,7 +84,10 @@ class Timeline:
     def __init__(self, like: DataFrame, key: Sequence[str], order: Sequence[str]):
         self._key = list(key)
         self._order = list(order)
-        self._cuts, self._cut_count = self._sample_cuts(like.select(*key, *order))
+        self._group = [*key, "_chunk"]
+        # Stands for the key in the list of those that were cut. A collision only costs a summary.
+        self._key_hash = f"xxhash64({', '.join(['0', *key])})"
+        self._cuts = self._sample_cuts(like.select(*key, *order))
 
     def scan(self, rows: DataFrame, **running: Running) -> DataFrame:
         """Add one column per running value, and the helper column `_chunk`.
@@ -85,47 +97,48 @@ class Timeline:
         if "_chunk" not in rows.columns:
             rows = self._with_chunk(rows)
         rows = rows.withColumns({f"_in_{name}": run.value for name, run in running.items()})
-        if self._cut_count:
+        if self._cuts.size:
             rows = self._with_carry(rows, running)
-        else:
-            rows = rows.withColumns({f"_carry_{name}": F.lit(None) for name in running})
         results = {
             name: run.merge(
-                _over(run, f"_in_{name}", [*self._key, "_chunk"], self._order),
-                F.col(f"_carry_{name}"),
+                _over(run, f"_in_{name}", self._group, self._order),
+                F.col(f"_carry_{name}") if self._cuts.size else F.lit(None),
             )
             for name, run in running.items()
         }
         helpers = [prefix + name for name in running for prefix in ("_in_", "_carry_")]
         return rows.withColumns(results).drop(*helpers)
 
-    def _sample_cuts(self, positions: DataFrame) -> tuple[Column, int]:
-        """A constant, sorted array of the positions at which a key's next chunk begins."""
+    def _sample_cuts(self, positions: DataFrame) -> _Cuts:
         total = positions.count()
         chunk_rows = max(group_rows(positions.sparkSession), math.ceil(total / MAX_CUTS))
-        cuts, count = "[]", 0
+        listed, count, key_hashes = "[]", 0, []
         if total > chunk_rows:
             stride = min(_SAMPLES_PER_CHUNK, chunk_rows)
-            rank = F.row_number().over(Window.partitionBy(*self._key).orderBy(*self._order))
-            found = F.collect_set(F.struct(*positions.columns))
-            cuts, count = (
+            in_key = Window.partitionBy(F.expr(self._key_hash)).orderBy(*positions.columns)
+            cuts = F.collect_set(F.struct(*positions.columns))
+            listed, count, key_hashes = (
                 positions.sample(stride / chunk_rows, seed=0)
-                .withColumn("_rank", rank)
+                .withColumn("_rank", F.row_number().over(in_key))
                 .where(f"_rank % {stride} = 0")
-                .agg(F.to_json(found), F.size(found))
+                .agg(F.to_json(cuts), F.size(cuts), F.expr(f"collect_set({self._key_hash})"))
                 .first()
             )
-        return F.sort_array(F.from_json(F.lit(cuts), ArrayType(positions.schema))), count
+        constant = F.sort_array(F.from_json(F.lit(listed), ArrayType(positions.schema)))
+        return _Cuts(constant, count, key_hashes)
 
     def _with_chunk(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts up to each row, by a binary search unrolled into projections."""
-        position = F.struct(*self._key, *self._order)
-        chunk = F.col("_chunk")
-        rows = rows.withColumn("_chunk", F.lit(0))
-        for bit in reversed(range(max(self._cut_count.bit_length(), 1))):
-            passed = F.get(self._cuts, chunk + (2**bit - 1)) <= position
-            rows = rows.withColumn("_chunk", F.when(passed, chunk + 2**bit).otherwise(chunk))
-        return rows
+        """Count the cuts up to each row, by a binary search unrolled into generated code.
+
+        Never filter on `_chunk`: pushing a filter through these steps doubles it at each one.
+        """
+        chunk, position = F.col("_chunk"), F.col("_position")
+        start = {"_position": F.struct(*self._key, *self._order), "_chunk": F.lit(0)}
+        rows = rows.withColumns(start)
+        for bit in reversed(range(max(self._cuts.size.bit_length(), 1))):
+            passed = F.get(self._cuts.positions, chunk + (2**bit - 1)) <= position
+            rows = rows.withColumn("_chunk", chunk + F.when(passed, 2**bit).otherwise(0))
+        return rows.drop("_position")
 
     def _with_carry(self, rows: DataFrame, running: dict[str, Running]) -> DataFrame:
         """Give the rows of keys that were cut what their key's other chunks accumulate to."""
@@ -135,27 +148,18 @@ class Timeline:
             position = F.when(F.isnotnull(value), F.struct(*self._order))
             summary = run.pick(value, position) if run.pick else run.accumulate(value)
             summaries.append(summary.alias(value))
-        chunks = rows.where(self._borders_own_cut(0) | self._borders_own_cut(-1))
-        chunks = chunks.groupBy(*self._key, "_chunk").agg(*summaries)
-        group = [*self._key, "_chunk"]
+        was_cut = f"{self._key_hash} IN ({', '.join(map(str, self._cuts.key_hashes))})"
+        chunks = rows.where(was_cut).groupBy(*self._group).agg(*summaries)
         carry = chunks.select(
-            *(F.col(column).alias(f"_of{column}") for column in group),
+            *(F.col(column).alias(f"_of_{column}") for column in self._group),
             *(
                 _over(run, f"_in_{name}", self._key, ["_chunk"]).alias(f"_carry_{name}")
                 for name, run in running.items()
             ),
         )
-        same_chunk = F.expr(" AND ".join(f"{column} <=> _of{column}" for column in group))
+        same_chunk = F.expr(" AND ".join(f"{column} <=> _of_{column}" for column in self._group))
         joined = rows.join(F.broadcast(carry), same_chunk, "left")
-        return joined.drop(*(f"_of{column}" for column in group))
-
-    def _borders_own_cut(self, side: int) -> Column:
-        """Whether the cut after (0) or before (-1) the row's chunk falls within the row's key."""
-        cut = F.get(self._cuts, F.col("_chunk") + side)
-        same_key = cut.isNotNull()
-        for column in self._key:
-            same_key &= cut[column].eqNullSafe(F.col(column))
-        return same_key
+        return joined.drop(*(f"_of_{column}" for column in self._group))
 
 
 def _over(run: Running, value: str, partition: Sequence[str], order: Sequence[str]) -> Column:

@@ -39,10 +39,14 @@ def quarantine_table(job: str) -> str:
     return f"quarantine_{job}"
 
 
-def quarantine(draft: Draft, judged: DataFrame, name: str | None = None) -> None:
-    """Add the refused ones of the judged rows, with their error codes, to the job's quarantine."""
-    refused = judged.where(~is_accepted()).withColumns(error_columns())
-    draft.append(quarantine_table(name or draft.job), refused)
+def refused_rows(judged: DataFrame) -> DataFrame:
+    """The refused ones of the judged rows, with their error codes."""
+    return judged.where(~is_accepted()).withColumns(error_columns())
+
+
+def quarantine(draft: Draft, judged: DataFrame) -> None:
+    """Add the refused rows to the job's quarantine."""
+    draft.append(quarantine_table(draft.job), refused_rows(judged))
 
 
 def require_accepted(judged: DataFrame) -> None:

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT 'usuario' AS table_name,
-           unnest(['id_usuario', 'username', 'email', 'activo', 'estado', 'apellido']) AS column_name,
+           unnest(['id_usuario', 'username', 'email', 'activo', 'estado', 'apellido'])
+               AS column_name,
            unnest([id_usuario::VARCHAR, username, email, activo::VARCHAR, estado, apellido]) AS cell
     FROM usuario
     UNION ALL

@@ -120,9 +120,10 @@ def hot_accounts_approx(
             F.count("*").alias("changes"),
         )
     )
-    top = sketches.selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates}) AS top",
-        "sum(changes) AS changes",
+    # Grouping by a constant yields no row for an empty feed, where there is nothing to combine.
+    top = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {candidates}) AS top"),
+        F.sum("changes").alias("changes"),
     )
     return (
         top.selectExpr("inline(top) AS (id_usuario, changes_estimate)", "changes")

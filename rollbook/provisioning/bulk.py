@@ -7,7 +7,7 @@ from rollbook.functions.times import DEFAULT_NOW, wall_clock
 from rollbook.operators.accounts import join_accounts
 from rollbook.operators.constraints import is_accepted
 from rollbook.operators.text_keys import with_text_keys
-from rollbook.operators.writes import assign_ids, quarantine
+from rollbook.operators.writes import assign_ids, quarantine_table, refused_rows
 from rollbook.provisioning.generator import generate_credentials, generate_users
 from rollbook.sources.deliveries import read_delivery
 from rollbook.sources.scratch import materialize
@@ -87,7 +87,7 @@ def bulk_top_up_users(
         )
         added = assign_ids(draft, USERS, judged.where(is_accepted()), ["n"])
         draft.append(USERS, added)
-        quarantine(draft, judged)
+        draft.replace(quarantine_table(draft.job), refused_rows(judged))
     return added.select("n", *USERS.columns)
 
 

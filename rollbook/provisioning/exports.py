@@ -14,7 +14,7 @@ from rollbook.operators.constraints import (
 )
 from rollbook.operators.joins import lookup, union_all
 from rollbook.operators.text_keys import with_text_keys
-from rollbook.operators.writes import quarantine, quarantine_table
+from rollbook.operators.writes import quarantine_table, refused_rows
 from rollbook.sources.deliveries import read_delivery, verify_delivery
 from rollbook.sources.scratch import materialize
 from rollbook.sources.spec import Table
@@ -42,7 +42,7 @@ def account_store_import(
         draft.clear()
         for table, judged in zip(_EXPORTS, (users, credentials, validate(log, ERROR_LOG))):
             draft.replace(table, judged.where(is_accepted()))
-            quarantine(draft, judged, table.name)
+            draft.replace(quarantine_table(table.name), refused_rows(judged))
     return union_all(_figures(store, table) for table in _EXPORTS)
 
 

@@ -14,6 +14,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Spark's own thresholds let a partition grow to five times the median before they split it.
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+}
+
 GROUP_ROWS_SETTING = "spark.rollbook.groupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
@@ -36,9 +42,12 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> None:
-    """Apply the required settings to a session that was started elsewhere."""
+    """Apply the required settings, and the default ones where the session has no value."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def group_rows(spark: SparkSession) -> int:

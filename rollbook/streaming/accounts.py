@@ -154,6 +154,7 @@ def _merge_logins(draft: Draft, batch: DataFrame) -> None:
     accepted = rules.judge(per_user, "login").where(is_accepted())
     accepted = materialize(accepted.selectExpr("id_usuario AS usuario_id", "latest", "new_logins"))
     used = credentials.join(accepted, "usuario_id")
+    last_login = F.greatest("ultima_sesion", "latest")
+    draft.patch(CREDENTIALS, used.withColumn("ultima_sesion", last_login))
     counts = accepted.join(draft.read(_LOGIN_COUNTS), "usuario_id", "left")
-    draft.patch(CREDENTIALS, used.withColumn("ultima_sesion", F.greatest("ultima_sesion", "latest")))
     draft.patch(_LOGIN_COUNTS, counts.withColumn("logins", F.expr("nvl(logins, 0) + new_logins")))

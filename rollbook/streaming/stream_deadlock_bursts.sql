@@ -10,7 +10,8 @@ paced AS (
 ),
 grouped AS (
     SELECT *,
-           count(*) FILTER (after_pause) OVER (PARTITION BY id_usuario ORDER BY called_at) AS incident
+           count(*) FILTER (after_pause)
+               OVER (PARTITION BY id_usuario ORDER BY called_at) AS incident
     FROM paced
 )
 SELECT id_usuario, min(called_at) AS started_at, max(called_at) AS ended_at, count(*) AS calls,

@@ -5,7 +5,8 @@ WITH writes AS (
     FROM txn_statements
     JOIN txn_headers USING (tx_id)
     WHERE outcome = 'COMMIT' AND ended_at IS NOT NULL
-      AND (kind = 'set_name' AND length(nombre) <= 100 OR kind = 'set_active' AND activo IS NOT NULL)
+      AND (kind = 'set_name' AND length(nombre) <= 100
+           OR kind = 'set_active' AND activo IS NOT NULL)
 )
 SELECT id_usuario,
        coalesce(arg_max(new_nombre, turn), usuario.nombre) AS nombre,

@@ -22,8 +22,7 @@ def write_contention_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     A claim lasts from a transaction's first write to the user until just before its end.
     """
     store = Store(spark, data_dir)
-    ends = store.read(TXN_HEADERS).select("tx_id", micros("ended_at").alias("end"))
-    claims = lookup(row_locks(store.read(TXN_STATEMENTS)), ends, "tx_id", "inner")
+    claims = lookup(row_locks(store.read(TXN_STATEMENTS)), _spans(store), "tx_id", "inner")
     moments = materialize(
         claims.withColumn("start", micros("issued_at"))
         .where("start < end")
@@ -49,10 +48,8 @@ def opposite_order_transactions(
     """
     store = Store(spark, data_dir)
     locks = row_locks(store.read(TXN_STATEMENTS)).select("tx_id", "id_usuario", "seq")
-    ended = store.read(TXN_HEADERS).where("ended_at IS NOT NULL")
-    spans = ended.select("tx_id", micros("began_at").alias("start"), micros("ended_at").alias("end"))
     widths = locks.groupBy("tx_id").agg(F.count("*").alias("width")).where("width > 1")
-    transactions = spans.join(widths, "tx_id").selectExpr(
+    transactions = _spans(store).join(widths, "tx_id").selectExpr(
         "tx_id", "struct(width, tx_id, start, end) AS tx"
     )
     locks = materialize(lookup(locks, transactions, "tx_id", "inner"))
@@ -77,6 +74,12 @@ def opposite_order_transactions(
     )
 
 
+def _spans(store: Store) -> DataFrame:
+    """The `start` and `end` of each transaction that has ended."""
+    ended = store.read(TXN_HEADERS).where("ended_at IS NOT NULL")
+    return ended.select("tx_id", micros("began_at").alias("start"), micros("ended_at").alias("end"))
+
+
 def _signatures(locks: DataFrame, narrow_users: int) -> DataFrame:
     """Rows `low`, `high`, `side`, `tx`. Conflicting transactions share one, on opposite sides.
 
@@ -117,15 +120,15 @@ def _signatures(locks: DataFrame, narrow_users: int) -> DataFrame:
 
 def _overlapping_counterparts(signatures: DataFrame) -> DataFrame:
     """The ids, `narrower` and `wider`, of overlapping transactions with opposite signatures."""
+    users = ["low", "high"]
     signatures = materialize(signatures)
-    answered = signatures.groupBy("low", "high").agg(F.expr("min(side) != max(side) AS both"))
-    signatures = lookup(signatures, answered.where("both"), ["low", "high"], "left_semi")
-    signatures = materialize(signatures)
+    answered = signatures.groupBy(*users).agg(F.expr("min(side) != max(side) AS both"))
+    signatures = materialize(lookup(signatures, answered.where("both"), users, "left_semi"))
     # Of two overlapping transactions, one began while the other was running.
     matches = points_within(
-        signatures.selectExpr("low", "high", "side", "tx AS interval_id", "tx.start", "tx.end"),
-        signatures.selectExpr("low", "high", "NOT side AS side", "tx AS point_id", "tx.start AS at"),
-        ["low", "high", "side"],
+        signatures.selectExpr(*users, "side", "tx AS interval_id", "tx.start", "tx.end"),
+        signatures.selectExpr(*users, "NOT side AS side", "tx AS point_id", "tx.start AS at"),
+        [*users, "side"],
     )
     overlapping = matches.where("interval_id != point_id AND interval_id.start < point_id.end")
     return overlapping.selectExpr(
