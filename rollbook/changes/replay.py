@@ -17,7 +17,7 @@ from rollbook.functions.status import (
 from rollbook.functions.times import instant, wall_clock
 from rollbook.operators.accounts import join_accounts
 from rollbook.operators.constraints import is_accepted
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import union_all
 from rollbook.operators.timeline import Timeline, previous
 from rollbook.operators.updates import update_by_key
 from rollbook.operators.writes import quarantine
@@ -87,23 +87,25 @@ def with_statuses_in_force(
     sent = status_of("new_value")
     sets_user, sets_credential = rules.is_kind("user_status"), rules.is_kind("credential_status")
     mends = (sets_user & (sent == ACTIVE)) | (sets_credential & (sent == INACTIVE))
+    # Each user's stored state leads the changes as a row without a `seq`, which spares a join.
+    stored_state = F.struct(
+        "estado",
+        F.isnotnull("id_credencial").alias("has_credential"),
+        breaks_status_rule("estado", "credential_estado").alias("in_breach"),
+    )
+    accounts = join_accounts(users, credentials, "left")
     scanned = Timeline(like, ["id_usuario"], ["seq"]).scan(
-        changes,
+        union_all([changes, accounts.select("id_usuario", stored_state.alias("stored_state"))]),
+        stored=previous("stored_state"),
         status=previous(F.when(sets_user & sent.isNotNull(), F.struct("seq", "new_value"))),
         mended=previous(F.when(mends, True)),
     )
-    stored = join_accounts(users, credentials, "left").select(
-        "id_usuario",
-        F.col("estado").alias("stored_estado"),
-        F.isnotnull("id_credencial").alias("has_credential"),
-        breaks_status_rule("estado", "credential_estado").alias("stored_in_breach"),
-    )
-    return lookup(scanned, stored, "id_usuario", "inner").selectExpr(
+    return scanned.where("stored IS NOT NULL").selectExpr(
         *changes.columns,
-        "coalesce(status.new_value, stored_estado) AS user_estado",
+        "coalesce(status.new_value, stored.estado) AS user_estado",
         "status.seq AS status_seq",
-        "has_credential",
-        "stored_in_breach AND mended IS NULL AS in_breach",
+        "stored.has_credential",
+        "stored.in_breach AND mended IS NULL AS in_breach",
     )
 
 

@@ -45,13 +45,7 @@ def set_user_status(spark: SparkSession, data_dir: str, store_dir: str | None =
     with store.commit("set_user_status", ACCOUNT_CHANGES) as draft:
         users = draft.read(USERS)
         feed = draft.read(ACCOUNT_CHANGES).where(rules.is_kind("user_status"))
-        judged = rules.judge(rules.against_users(feed.distinct(), users), "user_status")
-        judged = Timeline(feed, ["id_usuario"], ["seq"]).scan(
-            judged, sent_before=previous(F.when(is_accepted(), F.col("new_value")))
-        )
-        judged = judged.withColumn("user_estado", F.coalesce("sent_before", "user_estado"))
-        judged = materialize(judged.select(*feed.columns, "user_estado", "reason"))
-
+        judged = materialize(_status_transitions(feed, users))
         deactivations = F.count_if(rules.deactivates()).alias("deactivations")
         statuses = rules.per_user(judged, rules.user_write("user_status"), deactivations)
         forced = rules.per_credential(judged, rules.credential_status_write(rules.deactivates()))
@@ -64,6 +58,20 @@ def set_user_status(spark: SparkSession, data_dir: str, store_dir: str | None =
     return accounts.select("id_usuario", "estado", "deactivations", "credential_estado")
 
 
+def _status_transitions(feed: DataFrame, users: DataFrame) -> DataFrame:
+    """The stored users' status changes, judged, with the `user_estado` just before each."""
+    # Each user's stored status leads the changes as a row without a `seq`, which spares a join.
+    statuses = users.selectExpr("id_usuario", "estado AS stored_estado")
+    scanned = Timeline(feed, ["id_usuario"], ["seq"]).scan(
+        union_all([rules.judge(feed.distinct(), "user_status"), statuses]),
+        stored=previous("stored_estado"),
+        sent=previous(F.when(is_accepted(), F.col("new_value"))),
+    )
+    return scanned.where("stored IS NOT NULL").selectExpr(
+        *feed.columns, "coalesce(sent, stored) AS user_estado", "reason"
+    )
+
+
 def update_emails_in_order(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

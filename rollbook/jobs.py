@@ -57,6 +57,7 @@ from rollbook.reports.accounts import (
     accounts_if_any_reset,
     latest_password_changes,
     users_by_id_list,
+    users_by_status,
     users_by_surname,
     users_requiring_reset,
 )
@@ -90,7 +91,7 @@ from rollbook.streaming.activations import stream_activation_outcomes, stream_de
 from rollbook.streaming.inserts import stream_coerce_credentials, stream_insert_users
 from rollbook.transactions.commits import apply_committed_transactions
 from rollbook.transactions.conflicts import opposite_order_transactions, write_contention_by_user
-from rollbook.transactions.isolation import reads_by_isolation_level
+from rollbook.transactions.isolation import non_repeatable_reads, reads_by_isolation_level
 
 Job = Callable[..., DataFrame]
 
@@ -105,6 +106,7 @@ JOBS: dict[str, Job] = {
         full_setup_run,
         users_by_id_list,
         users_by_surname,
+        users_by_status,
         latest_password_changes,
         users_requiring_reset,
         accounts_if_any_reset,
@@ -169,6 +171,7 @@ JOBS: dict[str, Job] = {
         write_contention_by_user,
         opposite_order_transactions,
         reads_by_isolation_level,
+        non_repeatable_reads,
         stream_status_sync,
         stream_rotate_passwords,
         stream_last_login,

@@ -16,8 +16,9 @@ from rollbook.plans.access import CREDENTIALS_BY_LOGIN, USERS_BY_SURNAME, by_sta
 from rollbook.sources.store import Draft, Store
 from rollbook.sources.tables import CREDENTIALS, USERS
 
-# A sorted copy has at least this many files, so that even a small table has some to skip.
-_MIN_RANGES = 16
+# A sorted copy has files of this many rows, but enough that even a small table has some to skip.
+_ROWS_PER_FILE = 2_000_000
+_MIN_FILES = 16
 
 
 def lay_out_by_status(draft: Draft) -> None:
@@ -30,7 +31,8 @@ def lay_out_by_status(draft: Draft) -> None:
 
 def lay_out_by_login(draft: Draft) -> None:
     """Sort credentials by their last login."""
-    rows = _clustered(draft.read(CREDENTIALS), "ultima_sesion", "id_credencial")
+    credentials = draft.read(CREDENTIALS)
+    rows = _clustered(credentials, credentials.count(), "ultima_sesion", "id_credencial")
     draft.replace(CREDENTIALS_BY_LOGIN, rows, copy_of=CREDENTIALS)
 
 
@@ -39,14 +41,15 @@ def lay_out_by_surname(draft: Draft) -> None:
     [users] = with_text_keys(["apellido"], draft.read(USERS))
     folded = F.when(~needs_collation("apellido_key"), F.col("apellido_key"))
     users = users.withColumn("folded_apellido", folded)
-    rows = _clustered(users, "folded_apellido", "apellido_key", "id_usuario")
+    order = ("folded_apellido", "apellido_key", "id_usuario")
+    rows = _clustered(users, draft.read(USERS).count(), *order)
     draft.replace(USERS_BY_SURNAME, rows, copy_of=USERS)
 
 
-def _clustered(rows: DataFrame, *order: str) -> DataFrame:
+def _clustered(rows: DataFrame, count: int, *order: str) -> DataFrame:
     """Sorted ranges of equal size. The order ends in the key, which spreads a frequent value."""
-    ranges = max(_MIN_RANGES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    files = max(_MIN_FILES, count // _ROWS_PER_FILE)
+    return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
 
 
 def status_layout_rebuild(

@@ -25,9 +25,8 @@ from rollbook.reports.views import public_users_view, reset_status_view, safe_cr
 from rollbook.sources.deliveries import read_delivery
 from rollbook.sources.literals import literal_rows
 from rollbook.sources.store import Draft, Store
-from rollbook.sources.tables import CREDENTIALS, ERROR_LOG, NAME_LIST, STATUS_CATALOG, USERS
+from rollbook.sources.tables import ACCOUNT_TABLES, CREDENTIALS, ERROR_LOG, NAME_LIST, USERS
 
-_TABLES = (USERS, CREDENTIALS, STATUS_CATALOG, ERROR_LOG)
 _REPORTS = (
     orphan_credentials,
     latest_password_changes,
@@ -56,7 +55,7 @@ def full_setup_run(
     """
     store = Store(spark, None, store_dir)
     count = load_size(spark, data_dir, accounts)
-    stages = _Setup(store, read_delivery(spark, data_dir, NAME_LIST), count, now).stages()
+    stages = _Setup(data_dir, store.root, count, now).stages()
     arguments = {"accounts": count, "now": now}
     earlier = store.current.marks.get("full_setup_run", {})
     resumable = resume and earlier.get("arguments") == arguments and earlier["done"] < len(stages)
@@ -65,9 +64,9 @@ def full_setup_run(
             stages[index](draft)
             draft.marks["full_setup_run"] = {"arguments": arguments, "done": index + 1}
 
-    outputs = {table.name: store.read(table) for table in _TABLES}
+    outputs = {table.name: store.read(table) for table in ACCOUNT_TABLES}
     outputs |= {report.__name__: store.read(report.__name__) for report in _REPORTS}
-    outputs |= {view.__name__: view(spark, None, store.root) for view in _VIEWS}
+    outputs |= {view.__name__: view(spark, data_dir, store.root) for view in _VIEWS}
     return union_all(
         rows.select(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
         for name, rows in outputs.items()
@@ -78,8 +77,8 @@ def full_setup_run(
 class _Setup:
     """The stages. The rows written out here are made up; they prove that the rules hold."""
 
-    store: Store
-    names: DataFrame
+    data_dir: str
+    store_dir: str
     count: int
     now: str
 
@@ -103,7 +102,8 @@ class _Setup:
             draft.replace(table, table.empty(draft.spark))
 
     def users(self, draft: Draft) -> None:
-        load_generated_users(draft, self.names, self.count, self.now)
+        names = read_delivery(draft.spark, self.data_dir, NAME_LIST)
+        load_generated_users(draft, names, self.count, self.now)
 
     def credentials(self, draft: Draft) -> None:
         load_generated_credentials(draft, self.now)
@@ -150,7 +150,7 @@ class _Setup:
 
     def reports(self, draft: Draft) -> None:
         for report in (consistency_report, *_REPORTS):
-            draft.replace(report.__name__, report(draft.spark, None, self.store.root))
+            draft.replace(report.__name__, report(draft.spark, self.data_dir, self.store_dir))
 
 
 def _expect(judged: DataFrame, reasons: dict[int, str | None]) -> None:

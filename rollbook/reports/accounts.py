@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.status import INACTIVE
 from rollbook.operators.accounts import join_accounts
-from rollbook.plans.access import users_with_surname
+from rollbook.plans.access import rows_with_status, users_with_surname
 from rollbook.sources.store import Store
 from rollbook.sources.tables import CREDENTIALS, USERS
 
@@ -31,6 +32,19 @@ def users_by_surname(
     return users_with_surname(Store(spark, data_dir, store_dir), surnames)
 
 
+def users_by_status(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    status: str = INACTIVE,
+    activo: bool = True,
+) -> DataFrame:
+    """The users with a status and flag; by default, the inactive ones whose flag is still on."""
+    users = rows_with_status(Store(spark, data_dir, store_dir), USERS, status)
+    return users.where(F.col("activo") == activo)
+
+
 def latest_password_changes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, top: int = 10
 ) -> DataFrame:

@@ -15,29 +15,27 @@ from rollbook.sources.tables import CREDENTIALS, USERS
 def consistency_report(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """The whole audit as seven named counts: rows, orphans, domain sizes and blank names.
-
-    One outer join reads each table once; the checks are then taken from its few groups.
-    """
+    """The whole audit as seven named counts: rows, orphans, domain sizes and blank names."""
     store = Store(spark, data_dir, store_dir)
-    groups = (
-        join_accounts(store.read(USERS), store.read(CREDENTIALS), "full")
-        .groupBy("estado", "credential_estado", "activo")
-        .agg(
-            F.count("id_usuario").alias("users"),
-            F.count("id_credencial").alias("credentials"),
-            F.count_if(F.isnull("id_usuario")).alias("orphans"),
-            F.count_if(F.isnotnull("id_usuario") & _has_blank_name()).alias("blank_names"),
-        )
+    users, credentials = store.read(USERS), store.read(CREDENTIALS)
+    # Each table first shrinks to its few combinations of values. Only ids are shuffled in bulk.
+    groups = union_all(
+        [
+            users.groupBy("estado", "activo").agg(
+                F.count("*").alias("users"), F.count_if(_has_blank_name()).alias("blank_names")
+            ),
+            credentials.groupBy(F.col("estado").alias("credential_estado")).agg(
+                F.count("*").alias("credentials")
+            ),
+            orphans(users, credentials).agg(F.count("*").alias("orphan_credentials")),
+        ]
     )
+    totals = ("users", "credentials", "orphan_credentials", "blank_names")
     figures = groups.select(
-        F.expr("coalesce(sum(users), 0) AS users"),
-        F.expr("coalesce(sum(credentials), 0) AS credentials"),
-        F.expr("coalesce(sum(orphans), 0) AS orphan_credentials"),
+        *(F.expr(f"coalesce(sum({total}), 0) AS {total}") for total in totals),
         F.count_distinct(collated("estado")).alias("user_statuses"),
         F.count_distinct(collated("credential_estado")).alias("credential_statuses"),
         F.count_distinct("activo").alias("activo_values"),
-        F.expr("coalesce(sum(blank_names), 0) AS blank_names"),
     )
     return figures.unpivot([], figures.columns, "check_name", "check_value")
 

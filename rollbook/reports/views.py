@@ -6,10 +6,11 @@ the session; they are a convenience, and no substitute for permissions on the fi
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.functions.text import collated
 from rollbook.functions.times import wall_clock
 from rollbook.operators.accounts import join_accounts
 from rollbook.sources.store import Store
-from rollbook.sources.tables import CREDENTIALS, USERS
+from rollbook.sources.tables import ACCOUNT_TABLES, CREDENTIALS, USERS
 
 PUBLIC_USERS = "v_usuarios_publico"
 SAFE_CREDENTIALS = "v_credenciales_no_sensible"
@@ -58,6 +59,21 @@ def reset_status_lookup(
     )
 
 
+def publish_all(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> None:
+    """Make the four tables and the three views available to `spark.sql`.
+
+    Their texts carry the collation, so that `WHERE apellido = 'pena'` finds `Peña`.
+    """
+    store = Store(spark, data_dir, store_dir)
+    relations = {table.name: store.read(table) for table in ACCOUNT_TABLES}
+    relations[PUBLIC_USERS] = public_users_view(spark, data_dir, store_dir)
+    relations[SAFE_CREDENTIALS] = safe_credentials_view(spark, data_dir, store_dir)
+    relations[RESET_STATUS] = reset_status_view(spark, data_dir, store_dir)
+    for name, rows in relations.items():
+        texts = {column: collated(column) for column, type_ in rows.dtypes if type_ == "string"}
+        _publish(name, rows.withColumns(texts))
+
+
 def _publish(name: str, rows: DataFrame) -> DataFrame:
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows

@@ -14,10 +14,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
-# Spark's own thresholds let a partition grow to five times the median before they split it.
+# Account rows are narrow and a hot key's compress very well, so under Spark's own thresholds one
+# task would get many millions of them before its partition counted as skewed.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4MB",
 }
 
 GROUP_ROWS_SETTING = "spark.rollbook.groupRows"

@@ -34,6 +34,10 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def remove_at_exit(self, path: str) -> None:
+        """Have a folder that this run made removed when the application ends."""
+        self._system.deleteOnExit(self._path(path))
+
     def fingerprint(self, path: str) -> str:
         """A text that changes when the file or folder is delivered anew."""
         status = self._system.getFileStatus(self._path(path))

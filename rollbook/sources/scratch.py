@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write the rows as a Parquet table and return it with its row count.
+    """Write the rows as a Parquet table that lasts for this run; return it with its row count.
 
     Unlike a checkpoint, the table can be read by column and comes with its true size. Loops need
     that: a checkpoint inherits the size estimate of its plan, which explodes over repeated joins.
@@ -51,4 +53,5 @@ def spool(rows: DataFrame) -> tuple[DataFrame, int]:
     folder = new_folder(spark, "spool")
     written = Observation()
     rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+    Files(spark, folder).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder), written.get["rows"]

@@ -85,6 +85,9 @@ class Draft:
         """The marks that this commit will save."""
         return self.manifest["marks"]
 
+    def holds(self, table: Table | str) -> bool:
+        return _name(table) in self.manifest["tables"]
+
     def read(self, table: Table | str) -> DataFrame:
         return self._before.read(table)
 
@@ -115,7 +118,7 @@ class Draft:
         """Add rows without rewriting those that the store already holds."""
         if isinstance(table, Table):
             self._add_layer(table, Layer(table.conform(rows)))
-        elif table in self.manifest["tables"]:
+        elif self.holds(table):
             self._add_layer(table, Layer(rows))
         else:
             self.replace(table, rows)

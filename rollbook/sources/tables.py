@@ -159,6 +159,8 @@ TXN_STATEMENTS = Table(
     ),
 )
 
+ACCOUNT_TABLES = (USERS, CREDENTIALS, STATUS_CATALOG, ERROR_LOG)
+
 DELIVERED_TABLES = (
     USERS,
     CREDENTIALS,

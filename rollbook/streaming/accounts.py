@@ -11,6 +11,7 @@ from rollbook.operators.constraints import is_accepted
 from rollbook.operators.joins import union_all
 from rollbook.operators.updates import update_by_key
 from rollbook.operators.writes import quarantine
+from rollbook.sources.deliveries import stream_delivery
 from rollbook.sources.scratch import materialize
 from rollbook.sources.spec import Table
 from rollbook.sources.store import Draft, Store
@@ -42,7 +43,8 @@ def stream_status_sync(
     Returns the users with an accepted change: status, last change and credential status.
     """
     store = Store(spark, data_dir, store_dir)
-    follow(store, "stream_status_sync", ACCOUNT_CHANGES, _sync_statuses, files_per_batch)
+    changes = stream_delivery(spark, data_dir, ACCOUNT_CHANGES, files_per_batch)
+    follow(store, "stream_status_sync", changes.where("kind = 'user_status'"), _sync_statuses)
     credentials = store.read(CREDENTIALS).selectExpr(
         "usuario_id AS id_usuario", "estado AS credential_estado"
     )
@@ -57,7 +59,7 @@ def _sync_statuses(draft: Draft, batch: DataFrame) -> None:
     the user either didn't begin inactive or was set ACTIVO before the last such change.
     """
     users, trails = draft.read(USERS), draft.read(_STATUS_TRAILS)
-    changes = first_deliveries(draft, batch.where(rules.is_kind("user_status")), "seq")
+    changes = first_deliveries(draft, batch, "seq")
     judged = materialize(rules.judge(rules.against_users(changes, users), "user_status"))
     new = rules.per_user(
         judged.where(is_accepted()),
@@ -100,7 +102,8 @@ def stream_rotate_passwords(
     Returns the credentials with an accepted change, and the `seq` of the one that stands.
     """
     store = Store(spark, data_dir, store_dir)
-    follow(store, "stream_rotate_passwords", ACCOUNT_CHANGES, _merge_passwords, files_per_batch)
+    changes = stream_delivery(spark, data_dir, ACCOUNT_CHANGES, files_per_batch)
+    follow(store, "stream_rotate_passwords", changes.where("kind = 'password'"), _merge_passwords)
     rotated = store.read(_PASSWORD_VERSIONS).join(store.read(CREDENTIALS), "usuario_id")
     written = ("hash_password", "salt", "ultimo_cambio", "requiere_reset")
     return rotated.select("usuario_id", "last_seq", *written)
@@ -132,7 +135,9 @@ def stream_last_login(
     An active credential of an inactive user takes no update, and so no login either.
     """
     store = Store(spark, data_dir, store_dir)
-    follow(store, "stream_last_login", ACCOUNT_CHANGES, _merge_logins, files_per_batch)
+    changes = stream_delivery(spark, data_dir, ACCOUNT_CHANGES, files_per_batch)
+    logins = changes.where("kind = 'login'").select("seq", "kind", "id_usuario", "changed_at")
+    follow(store, "stream_last_login", logins, _merge_logins)
     return (
         store.read(CREDENTIALS)
         .join(store.read(_LOGIN_COUNTS), "usuario_id", "left")
@@ -143,10 +148,9 @@ def stream_last_login(
 
 def _merge_logins(draft: Draft, batch: DataFrame) -> None:
     credentials = draft.read(CREDENTIALS)
-    logins = batch.where(rules.is_kind("login")).select("seq", "kind", "id_usuario", "changed_at")
     # All logins of one user meet the same verdict, so they are counted first and judged as one.
     per_user = (
-        first_deliveries(draft, logins, "seq")
+        first_deliveries(draft, batch, "seq")
         .groupBy("id_usuario", "kind")
         .agg(F.max(instant("changed_at")).alias("latest"), F.count("*").alias("new_logins"))
     )

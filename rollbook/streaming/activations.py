@@ -9,6 +9,7 @@ from rollbook.functions.attempts import call_outcome
 from rollbook.functions.times import micros
 from rollbook.operators.joins import lookup, union_all
 from rollbook.operators.timeline import Timeline, max_before, previous
+from rollbook.sources.deliveries import stream_delivery
 from rollbook.sources.spec import Table
 from rollbook.sources.store import Draft, Store
 from rollbook.sources.tables import ACTIVATION_CALLS
@@ -42,14 +43,17 @@ def stream_activation_outcomes(
 ) -> DataFrame:
     """Keep hourly counts of calls, deadlocks, calls that ran out of attempts, and successes."""
     store = Store(spark, data_dir, store_dir)
-    follow(store, "stream_activation_outcomes", ACTIVATION_CALLS, _count_hours, files_per_batch)
+    calls = stream_delivery(spark, data_dir, ACTIVATION_CALLS, files_per_batch)
+    calls = calls.withColumns(
+        {"hour_start": F.date_trunc("hour", "called_at"), "calls": F.lit(1), **call_outcome()}
+    )
+    counted = calls.select("call_id", *HOURLY_OUTCOMES.columns)
+    follow(store, "stream_activation_outcomes", counted, _count_hours)
     return store.read(HOURLY_OUTCOMES)
 
 
 def _count_hours(draft: Draft, batch: DataFrame) -> None:
-    calls = first_deliveries(draft, batch, "call_id").withColumns(
-        {"hour_start": F.date_trunc("hour", "called_at"), "calls": F.lit(1), **call_outcome()}
-    )
+    calls = first_deliveries(draft, batch, "call_id")
     counts = union_all([draft.read(HOURLY_OUTCOMES), HOURLY_OUTCOMES.conform(calls)])
     totals = (F.sum(column).alias(column) for column in HOURLY_OUTCOMES.columns[1:])
     draft.replace(HOURLY_OUTCOMES, counts.groupBy("hour_start").agg(*totals))
@@ -69,14 +73,15 @@ def stream_deadlock_bursts(
     """
     store = Store(spark, data_dir, store_dir)
     merge = partial(_merge_incidents, gap_seconds=gap_seconds)
-    follow(store, "stream_deadlock_bursts", ACTIVATION_CALLS, merge, files_per_batch)
+    calls = stream_delivery(spark, data_dir, ACTIVATION_CALLS, files_per_batch)
+    deadlocked = calls.withColumns(call_outcome()).where("id_usuario IS NOT NULL AND deadlocks > 0")
+    follow(store, "stream_deadlock_bursts", deadlocked, merge)
     return store.read(DEADLOCK_INCIDENTS)
 
 
 def _merge_incidents(draft: Draft, batch: DataFrame, gap_seconds: int) -> None:
     """Treat each new call as an incident of its own, and merge the incidents that come close."""
-    deadlocked = batch.withColumns(call_outcome()).where("id_usuario IS NOT NULL AND deadlocks > 0")
-    new = first_deliveries(draft, deadlocked, "call_id").selectExpr(
+    new = first_deliveries(draft, batch, "call_id").selectExpr(
         "id_usuario",
         "called_at AS started_at",
         "called_at AS ended_at",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rollbook.sources.deliveries import stream_delivery
 from rollbook.sources.scratch import materialize
 from rollbook.sources.spec import Table
 from rollbook.sources.store import Draft, Store
@@ -23,16 +22,13 @@ def run_available(store: Store, job: str, writer: DataStreamWriter) -> None:
 
 
 def follow(
-    store: Store,
-    job: str,
-    feed: Table,
-    apply_batch: Callable[[Draft, DataFrame], None],
-    files_per_batch: int | None,
+    store: Store, job: str, stream: DataFrame, apply_batch: Callable[[Draft, DataFrame], None]
 ) -> None:
-    """Turn each micro-batch of the feed into one commit.
+    """Turn each micro-batch of the stream into one commit.
 
     The batch's number is committed with its writes. After a stop Spark may offer the last batch
-    again, which is then recognised and skipped.
+    again, which is then recognised and skipped. Filters belong on the stream: those on a batch
+    no longer reach the files.
     """
     mark = f"last_batch:{job}"
 
@@ -43,7 +39,6 @@ def follow(
             apply_batch(draft, batch)
             draft.marks[mark] = number
 
-    stream = stream_delivery(store.spark, store.data_dir, feed, files_per_batch)
     run_available(store, job, stream.writeStream.foreachBatch(commit_batch))
 
 
@@ -53,8 +48,10 @@ def first_deliveries(draft: Draft, rows: DataFrame, key: str) -> DataFrame:
     Copies shrink before any shuffle, and only the batch's range of keys is read from the record.
     """
     seen = Table.internal(f"{draft.job}_seen", **{key: "bigint"})
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    earlier = draft.read(seen).where(F.col(key).between(low, high))
-    fresh = materialize(rows.distinct().join(earlier, key, "left_anti"))
+    fresh = rows.distinct()
+    if draft.holds(seen):
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        fresh = fresh.join(draft.read(seen).where(F.col(key).between(low, high)), key, "left_anti")
+    fresh = materialize(fresh)
     draft.append(seen, fresh)
     return fresh

@@ -66,13 +66,14 @@ def stream_insert_users(
     or email. A row that comes late therefore displaces the later ones it conflicts with.
     """
     store = Store(spark, data_dir, store_dir)
-    follow(store, "stream_insert_users", USER_BATCH, _admit_users, files_per_batch)
+    arriving = stream_delivery(spark, data_dir, USER_BATCH, files_per_batch)
+    signups = ADMITTED_USERS.conform(arriving.withColumnRenamed("received_at", "fecha_registro"))
+    follow(store, "stream_insert_users", signups, _admit_users)
     return store.read(ADMITTED_USERS)
 
 
 def _admit_users(draft: Draft, batch: DataFrame) -> None:
-    rows = ADMITTED_USERS.conform(batch.withColumnRenamed("received_at", "fecha_registro"))
-    rows = validate(first_deliveries(draft, rows, "seq"), USERS)
+    rows = validate(first_deliveries(draft, batch, "seq"), USERS)
     new_claims = _SIGNUP_CLAIMS.conform(rows.where(is_accepted()))
     known = union_all([draft.read(_SIGNUP_CLAIMS), new_claims.withColumn("is_new", F.lit(True))])
     claims, stored = user_key_values(known, draft.read(USERS), "is_new")

@@ -23,13 +23,30 @@ def reads_by_isolation_level(
     """
     store = Store(spark, data_dir, store_dir)
     statements = _with_own_writes(store.read(TXN_STATEMENTS), store.read(TXN_HEADERS))
-    reads = statements.where("kind = 'read'")
-    own = reads.where("own IS NOT NULL").selectExpr("seq", "tx_id", "id_usuario", "own AS seen")
-    # Of a transaction's writes to one user, only the last is ever visible to others.
-    commits = statements.where(f"kind = 'set_name' AND overwritten IS NULL AND {IS_COMMITTED}")
-    seen = union_all([own, _committed_by_others(reads.where("own IS NULL"), commits)])
-    users = store.read(USERS).select("id_usuario", "nombre")
-    return lookup(seen, users, "id_usuario", "inner").selectExpr(
+    own = statements.where("kind = 'read' AND own IS NOT NULL").withColumnRenamed("own", "seen")
+    return _names_seen(union_all([own, _committed_by_others(statements)]), store.read(USERS))
+
+
+def non_repeatable_reads(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Where a transaction read a user again and another one's commit had changed the first name.
+
+    That can only happen under READ COMMITTED. Returns the later read, with the one before it.
+    """
+    store = Store(spark, data_dir, store_dir)
+    statements = _with_own_writes(store.read(TXN_STATEMENTS), store.read(TXN_HEADERS))
+    reads = materialize(_names_seen(_committed_by_others(statements), store.read(USERS)))
+    repeated = Timeline(reads, ["tx_id", "id_usuario"], ["seq"]).scan(
+        reads, earlier_seq=previous("seq"), earlier_nombre=previous("nombre")
+    )
+    changed = repeated.where("nombre != earlier_nombre")
+    return changed.select(*reads.columns, "earlier_seq", "earlier_nombre")
+
+
+def _names_seen(reads: DataFrame, users: DataFrame) -> DataFrame:
+    """The reads of stored users, with the name from the write `seen` or else the stored one."""
+    return lookup(reads, users.select("id_usuario", "nombre"), "id_usuario", "inner").selectExpr(
         "seq",
         "tx_id",
         "id_usuario",
@@ -66,8 +83,11 @@ def _with_own_writes(statements: DataFrame, headers: DataFrame) -> DataFrame:
     return materialize(timed.select(*kept, "outcome", "ended_at", micros(at).alias("at")))
 
 
-def _committed_by_others(reads: DataFrame, commits: DataFrame) -> DataFrame:
-    """An as-of join: each read with the last write that another transaction had committed."""
+def _committed_by_others(statements: DataFrame) -> DataFrame:
+    """An as-of join of the reads without an own write to the last write that others committed."""
+    reads = statements.where("kind = 'read' AND own IS NULL")
+    # Of a transaction's writes to one user, only the last is ever visible to others.
+    commits = statements.where(f"kind = 'set_name' AND overwritten IS NULL AND {IS_COMMITTED}")
     events = union_all([reads, commits]).selectExpr(
         "id_usuario", "at", "kind = 'read' AS is_read", "tx_id", "seq", "write"
     )
