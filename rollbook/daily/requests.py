@@ -14,7 +14,7 @@ from rollbook.functions.times import micros
 from rollbook.operators.joins import lookup, union_all
 from rollbook.sources import tables
 from rollbook.sources.spec import Table
-from rollbook.sources.store import Snapshot
+from rollbook.sources.store import Store
 
 # What became of every request that has been dealt with.
 LEDGER = Table.internal(
@@ -25,7 +25,7 @@ LEDGER = Table.internal(
 ORDER = ("day", "turn", "committed_at", "tx_id", "feed_seq")
 
 
-def pending_requests(store: Snapshot, closed: date | None) -> DataFrame:
+def pending_requests(store: Store, closed: date | None) -> DataFrame:
     """The requests that the ledger doesn't list, each once, with the `day` on which it applies.
 
     That is the day of its own time, or the first open day if it arrives after its day was
@@ -39,6 +39,8 @@ def pending_requests(store: Snapshot, closed: date | None) -> DataFrame:
         tables.TXN_STATEMENTS: lambda rows: _transaction_writes(rows, store),
         tables.KEY_CHANGES: _key_changes,
     }
+    for feed in (*feeds, tables.TXN_HEADERS):
+        store.verify(feed)
     requests = union_all(
         as_requests(store.read(feed).withColumnRenamed(feed.key, "feed_seq")).selectExpr(
             "*", f"'{feed.name}' AS feed", f"{turn} AS turn"
@@ -84,7 +86,7 @@ def _activation_calls(rows: DataFrame) -> DataFrame:
     )
 
 
-def _transaction_writes(rows: DataFrame, store: Snapshot) -> DataFrame:
+def _transaction_writes(rows: DataFrame, store: Store) -> DataFrame:
     """Writes fall due when their transaction ends. Until its header says so, they wait."""
     ended = store.read(tables.TXN_HEADERS).where("ended_at IS NOT NULL")
     writes = lookup(rows.where(is_kind("set_name", "set_active")), ended, "tx_id", "inner")

@@ -47,7 +47,7 @@ def apply_all_feeds(
         raise ValueError(f"days_per_commit must be positive, not {days_per_commit}")
     store = Store(spark, data_dir, store_dir)
     closed = store.current.marks.get(_CLOSED_MARK)
-    pending = pending_requests(store.current, date.fromisoformat(closed) if closed else None)
+    pending = pending_requests(store, date.fromisoformat(closed) if closed else None)
     if through:
         pending = pending.where(F.col("day") <= date.fromisoformat(through))
     pending, _ = spool(pending)

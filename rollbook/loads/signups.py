@@ -67,10 +67,10 @@ def parse_signups(lines: DataFrame, now: str) -> DataFrame:
            AND json_array_length('[' || payload || ']') = 1
            AND json_array_length('[' || payload || ', 0]') = 2"""
     )
+    parsed = parsed.withColumns({member.name: _typed(member) for member in _MEMBERS})
     values = {}
     for member in _MEMBERS:
-        sent = F.col(f"sent.{member.name}")
-        typed = _typed(sent, member.type)
+        sent, typed = F.col(f"sent.{member.name}"), F.col(member.name)
         well_formed &= sent.isNull() | F.is_variant_null(sent) | typed.isNotNull()
         default = default_of(member, time_literal(now))
         values[member.name] = F.when(sent.isNull(), default).otherwise(typed)
@@ -82,10 +82,11 @@ def parse_signups(lines: DataFrame, now: str) -> DataFrame:
     return decoded.select(*lines.columns, *values, reason.alias("reason"))
 
 
-def _typed(sent: Column, column_type: str) -> Column:
+def _typed(member: Field) -> Column:
     """The member's value if its JSON type suits the column, else null. Nothing is coerced."""
-    json_type = "boolean" if column_type == "boolean" else "string"
+    sent = F.col(f"sent.{member.name}")
+    json_type = "boolean" if member.type == "boolean" else "string"
     value = F.when(F.schema_of_variant(sent) == json_type.upper(), sent.try_cast(json_type))
-    if column_type == "timestamp_ntz":
-        return F.when(value.rlike(_TIME_PATTERN), value.try_cast(column_type))
+    if member.type == "timestamp_ntz":
+        return F.when(value.rlike(_TIME_PATTERN), value.try_cast(member.type))
     return value

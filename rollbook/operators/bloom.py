@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import collated
+from rollbook.functions.text import collated, fold
 from rollbook.operators.joins import lookup
 
 # Three texts per word with seven bits each give about 0.15% false alarms.
@@ -19,35 +19,40 @@ _BITS_PER_TEXT = 7
 
 
 class BloomFilter(NamedTuple):
-    """The rows `word`, `bits` that have a bit set, out of `size` words."""
+    """The rows `word`, `bits` that have a bit set, out of `size` words.
+
+    A `folded` filter hashes folded texts, which is much faster. It is only right if folds suffice
+    for all texts that are put in or probed for; see `rollbook.operators.text_keys`.
+    """
 
     words: DataFrame
     size: int
+    folded: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> "BloomFilter":
+    def of(cls, rows: DataFrame, column: str, folded: bool) -> "BloomFilter":
+        """The filter of a column's texts, sized by the number of rows."""
         size = max(1, math.ceil(rows.count() / _TEXTS_PER_WORD))
-        words = _marks(rows, column, size).groupBy("word").agg(F.bit_or("mark").alias("bits"))
-        return cls(words, size)
+        marks = _with_marks(rows.select(column), column, size, folded)
+        return cls(marks.groupBy("word").agg(F.bit_or("mark").alias("bits")), size, folded)
 
     def probe(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the flag `name`, which is false only if the filter was built without the text."""
-        marks = lookup(_marks(rows, column, self.size), self.words, "word", "inner")
-        hits = marks.where("bits & mark = mark").select(column, F.lit(True).alias(name))
-        return lookup(rows, hits, column).fillna(False, [name])
-
-
-def _marks(rows: DataFrame, column: str, size: int) -> DataFrame:
-    """The `word` and the bits, `mark`, of each distinct spelling."""
-    # Spark's hash functions see the bytes of a text, whereas its sketches see the collation. A
-    # sketch of a single text is therefore a fingerprint that all of its spellings share.
-    fingerprint = F.theta_sketch_agg(collated(column), 4).alias("fingerprint")
+        probed = lookup(_with_marks(rows, column, self.size, self.folded), self.words, "word")
+        return probed.selectExpr(*rows.columns, f"(bits & mark) <=> mark AS {name}")
+
+
+def _with_marks(rows: DataFrame, column: str, size: int, folded: bool) -> DataFrame:
+    """Add the text's `word` and its bits in that word, `mark`."""
+    if folded:
+        rows = rows.withColumn("fingerprint", fold(column))
+    else:
+        # Spark's hash functions see the bytes of a text, whereas its sketches see the collation.
+        # A sketch of a single text is therefore a fingerprint that all of its spellings share.
+        sketch = F.theta_sketch_agg(collated(column), 4).alias("fingerprint")
+        rows = lookup(rows, rows.groupBy(column).agg(sketch), column)
     mark = " | ".join(
         f"shiftleft(1L, CAST(shiftright(xxhash64(fingerprint, 1), {6 * bit}) & 63 AS int))"
         for bit in range(_BITS_PER_TEXT)
     )
-    return (
-        rows.groupBy(column)
-        .agg(fingerprint)
-        .selectExpr(column, f"pmod(xxhash64(fingerprint), {size}) AS word", f"{mark} AS mark")
-    )
+    return rows.selectExpr("*", f"pmod(xxhash64(fingerprint), {size}L) AS word", f"{mark} AS mark")

@@ -18,6 +18,9 @@ def lookup(
     ensures both, also when the table is an aggregate over the same key.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    left_types, right_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(left_types[key] != right_types[key] for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or their hashes differ")
     route = F.xxhash64(*keys)
     joined = rows.withColumn("_route", route).join(
         table.withColumn("_route", route), ["_route", *keys], how

@@ -11,6 +11,11 @@ from rollbook.operators.joins import lookup, union_all
 from rollbook.sources.scratch import spool
 
 
+def folds_suffice(*frames: DataFrame) -> bool:
+    """Whether comparing folds is exact for all texts in all columns of the frames. One scan."""
+    return _texts(frames).agg(F.count_if(needs_collation("text"))).first()[0] == 0
+
+
 class TextKeys:
     """Keys for the texts in all columns of the given frames.
 
@@ -20,11 +25,8 @@ class TextKeys:
     """
 
     def __init__(self, *frames: DataFrame):
-        self._texts = union_all(
-            frame.select(F.explode(F.array(*frame.columns)).alias("text")) for frame in frames
-        )
-        uncommon = self._texts.agg(F.count_if(needs_collation("text"))).first()[0]
-        self._folds_suffice = uncommon == 0
+        self._frames = frames
+        self._folds_suffice = folds_suffice(*frames)
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add `<column>_key` for each of the columns; null where the text is."""
@@ -42,7 +44,7 @@ class TextKeys:
 
     @cached_property
     def _twins(self) -> DataFrame:
-        spellings = self._texts.select(_spelling("text").alias("_spelling")).distinct()
+        spellings = _texts(self._frames).select(_spelling("text").alias("_spelling")).distinct()
         spellings = spellings.withColumn("text", collated("_spelling"))
         uncommon = spellings.where(needs_collation("_spelling"))
         classes = uncommon.groupBy("text").agg(F.min("_spelling").alias("_twin"))
@@ -51,6 +53,12 @@ class TextKeys:
         return spool(twins.select("_spelling", "_twin"))[0]
 
 
+def _texts(frames: Sequence[DataFrame]) -> DataFrame:
+    return union_all(
+        frame.select(F.explode(F.array(*frame.columns)).alias("text")) for frame in frames
+    )
+
+
 def _spelling(column: str) -> Column:
     return F.when(needs_collation(column), F.col(column)).otherwise(fold(column))
 

@@ -1,18 +1,29 @@
 """Readers for the data folder, where each table is a Parquet file or folder `<name>.parquet`."""
 
+import hashlib
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.sources.spec import Table
+from rollbook.sources.files import Files
+from rollbook.sources.spec import Table, name_of
 
 
 class SchemaMismatch(ValueError):
     """Delivered files lack a declared column or hold it with another type."""
 
 
-def delivery_path(data_dir: str, table: Table) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
+def delivery_path(data_dir: str, table: Table | str) -> str:
+    """The file or folder of a table."""
+    return f"{str(data_dir).rstrip('/')}/{name_of(table)}.parquet"
+
+
+def fingerprint(spark: SparkSession, data_dir: str, tables: Sequence[Table | str]) -> str:
+    """A short text that changes when any of the tables is delivered anew."""
+    files = Files(spark, str(data_dir))
+    described = [files.describe(delivery_path(data_dir, table)) for table in tables]
+    return hashlib.sha256(repr(described).encode()).hexdigest()[:32]
 
 
 def read_delivery(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

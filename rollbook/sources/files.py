@@ -38,8 +38,8 @@ class Files:
         """Have a folder that this run made removed when the application ends."""
         self._system.deleteOnExit(self._path(path))
 
-    def fingerprint(self, path: str) -> str:
-        """A text that changes when the file or folder is delivered anew."""
+    def describe(self, path: str) -> str:
+        """The full name, number of files, size and time of a file or folder."""
         status = self._system.getFileStatus(self._path(path))
         content = self._system.getContentSummary(status.getPath())
         # Object stores make up the time of a folder, so that of a file in it stands in.

@@ -65,3 +65,8 @@ class Table:
         """The table without rows."""
         columns = (f"CAST(NULL AS {field.type}) AS {field.name}" for field in self.fields)
         return spark.range(0).selectExpr(*columns).limit(0)
+
+
+def name_of(table: Table | str) -> str:
+    """The name of a table that is given by its declaration or by its name."""
+    return table if isinstance(table, str) else table.name

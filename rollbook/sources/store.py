@@ -6,7 +6,6 @@ earlier tables as they were. There is one writer at a time.
 """
 
 import copy
-import hashlib
 import json
 import uuid
 from collections.abc import Iterator, Sequence
@@ -21,17 +20,18 @@ from pyspark.sql.types import StructType
 
 from rollbook.operators.updates import Layer, overlay
 from rollbook.session import configure
-from rollbook.sources.deliveries import delivery_path, read_delivery, verify_delivery
+from rollbook.sources.deliveries import fingerprint, read_delivery, verify_delivery
 from rollbook.sources.files import Files
 from rollbook.sources.scratch import new_folder
-from rollbook.sources.spec import Table
+from rollbook.sources.spec import Table, name_of
 
 # A table that has gathered this many appends and patches is rewritten as one folder.
 MAX_LAYERS = 16
 
 
-def _name(table: Table | str) -> str:
-    return table if isinstance(table, str) else table.name
+def _empty_manifest(version: int, generation: int) -> dict[str, Any]:
+    """`applied` maps each job and delivery to the version that applied it."""
+    return {"version": version, "generation": generation, "tables": {}, "marks": {}, "applied": {}}
 
 
 class Snapshot:
@@ -48,11 +48,16 @@ class Snapshot:
         return self.manifest["marks"]
 
     def holds(self, table: Table | str) -> bool:
-        return _name(table) in self.manifest["tables"]
+        """Whether the store has the table. A copy of files that were delivered anew is void."""
+        entry = self.manifest["tables"].get(name_of(table))
+        if entry and entry["copied_files"] and self._store.data_dir:
+            return entry["copied_files"] == self._store.fingerprint(entry["copy_of"])
+        return entry is not None
 
     def read(self, table: Table | str) -> DataFrame:
+        """The table from the store, else as delivered, else empty. A bare name must be stored."""
         if self.holds(table):
-            return self._read_layers(self.manifest["tables"][_name(table)])
+            return self._read_layers(self.manifest["tables"][name_of(table)])
         if isinstance(table, str):
             raise KeyError(f"the store holds no table {table}")
         if table.delivered and self._store.data_dir:
@@ -72,11 +77,12 @@ class Snapshot:
 class Draft:
     """The writes of one commit. Reads see the store as it was before the commit."""
 
-    def __init__(self, job: str, before: Snapshot):
+    def __init__(self, job: str, store: "Store", before: Snapshot):
         self.job = job
-        self.spark = before.spark
+        self.spark = store.spark
         self.manifest = copy.deepcopy(before.manifest)
         self.writes: dict[str, DataFrameWriter] = {}
+        self._store = store
         self._before = before
         self._written: set[str] = set()
 
@@ -86,14 +92,18 @@ class Draft:
         return self.manifest["marks"]
 
     def holds(self, table: Table | str) -> bool:
-        return _name(table) in self.manifest["tables"]
+        """Whether the store has the table, counting this draft's writes."""
+        return name_of(table) in self.manifest["tables"]
 
     def read(self, table: Table | str) -> DataFrame:
+        """As `Snapshot.read`, but delivered files must have all their declared columns."""
+        if isinstance(table, Table) and not self._before.holds(table):
+            self._store.verify(table)
         return self._before.read(table)
 
     def clear(self) -> None:
-        """Start the store afresh, without its tables, marks and record of applied feeds."""
-        self.manifest.update(tables={}, marks={}, applied={})
+        """Start the store afresh, without its tables, marks and the progress of its feeds."""
+        self.manifest = _empty_manifest(self.manifest["version"], self.manifest["generation"] + 1)
 
     def replace(
         self,
@@ -107,10 +117,12 @@ class Draft:
         declared = isinstance(table, Table)
         rows = table.conform(rows) if declared else rows
         name = self._begin_write(table)
+        of_delivery = copy_of and copy_of.delivered and not self.holds(copy_of)
         self.manifest["tables"][name] = {
             "schema": rows.schema.jsonValue(),
             "key": table.key if declared else None,
             "copy_of": copy_of.name if copy_of else None,
+            "copied_files": self._store.fingerprint(copy_of) if of_delivery else None,
             "layers": [{"rows": self._folder(name, rows.write.partitionBy(*partition_by))}],
         }
 
@@ -129,7 +141,7 @@ class Draft:
         self._add_layer(table, Layer(rows, rows if drops is None else drops.select(table.key)))
 
     def _add_layer(self, table: Table | str, layer: Layer) -> None:
-        entry = self.manifest["tables"].get(_name(table))
+        entry = self.manifest["tables"].get(name_of(table))
         if entry is None or len(entry["layers"]) >= MAX_LAYERS:
             key = table.key if isinstance(table, Table) else None
             self.replace(table, overlay([Layer(self.read(table)), layer], key))
@@ -143,7 +155,7 @@ class Draft:
         entry["layers"].append(folders)
 
     def _begin_write(self, table: Table | str) -> str:
-        name = _name(table)
+        name = name_of(table)
         if name in self._written:
             raise ValueError(f"{name} is written twice in one commit")
         self._written.add(name)
@@ -170,10 +182,12 @@ class Store:
         self.spark = spark
         self.data_dir = data_dir
         self._store_dir = store_dir
+        self._verified: set[Table] = set()
         self.current = self.snapshot(self._newest_version() if store_dir else 0)
 
     @cached_property
     def root(self) -> str:
+        """The store's folder."""
         return str(self._store_dir or new_folder(self.spark, "store")).rstrip("/")
 
     def read(self, table: Table | str) -> DataFrame:
@@ -183,7 +197,7 @@ class Store:
     def snapshot(self, version: int) -> Snapshot:
         """The store after its first `version` commits."""
         if version == 0:
-            return Snapshot(self, {"version": 0, "tables": {}, "marks": {}, "applied": {}})
+            return Snapshot(self, _empty_manifest(version, generation=0))
         return Snapshot(self, json.loads(self._files.read_text(self._manifest_path(version))))
 
     @contextmanager
@@ -193,12 +207,12 @@ class Store:
         A job applies one delivery of its `feeds` once. If it is run on the same files again, the
         draft reads what the first run read, so that the job reports the same, and writes nothing.
         """
-        delivery = self._delivery(job, feeds) if feeds else None
+        delivery = f"{job}:{self.fingerprint(*feeds)}" if feeds else None
         applied_in = self.current.manifest["applied"].get(delivery)
         if applied_in:
-            yield Draft(job, self.snapshot(applied_in - 1))
+            yield Draft(job, self, self.snapshot(applied_in - 1))
             return
-        draft = Draft(job, self.current)
+        draft = Draft(job, self, self.current)
         yield draft
         version = draft.manifest["version"] = draft.manifest["version"] + 1
         if delivery:
@@ -207,6 +221,20 @@ class Store:
         self._files.create_text(self._manifest_path(version), json.dumps(draft.manifest))
         self.current = Snapshot(self, draft.manifest)
 
+    def stream_folder(self, job: str) -> str:
+        """Where a stream keeps files of its own. Clearing the store makes it start over."""
+        return f"{self.root}/streams/{job}/{self.current.manifest['generation']}"
+
+    def verify(self, table: Table) -> None:
+        """Fail if the table is delivered with a missing or mistyped column."""
+        if table.delivered and self.data_dir and table not in self._verified:
+            verify_delivery(self.spark, self.data_dir, table)
+            self._verified.add(table)
+
+    def fingerprint(self, *tables: Table | str) -> str | None:
+        """What identifies the present delivery of these tables."""
+        return fingerprint(self.spark, self.data_dir, tables) if self.data_dir else None
+
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark, self.root)
@@ -224,14 +252,6 @@ class Store:
                 stride //= 2
         return newest
 
-    def _delivery(self, job: str, feeds: Sequence[Table]) -> str:
-        files = Files(self.spark, str(self.data_dir))
-        digest = hashlib.sha256()
-        for feed in feeds:
-            verify_delivery(self.spark, self.data_dir, feed)
-            digest.update(files.fingerprint(delivery_path(self.data_dir, feed)).encode())
-        return f"{job}:{digest.hexdigest()[:32]}"
-
     def _write_folders(self, writes: dict[str, DataFrameWriter]) -> None:
         """Run the writes side by side, so that small ones don't leave the cluster idle."""
         with ThreadPoolExecutor() as pool:

@@ -13,7 +13,7 @@ from rollbook.sources.store import Draft, Store
 
 def run_available(store: Store, job: str, writer: DataStreamWriter) -> None:
     """Run the stream over the files that have arrived. Its progress is kept with the store."""
-    progress = f"{store.root}/_streams/{job}"
+    progress = f"{store.stream_folder(job)}/progress"
     query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

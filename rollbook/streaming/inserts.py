@@ -15,8 +15,6 @@ from rollbook.sources.store import Draft, Store
 from rollbook.sources.tables import CREDENTIAL_BATCH, USER_BATCH, USERS
 from rollbook.streaming.follow import first_deliveries, follow, run_available
 
-COERCED_CREDENTIALS_FOLDER = "coerced_credentials"
-
 ADMITTED_USERS = Table.internal(
     "admitted_users",
     seq="bigint",
@@ -47,7 +45,7 @@ def stream_coerce_credentials(
     corrected = coerce_statuses(with_user_status(arriving, store.read(USERS))).select(
         "seq", "usuario_id", "estado", "hash_password", "salt", "coerced"
     )
-    folder = f"{store.root}/{COERCED_CREDENTIALS_FOLDER}"
+    folder = f"{store.stream_folder('stream_coerce_credentials')}/credentials"
     writer = corrected.writeStream.format("parquet").option("path", folder)
     run_available(store, "stream_coerce_credentials", writer)
     return spark.read.schema(corrected.schema).parquet(folder)

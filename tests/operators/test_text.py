@@ -2,6 +2,8 @@
 
 import itertools
 
+import pytest
+
 from rollbook.functions.status import status_of
 from rollbook.functions.text import collated, fold, is_blank, needs_collation
 from rollbook.operators.bloom import BloomFilter
@@ -56,12 +58,14 @@ def test_keys_are_equal_exactly_for_equal_texts(spark):
     assert len(set(keys.values())) == len(CLASSES)
 
 
-def test_bloom_filter_knows_every_spelling_and_raises_few_false_alarms(spark):
+@pytest.mark.parametrize(("folded", "classes"), [(False, CLASSES), (True, [["Ñu", "NU"], [""]])])
+def test_bloom_filter_knows_every_spelling_and_raises_few_false_alarms(spark, folded, classes):
     numbered = spark.range(20_000).selectExpr("id", "'name' || id AS text")
-    stored = numbered.where("id < 10000").select("text")
-    summary = BloomFilter.of(stored.union(texts(spark, (c[0] for c in CLASSES))), "text")
+    stored = texts(spark, (spellings[0] for spellings in classes))
+    stored = stored.union(numbered.where("id < 10000").select("text"))
+    summary = BloomFilter.of(stored, "text", folded)
 
-    respelled = summary.probe(texts(spark, itertools.chain(*CLASSES)), "text", "seen")
+    respelled = summary.probe(texts(spark, itertools.chain(*classes)), "text", "seen")
     assert all(column_by(respelled, "text", "seen").values())
     seen = column_by(summary.probe(numbered, "text", "seen"), "id", "seen")
     assert all(seen[n] for n in range(10_000))

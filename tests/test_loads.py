@@ -10,12 +10,13 @@ from rollbook.loads.signups import STAGED_SIGNUPS, import_signup_files
 from rollbook.loads.users import insert_missing_users, insert_users
 from rollbook.operators.writes import ConstraintViolation
 from rollbook.sources.store import Store
-from rollbook.sources.tables import CREDENTIALS, USERS
+from rollbook.sources.tables import CREDENTIALS, USER_BATCH, USERS
 from tests.support import one_by_one
 from tests.support.tables import (
     assert_same_rows,
     column_by,
     credential,
+    deliver,
     new_credential,
     quarantined,
     rows_of,
@@ -156,6 +157,21 @@ def test_the_username_summary_is_reused_until_the_users_change(spark, delivered,
     assert screen() == {1: True, 2: True}
 
 
+def test_the_username_summary_is_rebuilt_for_new_exports_and_uncommon_spellings(
+    spark, delivered, store_dir
+):
+    data = delivered(usuario=[user(1, username="strasse")], user_batch=[signup(1)])
+
+    def screen() -> dict:
+        return column_by(username_taken_screen(spark, data, store_dir), "seq", "maybe_taken")
+
+    assert screen() == {1: False}
+    deliver(data, USERS, [user(2, username="new1")])
+    assert screen() == {1: True}
+    deliver(data, USER_BATCH, [signup(2, username="Straße")])
+    assert screen() == {1: True, 2: True}
+
+
 def test_signup_lines_must_be_exactly_one_well_typed_object(spark, delivered, store_dir):
     # These lines are made up for the test, and most are broken on purpose.
     members = '"username":"u","nombre":"n","apellido":"a","email":"e"'

@@ -35,6 +35,11 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, set_con
     assert "skew=true" in plan_of(result)
 
 
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(1), spark.range(1).selectExpr("CAST(id AS int) AS id"), "id")
+
+
 def test_a_lookup_through_the_view_filters_both_scans(spark, sample_data, plan_of):
     plan = plan_of(reset_status_lookup(spark, sample_data))
     assert "EqualTo(id_usuario,2)" in plan and "EqualTo(usuario_id,2)" in plan

@@ -115,6 +115,12 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         verify_delivery(spark, str(tmp_path), NAME_LIST)
 
 
+def test_a_writing_job_does_not_take_a_missing_column_for_nulls(spark, tmp_path):
+    pq.write_table(pa.table({"id_usuario": [1]}), delivery_path(str(tmp_path), USERS))
+    with pytest.raises(SchemaMismatch), Store(spark, str(tmp_path)).commit("copy") as draft:
+        draft.replace(USERS, draft.read(USERS))
+
+
 def cluster_session(checkpoint_dir: str | None) -> Mock:
     session = Mock()
     session.conf.get.return_value = checkpoint_dir

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.jobs import JOBS, sql_of
+from rollbook.provisioning.exports import account_store_import
 from rollbook.sources.store import Store
 from rollbook.sources.tables import (
     ACCOUNT_CHANGES,
@@ -79,6 +80,13 @@ def test_a_batch_that_was_committed_just_before_a_stop_counts_once(
     assert Store(spark, None, store_dir).current.manifest["version"] == 1
 
 
+def test_a_stream_starts_over_when_the_store_is_replaced(spark, delivered, store_dir):
+    data = delivered(user_batch=[signup(1)])
+    stream_insert_users(spark, data, store_dir)
+    account_store_import(spark, data, store_dir)
+    assert stream_insert_users(spark, data, store_dir).count() == 1
+
+
 def test_a_late_row_displaces_an_admitted_user(spark, delivered, store_dir):
     data = delivered(user_batch=[signup(5), signup(6), signup(7, email=None)])
     assert stream_insert_users(spark, data, store_dir).count() == 2
