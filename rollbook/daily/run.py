@@ -1,6 +1,6 @@
 """Applying all feeds to the store, day by day."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,12 +52,11 @@ def apply_all_feeds(
         pending = pending.where(F.col("day") <= date.fromisoformat(through))
     pending, _ = spool(pending)
     days = sorted(day for (day,) in pending.select("day").distinct().collect())
-    while days:
-        due = [day for day in days if day - days[0] < timedelta(days_per_commit)]
+    for first in range(0, len(days), days_per_commit):
+        due = days[first : first + days_per_commit]
         with store.commit("apply_all_feeds") as draft:
             _apply(draft, pending.where(F.col("day").between(due[0], due[-1])))
             draft.marks[_CLOSED_MARK] = due[-1].isoformat()
-        days = days[len(due) :]
 
     outcomes = ("applied", "refused", "ignored")
     return (

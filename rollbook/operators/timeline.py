@@ -9,7 +9,6 @@ where the cuts fall; results are exact wherever they do.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +17,10 @@ from pyspark.sql.types import ArrayType
 from rollbook.functions.text import as_column
 from rollbook.session import group_rows
 
-# Chunks grow beyond the configured size rather than exceed this number. It bounds the list of
-# cuts and the broadcast summaries, of which there are at most two per cut.
-MAX_CUTS = 20_000
+# A chunk holds about the configured number of rows, but between these shares of all rows. The
+# second bounds the list of cuts, and the broadcast summaries, of which a cut makes at most two.
+_MIN_CHUNKS = 16
+_MAX_CHUNKS = 16_000
 _SAMPLES_PER_CHUNK = 20
 
 
@@ -64,21 +64,13 @@ def sum_before(value: Column | str) -> Running:
     )
 
 
-class _Cuts(NamedTuple):
-    """Where chunks begin: a constant sorted array of keys with orders, and which keys those are."""
-
-    positions: Column
-    size: int
-    key_hashes: list[int]
-
-
 class Timeline:
     """An order of rows within each key, cut into chunks of a size that one task can sort.
 
     `like` is sampled for the cuts. It needs the `key` and `order` columns and should be spread
     like the rows to be scanned, so a cheap scan of the raw feed will do. The columns hold whole
-    numbers, flags, dates or plain strings; nulls come first. With no `key`, all rows form one
-    sequence. Successive scans share one shuffle.
+    numbers, flags, dates, plain strings or structs of these; nulls come first. With no `key`, all
+    rows form one sequence. Successive scans share one shuffle.
     """
 
     def __init__(self, like: DataFrame, key: Sequence[str], order: Sequence[str]):
@@ -87,7 +79,9 @@ class Timeline:
         self._group = [*key, "_chunk"]
         # Stands for the key in the list of those that were cut. A collision only costs a summary.
         self._key_hash = f"xxhash64({', '.join(['0', *key])})"
-        self._cuts = self._sample_cuts(like.select(*key, *order))
+        positions = like.select(*key, *order)
+        self._position_type = positions.schema
+        self._cuts, self._cut_keys = self._sample_cuts(positions)
 
     def scan(self, rows: DataFrame, **running: Running) -> DataFrame:
         """Add one column per running value, and the helper column `_chunk`.
@@ -97,47 +91,49 @@ class Timeline:
         if "_chunk" not in rows.columns:
             rows = self._with_chunk(rows)
         rows = rows.withColumns({f"_in_{name}": run.value for name, run in running.items()})
-        if self._cuts.size:
+        if self._cuts:
             rows = self._with_carry(rows, running)
         results = {
             name: run.merge(
                 _over(run, f"_in_{name}", self._group, self._order),
-                F.col(f"_carry_{name}") if self._cuts.size else F.lit(None),
+                F.col(f"_carry_{name}") if self._cuts else F.lit(None),
             )
             for name, run in running.items()
         }
         helpers = [prefix + name for name in running for prefix in ("_in_", "_carry_")]
         return rows.withColumns(results).drop(*helpers)
 
-    def _sample_cuts(self, positions: DataFrame) -> _Cuts:
-        total = positions.count()
-        chunk_rows = max(group_rows(positions.sparkSession), math.ceil(total / MAX_CUTS))
-        listed, count, key_hashes = "[]", 0, []
-        if total > chunk_rows:
-            stride = min(_SAMPLES_PER_CHUNK, chunk_rows)
-            in_key = Window.partitionBy(F.expr(self._key_hash)).orderBy(*positions.columns)
-            cuts = F.collect_set(F.struct(*positions.columns))
-            listed, count, key_hashes = (
-                positions.sample(stride / chunk_rows, seed=0)
-                .withColumn("_rank", F.row_number().over(in_key))
-                .where(f"_rank % {stride} = 0")
-                .agg(F.to_json(cuts), F.size(cuts), F.expr(f"collect_set({self._key_hash})"))
-                .first()
-            )
-        constant = F.sort_array(F.from_json(F.lit(listed), ArrayType(positions.schema)))
-        return _Cuts(constant, count, key_hashes)
+    def _sample_cuts(self, positions: DataFrame) -> tuple[list[str], list[int]]:
+        """The positions at which chunks begin, in order and as JSON, and their keys' hashes."""
+        total, limit = positions.count(), group_rows(positions.sparkSession)
+        if total <= limit:
+            return [], []
+        chunk_rows = math.ceil(total / min(max(total // limit, _MIN_CHUNKS), _MAX_CHUNKS))
+        stride = min(_SAMPLES_PER_CHUNK, chunk_rows)
+        in_key = Window.partitionBy(F.expr(self._key_hash)).orderBy(*positions.columns)
+        cuts = F.sort_array(F.collect_set(F.struct(*positions.columns)))
+        return tuple(
+            positions.sample(stride / chunk_rows, seed=0)
+            .withColumn("_rank", F.row_number().over(in_key))
+            .where(f"_rank % {stride} = 0")
+            .agg(cuts.alias("cuts"), F.expr(f"collect_set({self._key_hash}) AS hashes"))
+            .selectExpr("transform(cuts, cut -> to_json(cut))", "hashes")
+            .first()
+        )
 
     def _with_chunk(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts up to each row, by a binary search unrolled into generated code.
+        """Count the cuts up to each row, by a binary search that settles one bit per step.
 
-        Never filter on `_chunk`: pushing a filter through these steps doubles it at each one.
+        Each step carries only the cuts that it can meet, so the plan holds every cut once. Never
+        filter on `_chunk`: pushing a filter through these steps doubles it at each one.
         """
-        chunk, position = F.col("_chunk"), F.col("_position")
-        start = {"_position": F.struct(*self._key, *self._order), "_chunk": F.lit(0)}
-        rows = rows.withColumns(start)
-        for bit in reversed(range(max(self._cuts.size.bit_length(), 1))):
-            passed = F.get(self._cuts.positions, chunk + (2**bit - 1)) <= position
-            rows = rows.withColumn("_chunk", chunk + F.when(passed, 2**bit).otherwise(0))
+        position = F.struct(*self._key, *self._order)
+        rows = rows.withColumns({"_position": position, "_chunk": F.lit(0)})
+        for bit in reversed(range(max(len(self._cuts).bit_length(), 1))):
+            listed = ",".join(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            cuts = F.from_json(F.lit(f"[{listed}]"), ArrayType(self._position_type))
+            passed = F.when(F.get(cuts, "_chunk") <= F.col("_position"), 1).otherwise(0)
+            rows = rows.withColumn("_chunk", F.col("_chunk") * 2 + passed)
         return rows.drop("_position")
 
     def _with_carry(self, rows: DataFrame, running: dict[str, Running]) -> DataFrame:
@@ -148,8 +144,9 @@ class Timeline:
             position = F.when(F.isnotnull(value), F.struct(*self._order))
             summary = run.pick(value, position) if run.pick else run.accumulate(value)
             summaries.append(summary.alias(value))
-        was_cut = f"{self._key_hash} IN ({', '.join(map(str, self._cuts.key_hashes))})"
+        was_cut = f"{self._key_hash} IN ({', '.join(map(str, self._cut_keys))})"
         chunks = rows.where(was_cut).groupBy(*self._group).agg(*summaries)
+        # Without a key Spark warns of a window in one partition. It only holds a row per chunk.
         carry = chunks.select(
             *(F.col(column).alias(f"_of_{column}") for column in self._group),
             *(

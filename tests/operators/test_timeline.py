@@ -67,6 +67,14 @@ def test_a_hot_key_is_cut_into_chunks_of_about_the_configured_size(spark, set_co
     assert scanned.agg(F.max("earlier")).first()[0] == 29_999
 
 
+def test_thousands_of_cuts_keep_the_plan_small(spark, set_conf, capsys):
+    set_conf(GROUP_ROWS_SETTING, 10)
+    numbered = number_rows(spark.range(50_000), ["id"], "number")
+    assert numbered.where("number != id + 1").isEmpty()
+    numbered.explain()
+    assert len(capsys.readouterr().out) < 200_000
+
+
 def test_cuts_may_come_from_other_rows_than_those_scanned(spark, set_conf):
     set_conf(GROUP_ROWS_SETTING, 10)
     feed = spark.range(1_000).selectExpr("0 AS key", "id AS seq")
