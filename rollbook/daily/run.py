@@ -23,6 +23,8 @@ from rollbook.sources.store import Draft, Store
 from rollbook.sources.tables import CREDENTIALS, KEY_CHANGES, USERS
 
 _CLOSED_MARK = "last_closed_day"
+# Counting never gets this far, so a request for a higher id needn't use up the ids below it.
+_UNREACHABLE_ID = 2**62
 
 
 def apply_all_feeds(
@@ -70,7 +72,11 @@ def apply_all_feeds(
 
 
 def _apply(draft: Draft, due: DataFrame) -> None:
-    """Decide the id changes first: they say whom each other request reaches, and need none."""
+    """Apply the requests in one pass.
+
+    Deletions and id changes are decided first. They depend on no other request, and they settle
+    which stored user every other request reaches.
+    """
     users, credentials = draft.read(USERS), draft.read(CREDENTIALS)
     requests, _ = spool(number_rows(due, ORDER, "seq"))
     is_key_change = is_kind("delete", "rekey")
@@ -99,7 +105,8 @@ def _new_users(draft: Draft, signups: DataFrame) -> DataFrame:
             draft.read(KEY_CHANGES).selectExpr("new_id AS id"),
         ]
     )
-    after = max(last_id(draft, USERS), spoken_for.agg(F.max("id")).first()[0] or 0)
+    highest = spoken_for.where(F.col("id") < _UNREACHABLE_ID).agg(F.max("id")).first()[0]
+    after = max(last_id(draft, USERS), highest or 0)
     retire_ids(draft, USERS, after)
     numbered = number_rows(signups.where(is_accepted()), ["seq"], "id_usuario", after)
     return USERS.conform(apply_defaults(numbered, USERS, now=F.col("changed_at")))

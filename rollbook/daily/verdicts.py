@@ -58,13 +58,14 @@ def judge_under_status_rule(
 ) -> tuple[DataFrame, DataFrame]:
     """The new credentials and all changes but those of emails, judged by the statuses in force."""
     user_kinds = ("first_name", "user_status", "set_active")
+    carried = ("seq", "changed_at", "kind", "new_value", "new_salt", "estado")
     reaching = requests.where(
         rules.is_kind("new_credential", *user_kinds, *rules.CREDENTIAL_KINDS)
         & F.isnotnull("origin")
     ).select(
         F.col("origin").alias("id_usuario"),
         F.when(F.col("feed") == ACTIVATION_CALLS.name, call_reason()).alias("failed_call"),
-        *("seq", "changed_at", "kind", "new_value", "new_salt", "estado"),
+        *carried,
     )
     changes = materialize(with_statuses_in_force(reaching, users, credentials, like=reaching))
 

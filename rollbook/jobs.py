@@ -28,7 +28,7 @@ from rollbook.loads.preflight import (
     primary_key_violations,
     unique_key_violations,
 )
-from rollbook.loads.signups import import_signup_files
+from rollbook.loads.signups import import_signup_files, insert_signup_users
 from rollbook.loads.users import (
     insert_missing_users,
     insert_users,
@@ -144,6 +144,7 @@ JOBS: dict[str, Job] = {
         unique_key_violations,
         foreign_key_violations,
         import_signup_files,
+        insert_signup_users,
         insert_users,
         insert_missing_users,
         insert_users_row_by_row,

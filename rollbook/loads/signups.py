@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import DEFAULT_NOW, time_literal
+from rollbook.loads.users import add_users
 from rollbook.operators.constraints import checks, default_of, is_accepted, reason_for
 from rollbook.operators.writes import quarantine
 from rollbook.sources.scratch import materialize
@@ -11,19 +12,8 @@ from rollbook.sources.spec import Field, Table
 from rollbook.sources.store import Store
 from rollbook.sources.tables import SIGNUP_LINES, USERS
 
-_MEMBERS = tuple(
-    USERS.field(name)
-    for name in (
-        "username",
-        "nombre",
-        "apellido",
-        "email",
-        "estado",
-        "activo",
-        "eliminado",
-        "fecha_registro",
-    )
-)
+_TEXTS = ("username", "nombre", "apellido", "email", "estado")
+_MEMBERS = tuple(map(USERS.field, (*_TEXTS, "activo", "eliminado", "fecha_registro")))
 STAGED_SIGNUPS = Table("staged_signups", (Field("line_id", "bigint"), *_MEMBERS), delivered=False)
 
 _MALFORMED = "payload:malformed"
@@ -40,7 +30,7 @@ def import_signup_files(
 ) -> DataFrame:
     """Stage the lines that make a valid user, quarantine the others, and tell each one's outcome.
 
-    Uniqueness is left to the load that follows.
+    Uniqueness isn't checked here; `insert_signup_users` does that.
     """
     with Store(spark, data_dir, store_dir).commit("import_signup_files", SIGNUP_LINES) as draft:
         judged = materialize(parse_signups(draft.read(SIGNUP_LINES), now))
@@ -51,6 +41,22 @@ def import_signup_files(
     return judged.select("line_id", outcome.otherwise("invalid").alias("outcome"), *members)
 
 
+def insert_signup_users(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, now: str = DEFAULT_NOW
+) -> DataFrame:
+    """Load the valid sign-up lines as users; return each one's new id, or why it has none.
+
+    A line is refused if a stored user or an earlier valid line has its username or email, which
+    also catches lines that were uploaded twice.
+    """
+    with Store(spark, data_dir, store_dir).commit("insert_signup_users", SIGNUP_LINES) as draft:
+        # Materialized, or the filter would be pushed into the parser and parse once per member.
+        parsed = materialize(parse_signups(draft.read(SIGNUP_LINES), now).drop("payload"))
+        ready = STAGED_SIGNUPS.conform(parsed.where(is_accepted()))
+        judged = add_users(draft, ready.withColumnRenamed("line_id", "seq"))
+    return judged.selectExpr("seq AS line_id", "username", "id_usuario", "reason")
+
+
 def parse_signups(lines: DataFrame, now: str) -> DataFrame:
     """Add the user's columns and a `reason` to each line, from its `payload`.
 

@@ -35,7 +35,19 @@ def refused_updates(claims: DataFrame, holdings: DataFrame) -> DataFrame:
     `holdings` are the `holder` and `key` pairs to start from. A claim with a null key asks for
     nothing and only frees. Both frames are read more than once.
     """
-    rows = union_all([claims, holdings])
+    contested = materialize(_contested_stretches(union_all([claims, holdings])))
+    return _refused(
+        contested.where("position IS NOT NULL"),
+        contested.where("position IS NULL").drop("position"),
+    )
+
+
+def _contested_stretches(rows: DataFrame) -> DataFrame:
+    """The claims and holdings on keys that several holders want, with how long they can last.
+
+    A request for keys that nobody else wants is certain, and ends whatever its holder had. The
+    stretches between such requests count as separate holders, so a busy one links few claims.
+    """
     contested_keys = (
         rows.where("key IS NOT NULL")
         .groupBy("key")
@@ -44,27 +56,19 @@ def refused_updates(claims: DataFrame, holdings: DataFrame) -> DataFrame:
     )
     rows = lookup(rows, contested_keys, "key")
     rows = materialize(rows.where("contested OR position IS NOT NULL"))
-
-    # A request for keys that nobody else wants is certain, and ends whatever its holder had. The
-    # stretches between such requests count as separate holders, so a busy one links few claims.
     requests = rows.groupBy("holder", "position").agg(F.expr("count(contested) = 0 AS certain"))
     stretches = Timeline(rows, ["holder"], ["position"]).scan(
         requests, ends=following(F.expr("IF(certain, position, NULL)"))
     )
+    # Holdings have a null position, which only joins when it is wrapped in a struct.
     moment = F.struct("position")
     stretches = stretches.where("NOT certain").select("holder", moment.alias("moment"), "ends")
     contested = rows.where("contested").withColumn("moment", moment)
-    contested = materialize(
-        lookup(contested, stretches, ["holder", "moment"], "inner").selectExpr(
-            "position",
-            "concat_ws('@', holder, ends) AS holder",
-            "key",
-            f"coalesce(ends, {_FOREVER}) AS until",
-        )
-    )
-    return _refused(
-        contested.where("position IS NOT NULL"),
-        contested.where("position IS NULL").drop("position"),
+    return lookup(contested, stretches, ["holder", "moment"], "inner").selectExpr(
+        "position",
+        "concat_ws('@', holder, ends) AS holder",
+        "key",
+        f"coalesce(ends, {_FOREVER}) AS until",
     )
 
 

@@ -22,6 +22,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4MB",
 }
 
+# These can only be chosen when a session starts. The last three cut the fixed cost of a query.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 GROUP_ROWS_SETTING = "spark.rollbook.groupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
@@ -30,17 +40,12 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session suited to the jobs. Without `master`, the launcher's choice stands."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-    }
     builder = SparkSession.builder.appName("rollbook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**defaults, **REQUIRED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    configure(spark)
+    return spark
 
 
 def configure(spark: SparkSession) -> None:

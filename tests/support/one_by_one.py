@@ -246,6 +246,20 @@ def import_signup_files(tables: Tables) -> list[dict]:
     return results
 
 
+def insert_signup_users(tables: Tables) -> list[dict]:
+    seen = {value for row in tables["usuario"] for value in unique_values(row)}
+    counter = max([0, *(row["id_usuario"] for row in tables["usuario"])])
+    results = []
+    for row in in_order(import_signup_files(tables), "line_id"):
+        if row["outcome"] == "ready":
+            taken = sorted(f"{value[0]}:unique" for value in unique_values(row) if value in seen)
+            seen.update(unique_values(row))
+            counter += not taken
+            verdict = {"id_usuario": None if taken else counter, "reason": ",".join(taken) or None}
+            results.append({"line_id": row["line_id"], "username": row["username"]} | verdict)
+    return results
+
+
 def _decode(payload: str, known: list[str]) -> dict:
     sent = json.loads(payload, parse_constant=int)
     if not isinstance(sent, dict):
