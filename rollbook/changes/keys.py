@@ -98,13 +98,13 @@ def applied_key_changes(requests: DataFrame, users: DataFrame, credentials: Data
         "seq AS position", "id_usuario AS source", "IF(kind = 'rekey', new_id, NULL) AS target"
     )
     moves = lookup(moves.where("source IS NOT NULL"), reserved, "target", "left_anti")
-    return applied_moves(materialize(moves), users.selectExpr("id_usuario AS id"))
+    return applied_moves(materialize(moves), _occupants(users))
 
 
 def identify_users(requests: DataFrame, applied: DataFrame, users: DataFrame) -> DataFrame:
     """Add `origin`: the stored id of the user who has the request's `id_usuario` at its `seq`."""
     asked = requests.selectExpr("*", "id_usuario AS id", "seq AS position")
-    return with_origin(asked, applied, users.selectExpr("id_usuario AS id")).drop("id", "position")
+    return with_origin(asked, applied, _occupants(users)).drop("id", "position")
 
 
 def judge_key_changes(identified: DataFrame, applied: DataFrame) -> DataFrame:
@@ -115,6 +115,10 @@ def judge_key_changes(identified: DataFrame, applied: DataFrame) -> DataFrame:
     return found.withColumn("reason", F.expr(reason)).drop("applied")
 
 
+def _occupants(users: DataFrame) -> DataFrame:
+    return users.selectExpr("id_usuario AS id", "id_usuario AS origin")
+
+
 def _cascade(draft: Draft, fates: DataFrame) -> tuple[DataFrame, DataFrame]:
     users = follow_keys(draft.read(USERS), "id_usuario", fates)
     credentials = follow_keys(draft.read(CREDENTIALS), "usuario_id", fates)

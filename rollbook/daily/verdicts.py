@@ -32,20 +32,8 @@ def judge_unique_values(
     emails = rules.judge(emails, "email")
 
     asking = union_all([signups, emails.withColumnRenamed("new_value", "email")])
-    asking, users = with_text_keys(USERS.unique, asking.where(is_accepted()), users)
-    releases = applied_moves.where("target IS NULL").select(
-        F.col("position").alias("seq"),
-        F.col("origin").alias("id_usuario"),
-        F.explode(F.lit(list(USERS.unique))).alias("key_name"),
-    )
-    # A stored user holds username and email separately, since only the email can be exchanged.
-    holder, key = "key_name || ' of ' || id_usuario", "key_name || ' ' || value AS key"
-    claims = union_all([key_values(asking, USERS.unique, "seq", "id_usuario"), releases])
-    refused = refused_updates(
-        claims.selectExpr("seq AS position", f"coalesce({holder}, 'new ' || seq) AS holder", key),
-        key_values(users, USERS.unique, "id_usuario").selectExpr(f"{holder} AS holder", key),
-    )
-    refused = materialize(refused.toDF("seq"))
+    deletions = applied_moves.where("target IS NULL")
+    refused = materialize(_outbid(asking.where(is_accepted()), deletions, users))
     signups, emails = (
         refuse(rows.join(refused.withColumn("taken", F.lit(reason)), "seq", "left"), "taken")
         for rows, reason in ((signups, "username_or_email:unique"), (emails, "email:unique"))
@@ -53,6 +41,25 @@ def judge_unique_values(
     return materialize(signups), emails
 
 
+def _outbid(asking: DataFrame, deletions: DataFrame, users: DataFrame) -> DataFrame:
+    """The `seq` of each request whose username or email someone else has at that moment."""
+    asking, users = with_text_keys(USERS.unique, asking, users)
+    # A stored user holds username and email separately, since only the email can be exchanged. A
+    # deletion frees both, so every request gets two positions.
+    holder, key = "key_name || ' of ' || id_usuario", "key_name || ' ' || value AS key"
+    claims = key_values(asking, USERS.unique, "seq", "id_usuario").selectExpr(
+        "2 * seq AS position", f"coalesce({holder}, 'new ' || seq) AS holder", key
+    )
+    releases = deletions.selectExpr(
+        "position",
+        "origin AS id_usuario",
+        "stack(2, 0, 'username', 1, 'email') AS (step, key_name)",
+    ).selectExpr("2 * position + step AS position", f"{holder} AS holder")
+    holdings = key_values(users, USERS.unique, "id_usuario").selectExpr(f"{holder} AS holder", key)
+    refused = refused_updates(union_all([claims, releases]), holdings)
+    return refused.selectExpr("position DIV 2 AS seq")
+
+
 def judge_under_status_rule(
     requests: DataFrame, users: DataFrame, credentials: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

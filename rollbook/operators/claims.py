@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from rollbook.operators import kernels
 from rollbook.operators.contention import settle
 from rollbook.operators.joins import lookup, union_all
-from rollbook.operators.timeline import Timeline, following
-from rollbook.sources.scratch import materialize
+from rollbook.operators.timeline import Timeline, following, previous, sum_before
+from rollbook.sources.scratch import materialize, spool
 
 _FOREVER = 2**63 - 1
-_CLAIM = ("position", "holder", "key", "until")
+_CLAIM = ("position", "holder", "key")
 
 
 def refused_inserts(claims: DataFrame) -> DataFrame:
@@ -23,27 +23,27 @@ def refused_inserts(claims: DataFrame) -> DataFrame:
 
     The claims need no `holder`, and those on a key that nobody else claims may be left out.
     """
-    claims = claims.selectExpr(
-        "position", "CAST(position AS string) AS holder", "key", f"{_FOREVER} AS until"
-    )
+    claims = claims.selectExpr("position", "CAST(position AS string) AS holder", "key")
     return _refused(claims, claims.drop("position").limit(0))
 
 
 def refused_updates(claims: DataFrame, holdings: DataFrame) -> DataFrame:
-    """The refused `position`s when a granted request also frees its holder's earlier keys.
+    """The refused `position`s when a granted request also frees its holder's earlier key.
 
     `holdings` are the `holder` and `key` pairs to start from. A claim with a null key asks for
-    nothing and only frees. Both frames are read more than once.
+    nothing and only frees. A holder with several keys at once must make no further request. Both
+    frames are read more than once.
     """
-    contested = materialize(_contested_stretches(union_all([claims, holdings])))
+    contested = materialize(_contested(union_all([claims, holdings])))
+    releases = contested.selectExpr("ends AS position", "holder").distinct()
     return _refused(
-        contested.where("position IS NOT NULL"),
-        contested.where("position IS NULL").drop("position"),
+        union_all([contested.select(*_CLAIM), releases]).where("position IS NOT NULL"),
+        contested.where("position IS NULL").select("holder", "key"),
     )
 
 
-def _contested_stretches(rows: DataFrame) -> DataFrame:
-    """The claims and holdings on keys that several holders want, with how long they can last.
+def _contested(rows: DataFrame) -> DataFrame:
+    """The claims and holdings on keys that several holders want, with where each `ends` at last.
 
     A request for keys that nobody else wants is certain, and ends whatever its holder had. The
     stretches between such requests count as separate holders, so a busy one links few claims.
@@ -65,10 +65,7 @@ def _contested_stretches(rows: DataFrame) -> DataFrame:
     stretches = stretches.where("NOT certain").select("holder", moment.alias("moment"), "ends")
     contested = rows.where("contested").withColumn("moment", moment)
     return lookup(contested, stretches, ["holder", "moment"], "inner").selectExpr(
-        "position",
-        "concat_ws('@', holder, ends) AS holder",
-        "key",
-        f"coalesce(ends, {_FOREVER}) AS until",
+        "position", "concat_ws('@', holder, ends) AS holder", "key", "ends"
     )
 
 
@@ -78,46 +75,90 @@ def _refused(claims: DataFrame, holdings: DataFrame) -> DataFrame:
 
 
 class _KeyContest:
-    """The state is who holds what: `holder`, `key` and the position `until` which they can."""
+    """The state is which `holder` has which `key`."""
 
     def drop_hopeless(self, pending: DataFrame, state: DataFrame) -> DataFrame:
         # A holder keeps its keys at least up to its own next request.
-        holds = lookup(state, self._next_requests(pending), "holder")
-        certain = holds.groupBy("key").agg(F.expr("max(least(until, position - 1)) AS held_until"))
-        blocked = lookup(pending, certain, "key", "inner").where("position <= held_until")
-        return lookup(pending, blocked.select("position").distinct(), "position", "left_anti")
+        holds = lookup(state, _next_requests(pending), "holder")
+        held_until = F.expr(f"max(coalesce(position - 1, {_FOREVER})) AS held_until")
+        blocked = lookup(pending, holds.groupBy("key").agg(held_until), "key", "inner")
+        blocked = blocked.where("position <= held_until").select("position").distinct()
+        return lookup(pending, blocked, "position", "left_anti")
 
     def links(self, pending: DataFrame, state: DataFrame) -> DataFrame:
-        may_be_freed = lookup(state, self._next_requests(pending), "holder", "inner")
+        may_be_freed = lookup(state, _next_requests(pending), "holder", "inner")
         return union_all([pending, may_be_freed]).selectExpr(
-            "position", "'holder ' || holder AS a", "'key ' || key AS b"
+            "position",
+            "'holder ' || holder AS a",
+            "coalesce('key ' || key, 'holder ' || holder) AS b",
         )
 
     def accept(self, requests: DataFrame, state: DataFrame) -> DataFrame:
-        return self.drop_hopeless(requests, state).select(*_CLAIM)
-
-    def replay(self, requests: DataFrame, state: DataFrame) -> DataFrame:
-        wanted = lookup(state, requests.select("key", "group").distinct(), "key", "inner")
-        askers = requests.select("holder").distinct().withColumn("asks", F.lit(True))
-        # However many others hold a key, it only matters when the last of them lets go.
-        held = (
-            lookup(wanted, askers, "holder")
-            .groupBy("group", "key", F.expr("IF(asks, holder, 'others with ' || key) AS holder"))
-            .agg(F.max("until").alias("until"))
-        )
-        return kernels.run_per_group(
-            union_all([held, requests]),
-            ["position", "holder"],
-            kernels.grant_in_order,
-            requests.select(*_CLAIM).schema,
-        )
+        return self.drop_hopeless(requests, state)
+
+    def at_best(self, pending: DataFrame) -> DataFrame:
+        return pending
+
+    def replay(self, requests: DataFrame, state: DataFrame, assumed: DataFrame | None) -> DataFrame:
+        if assumed is None:
+            per_group = []
+            held = state.withColumnRenamed("key", "held_key")
+            crowds = state.groupBy("key").agg(F.count("*").alias("holders"))
+        else:
+            per_group = ["group"]
+            held, crowds = _at_group_starts(requests, union_all([state, assumed]))
+        started = lookup(requests, held, [*per_group, "holder"])
+        started = lookup(started, crowds, [*per_group, "key"]).fillna(0, ["holders"])
+        schema = requests.select(*_CLAIM).schema
+        return kernels.run_per_group(started, ["position"], kernels.grant_in_order, schema)
 
     def advance(self, state: DataFrame, successes: DataFrame) -> DataFrame:
         latest = successes.groupBy("holder").agg(F.max("position").alias("position"))
         kept = lookup(state, latest.select("holder"), "holder", "left_anti")
         taken = lookup(successes, latest, ["holder", "position"], "left_semi")
-        return union_all([kept, taken.drop("position")])
+        return union_all([kept, taken.where("key IS NOT NULL").drop("position")])
+
+
+def _next_requests(pending: DataFrame) -> DataFrame:
+    return pending.groupBy("holder").agg(F.min("position").alias("position"))
+
+
+def _at_group_starts(requests: DataFrame, grants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As each group begins: the `held_key` of its holders, and how many `holders` its keys have.
 
-    @staticmethod
-    def _next_requests(pending: DataFrame) -> DataFrame:
-        return pending.groupBy("holder").agg(F.min("position").alias("position"))
+    Grants without a position are the holdings to start from. Any other grant implies that the key
+    was free, so only the latest one counts, and a wrongly assumed one does no lasting harm.
+    """
+
+    def questions(about: str) -> DataFrame:
+        asked = requests.selectExpr("group", about, "group AS position", "false AS is_grant")
+        return asked.distinct()
+
+    order = ["position", "is_grant"]
+    events = union_all([grants.withColumn("is_grant", F.lit(True)), questions("holder")])
+    by_holder, _ = spool(
+        Timeline(events, ["holder"], [*order, "key"]).scan(
+            events,
+            had=previous(F.expr("IF(is_grant, struct(key), NULL)")),
+            next_grant=following(F.expr("IF(is_grant, position, NULL)")),
+        )
+    )
+    tenures = by_holder.where("is_grant").withColumn("ends", F.nullif("next_grant", "position"))
+    first_holders = (
+        tenures.where("position IS NULL")
+        .selectExpr("key", "is_grant", "stack(2, position, 1, ends, -1) AS (position, step)")
+        .where("step = 1 OR position IS NOT NULL")
+        .groupBy("key", *order)
+        .agg(F.sum("step").alias("step"))
+    )
+    later = tenures.where("position IS NOT NULL")
+    later = later.selectExpr("key", *order, "struct(ends) AS tenure")
+    events = union_all([first_holders, later, questions("key")]).where("key IS NOT NULL")
+    by_key = Timeline(events, ["key"], order).scan(
+        events, remaining=sum_before("step"), latest=previous("tenure")
+    )
+    holders = "IF(latest IS NULL, remaining, IF(latest.ends < position, 0, 1))"
+    return (
+        by_holder.where("NOT is_grant").selectExpr("group", "holder", "had.key AS held_key"),
+        by_key.where("NOT is_grant").selectExpr("group", "key", f"{holders} AS holders"),
+    )

@@ -1,12 +1,13 @@
 """Decide ordered requests that compete for keys, with the result of running them one by one.
 
 Whether a request succeeds depends on which earlier ones did, over chains of any length. Three
-exact methods take turns until nothing is pending:
+exact methods take turns until what is pending fits one task:
 
-* joins drop the requests that fail whatever becomes of the others, which collapses a hot key;
-* joins accept the requests that no earlier pending one competes with;
-* the rest falls into groups that share no key, and tasks replay the groups side by side. Of a
-  group that is too large for one task only the earliest part is replayed; the remainder waits.
+* Joins accept the requests that no earlier pending one competes with.
+* Joins drop the requests that fail whatever becomes of the others. This collapses a hot key that
+  one holder keeps.
+* The rest falls into components that share no key. These are cut into slices of bounded size,
+  which tasks replay side by side. This handles chains, and a hot key that keeps changing hands.
 """
 
 import itertools
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import lookup, union_all
-from rollbook.operators.timeline import Timeline, sum_before
+from rollbook.operators.timeline import Timeline, max_before, sum_before
 from rollbook.session import group_rows
 from rollbook.sources.scratch import spool
 
+# How often slices may be replayed in one turn, before the joins get another go at what is left.
+_MAX_SWEEPS = 32
+
 
 class Contest(Protocol):
     """The rules of one kind of request. Rows with the same `position` form one request."""
@@ -34,8 +38,15 @@ class Contest(Protocol):
     def accept(self, requests: DataFrame, state: DataFrame) -> DataFrame:
         """The successes among requests that don't affect each other."""
 
-    def replay(self, requests: DataFrame, state: DataFrame) -> DataFrame:
-        """The successes when the requests of each `group` run in order."""
+    def at_best(self, pending: DataFrame) -> DataFrame:
+        """The pending requests written as successes, for a first guess at their effect."""
+
+    def replay(self, requests: DataFrame, state: DataFrame, assumed: DataFrame | None) -> DataFrame:
+        """The successes when the requests of each `group` run in order.
+
+        A group is named by its first position. It starts from the state, as changed by those of
+        the `assumed` successes that come before it.
+        """
 
     def advance(self, state: DataFrame, successes: DataFrame) -> DataFrame:
         """The state after the successes."""
@@ -46,7 +57,7 @@ def settle(contest: Contest, pending: DataFrame, state: DataFrame) -> DataFrame:
     limit = group_rows(pending.sparkSession)
     settled = []
     pending, count = spool(pending)
-    for take_turn in itertools.cycle((_first_in_line, _earliest_per_group)):
+    for take_turn in itertools.cycle((_first_in_line, _slices_side_by_side)):
         if count <= limit:
             break
         decided, successes = take_turn(contest, pending, state)
@@ -57,14 +68,14 @@ def settle(contest: Contest, pending: DataFrame, state: DataFrame) -> DataFrame:
         pending, count = spool(contest.drop_hopeless(waiting, state))
 
     # What is still pending has been counted and fits one task.
-    successes, _ = spool(contest.replay(pending.withColumn("group", F.lit(0)), state))
+    successes, _ = spool(contest.replay(pending.withColumn("group", F.lit(0)), state, None))
     return union_all([*settled, successes])
 
 
 def _first_in_line(
     contest: Contest, pending: DataFrame, state: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Decide the requests that come first for everything they touch."""
+    """The requests that come first for everything they touch, and the successes among them."""
     touches = contest.links(pending, state).selectExpr("position", "explode(array(a, b)) AS thing")
     queue_heads = touches.groupBy("thing").agg(F.min("position").alias("head"))
     heads, _ = spool(
@@ -77,19 +88,60 @@ def _first_in_line(
     return heads, contest.accept(lookup(pending, heads, "position", "left_semi"), state)
 
 
-def _earliest_per_group(
+def _slices_side_by_side(
     contest: Contest, pending: DataFrame, state: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Decide as many of each independent group's earliest requests as fit one task."""
-    links, _ = spool(contest.links(pending, state))
+    """The requests whose slices could be confirmed, and the successes among them.
+
+    Each sweep replays all slices at once, on an assumption about what precedes each: first that
+    everything succeeds, then the previous sweep's results. A slice is confirmed if the earlier ones
+    of its component came out as assumed, since it then started from the true state. A wrong start
+    seldom reaches a slice's end, so a few sweeps usually confirm everything. At worst each sweep
+    confirms one more slice.
+    """
+    slices, _ = spool(_slices(contest.links(pending, state)))
+    requests = lookup(pending, slices.select("position", "group"), "position", "inner")
+    assumed = None if slices.where("slice > 0").isEmpty() else contest.at_best(pending)
+    for _ in range(_MAX_SWEEPS):
+        successes, _ = spool(contest.replay(requests, state, assumed))
+        both = successes if assumed is None else union_all([successes, assumed])
+        surprises = both.groupBy(*both.columns).count().where("count = 1")
+        first_surprises = (
+            lookup(surprises, slices, "position", "inner")
+            .groupBy("component")
+            .agg(F.min("group").alias("last_confirmed"))
+        )
+        doubtful, doubts = spool(
+            lookup(slices, first_surprises, "component", "inner").where("group > last_confirmed")
+        )
+        if not doubts:
+            break
+        assumed = successes
+    confirmed = slices.join(doubtful, "position", "left_anti")
+    return confirmed, lookup(successes, doubtful, "position", "left_anti")
+
+
+def _slices(links: DataFrame) -> DataFrame:
+    """Each request's `position` with its `component`, `slice`, and that slice's start, `group`.
+
+    A request too large for one task is left to the joins, and so are those that wait for it.
+    """
+    limit = group_rows(links.sparkSession)
+    links, _ = spool(links)
     components = connected_components(links.select("a", "b")).toDF("a", "component")
     requests = links.groupBy("position", "a").agg(F.count("*").alias("size"))
     requests, _ = spool(
         lookup(requests, components, "a").selectExpr(
-            "position", "size", "coalesce(component, a) AS group"
+            "position", "size", "coalesce(component, a) AS component"
+        )
+    )
+    queued = Timeline(requests, ["component"], ["position"]).scan(
+        requests, ahead=sum_before("size"), largest=max_before("size")
+    )
+    sliced, _ = spool(
+        queued.where(f"greatest(size, largest) <= {limit}").selectExpr(
+            "position", "component", f"ahead DIV {limit} AS slice"
         )
     )
-    queued = Timeline(requests, ["group"], ["position"]).scan(requests, ahead=sum_before("size"))
-    fitting = queued.where(F.col("ahead") + F.col("size") <= group_rows(pending.sparkSession))
-    earliest, _ = spool(fitting.select("position", "group"))
-    return earliest, contest.replay(lookup(pending, earliest, "position", "inner"), state)
+    starts = sliced.groupBy("component", "slice").agg(F.min("position").alias("group"))
+    return lookup(sliced, starts, ["component", "slice"])

@@ -6,7 +6,7 @@ can with joins, and has split the rest into groups that don't affect each other.
 
 import itertools
 import sys
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
 from typing import Any
@@ -62,28 +62,29 @@ def label_components(edges: Rows) -> Rows:
 
 
 def grant_in_order(claims: Rows) -> Rows:
-    """Yield the claims of the granted requests. Rows without a position are held from the start."""
-    holders_of = defaultdict(dict)
-    keys_of = {}
-    for (position, holder), rows in itertools.groupby(claims, itemgetter("position", "holder")):
+    """Yield the claims of the granted requests.
+
+    Each claim says how things stood at first: its holder's `held_key`, and its key's `holders`.
+    """
+    gained = Counter()
+    key_of = {}
+    for (_, holder), rows in itertools.groupby(claims, itemgetter("position", "holder")):
         request = list(rows)
-        keys = [claim["key"] for claim in request]
-        if position is not None:
-            rivals = (rival for key in keys for rival in holders_of[key].items())
-            if any(other != holder and position <= until for other, until in rivals):
-                continue
-            for key in keys_of.get(holder, ()):
-                holders_of[key].pop(holder, None)
-            for key in keys:
-                holders_of[key].clear()
-            yield from request
-        keys_of[holder] = keys
-        for claim in request:
-            holders_of[claim["key"]][holder] = claim["until"]
+        own = key_of.get(holder, request[0]["held_key"])
+        wanted = {claim["key"]: claim["holders"] for claim in request if claim["key"] is not None}
+        if any(holders + gained[key] > (key == own) for key, holders in wanted.items()):
+            continue
+        gained[own] -= 1
+        gained.update(wanted.keys())
+        key_of[holder] = request[0]["key"]
+        yield from request
 
 
 def move_in_order(moves: Rows) -> Rows:
-    """Yield the moves that apply, each with the `origin` of the row that moved."""
+    """Yield the moves that apply, each with the `origin` of the row that moved.
+
+    Each move says who was at its two ids at first: `source_origin` and `target_origin`.
+    """
     occupant = {}
     for move in moves:
         source, target = move["source"], move["target"]

@@ -2,7 +2,8 @@
 
 A move is a row of `position`, `source` and `target`. It takes whichever row has the id `source`
 at that moment to the id `target` if that is free, or deletes it if `target` is null. A row is
-known throughout by its `origin`, the id that it started with.
+known throughout by its `origin`, the id that it started with. The `occupants` are the `id` and
+`origin` of every row before the moves.
 """
 
 from pyspark.sql import DataFrame
@@ -12,17 +13,17 @@ from rollbook.operators import kernels
 from rollbook.operators.contention import settle
 from rollbook.operators.joins import lookup, union_all
 from rollbook.operators.timeline import Timeline, previous
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, spool
 
 _MOVE = ("position", "source", "target")
 
 
-def applied_moves(moves: DataFrame, ids: DataFrame) -> DataFrame:
-    """The moves that take effect, each with its `origin`. `ids` has the `id`s in use at first."""
+def applied_moves(moves: DataFrame, occupants: DataFrame) -> DataFrame:
+    """The moves that take effect, each with its `origin`."""
     moves = moves.select(*_MOVE)
     mentions = moves.selectExpr("explode(array(source, target)) AS id", "position")
     named = materialize(
-        union_all([mentions.where("id IS NOT NULL"), ids.selectExpr("id", "id AS origin")])
+        union_all([mentions.where("id IS NOT NULL"), occupants])
         .groupBy("id")
         .agg(F.max("origin").alias("origin"), F.count("position").alias("mentions"))
         .where("mentions > 0")
@@ -41,7 +42,7 @@ def destinations(applied: DataFrame) -> DataFrame:
     )
 
 
-def with_origin(rows: DataFrame, applied: DataFrame, ids: DataFrame) -> DataFrame:
+def with_origin(rows: DataFrame, applied: DataFrame, occupants: DataFrame) -> DataFrame:
     """Add the `origin` of the row that has the `id` just before `position`; null if none has."""
     handovers = applied.selectExpr(
         "position",
@@ -50,7 +51,7 @@ def with_origin(rows: DataFrame, applied: DataFrame, ids: DataFrame) -> DataFram
     ).where("id IS NOT NULL")
     # Rows without an id would all fall under one key and can't match anyway.
     asking = rows.where("id IS NOT NULL").withColumn("is_handover", F.lit(False))
-    first_holders = ids.selectExpr("id", "id AS _arrived", "true AS is_handover")
+    first_holders = occupants.selectExpr("id", "origin AS _arrived", "true AS is_handover")
     events = union_all([asking, handovers, first_holders])
     scanned = Timeline(events, ["id"], ["position", "is_handover"]).scan(
         events, _holder=previous(F.expr("IF(is_handover, struct(_arrived), NULL)"))
@@ -61,11 +62,11 @@ def with_origin(rows: DataFrame, applied: DataFrame, ids: DataFrame) -> DataFram
     return union_all([answered, rows.where("id IS NULL")])
 
 
-def _at_both_ends(moves: DataFrame, facts: DataFrame) -> DataFrame:
+def _at_both_ends(moves: DataFrame, facts: DataFrame, *also_on: str) -> DataFrame:
     """Add each fact about an `id` twice, as `source_<fact>` and `target_<fact>`."""
     for end in ("source", "target"):
-        names = [end if name == "id" else f"{end}_{name}" for name in facts.columns]
-        moves = lookup(moves, facts.toDF(*names), end)
+        names = {fact: f"{end}_{fact}" for fact in facts.columns if fact not in also_on}
+        moves = lookup(moves, facts.withColumnsRenamed(names | {"id": end}), [*also_on, end])
     return moves
 
 
@@ -101,10 +102,19 @@ class _MoveContest:
     def accept(self, requests: DataFrame, state: DataFrame) -> DataFrame:
         return _possible(_at_both_ends(requests, state))
 
-    def replay(self, requests: DataFrame, state: DataFrame) -> DataFrame:
-        requests = _at_both_ends(requests, state)
-        schema = _possible(requests).schema
-        return kernels.run_per_group(requests, ["position"], kernels.move_in_order, schema)
+    def at_best(self, pending: DataFrame) -> DataFrame:
+        return pending.withColumn("origin", F.col("source"))
+
+    def replay(self, requests: DataFrame, state: DataFrame, assumed: DataFrame | None) -> DataFrame:
+        if assumed is None:
+            started = _at_both_ends(requests, state)
+        else:
+            ends = requests.selectExpr("group AS position", "explode(array(source, target)) AS id")
+            at_start, _ = spool(with_origin(ends.distinct(), assumed, state))
+            at_start = at_start.withColumnRenamed("position", "group")
+            started = _at_both_ends(requests, at_start, "group")
+        schema = _possible(started).schema
+        return kernels.run_per_group(started, ["position"], kernels.move_in_order, schema)
 
     def advance(self, state: DataFrame, successes: DataFrame) -> DataFrame:
         moved = destinations(successes)

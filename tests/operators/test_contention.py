@@ -1,9 +1,11 @@
 """Claims and moves, with tasks so small that every method of settling them gets its turn."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 
+from rollbook.operators import kernels
 from rollbook.operators.claims import refused_inserts, refused_updates
 from rollbook.operators.moves import applied_moves, with_origin
 from rollbook.session import GROUP_ROWS_SETTING
@@ -81,7 +83,7 @@ def test_updates_with_handovers_hot_holders_hot_keys_and_shared_holdings(spark):
 def test_moves_with_chains_swaps_reused_ids_and_hot_ids(spark):
     draw = random.Random(3)
     occupant = {n: n for n in (*range(0, 120, 2), 500, 600, 601)}
-    ids = literal_rows(spark, "id bigint", [(n,) for n in occupant])
+    ids = literal_rows(spark, "id bigint, origin bigint", list(occupant.items()))
     chain = [(n, n + 1) for n in range(500, 590)]
     swap = [(600, 700), (601, 600), (700, 601), (601, None), (601, None), (600, 601), (601, 601)]
     hot = [draw.choice([(2, 1000 + n), (draw.randrange(120), 4)]) for n in range(120)]
@@ -101,3 +103,34 @@ def test_moves_with_chains_swaps_reused_ids_and_hot_ids(spark):
     assert column_by(applied, "position", "origin") == moved
     asked = with_origin(moves.selectExpr("position", "source AS id"), applied, ids)
     assert column_by(asked, "position", "origin") == named
+
+
+@pytest.fixture
+def sweeps(monkeypatch) -> Mock:
+    """Counts the replays. The 900 requests below would need 23 if slices ran one after another."""
+    replays = Mock(wraps=kernels.run_per_group)
+    monkeypatch.setattr(kernels, "run_per_group", replays)
+    return replays
+
+
+def test_swaps_through_one_spare_id_are_settled_side_by_side(spark, sweeps):
+    swaps = [move for n in range(0, 600, 2) for move in ((n, -1), (n + 1, n), (-1, n + 1))]
+    moves = [(position, *move) for position, move in enumerate(swaps)]
+    moves = literal_rows(spark, "position bigint, source bigint, target bigint", moves)
+    applied = applied_moves(moves, spark.range(600).selectExpr("id", "id AS origin"))
+    final_ids = column_by(applied.where("target >= 0"), "origin", "target")
+    assert final_ids == {n: n ^ 1 for n in range(600)}
+    assert sweeps.call_count <= 11
+
+
+def test_a_key_that_keeps_changing_hands_is_settled_side_by_side(spark, sweeps):
+    steps = [
+        step
+        for n in range(300)
+        for step in ((f"h{n}", "spare"), (f"rival{n}", "spare"), (f"h{n}", f"own{n}"))
+    ]
+    claims = [(position, *step) for position, step in enumerate(steps)]
+    claims = literal_rows(spark, "position bigint, holder string, key string", claims)
+    refused = refused_updates(claims, literal_rows(spark, "holder string, key string", []))
+    assert positions(refused) == list(range(1, 900, 3))
+    assert sweeps.call_count <= 11

@@ -20,22 +20,16 @@ def test_every_node_gets_the_lowest_node_it_can_reach(edges):
 
 
 @settings(database=None, deadline=None)
-@given(
-    holding=st.dictionaries(small, small),
-    requests=st.lists(st.tuples(small, small), max_size=30),
-    until=st.lists(st.integers(0, 40), min_size=8, max_size=8),
-)
-def test_a_request_is_granted_exactly_if_nobody_else_holds_its_key(holding, requests, until):
-    def claim(position, holder, key):
-        return {"position": position, "holder": holder, "key": key, "until": until[holder]}
-
-    claims = [claim(None, holder, key) for holder, key in holding.items()]
+@given(st.dictionaries(small, small), st.lists(st.tuples(small, st.none() | small)))
+def test_a_request_is_granted_exactly_if_nobody_else_holds_its_key(holding, requests):
+    claims = [
+        {"position": position, "holder": holder, "key": key}
+        | {"held_key": holding.get(holder), "holders": list(holding.values()).count(key)}
+        for position, (holder, key) in enumerate(requests)
+    ]
     expected = []
     for position, (holder, key) in enumerate(requests):
-        if position < until[holder]:
-            claims.append(claim(position, holder, key))
-            rivals = (other for other, held in holding.items() if held == key and other != holder)
-            if all(until[rival] < position for rival in rivals):
-                holding[holder] = key
-                expected.append(position)
+        if key is None or all(held != key for other, held in holding.items() if other != holder):
+            holding[holder] = key
+            expected.append(position)
     assert [granted["position"] for granted in grant_in_order(claims)] == expected
