@@ -8,9 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.session import temporary_setting
 from rollbook.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,10 +50,12 @@ def spool(rows: DataFrame) -> tuple[DataFrame, int]:
 
     Unlike a checkpoint, the table can be read by column and comes with its true size. Loops need
     that: a checkpoint inherits the size estimate of its plan, which explodes over repeated joins.
+    The shuffle files that led to the table are released at once, as nothing reads them again.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "spool")
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+    with temporary_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
     Files(spark, folder).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder), written.get["rows"]
