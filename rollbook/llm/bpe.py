@@ -47,7 +47,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     by one, so null and repeated ids pass through, and no documents give no rows.
     """
     encoder = Encoder(vocabulary)
-    texts = texts_of(documents).withColumn("text", F.make_valid_utf8("text"))
+    texts = texts_of(documents)
     return map_texts(
         texts, lambda block: [binary_rows(*encoder(block))], "ids binary", ENCODING_BLOCK_BYTES
     )

@@ -13,10 +13,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(delivery_path(data_dir, name))
 
 
-def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
-    """`doc_id` and `text` of every row, with a null text as an empty one."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return documents.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
+def valid_text() -> Column:
+    """The column `text`, with U+FFFD in place of any bytes that aren't valid UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
+def texts_of(documents: DataFrame) -> DataFrame:
+    """`doc_id` and valid `text` of every row, with a null text as an empty one."""
+    text = F.coalesce(valid_text(), F.lit("")).alias("text")
+    return documents.select(F.col("doc_id").cast("long"), text)
 
 
 def one_row_per_id(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import texts_of
+from rollbook.llm.corpus import texts_of, valid_text
 from rollbook.llm.deobfuscation import Alignment, Transducer, standard_transducers
 from rollbook.llm.tasks import blocks, map_texts
 
@@ -97,7 +97,7 @@ def find_personal_data(
     """
     transducers = standard_transducers() if transducers is None else transducers
     return map_texts(
-        texts_of(documents).withColumn("text", F.make_valid_utf8("text")),
+        texts_of(documents),
         lambda texts: [find_spans(texts, transducers)],
         "spans array<struct<kind: string, start: long, end: long, disguised: boolean>>",
     )
@@ -120,7 +120,7 @@ def mask_personal_data(
             masked.append(pa.array(map(_masked, block["text"].to_pylist(), spans), pa.string()))
         return pa.concat_arrays(masked)
 
-    return documents.withColumn("text", mask(F.make_valid_utf8(F.col("text").cast("string"))))
+    return documents.withColumn("text", mask(valid_text()))
 
 
 def find_spans(texts: pa.Array, transducers: Sequence[Transducer]) -> list[list[Span]]:

@@ -9,12 +9,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.bpe import count_ids, decode, encode
-from rollbook.llm.corpus import read_table
+from rollbook.llm.context_mixing import fit_contexts, score_texts
+from rollbook.llm.corpus import is_held_out, one_row_per_id, read_table, texts_of
+from rollbook.llm.embedding_dedup import embedding_duplicates
 from rollbook.llm.exact_dedup import exact_duplicates
+from rollbook.llm.near_dedup import near_duplicates
 from rollbook.llm.packing import Packer
 from rollbook.llm.pii import KINDS, find_personal_data
+from rollbook.llm.quality import fit_quality, score_quality
+from rollbook.llm.substring_dedup import remove_repeats
+from rollbook.llm.toxicity import fit_toxicity, score_toxicity
+from rollbook.llm.unigram import count_words, score_words
 from rollbook.llm.vocabulary import Vocabulary
 
+_LABEL_FOLDS = 5
+
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among those with the same text up to A-Z case."""
@@ -30,6 +39,45 @@ def best_fit_packing(
     return packer.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its group under a Jaccard similarity of 0.85 on shingles of five words."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), 0.85, shingle_words=5)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, what is removed as repeats of 400 bytes, and a digest of what remains."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), window=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("remaining")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality; 0.3 passes. A fifth of the labels is held out to judge the model."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_quality(documents, training_labels(spark, data_dir))
+    return _with_verdicts(score_quality(documents, model), 0.3)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability by context mixing and by word counts. A tenth is held out."""
+    documents = one_row_per_id(texts_of(read_table(spark, data_dir, "documents")))
+    training = documents.where(~is_held_out(10))
+    baseline = score_words(documents, count_words(training))
+    scores = baseline.join(score_texts(documents, fit_contexts(training)), "doc_id")
+    return scores.select("doc_id", is_held_out(10).alias("held_out"), *scores.columns[1:])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity; 0.5 is toxic. A fifth of the labels is held out to judge it."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, training_labels(spark, data_dir))
+    return _with_verdicts(score_toxicity(documents, model), 0.5)
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
@@ -44,6 +92,11 @@ def bpe_round_trip(
     )
 
 
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector, its links and group under a cosine of 0.98 within its label."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), 0.98)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, counts and a digest of its undisguised identifiers, and all its spans."""
 
@@ -61,3 +114,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out(_LABEL_FOLDS))
+
+
+def _with_verdicts(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out(_LABEL_FOLDS).alias("held_out"), "score", predicted)

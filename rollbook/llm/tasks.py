@@ -105,14 +105,14 @@ def summed_stripes(
         for start in range(0, len(counts), _STRIPE_CELLS):
             stripe = counts[start : start + _STRIPE_CELLS]
             if len(cells := np.flatnonzero(stripe)):
-                yield [start], [cells.astype("<u2").tobytes()], [stripe[cells].astype("<f4").tobytes()]
+                yield [start], [cells.astype("<u2").tobytes()], [stripe[cells].astype("<u4").tobytes()]
 
     def add(batches: Batches) -> Iterator[Columns]:
         parts = (part for batch in batches for part in zip(*batch.columns))
         for start, stripe in itertools.groupby(parts, lambda part: part[0].as_py()):
             total = np.zeros(min(_STRIPE_CELLS, size - start))
             for _, cells, counts in stripe:
-                total[np.frombuffer(cells.as_py(), "<u2")] += np.frombuffer(counts.as_py(), "<f4")
+                total[np.frombuffer(cells.as_py(), "<u2")] += np.frombuffer(counts.as_py(), "<u4")
             yield [start], binary_rows(finish(total).astype(dtype), np.array([0, len(total)]))
 
     size, dtype = len(table), table.dtype

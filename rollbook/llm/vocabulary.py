@@ -72,7 +72,7 @@ class Vocabulary:
 
         left = np.flatnonzero((token_at != _NO_TOKEN) & (match_end < word_end))
         verified = self.compatible(match[left], match[match_end[left]])
-        failed = np.unique(word[left[~verified]])
+        failed = np.flatnonzero(np.bincount(word[left[~verified]]))
 
         # No merge crosses a place that no token spans, so long words fall apart there.
         unspanned = np.append(0, np.maximum.accumulate(match_end))
