@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.attempts import call_outcome
 from rollbook.operators.constraints import is_accepted
+from rollbook.operators.intake import new_updates
 from rollbook.operators.joins import lookup
 from rollbook.operators.updates import last_write, update_by_key
-from rollbook.operators.writes import quarantine
+from rollbook.operators.writes import quarantine, write_changes
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Draft, Store
 from rollbook.sources.tables import ACTIVATION_CALLS, USERS
@@ -33,7 +34,7 @@ def apply_activation_calls(draft: Draft, calls: DataFrame) -> DataFrame:
         F.count("reason").alias("failed"),
     )
     updated = update_by_key(users, updates, "id_usuario")
-    draft.replace(USERS, updated)
+    write_changes(draft, USERS, updated)
     quarantine(draft, lookup(judged, users, "id_usuario", "left_semi"))
     return updated.fillna(0, ["succeeded", "failed"])
 
@@ -47,5 +48,6 @@ def set_active_with_retry(
     """
     store = Store(spark, data_dir, store_dir)
     with store.commit("set_active_with_retry", ACTIVATION_CALLS) as draft:
-        users = apply_activation_calls(draft, draft.read(ACTIVATION_CALLS))
+        calls = new_updates(draft, draft.read(ACTIVATION_CALLS), ["call_id"], ["id_usuario"])
+        users = apply_activation_calls(draft, calls)
     return users.select("id_usuario", "activo", "estado", "succeeded", "failed")

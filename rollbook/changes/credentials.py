@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from rollbook.changes import rules
 from rollbook.loads.credentials import coerce_statuses, with_user_status
 from rollbook.operators.constraints import is_accepted
+from rollbook.operators.intake import new_updates
 from rollbook.operators.timeline import Timeline, previous
 from rollbook.operators.updates import update_by_key
-from rollbook.operators.writes import quarantine
+from rollbook.operators.writes import quarantine, write_changes
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Draft, Store
 from rollbook.sources.tables import ACCOUNT_CHANGES, CREDENTIALS, USERS
@@ -33,7 +34,7 @@ def apply_password_changes(draft: Draft, changes: DataFrame) -> DataFrame:
         F.count("reason").alias("refused"),
     )
     credentials = update_by_key(draft.read(CREDENTIALS), updates, "usuario_id")
-    draft.replace(CREDENTIALS, credentials)
+    write_changes(draft, CREDENTIALS, credentials)
     quarantine(draft, judged)
     return credentials.fillna(0, ["applied", "refused"])
 
@@ -44,7 +45,8 @@ def rotate_passwords(spark: SparkSession, data_dir: str, store_dir: str | None =
     Returns every credential's resulting values and its numbers of applied and refused changes.
     """
     with Store(spark, data_dir, store_dir).commit("rotate_passwords", ACCOUNT_CHANGES) as draft:
-        credentials = apply_password_changes(draft, draft.read(ACCOUNT_CHANGES))
+        feed = draft.read(ACCOUNT_CHANGES).where(rules.is_kind("password"))
+        credentials = apply_password_changes(draft, new_updates(draft, feed))
     written = ("hash_password", "salt", "ultimo_cambio", "requiere_reset")
     return credentials.select("usuario_id", *written, "applied", "refused")
 
@@ -58,12 +60,13 @@ def guard_credential_updates(
     """
     store = Store(spark, data_dir, store_dir)
     with store.commit("guard_credential_updates", ACCOUNT_CHANGES) as draft:
-        feed = draft.read(ACCOUNT_CHANGES)
+        feed = new_updates(draft, draft.read(ACCOUNT_CHANGES).where("kind = 'credential_status'"))
         changes = judge_credential_changes(draft, feed, "credential_status", how="left")
         changes = materialize(changes)
         judged = changes.where("credential_estado IS NOT NULL")
         updates = rules.per_credential(judged, rules.credential_status_write())
-        draft.replace(CREDENTIALS, update_by_key(draft.read(CREDENTIALS), updates, "usuario_id"))
+        credentials = update_by_key(draft.read(CREDENTIALS), updates, "usuario_id")
+        write_changes(draft, CREDENTIALS, credentials)
         quarantine(draft, judged)
 
     outcomes = changes.selectExpr(
@@ -74,7 +77,8 @@ def guard_credential_updates(
                 ELSE 'invalid' END AS outcome""",
     )
     applied = F.expr("IF(outcome = 'applied', new_value, NULL)")
-    traced = Timeline(changes, ["id_usuario"], ["seq"]).scan(outcomes, earlier=previous(applied))
+    timeline = Timeline(changes, ["id_usuario"], ["seq"])
+    traced = timeline.scan(outcomes, cheap=True, earlier=previous(applied))
     estado_after = F.coalesce(applied, "earlier", "credential_estado")
     return traced.select("seq", "id_usuario", "outcome", estado_after.alias("estado_after"))
 
@@ -86,7 +90,7 @@ def status_invariant_repair(
     with Store(spark, data_dir, store_dir).commit("status_invariant_repair") as draft:
         credentials = with_user_status(draft.read(CREDENTIALS), draft.read(USERS))
         repaired = coerce_statuses(credentials.withColumn("old_estado", F.col("estado")))
-        draft.replace(CREDENTIALS, repaired)
+        write_changes(draft, CREDENTIALS, repaired.withColumnRenamed("coerced", "is_changed"))
     return repaired.where("coerced").selectExpr(
         "id_credencial", "usuario_id", "old_estado", "estado AS new_estado"
     )

@@ -15,6 +15,7 @@ from rollbook.functions.attempts import (
     deadlock_count,
 )
 from rollbook.operators.constraints import error_columns, field_rules, is_accepted
+from rollbook.operators.intake import new_requests
 from rollbook.operators.writes import assign_ids
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Draft, Store
@@ -83,7 +84,8 @@ def activation_deadlock_log(
     """Log the deadlocks and final failures of activation calls; return the new entries."""
     store = Store(spark, data_dir, store_dir)
     with store.commit("activation_deadlock_log", ACTIVATION_CALLS) as draft:
-        entries = deadlock_entries(draft.read(ACTIVATION_CALLS), "call_id")
+        deadlocked = draft.read(ACTIVATION_CALLS).where(deadlock_count() > 0)
+        entries = deadlock_entries(new_requests(draft, deadlocked, "call_id"), "call_id")
         logged = append_entries(draft, entries, ["call_id", "entry"])
     return logged.select("call_id", *ERROR_LOG.columns)
 
@@ -93,8 +95,9 @@ def refused_change_log(
 ) -> DataFrame:
     """Log the password and credential status changes that are refused; return the new entries."""
     with Store(spark, data_dir, store_dir).commit("refused_change_log", ACCOUNT_CHANGES) as draft:
-        feed = draft.read(ACCOUNT_CHANGES)
-        judged = judge_credential_changes(draft, feed, "password", "credential_status")
+        kinds = ("password", "credential_status")
+        feed = new_requests(draft, draft.read(ACCOUNT_CHANGES).where(rules.is_kind(*kinds)))
+        judged = judge_credential_changes(draft, feed, *kinds)
         # The log tells a status that doesn't fit its column from one that is merely unknown.
         too_long = field_rules(CREDENTIALS.field("estado"), "new_value")["length"]
         overflow = F.when(rules.is_kind("credential_status") & too_long, "estado:length")

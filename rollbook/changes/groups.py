@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from rollbook.changes import rules
 from rollbook.changes.credentials import judge_credential_changes
 from rollbook.operators.constraints import refuse
+from rollbook.operators.intake import new_updates
 from rollbook.operators.joins import lookup, union_all
 from rollbook.operators.updates import update_by_key
-from rollbook.operators.writes import quarantine
+from rollbook.operators.writes import quarantine, write_changes
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Store
 from rollbook.sources.tables import ACCOUNT_CHANGES, CREDENTIALS, USERS
 
+# The kinds of change that take part in their group's verdict.
+GROUP_KINDS = ("first_name", "credential_status")
+ROLLED_BACK = "group:rolled_back"
+
 
 def atomic_change_groups(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
@@ -24,7 +29,7 @@ def atomic_change_groups(
     store = Store(spark, data_dir, store_dir)
     with store.commit("atomic_change_groups", ACCOUNT_CHANGES) as draft:
         users, credentials = draft.read(USERS), draft.read(CREDENTIALS)
-        feed = draft.read(ACCOUNT_CHANGES)
+        feed = new_updates(draft, draft.read(ACCOUNT_CHANGES).where(rules.is_kind(*GROUP_KINDS)))
         names = rules.against_users(rules.of_kind(feed, "first_name"), users, "left")
         statuses = judge_credential_changes(draft, feed, "credential_status", how="left")
         has_target = "IF(kind = 'first_name', user_estado, credential_estado) IS NOT NULL"
@@ -32,14 +37,14 @@ def atomic_change_groups(
         judged = materialize(judged.withColumn("reason", F.expr(f"IF({has_target}, reason, NULL)")))
 
         failed_groups = judged.where("reason IS NOT NULL").selectExpr(
-            "group_id", "'group:rolled_back' AS failure"
+            "group_id", f"'{ROLLED_BACK}' AS failure"
         )
         decided = lookup(judged, failed_groups.distinct(), "group_id")
         decided = materialize(refuse(decided, "failure"))
         new_names = rules.per_user(decided, rules.user_write("first_name"))
         new_statuses = rules.per_credential(decided, rules.credential_status_write())
-        draft.replace(USERS, update_by_key(users, new_names, "id_usuario"))
-        draft.replace(CREDENTIALS, update_by_key(credentials, new_statuses, "usuario_id"))
+        write_changes(draft, USERS, update_by_key(users, new_names, "id_usuario"))
+        write_changes(draft, CREDENTIALS, update_by_key(credentials, new_statuses, "usuario_id"))
         quarantine(draft, decided)
     return judged.groupBy("group_id").agg(
         F.count("*").alias("changes"),

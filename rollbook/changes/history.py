@@ -9,6 +9,7 @@ from rollbook.functions.times import time_literal
 from rollbook.operators.constraints import is_accepted
 from rollbook.operators.joins import union_all
 from rollbook.operators.timeline import Timeline, following, previous, sum_before
+from rollbook.sources.scratch import spool
 from rollbook.sources.store import Store
 from rollbook.sources.tables import ACCOUNT_CHANGES, USERS
 
@@ -59,11 +60,10 @@ def user_status_history(
     stored = store.read(USERS).selectExpr("id_usuario", "estado", "fecha_registro AS valid_from")
     # The stored row, whose `from_seq` is null, leads its user's changes. Unknown users have none.
     is_stored = F.isnull("from_seq")
-    timeline = Timeline(feed, ["id_usuario"], ["from_seq"])
+    rows, count = spool(union_all([stored, feed.distinct()]))
+    timeline = Timeline(rows, ["id_usuario"], ["from_seq"], count)
     statuses = timeline.scan(
-        union_all([stored, feed.distinct()]),
-        before=previous("estado"),
-        has_user=previous(F.when(is_stored, True)),
+        rows, cheap=True, before=previous("estado"), has_user=previous(F.when(is_stored, True))
     )
     periods = timeline.scan(
         statuses.where(is_stored | (F.col("has_user") & _differ("before", "estado"))),

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from rollbook.operators.accounts import join_accounts, orphans
 from rollbook.operators.cascades import follow_keys
 from rollbook.operators.constraints import is_accepted
+from rollbook.operators.intake import new_requests
 from rollbook.operators.joins import lookup, union_all
 from rollbook.operators.moves import applied_moves, destinations, with_origin
 from rollbook.operators.updates import first_per_key
-from rollbook.operators.writes import last_id, quarantine, retire_ids
+from rollbook.operators.writes import last_id, quarantine, retire_ids, write_changes
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Draft, Store
 from rollbook.sources.tables import CREDENTIALS, KEY_CHANGES, USERS
@@ -23,7 +24,8 @@ def delete_users_cascade(
 ) -> DataFrame:
     """Remove the requested users and their credentials; return the ids that remain in use."""
     with Store(spark, data_dir, store_dir).commit("delete_users_cascade", KEY_CHANGES) as draft:
-        requested = draft.read(KEY_CHANGES).where("kind = 'delete'").select("id_usuario").distinct()
+        requests = new_requests(draft, draft.read(KEY_CHANGES).where("kind = 'delete'"))
+        requested = requests.select("id_usuario").distinct()
         doomed = requested.join(draft.read(USERS), "id_usuario", "left_semi")
         fates = doomed.selectExpr("id_usuario AS origin", "CAST(NULL AS bigint) AS final_id")
         users, credentials = _cascade(draft, materialize(fates))
@@ -44,7 +46,7 @@ def rekey_users_cascade(
         users = draft.read(USERS).selectExpr("id_usuario", "true AS has_user")
         owners = draft.read(CREDENTIALS).selectExpr("usuario_id AS id_usuario")
         used = union_all([users, owners]).selectExpr("id_usuario AS new_id", "true AS in_use")
-        requests = draft.read(KEY_CHANGES).where("kind = 'rekey'").distinct()
+        requests = new_requests(draft, draft.read(KEY_CHANGES).where("kind = 'rekey'")).distinct()
         requests = lookup(lookup(requests, users, "id_usuario"), used.distinct(), "new_id")
         requests = materialize(
             requests.selectExpr(
@@ -77,7 +79,7 @@ def replay_key_changes(
     """
     with Store(spark, data_dir, store_dir).commit("replay_key_changes", KEY_CHANGES) as draft:
         users = draft.read(USERS)
-        requests = materialize(draft.read(KEY_CHANGES).distinct())
+        requests = materialize(new_requests(draft, draft.read(KEY_CHANGES)).distinct())
         applied = applied_key_changes(requests, users, draft.read(CREDENTIALS))
         fates = materialize(destinations(applied))
         _cascade(draft, fates)
@@ -115,17 +117,27 @@ def judge_key_changes(identified: DataFrame, applied: DataFrame) -> DataFrame:
     return found.withColumn("reason", F.expr(reason)).drop("applied")
 
 
+def write_cascade(
+    draft: Draft, users: DataFrame, credentials: DataFrame, fates: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Store and return both tables after each `origin` has gone to its `final_id`, or gone."""
+    deleted = fates.where("final_id IS NULL").selectExpr("origin AS usuario_id")
+    removed = lookup(draft.read(CREDENTIALS), deleted, "usuario_id", "left_semi")
+    users = follow_keys(users, "id_usuario", fates)
+    credentials = follow_keys(credentials, "usuario_id", fates)
+    write_changes(draft, USERS, users, fates.select("origin"))
+    write_changes(draft, CREDENTIALS, credentials, removed.select("id_credencial"))
+    return users, credentials
+
+
 def _occupants(users: DataFrame) -> DataFrame:
     return users.selectExpr("id_usuario AS id", "id_usuario AS origin")
 
 
 def _cascade(draft: Draft, fates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    users = follow_keys(draft.read(USERS), "id_usuario", fates)
-    credentials = follow_keys(draft.read(CREDENTIALS), "usuario_id", fates)
-    for table, rows in ((USERS, users), (CREDENTIALS, credentials)):
+    for table in (USERS, CREDENTIALS):
         retire_ids(draft, table, last_id(draft, table))
-        draft.replace(table, rows)
-    return users, credentials
+    return write_cascade(draft, draft.read(USERS), draft.read(CREDENTIALS), fates)
 
 
 def _accounts_with(draft: Draft, fates: DataFrame) -> DataFrame:

@@ -2,25 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.changes import rules
-from rollbook.functions.status import (
-    ACTIVE,
-    INACTIVE,
-    breaks_status_rule,
-    is_active,
-    is_inactive,
-    status_of,
-)
+from rollbook.functions.status import breaks_status_rule, is_active, is_inactive, status_of
 from rollbook.functions.times import instant, wall_clock
 from rollbook.operators.accounts import join_accounts
 from rollbook.operators.constraints import is_accepted
+from rollbook.operators.intake import new_updates
 from rollbook.operators.joins import union_all
 from rollbook.operators.timeline import Timeline, previous
 from rollbook.operators.updates import update_by_key
-from rollbook.operators.writes import quarantine
+from rollbook.operators.writes import quarantine, write_changes
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Store
 from rollbook.sources.tables import ACCOUNT_CHANGES, CREDENTIALS, USERS
@@ -40,11 +34,14 @@ def replay_account_changes(
         users, credentials = draft.read(USERS), draft.read(CREDENTIALS)
         feed = draft.read(ACCOUNT_CHANGES)
         feed = feed.where(rules.is_kind(*user_kinds, *rules.CREDENTIAL_KINDS))
+        # No login overtakes another, since the latest time stands whatever their order.
+        feed = feed.selectExpr("*", "nullif(kind, 'login') AS sets")
+        feed = new_updates(draft, feed, subject=["id_usuario", "sets"]).drop("sets")
         changes = with_statuses_in_force(feed.distinct(), users, credentials, like=feed)
         judged = materialize(judge_in_order(changes, user_kinds))
         users, credentials = apply_accepted(judged, users, credentials, user_kinds)
-        draft.replace(USERS, users)
-        draft.replace(CREDENTIALS, credentials)
+        write_changes(draft, USERS, users)
+        write_changes(draft, CREDENTIALS, credentials)
         quarantine(draft, judged)
     return join_accounts(users, credentials, "left").select(
         "id_usuario",
@@ -84,9 +81,7 @@ def with_statuses_in_force(
     so a breach can only last from the stored state until a change mends it. One scan therefore
     suffices. `like` is a cheap stand-in for the changes; see `Timeline`.
     """
-    sent = status_of("new_value")
-    sets_user, sets_credential = rules.is_kind("user_status"), rules.is_kind("credential_status")
-    mends = (sets_user & (sent == ACTIVE)) | (sets_credential & (sent == INACTIVE))
+    sets_status = rules.is_kind("user_status") & status_of("new_value").isNotNull()
     # Each user's stored state leads the changes as a row without a `seq`, which spares a join.
     stored_state = F.struct(
         "estado",
@@ -97,8 +92,8 @@ def with_statuses_in_force(
     scanned = Timeline(like, ["id_usuario"], ["seq"]).scan(
         union_all([changes, accounts.select("id_usuario", stored_state.alias("stored_state"))]),
         stored=previous("stored_state"),
-        status=previous(F.when(sets_user & sent.isNotNull(), F.struct("seq", "new_value"))),
-        mended=previous(F.when(mends, True)),
+        status=previous(F.when(sets_status, F.struct("seq", "new_value"))),
+        mended=previous(F.when(mends_breach(), True)),
     )
     return scanned.where("stored IS NOT NULL").selectExpr(
         *changes.columns,
@@ -109,6 +104,12 @@ def with_statuses_in_force(
     )
 
 
+def mends_breach() -> Column:
+    """Whether a change, if it applies, activates the user or deactivates the credential."""
+    activates_user = rules.is_kind("user_status") & is_active("new_value")
+    return activates_user | (rules.is_kind("credential_status") & is_inactive("new_value"))
+
+
 def judge_in_order(changes: DataFrame, user_kinds: Sequence[str]) -> DataFrame:
     """Judge changes that have their statuses in force. Those without a target drop out."""
     on_credential = rules.is_kind(*rules.CREDENTIAL_KINDS) & F.col("has_credential")
@@ -136,5 +137,8 @@ def apply_accepted(
     credentials = update_by_key(
         credentials, effects.selectExpr("id_usuario AS usuario_id", *on_credential), "usuario_id"
     )
-    credentials = credentials.withColumn("ultima_sesion", F.greatest("ultima_sesion", "last_login"))
-    return users, credentials.drop("last_login")
+    logged_in = {
+        "ultima_sesion": F.greatest("ultima_sesion", "last_login"),
+        "is_changed": F.expr("is_changed OR last_login IS NOT NULL"),
+    }
+    return users, credentials.withColumns(logged_in).drop("last_login")

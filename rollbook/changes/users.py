@@ -7,11 +7,12 @@ from rollbook.changes import rules
 from rollbook.operators.accounts import join_accounts
 from rollbook.operators.claims import refused_updates
 from rollbook.operators.constraints import is_accepted, refuse
+from rollbook.operators.intake import new_updates
 from rollbook.operators.joins import lookup, union_all
 from rollbook.operators.text_keys import with_text_keys
 from rollbook.operators.timeline import Timeline, previous
 from rollbook.operators.updates import update_by_key
-from rollbook.operators.writes import quarantine
+from rollbook.operators.writes import quarantine, write_changes
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Store
 from rollbook.sources.tables import ACCOUNT_CHANGES, CREDENTIALS, USERS
@@ -21,7 +22,7 @@ def rename_users(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     """Apply first-name changes, the last valid one winning; return every user's name and source."""
     with Store(spark, data_dir, store_dir).commit("rename_users", ACCOUNT_CHANGES) as draft:
         users = draft.read(USERS)
-        changes = draft.read(ACCOUNT_CHANGES).where(rules.is_kind("first_name"))
+        changes = new_updates(draft, draft.read(ACCOUNT_CHANGES).where(rules.is_kind("first_name")))
         judged = rules.judge(changes, "first_name")
         # Copies and unknown users can't alter the outcome, so the feed is reduced as it is read.
         updates = rules.per_user(
@@ -30,7 +31,7 @@ def rename_users(spark: SparkSession, data_dir: str, store_dir: str | None = Non
             F.max("seq").alias("last_seq"),
         )
         renamed = update_by_key(users, updates, "id_usuario")
-        draft.replace(USERS, renamed)
+        write_changes(draft, USERS, renamed)
         quarantine(draft, lookup(judged, users, "id_usuario", "left_semi").distinct())
     return renamed.select("id_usuario", "nombre", "last_seq")
 
@@ -44,15 +45,15 @@ def set_user_status(spark: SparkSession, data_dir: str, store_dir: str | None =
     store = Store(spark, data_dir, store_dir)
     with store.commit("set_user_status", ACCOUNT_CHANGES) as draft:
         users = draft.read(USERS)
-        feed = draft.read(ACCOUNT_CHANGES).where(rules.is_kind("user_status"))
+        feed = new_updates(draft, draft.read(ACCOUNT_CHANGES).where(rules.is_kind("user_status")))
         judged = materialize(_status_transitions(feed, users))
         deactivations = F.count_if(rules.deactivates()).alias("deactivations")
         statuses = rules.per_user(judged, rules.user_write("user_status"), deactivations)
         forced = rules.per_credential(judged, rules.credential_status_write(rules.deactivates()))
         users = update_by_key(users, statuses, "id_usuario")
         credentials = update_by_key(draft.read(CREDENTIALS), forced, "usuario_id")
-        draft.replace(USERS, users)
-        draft.replace(CREDENTIALS, credentials)
+        write_changes(draft, USERS, users)
+        write_changes(draft, CREDENTIALS, credentials)
         quarantine(draft, judged)
     accounts = join_accounts(users, credentials, "left").fillna(0, ["deactivations"])
     return accounts.select("id_usuario", "estado", "deactivations", "credential_estado")
@@ -83,17 +84,18 @@ def update_emails_in_order(
     with store.commit("update_emails_in_order", ACCOUNT_CHANGES) as draft:
         users = draft.read(USERS)
         stored = users.selectExpr("id_usuario", "email AS stored_email")
-        changes = lookup(rules.of_kind(draft.read(ACCOUNT_CHANGES), "email"), stored, "id_usuario")
-        changes = materialize(rules.judge(changes, "email"))
+        feed = new_updates(draft, draft.read(ACCOUNT_CHANGES).where(rules.is_kind("email")))
+        changes = materialize(rules.judge(lookup(feed.distinct(), stored, "id_usuario"), "email"))
         known = changes.where("stored_email IS NOT NULL")
         taken = _taken_emails(known.where(is_accepted()), users)
         judged = materialize(refuse(known.join(taken, "seq", "left"), "taken"))
         updates = rules.per_user(judged, rules.user_write("email"))
-        draft.replace(USERS, update_by_key(users, updates, "id_usuario"))
+        write_changes(draft, USERS, update_by_key(users, updates, "id_usuario"))
         quarantine(draft, judged)
 
     applied = F.when(is_accepted(), F.col("new_value"))
-    traced = Timeline(judged, ["id_usuario"], ["seq"]).scan(judged, earlier=previous(applied))
+    timeline = Timeline(judged, ["id_usuario"], ["seq"])
+    traced = timeline.scan(judged, cheap=True, earlier=previous(applied))
     outcome = F.when(is_accepted(), "applied").when(F.col("reason") == "email:unique", "taken")
     outcomes = traced.select(
         "seq",

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import types
 import typing
 from collections.abc import Sequence
 
@@ -45,4 +46,14 @@ def _how_to_parse(annotation: type) -> dict:
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
     value_type = (typing.get_args(annotation) or [annotation])[0]
-    return {"type": value_type, "nargs": "+" if typing.get_origin(annotation) is Sequence else None}
+    if typing.get_origin(annotation) is Sequence:
+        return {"type": value_type, "nargs": "+"}
+    if types.NoneType not in typing.get_args(annotation):
+        return {"type": value_type}
+    if typing.get_origin(value_type) is Sequence:
+        return _how_to_parse(value_type)
+
+    def value_or_none(text: str) -> object:
+        return None if text == "none" else value_type(text)
+
+    return {"type": value_or_none}

@@ -66,6 +66,11 @@ def needs_collation(text: Column | str) -> Column:
     return _is_unusual(text) & fold(text).rlike(f"[^{_DISTINCT_CHARACTERS}]")
 
 
+def decisive_fold(text: Column | str) -> Column:
+    """The folded text, or null if it needs the collation."""
+    return F.when(~needs_collation(text), fold(text))
+
+
 def _is_unusual(text: Column | str) -> Column:
     return as_column(text).rlike(f"[^ -~{_EVERYDAY_LETTERS}]")
 

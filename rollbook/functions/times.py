@@ -1,14 +1,21 @@
 """Conversions between instants and UTC wall-clock times. The session's time zone is UTC."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import as_column
 
-# What jobs take as the current time unless they are given one, so that reruns agree.
+# What jobs take as the current time, so that reruns agree. With `now=None` they read the clock.
 DEFAULT_NOW = "2025-10-17 12:00:00"
 
 
+def time_or_clock(now: str | None) -> str:
+    """The time given, or for None the clock's in whole seconds. A job asks once."""
+    return datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S") if now is None else now
+
+
 def wall_clock(instant: Column | str) -> Column:
     """An instant as its UTC wall-clock time."""
     return as_column(instant).cast("timestamp_ntz")

@@ -17,6 +17,7 @@ from rollbook.changes.groups import atomic_change_groups
 from rollbook.changes.history import user_change_images, user_status_history, users_as_of
 from rollbook.changes.keys import delete_users_cascade, rekey_users_cascade, replay_key_changes
 from rollbook.changes.replay import refused_activations_in_order, replay_account_changes
+from rollbook.changes.single import single_account_updates
 from rollbook.changes.users import rename_users, set_user_status, update_emails_in_order
 from rollbook.daily.run import apply_all_feeds
 from rollbook.loads.credentials import insert_credentials, upsert_credentials
@@ -34,14 +35,17 @@ from rollbook.loads.users import (
     insert_users,
     insert_users_all_or_nothing,
     insert_users_row_by_row,
+    insert_users_with_ids,
 )
 from rollbook.models.deadlocks import deadlock_risk_model
 from rollbook.models.dormancy import inactive_account_model
 from rollbook.plans.comparison import compare_report_layouts
 from rollbook.plans.layouts import (
+    key_layout_rebuild,
     session_layout_rebuild,
     status_layout_rebuild,
     surname_layout_rebuild,
+    user_id_layout_rebuild,
 )
 from rollbook.plans.statistics import (
     hot_accounts_approx,
@@ -76,6 +80,7 @@ from rollbook.reports.logins import (
     session_status_counts,
     sessions_between,
 )
+from rollbook.reports.lookups import credentials_by_key, users_by_username_or_email
 from rollbook.reports.views import (
     public_users_view,
     reset_status_lookup,
@@ -107,6 +112,8 @@ JOBS: dict[str, Job] = {
         users_by_id_list,
         users_by_surname,
         users_by_status,
+        users_by_username_or_email,
+        credentials_by_key,
         latest_password_changes,
         users_requiring_reset,
         accounts_if_any_reset,
@@ -130,6 +137,8 @@ JOBS: dict[str, Job] = {
         status_layout_rebuild,
         session_layout_rebuild,
         surname_layout_rebuild,
+        user_id_layout_rebuild,
+        key_layout_rebuild,
         key_cardinality,
         key_cardinality_approx,
         last_login_range_bounds,
@@ -148,8 +157,10 @@ JOBS: dict[str, Job] = {
         insert_users,
         insert_missing_users,
         insert_users_row_by_row,
+        insert_users_with_ids,
         insert_users_all_or_nothing,
         set_active_with_retry,
+        single_account_updates,
         rotate_passwords,
         guard_credential_updates,
         status_invariant_repair,

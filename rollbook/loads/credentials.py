@@ -15,9 +15,10 @@ from rollbook.operators.constraints import (
     refuse,
     validate,
 )
+from rollbook.operators.intake import new_requests, new_updates
 from rollbook.operators.joins import lookup, union_all
 from rollbook.operators.updates import last_write, update_by_key
-from rollbook.operators.writes import assign_ids, quarantine, require_accepted
+from rollbook.operators.writes import assign_ids, quarantine, require_accepted, write_changes
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Draft, Store
 from rollbook.sources.tables import CREDENTIAL_BATCH, CREDENTIALS, USERS
@@ -86,7 +87,8 @@ def insert_credentials(
     Refused rows are quarantined; if `strict`, one of them fails the job before it writes.
     """
     with Store(spark, data_dir, store_dir).commit("insert_credentials", CREDENTIAL_BATCH) as draft:
-        judged = add_credentials(draft, draft.read(CREDENTIAL_BATCH), strict=strict)
+        batch = new_requests(draft, draft.read(CREDENTIAL_BATCH))
+        judged = add_credentials(draft, batch, strict=strict)
     return judged.selectExpr(
         "seq",
         "usuario_id",
@@ -110,7 +112,8 @@ def upsert_credentials(
     with Store(spark, data_dir, store_dir).commit("upsert_credentials", CREDENTIAL_BATCH) as draft:
         is_update = ~F.col("is_new")
         guard = {"estado:inactive_user": is_update & breaks_status_rule("user_estado", "estado")}
-        judged = refuse(_classify_batch(draft, draft.read(CREDENTIAL_BATCH)), reason_for(guard))
+        batch = new_updates(draft, draft.read(CREDENTIAL_BATCH), subject=["usuario_id"])
+        judged = refuse(_classify_batch(draft, batch), reason_for(guard))
         new = CREDENTIALS.conform(complete(draft, judged.where("is_new")))
         credentials = union_all(
             [
@@ -125,7 +128,8 @@ def upsert_credentials(
             .agg(last_write(F.lit(True), **sent).alias("sent"), F.count("*").alias("updates"))
         )
         merged = update_by_key(credentials, updates, "usuario_id")
-        draft.replace(CREDENTIALS, merged)
+        merged = merged.withColumn("is_changed", F.expr("is_changed OR inserted"))
+        write_changes(draft, CREDENTIALS, merged)
         quarantine(draft, judged.select(*CREDENTIAL_BATCH.columns, "reason"))
     return merged.select("usuario_id", *sent, "inserted", "updates").fillna(0, ["updates"])
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.intake import new_requests
 from rollbook.operators.timeline import Timeline, max_before, sum_before
 from rollbook.operators.writes import last_id, retire_ids
 from rollbook.sources.scratch import materialize
-from rollbook.sources.store import Store
+from rollbook.sources.store import Draft, Store
 from rollbook.sources.tables import USER_BATCH, USERS
 
 
@@ -20,21 +21,26 @@ def assign_auto_increment_ids(
     """
     store = Store(spark, data_dir, store_dir)
     with store.commit("assign_auto_increment_ids", USER_BATCH) as draft:
-        batch, counter = draft.read(USER_BATCH), last_id(draft, USERS)
-        rows = batch.selectExpr("seq", "nullif(wanted_id, 0) AS wanted_id").distinct()
-        # The counter is always the number of ids generated so far plus an offset, and a wanted id
-        # can only raise that offset. So a running count and a running maximum replace the loop.
-        timeline = Timeline(batch, [], ["seq"])
-        rows = timeline.scan(rows, generated=sum_before(F.isnull("wanted_id")))
-        rows = timeline.scan(rows, offset=max_before(F.expr("greatest(wanted_id, 0) - generated")))
-        next_id = F.greatest("offset", F.lit(counter)) + F.col("generated") + 1
-        numbered = materialize(
-            rows.select(
-                "seq",
-                F.coalesce("wanted_id", next_id).alias("id_usuario"),
-                F.isnull("wanted_id").alias("is_generated"),
-            )
+        return auto_increment_ids(draft, new_requests(draft, draft.read(USER_BATCH)))
+
+
+def auto_increment_ids(draft: Draft, batch: DataFrame) -> DataFrame:
+    """Each `seq` with its `id_usuario` and whether that `is_generated`. Saves the counter."""
+    counter = last_id(draft, USERS)
+    rows = batch.selectExpr("seq", "nullif(wanted_id, 0) AS wanted_id").distinct()
+    # The counter is always the number of ids generated so far plus an offset, and a wanted id can
+    # only raise that offset. So a running count and a running maximum replace the loop.
+    timeline = Timeline(batch, [], ["seq"])
+    rows = timeline.scan(rows, generated=sum_before(F.isnull("wanted_id")))
+    rows = timeline.scan(rows, offset=max_before(F.expr("greatest(wanted_id, 0) - generated")))
+    next_id = F.greatest("offset", F.lit(counter)) + F.col("generated") + 1
+    numbered = materialize(
+        rows.select(
+            "seq",
+            F.coalesce("wanted_id", next_id).alias("id_usuario"),
+            F.isnull("wanted_id").alias("is_generated"),
         )
-        highest = numbered.agg(F.max("id_usuario")).first()[0]
-        retire_ids(draft, USERS, max(counter, highest or 0))
+    )
+    highest = numbered.agg(F.max("id_usuario")).first()[0]
+    retire_ids(draft, USERS, max(counter, highest or 0))
     return numbered

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.times import DEFAULT_NOW, time_literal
+from rollbook.functions.times import DEFAULT_NOW, time_literal, time_or_clock
 from rollbook.loads.users import add_users
 from rollbook.operators.constraints import checks, default_of, is_accepted, reason_for
+from rollbook.operators.intake import new_requests
 from rollbook.operators.writes import quarantine
+from rollbook.session import temporary_setting
 from rollbook.sources.scratch import materialize
 from rollbook.sources.spec import Field, Table
-from rollbook.sources.store import Store
+from rollbook.sources.store import Draft, Store
 from rollbook.sources.tables import SIGNUP_LINES, USERS
 
 _TEXTS = ("username", "nombre", "apellido", "email", "estado")
@@ -26,14 +28,18 @@ _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def import_signup_files(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, now: str = DEFAULT_NOW
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    now: str | None = DEFAULT_NOW,
 ) -> DataFrame:
     """Stage the lines that make a valid user, quarantine the others, and tell each one's outcome.
 
     Uniqueness isn't checked here; `insert_signup_users` does that.
     """
     with Store(spark, data_dir, store_dir).commit("import_signup_files", SIGNUP_LINES) as draft:
-        judged = materialize(parse_signups(draft.read(SIGNUP_LINES), now))
+        judged = _parse_new_lines(draft, now)
         draft.append(STAGED_SIGNUPS, judged.where(is_accepted()))
         quarantine(draft, judged.select(*SIGNUP_LINES.columns, "reason"))
     outcome = F.when(is_accepted(), "ready").when(F.col("reason") == _MALFORMED, "malformed")
@@ -42,22 +48,36 @@ def import_signup_files(
 
 
 def insert_signup_users(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, now: str = DEFAULT_NOW
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    now: str | None = DEFAULT_NOW,
 ) -> DataFrame:
     """Load the valid sign-up lines as users; return each one's new id, or why it has none.
 
     A line is refused if a stored user or an earlier valid line has its username or email, which
-    also catches lines that were uploaded twice.
+    also catches lines that were uploaded twice. Such lines are quarantined, and so are malformed
+    and invalid ones, with their file name and payload.
     """
     with Store(spark, data_dir, store_dir).commit("insert_signup_users", SIGNUP_LINES) as draft:
-        # Materialized, or the filter would be pushed into the parser and parse once per member.
-        parsed = materialize(parse_signups(draft.read(SIGNUP_LINES), now).drop("payload"))
+        parsed = _parse_new_lines(draft, now)
         ready = STAGED_SIGNUPS.conform(parsed.where(is_accepted()))
-        judged = add_users(draft, ready.withColumnRenamed("line_id", "seq"))
+        bad = parsed.where(~is_accepted())
+        bad = bad.selectExpr("line_id AS seq", "file_name", "payload", "reason")
+        judged = add_users(draft, ready.withColumnRenamed("line_id", "seq"), unreadable=bad)
     return judged.selectExpr("seq AS line_id", "username", "id_usuario", "reason")
 
 
-def parse_signups(lines: DataFrame, now: str) -> DataFrame:
+def _parse_new_lines(draft: Draft, now: str | None) -> DataFrame:
+    """Materialized, or filters would be pushed into the parser and parse once per member."""
+    lines = new_requests(draft, draft.read(SIGNUP_LINES), "line_id")
+    # A value that a later member of the same name supersedes may be any JSON at all.
+    with temporary_setting(draft.spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return materialize(_parse(lines, time_or_clock(now)))
+
+
+def _parse(lines: DataFrame, now: str) -> DataFrame:
     """Add the user's columns and a `reason` to each line, from its `payload`.
 
     An absent member takes its column's default, whereas an explicit null stays null. A line is

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.status import is_inactive
-from rollbook.functions.times import DEFAULT_NOW, micros, time_literal
+from rollbook.functions.times import DEFAULT_NOW, micros, time_literal, time_or_clock
 from rollbook.models.logistic import LogisticModel
 from rollbook.operators.accounts import join_accounts
 from rollbook.sources.scratch import materialize
@@ -34,7 +34,11 @@ def dormancy_features(now: str) -> dict[str, Column]:
 
 
 def inactive_account_model(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, now: str = DEFAULT_NOW
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    now: str | None = DEFAULT_NOW,
 ) -> DataFrame:
     """Learn what accounts of inactive users look like, and score every account.
 
@@ -50,7 +54,7 @@ def inactive_account_model(
             *_INPUTS,
         )
     )
-    features = dormancy_features(now)
+    features = dormancy_features(time_or_clock(now))
     model = LogisticModel.fit(accounts.where("NOT held_out"), features, "is_inactive")
     scored = accounts.withColumn("score", model.probability(features)).drop(*_INPUTS)
     with store.commit("inactive_account_model") as draft:

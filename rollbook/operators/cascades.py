@@ -10,8 +10,13 @@ def follow_keys(rows: DataFrame, key: str, destinations: DataFrame) -> DataFrame
     """Move `key` from each `origin` to its `final_id`, and drop the row where that is null.
 
     Applied to a parent's key and to its children's foreign key, this is a cascade. Every origin
-    must be an existing parent, so that children without a parent stay as they are.
+    must be an existing parent, so that children without a parent stay as they are. `is_changed`
+    marks the rows that moved, and those that had that mark before.
     """
     fates = destinations.selectExpr(f"origin AS {key}", "struct(final_id) AS _fate")
     remaining = lookup(rows, fates, key).where("_fate IS NULL OR _fate.final_id IS NOT NULL")
-    return remaining.withColumn(key, F.coalesce("_fate.final_id", key)).select(*rows.columns)
+    changed = F.isnotnull("_fate")
+    if "is_changed" in rows.columns:
+        changed |= F.col("is_changed")
+    moved = remaining.withColumns({key: F.coalesce("_fate.final_id", key), "is_changed": changed})
+    return moved.drop("_fate")

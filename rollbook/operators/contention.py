@@ -130,13 +130,13 @@ def _slices(links: DataFrame) -> DataFrame:
     links, _ = spool(links)
     components = connected_components(links.select("a", "b")).toDF("a", "component")
     requests = links.groupBy("position", "a").agg(F.count("*").alias("size"))
-    requests, _ = spool(
+    requests, count = spool(
         lookup(requests, components, "a").selectExpr(
             "position", "size", "coalesce(component, a) AS component"
         )
     )
-    queued = Timeline(requests, ["component"], ["position"]).scan(
-        requests, ahead=sum_before("size"), largest=max_before("size")
+    queued = Timeline(requests, ["component"], ["position"], count).scan(
+        requests, cheap=True, ahead=sum_before("size"), largest=max_before("size")
     )
     sliced, _ = spool(
         queued.where(f"greatest(size, largest) <= {limit}").selectExpr(

@@ -28,6 +28,11 @@ def lookup(
     return joined.drop("_route")
 
 
+def in_range_of(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a long record within the rows' range of keys. Its scan skips the rest."""
+    return history.where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -19,14 +19,15 @@ def folds_suffice(*frames: DataFrame) -> bool:
 class TextKeys:
     """Keys for the texts in all columns of the given frames.
 
-    Where every text is in a common alphabet, which one scan finds out, the key is the folded
-    text. Otherwise the distinct spellings are matched once under the collation, and each one that
-    equals an uncommon spelling takes that as its key. Keys of different instances don't mix.
+    Where every text is in a `common` alphabet, which one scan finds out unless the caller knows,
+    the key is the folded text. Otherwise the distinct spellings are matched once under the
+    collation, and each one that equals an uncommon spelling takes that as its key. Keys of
+    different instances don't mix.
     """
 
-    def __init__(self, *frames: DataFrame):
+    def __init__(self, *frames: DataFrame, common: bool | None = None):
         self._frames = frames
-        self._folds_suffice = folds_suffice(*frames)
+        self._folds_suffice = folds_suffice(*frames) if common is None else common
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add `<column>_key` for each of the columns; null where the text is."""
@@ -63,12 +64,29 @@ def _spelling(column: str) -> Column:
     return F.when(needs_collation(column), F.col(column)).otherwise(fold(column))
 
 
-def with_text_keys(columns: Sequence[str], *frames: DataFrame) -> list[DataFrame]:
+def with_text_keys(
+    columns: Sequence[str], *frames: DataFrame, common: bool | None = None
+) -> list[DataFrame]:
     """The frames, each with `<column>_key` for the text columns that they have in common."""
-    keys = TextKeys(*(frame.select(*columns) for frame in frames))
+    keys = TextKeys(*(frame.select(*columns) for frame in frames), common=common)
     return [keys.attach(frame, *columns) for frame in frames]
 
 
+def possible_matches(rows: DataFrame, columns: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """At least the rows in which one of the columns equals any text in `wanted`, each once.
+
+    If `wanted` is small, this takes one scan of the rows, and only the matches are shuffled.
+    """
+    if not folds_suffice(wanted):
+        return rows
+    folds, _ = spool(_texts([wanted]).select(fold("text").alias("_fold")).distinct())
+    texts = rows.withColumn("_text", F.explode(F.array(*columns)))
+    texts = texts.withColumn("_fold", fold("_text"))
+    compared = lookup(texts, folds.withColumn("_wanted", F.lit(True)), "_fold")
+    matches = compared.where(F.col("_wanted") | needs_collation("_text"))
+    return spool(matches.select(*rows.columns).distinct())[0]
+
+
 def merge_spellings(
     per_spelling: DataFrame, column: str, within: Sequence[str] = (), **totals: Column
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from rollbook.functions.text import as_column
 from rollbook.session import group_rows
+from rollbook.sources.scratch import spool
 
 # A chunk holds about the configured number of rows, but between these shares of all rows. The
 # second bounds the list of cuts, and the broadcast summaries, of which a cut makes at most two.
@@ -70,10 +71,12 @@ class Timeline:
     `like` is sampled for the cuts. It needs the `key` and `order` columns and should be spread
     like the rows to be scanned, so a cheap scan of the raw feed will do. The columns hold whole
     numbers, flags, dates, plain strings or structs of these; nulls come first. With no `key`, all
-    rows form one sequence. Successive scans share one shuffle.
+    rows form one sequence. A caller who knows the `count` of rows spares a job.
     """
 
-    def __init__(self, like: DataFrame, key: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, like: DataFrame, key: Sequence[str], order: Sequence[str], count: int | None = None
+    ):
         self._key = list(key)
         self._order = list(order)
         self._group = [*key, "_chunk"]
@@ -81,13 +84,17 @@ class Timeline:
         self._key_hash = f"xxhash64({', '.join(['0', *key])})"
         positions = like.select(*key, *order)
         self._position_type = positions.schema
-        self._cuts, self._cut_keys = self._sample_cuts(positions)
+        count = positions.count() if count is None else count
+        self._cuts, self._cut_keys = self._sample_cuts(positions, count)
 
-    def scan(self, rows: DataFrame, **running: Running) -> DataFrame:
+    def scan(self, rows: DataFrame, *, cheap: bool = False, **running: Running) -> DataFrame:
         """Add one column per running value, and the helper column `_chunk`.
 
         Leave `_chunk` in place between scans of this timeline, and drop it before another one's.
+        If there are cuts, the rows are needed twice. They are spooled unless `cheap` to read.
         """
+        if self._cuts and not cheap:
+            rows, _ = spool(rows)
         if "_chunk" not in rows.columns:
             rows = self._with_chunk(rows)
         rows = rows.withColumns({f"_in_{name}": run.value for name, run in running.items()})
@@ -103,9 +110,9 @@ class Timeline:
         helpers = [prefix + name for name in running for prefix in ("_in_", "_carry_")]
         return rows.withColumns(results).drop(*helpers)
 
-    def _sample_cuts(self, positions: DataFrame) -> tuple[list[str], list[int]]:
+    def _sample_cuts(self, positions: DataFrame, total: int) -> tuple[list[str], list[int]]:
         """The positions at which chunks begin, in order and as JSON, and their keys' hashes."""
-        total, limit = positions.count(), group_rows(positions.sparkSession)
+        limit = group_rows(positions.sparkSession)
         if total <= limit:
             return [], []
         chunk_rows = math.ceil(total / min(max(total // limit, _MIN_CHUNKS), _MAX_CHUNKS))
@@ -165,13 +172,18 @@ def _over(run: Running, value: str, partition: Sequence[str], order: Sequence[st
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, only: Column | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    after: int = 0,
+    only: Column | None = None,
+    count: int | None = None,
 ) -> DataFrame:
     """Number the rows, or `only` some, from `after + 1` on without gaps. The others get null.
 
     The rows are read several times, so pass a table or materialized rows.
     """
     counted = F.lit(True) if only is None else only
-    scanned = Timeline(rows, [], order).scan(rows, _earlier=sum_before(counted))
+    scanned = Timeline(rows, [], order, count).scan(rows, cheap=True, _earlier=sum_before(counted))
     numbered = scanned.withColumn(name, F.when(counted, F.col("_earlier") + after + 1))
     return numbered.drop("_earlier", "_chunk")

@@ -24,7 +24,8 @@ def update_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Apply `updates`, one row per key, to the target. Unknown keys are ignored.
 
     Each struct column of `updates` is a write as `last_write` makes it: unless it is null, its
-    fields replace the target's columns of the same names. Other columns are carried along.
+    fields replace the target's columns of the same names. Other columns are carried along, and
+    `is_changed` marks the rows that were written to.
     """
     writes = [field for field in updates.schema if isinstance(field.dataType, StructType)]
     assignments = {
@@ -32,6 +33,7 @@ def update_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
         for write in writes
         for column in write.dataType.names
     }
+    assignments["is_changed"] = F.expr(" OR ".join(f"{w.name} IS NOT NULL" for w in writes))
     updated = target.join(updates, key, "left").withColumns(assignments)
     return updated.drop(*(write.name for write in writes))
 
@@ -48,6 +50,12 @@ class Layer(NamedTuple):
     drops: DataFrame | None = None
 
 
+def merge_layers(layers: Sequence[Layer], key: str | None) -> Layer:
+    """One layer that does to a table what these do one after the other."""
+    drops = [layer.drops.select(key) for layer in layers if layer.drops is not None]
+    return Layer(overlay(layers, key), union_all(drops).distinct() if drops else None)
+
+
 def overlay(layers: Sequence[Layer], key: str | None) -> DataFrame:
     """The table that the layers add up to, with one join however many of them drop rows."""
     drops = [

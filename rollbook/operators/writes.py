@@ -1,4 +1,4 @@
-"""What every writing job does besides changing rows: hand out ids and set refused rows aside."""
+"""What writing jobs share: storing changed rows, handing out ids and setting refused rows aside."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.constraints import error_columns, is_accepted
 from rollbook.operators.timeline import number_rows
+from rollbook.sources.scratch import spool
 from rollbook.sources.spec import Table
 from rollbook.sources.store import Draft
 
@@ -18,13 +19,17 @@ class ConstraintViolation(ValueError):
 def last_id(draft: Draft, table: Table) -> int:
     """The highest id that the table holds or has been known to use, and at least zero."""
     stored = draft.read(table).agg(F.max(table.key)).first()[0]
-    return max(stored or 0, draft.marks.get(f"last_id:{table.name}", 0))
+    return max(stored or 0, last_retired_id(draft, table))
+
+
+def last_retired_id(draft: Draft, table: Table) -> int:
+    """The highest id given to `retire_ids`, and at least zero."""
+    return draft.marks.get(f"last_id:{table.name}", 0)
 
 
 def retire_ids(draft: Draft, table: Table, up_to: int) -> None:
     """Never hand out the ids up to this one, even if no row keeps them."""
-    mark = f"last_id:{table.name}"
-    draft.marks[mark] = max(up_to, draft.marks.get(mark, 0))
+    draft.marks[f"last_id:{table.name}"] = max(up_to, last_retired_id(draft, table))
 
 
 def assign_ids(
@@ -34,6 +39,22 @@ def assign_ids(
     return number_rows(rows, order, table.key, last_id(draft, table), only)
 
 
+def write_changes(
+    draft: Draft, table: Table, rows: DataFrame, vacated: DataFrame | None = None
+) -> None:
+    """Make `rows` the table. If the store has it, only those marked `is_changed` are written.
+
+    `vacated` holds the former keys of the rows that were deleted or got another key.
+    """
+    if not draft.holds(table):
+        draft.replace(table, rows)
+    elif vacated is None:
+        draft.patch(table, rows.where("is_changed"))
+    else:
+        changed, _ = spool(table.conform(rows.where("is_changed")))
+        draft.patch(table, changed, drops=changed.select(table.key).union(vacated))
+
+
 def quarantine_table(job: str) -> str:
     """The name under which the store keeps the rows that a job refused."""
     return f"quarantine_{job}"

@@ -1,6 +1,6 @@
 """Filtered reads that use a table's layout copy when the store holds one.
 
-The store withdraws a copy as soon as its table changes, so the rows are the same either way.
+Rows written after a copy was made are read on top of it, so the result is the same either way.
 """
 
 from collections.abc import Sequence
@@ -9,14 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.status import status_of
-from rollbook.functions.text import collated, fold, needs_collation
+from rollbook.functions.text import collated, decisive_fold
 from rollbook.functions.times import within
+from rollbook.sources.literals import literal_rows
 from rollbook.sources.spec import Table
 from rollbook.sources.store import Store
 from rollbook.sources.tables import CREDENTIALS, USERS
 
 CREDENTIALS_BY_LOGIN = f"{CREDENTIALS.name}_by_login"
+CREDENTIALS_BY_ID = f"{CREDENTIALS.name}_by_id"
 USERS_BY_SURNAME = f"{USERS.name}_by_surname"
+# The copy of the users that is sorted by each text column.
+USERS_BY_TEXT = {
+    "apellido": USERS_BY_SURNAME,
+    "username": f"{USERS.name}_by_username",
+    "email": f"{USERS.name}_by_email",
+}
+
+# More texts than this touch most files of a sorted copy anyway.
+_FEW_TEXTS = 100
 
 
 def by_status(table: Table) -> str:
@@ -27,28 +38,44 @@ def by_status(table: Table) -> str:
 def rows_with_status(store: Store, table: Table, status: str) -> DataFrame:
     """The users or credentials with a catalog status. A further filter on `activo` also prunes."""
     wanted = status_of(F.lit(status))
-    if store.current.holds(by_status(table)):
-        return store.read(by_status(table)).where(F.col("status") == wanted).select(*table.columns)
-    return store.read(table).where(status_of("estado") == wanted)
+    rows = store.current.read_through(table, by_status(table), F.col("status") == wanted)
+    return rows.where(status_of("estado") == wanted)
 
 
 def credentials_last_used(store: Store, start: str, end: str) -> DataFrame:
     """The credentials whose last login lies between two UTC times, both included."""
-    source = CREDENTIALS_BY_LOGIN if store.current.holds(CREDENTIALS_BY_LOGIN) else CREDENTIALS
-    return store.read(source).where(within("ultima_sesion", start, end))
+    matches = within("ultima_sesion", start, end)
+    return store.current.read_through(CREDENTIALS, CREDENTIALS_BY_LOGIN, matches).where(matches)
+
+
+def credentials_with(store: Store, column: str, ids: Sequence[int]) -> DataFrame:
+    """The credentials with one of these values of `id_credencial` or of `usuario_id`."""
+    matches = F.col(column).isin(*ids)
+    if column != CREDENTIALS.key:
+        return store.read(CREDENTIALS).where(matches)
+    return store.current.read_through(CREDENTIALS, CREDENTIALS_BY_ID, matches).where(matches)
 
 
 def users_with_surname(store: Store, surnames: Sequence[str]) -> DataFrame:
-    """The users whose surname equals one of these under the collation.
+    """The users whose surname equals one of these under the collation."""
+    return _users_with(store, "apellido", surnames)
+
+
+def users_who_may_have(store: Store, column: str, texts: Sequence[str]) -> DataFrame:
+    """The users whose column equals one of a few texts. For many texts, all users."""
+    return store.read(USERS) if len(texts) > _FEW_TEXTS else _users_with(store, column, texts)
+
+
+def _users_with(store: Store, column: str, texts: Sequence[str]) -> DataFrame:
+    """Parquet's statistics can't answer a collated comparison.
 
-    Parquet's statistics can't answer a collated comparison. The copy therefore stores the folded
-    surname, or null where folding doesn't decide equality, and those rows are always looked at.
+    A copy therefore stores the folded text, or null where folding doesn't decide equality, and
+    those rows are always looked at.
     """
-    matches = collated("apellido").isin(*surnames)
-    if not store.current.holds(USERS_BY_SURNAME):
-        return store.read(USERS).where(matches)
-    folded = F.col("folded_apellido")
-    may_match = folded.isNull()
-    for surname in map(F.lit, surnames):
-        may_match |= needs_collation(surname) | (folded == fold(surname))
-    return store.read(USERS_BY_SURNAME).where(may_match & matches).select(*USERS.columns)
+    may_match, layout = F.lit(True), USERS_BY_TEXT[column]
+    if store.current.holds(layout):
+        listed = literal_rows(store.spark, "text string", zip(texts))
+        folds = [fold for (fold,) in listed.select(decisive_fold("text")).collect()]
+        if None not in folds:
+            may_match = F.col(f"folded_{column}").isin(folds) | F.isnull(f"folded_{column}")
+    return store.current.read_through(USERS, layout, may_match).where(collated(column).isin(*texts))

@@ -1,26 +1,54 @@
-"""Copies of the tables, laid out so that one kind of filter skips most data, as an index would.
+"""Layouts in which one kind of filter skips most data, as it would with an index.
 
-Each job replaces its earlier copy in one commit, keeps all rows and values, and reports from what
-it wrote. `rollbook.plans.access` reads the copies.
+The tables themselves are laid out by user id; every other layout is a copy, which
+`rollbook.plans.access` reads. Each job replaces its earlier layout in one commit, keeps all rows
+and values, and reports from what it wrote.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.status import status_of
-from rollbook.functions.text import needs_collation
+from rollbook.functions.text import decisive_fold, needs_collation
 from rollbook.functions.times import wall_clock
+from rollbook.operators.accounts import join_accounts
 from rollbook.operators.joins import union_all
 from rollbook.operators.text_keys import merge_spellings, with_text_keys
-from rollbook.plans.access import CREDENTIALS_BY_LOGIN, USERS_BY_SURNAME, by_status
+from rollbook.plans.access import (
+    CREDENTIALS_BY_ID,
+    CREDENTIALS_BY_LOGIN,
+    USERS_BY_SURNAME,
+    USERS_BY_TEXT,
+    by_status,
+)
+from rollbook.sources.buckets import Buckets
 from rollbook.sources.store import Draft, Store
 from rollbook.sources.tables import CREDENTIALS, USERS
 
-# A sorted copy has files of this many rows, but enough that even a small table has some to skip.
+# A layout has files of this many rows, but enough that even a small table has some to skip.
 _ROWS_PER_FILE = 2_000_000
 _MIN_FILES = 16
 
 
+def lay_out_by_user(draft: Draft) -> None:
+    """Rewrite both tables into the same buckets of user ids, which also absorbs their patches."""
+    number = _file_count(draft.read(USERS).count())
+    for table, column in ((USERS, "id_usuario"), (CREDENTIALS, "usuario_id")):
+        draft.replace(table, draft.read(table), buckets=Buckets(number, column))
+
+
+def lay_out_by_keys(draft: Draft) -> None:
+    """Sort credentials by their own id, and users by username and by email."""
+    users, credentials = draft.read(USERS), draft.read(CREDENTIALS)
+    count = users.count()
+    by_id = _clustered(credentials, count, "id_credencial")
+    draft.replace(CREDENTIALS_BY_ID, by_id, copy_of=CREDENTIALS)
+    for column in USERS.unique:
+        folded = users.withColumn(f"folded_{column}", decisive_fold(column))
+        rows = _clustered(folded, count, f"folded_{column}", "id_usuario")
+        draft.replace(USERS_BY_TEXT[column], rows, copy_of=USERS)
+
+
 def lay_out_by_status(draft: Draft) -> None:
     """Partition users by flag and status, and credentials by status. Needs no shuffle."""
     status = F.coalesce(status_of("estado"), F.lit("OTHER"))
@@ -48,8 +76,51 @@ def lay_out_by_surname(draft: Draft) -> None:
 
 def _clustered(rows: DataFrame, count: int, *order: str) -> DataFrame:
     """Sorted ranges of equal size. The order ends in the key, which spreads a frequent value."""
-    files = max(_MIN_FILES, count // _ROWS_PER_FILE)
-    return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    return rows.repartitionByRange(_file_count(count), *order).sortWithinPartitions(*order)
+
+
+def _file_count(rows: int) -> int:
+    return max(_MIN_FILES, rows // _ROWS_PER_FILE)
+
+
+def user_id_layout_rebuild(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Lay both tables out by user id; return every user and credential, side by side.
+
+    A lookup by user id then reads one bucket, and accounts join without a shuffle. Copies in other
+    layouts are withdrawn, so this one comes first.
+    """
+    store = Store(spark, data_dir, store_dir)
+    with store.commit("user_id_layout_rebuild") as draft:
+        lay_out_by_user(draft)
+    pairs = join_accounts(store.read(USERS), store.read(CREDENTIALS), "full")
+    pairs = pairs.withColumn("id_usuario", F.coalesce("id_usuario", "usuario_id"))
+    return pairs.withColumn("ultima_sesion", wall_clock("ultima_sesion")).drop("usuario_id")
+
+
+def key_layout_rebuild(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Lay both tables out for lookups by user id, credential id, username and email.
+
+    Reports, for the last three, the rows of the sorted copy and how many of them every lookup has
+    to read because their text can only be compared under the collation.
+    """
+    store = Store(spark, data_dir, store_dir)
+    with store.commit("key_layout_rebuild") as draft:
+        lay_out_by_user(draft)
+        lay_out_by_keys(draft)
+    copies = {"id_credencial": (CREDENTIALS_BY_ID, "id_credencial")}
+    copies |= {column: (USERS_BY_TEXT[column], f"folded_{column}") for column in USERS.unique}
+    return union_all(
+        store.read(copy).selectExpr(
+            f"'{key}' AS lookup_key",
+            "count(*) AS row_count",
+            f"count_if({order} IS NULL) AS unsorted",
+        )
+        for key, (copy, order) in copies.items()
+    )
 
 
 def status_layout_rebuild(

@@ -3,17 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.times import DEFAULT_NOW, wall_clock
+from rollbook.functions.times import DEFAULT_NOW, time_or_clock, wall_clock
 from rollbook.operators.accounts import join_accounts
 from rollbook.operators.constraints import is_accepted
 from rollbook.operators.text_keys import with_text_keys
-from rollbook.operators.writes import assign_ids, quarantine_table, refused_rows
+from rollbook.operators.writes import (
+    ConstraintViolation,
+    assign_ids,
+    quarantine_table,
+    refused_rows,
+)
 from rollbook.provisioning.generator import generate_credentials, generate_users
 from rollbook.sources.deliveries import read_delivery
 from rollbook.sources.scratch import materialize
-from rollbook.sources.store import Draft, Store
+from rollbook.sources.store import Draft, Snapshot, Store
 from rollbook.sources.tables import CREDENTIALS, NAME_LIST, USERS
 
+_ACCOUNT_TABLES = (USERS, CREDENTIALS)
+_LOADED_MARK = "bulk_loaded_folders"
+
 
 def load_size(spark: SparkSession, data_dir: str, accounts: int | None) -> int:
     """How many accounts to generate: as many as asked for, or else as there are delivered users."""
@@ -39,18 +47,26 @@ def bulk_load_accounts(
     store_dir: str | None = None,
     *,
     accounts: int | None = None,
-    now: str = DEFAULT_NOW,
+    now: str | None = DEFAULT_NOW,
 ) -> DataFrame:
     """Fill an empty store with generated users and then their credentials; return the accounts.
 
-    The store may also hold part of an earlier such load, which is then completed.
+    The store may also hold part of an earlier such load, which is then completed. If it holds
+    accounts that any other job wrote, the load is refused, since their keys could collide.
     """
-    store = Store(spark, None, store_dir)
+    store, now = Store(spark, None, store_dir), time_or_clock(now)
+    untouched = store.current.marks.get(_LOADED_MARK) == _account_folders(store.current)
+    if not untouched and any(
+        store.current.holds(table) and not store.read(table).isEmpty() for table in _ACCOUNT_TABLES
+    ):
+        raise ConstraintViolation("the store holds other accounts; use bulk_top_up_users")
     names = read_delivery(spark, data_dir, NAME_LIST)
     with store.commit("bulk_load_accounts") as draft:
         load_generated_users(draft, names, load_size(spark, data_dir, accounts), now)
+        draft.marks[_LOADED_MARK] = _account_folders(draft)
     with store.commit("bulk_load_accounts") as draft:
         load_generated_credentials(draft, now)
+        draft.marks[_LOADED_MARK] = _account_folders(draft)
     return join_accounts(store.read(USERS), store.read(CREDENTIALS)).select(
         *USERS.columns,
         "id_credencial",
@@ -63,19 +79,25 @@ def bulk_load_accounts(
     )
 
 
+def _account_folders(state: Snapshot | Draft) -> list[str]:
+    """Changes with every write to users or credentials."""
+    held = (state.manifest["tables"][table.name] for table in _ACCOUNT_TABLES if state.holds(table))
+    return [entry["layers"][-1]["rows"] for entry in held]
+
+
 def bulk_top_up_users(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
     *,
     accounts: int | None = None,
-    now: str = DEFAULT_NOW,
+    now: str | None = DEFAULT_NOW,
 ) -> DataFrame:
     """Add to a filled user table the generated users whose username it lacks; return those.
 
     A generated user whose email belongs to someone else is quarantined.
     """
-    names = read_delivery(spark, data_dir, NAME_LIST)
+    names, now = read_delivery(spark, data_dir, NAME_LIST), time_or_clock(now)
     with Store(spark, data_dir, store_dir).commit("bulk_top_up_users") as draft:
         candidates = generate_users(names, load_size(spark, data_dir, accounts), now)
         candidates, users = with_text_keys(USERS.unique, candidates, draft.read(USERS))
@@ -92,12 +114,17 @@ def bulk_top_up_users(
 
 
 def backfill_credentials(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, now: str = DEFAULT_NOW
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    now: str | None = DEFAULT_NOW,
 ) -> DataFrame:
     """Give every user who lacks a credential a generated one; return the new credentials."""
     with Store(spark, data_dir, store_dir).commit("backfill_credentials") as draft:
         lacking = join_accounts(draft.read(USERS), draft.read(CREDENTIALS), "left_anti")
-        credentials = generate_credentials(materialize(lacking.select("id_usuario", "estado")), now)
+        lacking = materialize(lacking.select("id_usuario", "estado"))
+        credentials = generate_credentials(lacking, time_or_clock(now))
         added = assign_ids(draft, CREDENTIALS, credentials, ["usuario_id"])
         draft.append(CREDENTIALS, added)
     return CREDENTIALS.conform(added).withColumn("ultima_sesion", wall_clock("ultima_sesion"))

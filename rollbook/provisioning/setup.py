@@ -10,7 +10,7 @@ from rollbook.changes.activation import apply_activation_calls
 from rollbook.changes.credentials import apply_password_changes
 from rollbook.functions.attempts import SUCCESS_STATE
 from rollbook.functions.status import ACTIVE
-from rollbook.functions.times import DEFAULT_NOW, time_literal
+from rollbook.functions.times import DEFAULT_NOW, time_literal, time_or_clock
 from rollbook.loads.credentials import add_credentials
 from rollbook.loads.users import add_users
 from rollbook.operators.joins import union_all
@@ -44,7 +44,7 @@ def full_setup_run(
     store_dir: str | None = None,
     *,
     accounts: int | None = None,
-    now: str = DEFAULT_NOW,
+    now: str | None = DEFAULT_NOW,
     resume: bool = True,
 ) -> DataFrame:
     """Build a store from nothing: tables, catalog, accounts, first changes, layouts and reports.
@@ -55,7 +55,7 @@ def full_setup_run(
     """
     store = Store(spark, None, store_dir)
     count = load_size(spark, data_dir, accounts)
-    stages = _Setup(data_dir, store.root, count, now).stages()
+    stages = _Setup(data_dir, store.root, count, time_or_clock(now)).stages()
     arguments = {"accounts": count, "now": now}
     earlier = store.current.marks.get("full_setup_run", {})
     resumable = resume and earlier.get("arguments") == arguments and earlier["done"] < len(stages)

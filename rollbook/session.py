@@ -5,18 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-REQUIRED_SETTINGS = {
-    # Wall-clock columns hold UTC, so casts to and from instants must not shift them.
-    "spark.sql.session.timeZone": "UTC",
-    # Parquet keeps no usable minimum and maximum for the default INT96 timestamps.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Joins leave the splitting of hot keys to adaptive execution.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}
-
-# Account rows are narrow and a hot key's compress very well, so under Spark's own thresholds one
-# task would get many millions of them before its partition counted as skewed.
+# Joins leave the splitting of hot keys to adaptive execution. Account rows are narrow and a hot
+# key's compress very well, so under Spark's own thresholds one task would get many millions of them
+# before its partition counted as skewed.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4MB",
@@ -45,17 +36,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    configure(spark)
-    return spark
-
-
-def configure(spark: SparkSession) -> None:
-    """Apply the required settings, and the default ones where the session has no value."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
     for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    use_utc(spark)
+    return spark
+
+
+def use_utc(spark: SparkSession) -> None:
+    """The one setting that jobs leave behind in a session that they didn't start.
+
+    Wall-clock columns hold UTC, so casts to and from instants must not shift them.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 @contextmanager

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.sources.files import Files
+from rollbook.sources.files import Files, FileVersion
 from rollbook.sources.spec import Table, name_of
 
 
@@ -19,11 +19,24 @@ def delivery_path(data_dir: str, table: Table | str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name_of(table)}.parquet"
 
 
+def delivered_files(spark: SparkSession, data_dir: str, table: Table | str) -> list[FileVersion]:
+    """The files that a table now consists of."""
+    return Files(spark, str(data_dir)).data_files(delivery_path(data_dir, table))
+
+
 def fingerprint(spark: SparkSession, data_dir: str, tables: Sequence[Table | str]) -> str:
-    """A short text that changes when any of the tables is delivered anew."""
-    files = Files(spark, str(data_dir))
-    described = [files.describe(delivery_path(data_dir, table)) for table in tables]
-    return hashlib.sha256(repr(described).encode()).hexdigest()[:32]
+    """A short text that changes when any file of the tables is added, removed or written anew."""
+    listed = [delivered_files(spark, data_dir, table) for table in tables]
+    return hashlib.sha256(repr(listed).encode()).hexdigest()[:32]
+
+
+def read_files(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
+    """The rows in some of a table's files, which must have its declared columns."""
+    if not paths:
+        return table.empty(spark)
+    paths = list(map(_without_wildcards, paths))
+    _verify(spark.read.parquet(*paths), table)
+    return spark.read.schema(table.ddl).parquet(*paths)
 
 
 def read_delivery(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -33,7 +46,11 @@ def read_delivery(spark: SparkSession, data_dir: str, table: Table) -> DataFrame
 
 def verify_delivery(spark: SparkSession, data_dir: str, table: Table) -> None:
     """Fail on a missing or mistyped column. Spark alone would read a missing one as nulls."""
-    found = dict(spark.read.parquet(delivery_path(data_dir, table)).dtypes)
+    _verify(spark.read.parquet(delivery_path(data_dir, table)), table)
+
+
+def _verify(rows: DataFrame, table: Table) -> None:
+    found = dict(rows.dtypes)
     problems = [
         f"{field.name} should be {field.type} but is {found.get(field.name, 'missing')}"
         for field in table.fields
@@ -51,5 +68,9 @@ def stream_delivery(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if a pattern names it.
-    folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", str(data_dir).rstrip("/"))
+    folder = _without_wildcards(str(data_dir).rstrip("/"))
     return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

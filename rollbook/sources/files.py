@@ -1,10 +1,19 @@
 """Small files and listings on any file system that Spark can reach."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileVersion(NamedTuple):
+    """What tells a file from an earlier one of the same name."""
+
+    path: str
+    size: int
+    modified: int
+
+
 class Files:
     """The Hadoop file system that holds `location`."""
 
@@ -16,6 +25,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def full_name(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -38,12 +50,15 @@ class Files:
         """Have a folder that this run made removed when the application ends."""
         self._system.deleteOnExit(self._path(path))
 
-    def describe(self, path: str) -> str:
-        """The full name, number of files, size and time of a file or folder."""
-        status = self._system.getFileStatus(self._path(path))
-        content = self._system.getContentSummary(status.getPath())
-        # Object stores make up the time of a folder, so that of a file in it stands in.
-        listing = self._system.listFiles(status.getPath(), True)
-        written = listing.next().getModificationTime() if listing.hasNext() else 0
-        name = status.getPath().toString()
-        return f"{name} {content.getFileCount()} {content.getLength()} {written}"
+    def data_files(self, path: str) -> list[FileVersion]:
+        """The file itself or those in the folder, in order, but for the ones that Spark skips."""
+        found = []
+        for status in self._system.listStatus(self._path(path)):
+            name = status.getPath().toString()
+            if name.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                found += self.data_files(name)
+            else:
+                found.append(FileVersion(name, status.getLen(), status.getModificationTime()))
+        return sorted(found)

@@ -8,25 +8,27 @@ earlier tables as they were. There is one writer at a time.
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollbook.operators.updates import Layer, overlay
-from rollbook.session import configure
+from rollbook.operators.updates import Layer, merge_layers, overlay
+from rollbook.session import temporary_setting, use_utc
+from rollbook.sources.buckets import Buckets
 from rollbook.sources.deliveries import fingerprint, read_delivery, verify_delivery
 from rollbook.sources.files import Files
 from rollbook.sources.scratch import new_folder
 from rollbook.sources.spec import Table, name_of
 
-# A table that has gathered this many appends and patches is rewritten as one folder.
-MAX_LAYERS = 16
+# This many recent appends and patches are merged into one folder, and so are this many of those.
+# A row is thus rewritten a logarithmic number of times, and a table's first folder never.
+MERGE_WIDTH = 8
 
 
 def _empty_manifest(version: int, generation: int) -> dict[str, Any]:
@@ -57,21 +59,26 @@ class Snapshot:
     def read(self, table: Table | str) -> DataFrame:
         """The table from the store, else as delivered, else empty. A bare name must be stored."""
         if self.holds(table):
-            return self._read_layers(self.manifest["tables"][name_of(table)])
+            entry = self.manifest["tables"][name_of(table)]
+            return overlay(self._store.layers(entry, entry["layers"]), entry["key"])
         if isinstance(table, str):
             raise KeyError(f"the store holds no table {table}")
         if table.delivered and self._store.data_dir:
             return read_delivery(self.spark, self._store.data_dir, table)
         return table.empty(self.spark)
 
-    def _read_layers(self, entry: dict[str, Any]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        root = self._store.root
-        layers = [
-            Layer(**{part: reader.parquet(f"{root}/{folder}") for part, folder in layer.items()})
-            for layer in entry["layers"]
-        ]
-        return overlay(layers, entry["key"])
+    def read_through(self, table: Table, layout: str, may_match: Column) -> DataFrame:
+        """At least those of the table's rows that a filter keeps of its laid-out copy.
+
+        Rows written since the copy was made come on top. Without a copy, this is the whole table.
+        """
+        if not self.holds(layout):
+            return self.read(table)
+        layers = [Layer(self.read(layout).where(may_match).select(*table.columns))]
+        if covered := self.manifest["tables"][layout].get("covers"):
+            entry = self.manifest["tables"][table.name]
+            layers += self._store.layers(entry, entry["layers"][covered:])
+        return overlay(layers, table.key)
 
 
 class Draft:
@@ -81,7 +88,7 @@ class Draft:
         self.job = job
         self.spark = store.spark
         self.manifest = copy.deepcopy(before.manifest)
-        self.writes: dict[str, DataFrameWriter] = {}
+        self.writes: dict[str, Callable[[str], None]] = {}
         self._store = store
         self._before = before
         self._written: set[str] = set()
@@ -111,19 +118,26 @@ class Draft:
         rows: DataFrame,
         *,
         partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
         copy_of: Table | None = None,
     ) -> None:
-        """Write the whole table. A `copy_of` another table is withdrawn when that one changes."""
+        """Write the whole table, which withdraws every `copy_of` it."""
         declared = isinstance(table, Table)
         rows = table.conform(rows) if declared else rows
-        name = self._begin_write(table)
-        of_delivery = copy_of and copy_of.delivered and not self.holds(copy_of)
-        self.manifest["tables"][name] = {
+        name, tables = self._begin_write(table), self.manifest["tables"]
+        for stale in [other for other, entry in tables.items() if entry["copy_of"] == name]:
+            del tables[stale]
+        covers = len(tables[copy_of.name]["layers"]) if copy_of and self.holds(copy_of) else 0
+        of_delivery = copy_of and copy_of.delivered and not covers
+        plain = rows.write.partitionBy(*partition_by).parquet
+        folder = self._folder(name, partial(buckets.write, rows) if buckets else plain)
+        tables[name] = {
             "schema": rows.schema.jsonValue(),
             "key": table.key if declared else None,
             "copy_of": copy_of.name if copy_of else None,
+            "covers": covers,
             "copied_files": self._store.fingerprint(copy_of) if of_delivery else None,
-            "layers": [{"rows": self._folder(name, rows.write.partitionBy(*partition_by))}],
+            "layers": [{"rows": folder, "buckets": buckets and list(buckets)}],
         }
 
     def append(self, table: Table | str, rows: DataFrame) -> None:
@@ -141,35 +155,46 @@ class Draft:
         self._add_layer(table, Layer(rows, rows if drops is None else drops.select(table.key)))
 
     def _add_layer(self, table: Table | str, layer: Layer) -> None:
-        entry = self.manifest["tables"].get(name_of(table))
-        if entry is None or len(entry["layers"]) >= MAX_LAYERS:
-            key = table.key if isinstance(table, Table) else None
-            self.replace(table, overlay([Layer(self.read(table)), layer], key))
+        if not self.holds(table):
+            self.replace(table, overlay([Layer(self.read(table)), layer], table.key))
             return
-        name = self._begin_write(table)
-        folders = {"rows": self._folder(name, layer.rows.write)}
+        name, tables = self._begin_write(table), self.manifest["tables"]
+        entry = tables[name]
+        # Copies refer to the folders that they cover by their number, so those stay apart.
+        copies = (other.get("covers", 0) for other in tables.values() if other["copy_of"] == name)
+        settled, level = _merge_point(entry["layers"], max([1, *copies]))
+        if recent := self._store.layers(entry, entry["layers"][settled:]):
+            layer = merge_layers([*recent, layer], entry["key"])
+        listed = {"rows": self._folder(name, layer.rows.write.parquet), "level": level}
         if layer.drops is layer.rows:
-            folders["drops"] = folders["rows"]
+            listed["drops"] = listed["rows"]
         elif layer.drops is not None:
-            folders["drops"] = self._folder(name, layer.drops.write)
-        entry["layers"].append(folders)
+            listed["drops"] = self._folder(name, layer.drops.write.parquet)
+        entry["layers"][settled:] = [listed]
 
     def _begin_write(self, table: Table | str) -> str:
         name = name_of(table)
         if name in self._written:
             raise ValueError(f"{name} is written twice in one commit")
         self._written.add(name)
-        tables = self.manifest["tables"]
-        for stale in [other for other, entry in tables.items() if entry["copy_of"] == name]:
-            del tables[stale]
         return name
 
-    def _folder(self, name: str, writer: DataFrameWriter) -> str:
+    def _folder(self, name: str, write: Callable[[str], None]) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
-        self.writes[folder] = writer
+        self.writes[folder] = write
         return folder
 
 
+def _merge_point(layers: list[dict[str, Any]], fixed: int) -> tuple[int, int]:
+    """How many layers stay as they are when one is added, and the level of the rest once merged."""
+    levels = [layer.get("level", 0) for layer in layers[fixed:]]
+    level, peers = 0, MERGE_WIDTH - 1
+    while len(levels) >= peers and max(levels[-peers:]) <= level:
+        del levels[-peers:]
+        level += 1
+    return fixed + len(levels), level
+
+
 class Store:
     """The store in `store_dir`, on top of the tables delivered in `data_dir`.
 
@@ -178,7 +203,7 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None, store_dir: str | None = None):
-        configure(spark)
+        use_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
         self._store_dir = store_dir
@@ -187,8 +212,9 @@ class Store:
 
     @cached_property
     def root(self) -> str:
-        """The store's folder."""
-        return str(self._store_dir or new_folder(self.spark, "store")).rstrip("/")
+        """The store's folder, by its full name."""
+        folder = str(self._store_dir or new_folder(self.spark, "store"))
+        return Files(self.spark, folder).full_name(folder)
 
     def read(self, table: Table | str) -> DataFrame:
         """A table as it was when the store was opened, or after this object's latest commit."""
@@ -204,8 +230,9 @@ class Store:
     def commit(self, job: str, *feeds: Table) -> Iterator[Draft]:
         """Gather writes and publish them together when the block ends without an error.
 
-        A job applies one delivery of its `feeds` once. If it is run on the same files again, the
-        draft reads what the first run read, so that the job reports the same, and writes nothing.
+        If a job is run on the very same files of its `feeds` again, the draft reads what the first
+        run read, so that the job reports the same, and writes nothing. When the files differ,
+        `rollbook.operators.intake` tells the job which requests are new.
         """
         delivery = f"{job}:{self.fingerprint(*feeds)}" if feeds else None
         applied_in = self.current.manifest["applied"].get(delivery)
@@ -221,6 +248,17 @@ class Store:
         self._files.create_text(self._manifest_path(version), json.dumps(draft.manifest))
         self.current = Snapshot(self, draft.manifest)
 
+    def layers(self, entry: dict[str, Any], listed: Sequence[dict[str, Any]]) -> list[Layer]:
+        """Some of the layers of a table's entry in a manifest."""
+        schema = StructType.fromJson(entry["schema"])
+
+        def read(folder: str | None, buckets: list | None = None) -> DataFrame | None:
+            if buckets:
+                return Buckets(*buckets).read(self.spark, schema, f"{self.root}/{folder}")
+            return folder and self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+
+        return [Layer(read(at["rows"], at.get("buckets")), read(at.get("drops"))) for at in listed]
+
     def stream_folder(self, job: str) -> str:
         """Where a stream keeps files of its own. Clearing the store makes it start over."""
         return f"{self.root}/streams/{job}/{self.current.manifest['generation']}"
@@ -252,14 +290,14 @@ class Store:
                 stride //= 2
         return newest
 
-    def _write_folders(self, writes: dict[str, DataFrameWriter]) -> None:
+    def _write_folders(self, writes: dict[str, Callable[[str], None]]) -> None:
         """Run the writes side by side, so that small ones don't leave the cluster idle."""
-        with ThreadPoolExecutor() as pool:
+        # Parquet keeps no usable minimum and maximum for the default INT96 timestamps.
+        timestamps = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        with temporary_setting(self.spark, *timestamps), ThreadPoolExecutor() as pool:
             running = [
-                pool.submit(
-                    inheritable_thread_target(self.spark)(writer.parquet), f"{self.root}/{folder}"
-                )
-                for folder, writer in writes.items()
+                pool.submit(inheritable_thread_target(self.spark)(write), f"{self.root}/{folder}")
+                for folder, write in writes.items()
             ]
-        for write in running:
-            write.result()
+        for written in running:
+            written.result()

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.changes import rules
-from rollbook.changes.credentials import judge_credential_changes
 from rollbook.functions.status import INACTIVE, is_active, is_inactive
 from rollbook.functions.times import instant, wall_clock
 from rollbook.operators.constraints import is_accepted
-from rollbook.operators.joins import union_all
+from rollbook.operators.joins import lookup, union_all
 from rollbook.operators.updates import update_by_key
 from rollbook.operators.writes import quarantine
 from rollbook.sources.deliveries import stream_delivery
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, spool
 from rollbook.sources.spec import Table
 from rollbook.sources.store import Draft, Store
 from rollbook.sources.tables import ACCOUNT_CHANGES, CREDENTIALS, USERS
@@ -58,8 +57,8 @@ def _sync_statuses(draft: Draft, batch: DataFrame) -> None:
     In whatever order they come, a user was deactivated exactly if some change says INACTIVO, and
     the user either didn't begin inactive or was set ACTIVO before the last such change.
     """
-    users, trails = draft.read(USERS), draft.read(_STATUS_TRAILS)
     changes = first_deliveries(draft, batch, "seq")
+    users, credentials, trails = _rows_of_users(draft, changes, _STATUS_TRAILS)
     judged = materialize(rules.judge(rules.against_users(changes, users), "user_status"))
     new = rules.per_user(
         judged.where(is_accepted()),
@@ -83,7 +82,7 @@ def _sync_statuses(draft: Draft, batch: DataFrame) -> None:
         "last_inactive_seq IS NOT NULL"
         " AND (NOT began_inactive OR first_active_seq < last_inactive_seq)"
     ).selectExpr("id_usuario AS usuario_id")
-    credentials = draft.read(CREDENTIALS).join(deactivated, "usuario_id", "left_semi")
+    credentials = credentials.join(deactivated, "usuario_id", "left_semi")
     draft.patch(_STATUS_TRAILS, merged)
     draft.patch(USERS, users.drop("estado").join(merged, "id_usuario"))
     draft.patch(CREDENTIALS, credentials.withColumn("estado", F.lit(INACTIVE)))
@@ -110,17 +109,20 @@ def stream_rotate_passwords(
 
 
 def _merge_passwords(draft: Draft, batch: DataFrame) -> None:
-    judged = materialize(judge_credential_changes(draft, batch, "password"))
+    changes = first_deliveries(draft, batch, "seq")
+    users, credentials, versions = _rows_of_users(draft, changes, _PASSWORD_VERSIONS)
+    changes = rules.against_credentials(changes, users, credentials)
+    judged = materialize(rules.judge(changes, "password"))
     newest = rules.per_credential(
         judged.where(is_accepted()), rules.password_write(), F.max("seq").alias("last_seq")
     )
-    standing = draft.read(_PASSWORD_VERSIONS).withColumnRenamed("last_seq", "standing_seq")
+    standing = versions.withColumnRenamed("last_seq", "standing_seq")
     newer = newest.join(standing, "usuario_id", "left")
     newer = materialize(newer.where("standing_seq IS NULL OR last_seq > standing_seq"))
-    rotated = update_by_key(draft.read(CREDENTIALS), newer, "usuario_id")
-    draft.patch(CREDENTIALS, rotated.where("last_seq IS NOT NULL"))
+    rotated = update_by_key(credentials, newer, "usuario_id")
+    draft.patch(CREDENTIALS, rotated.where("is_changed"))
     draft.patch(_PASSWORD_VERSIONS, newer)
-    quarantine(draft, first_deliveries(draft, judged.where(~is_accepted()), "seq"))
+    quarantine(draft, judged)
 
 
 def stream_last_login(
@@ -147,18 +149,24 @@ def stream_last_login(
 
 
 def _merge_logins(draft: Draft, batch: DataFrame) -> None:
-    credentials = draft.read(CREDENTIALS)
+    logins = first_deliveries(draft, batch, "seq")
+    users, credentials, counts = _rows_of_users(draft, logins, _LOGIN_COUNTS)
     # All logins of one user meet the same verdict, so they are counted first and judged as one.
-    per_user = (
-        first_deliveries(draft, batch, "seq")
-        .groupBy("id_usuario", "kind")
-        .agg(F.max(instant("changed_at")).alias("latest"), F.count("*").alias("new_logins"))
+    per_user = logins.groupBy("id_usuario", "kind").agg(
+        F.max(instant("changed_at")).alias("latest"), F.count("*").alias("new_logins")
     )
-    per_user = rules.against_credentials(per_user, draft.read(USERS), credentials)
+    per_user = rules.against_credentials(per_user, users, credentials)
     accepted = rules.judge(per_user, "login").where(is_accepted())
     accepted = materialize(accepted.selectExpr("id_usuario AS usuario_id", "latest", "new_logins"))
     used = credentials.join(accepted, "usuario_id")
     last_login = F.greatest("ultima_sesion", "latest")
     draft.patch(CREDENTIALS, used.withColumn("ultima_sesion", last_login))
-    counts = accepted.join(draft.read(_LOGIN_COUNTS), "usuario_id", "left")
+    counts = accepted.join(counts, "usuario_id", "left")
     draft.patch(_LOGIN_COUNTS, counts.withColumn("logins", F.expr("nvl(logins, 0) + new_logins")))
+
+
+def _rows_of_users(draft: Draft, changes: DataFrame, state: Table) -> list[DataFrame]:
+    """Users, credentials and the stream's own state, narrowed to the users that a batch names."""
+    ids, _ = spool(changes.select("id_usuario").distinct())
+    keyed = ((USERS, "id_usuario"), (CREDENTIALS, "usuario_id"), (state, state.key))
+    return [lookup(draft.read(table), ids.toDF(key), key, "left_semi") for table, key in keyed]

@@ -3,11 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rollbook.sources.scratch import materialize
-from rollbook.sources.spec import Table
+from rollbook.operators.intake import new_requests
+from rollbook.sources.scratch import spool
 from rollbook.sources.store import Draft, Store
 
 
@@ -45,13 +44,6 @@ def follow(
 def first_deliveries(draft: Draft, rows: DataFrame, key: str) -> DataFrame:
     """The rows that this job hasn't had before, each once; they are remembered from now on.
 
-    Copies shrink before any shuffle, and only the batch's range of keys is read from the record.
+    They come as a table of known size, so that a small batch is broadcast to the stored rows.
     """
-    seen = Table.internal(f"{draft.job}_seen", **{key: "bigint"})
-    fresh = rows.distinct()
-    if draft.holds(seen):
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        fresh = fresh.join(draft.read(seen).where(F.col(key).between(low, high)), key, "left_anti")
-    fresh = materialize(fresh)
-    draft.append(seen, fresh)
-    return fresh
+    return new_requests(draft, spool(rows.distinct())[0], key)

@@ -7,6 +7,7 @@ from rollbook.loads.credentials import coerce_statuses, with_user_status
 from rollbook.loads.users import user_key_values
 from rollbook.operators.constraints import is_accepted, key_violations, refuse_duplicates, validate
 from rollbook.operators.joins import lookup, union_all
+from rollbook.operators.text_keys import possible_matches
 from rollbook.operators.writes import quarantine
 from rollbook.sources.deliveries import stream_delivery
 from rollbook.sources.scratch import materialize
@@ -73,9 +74,13 @@ def stream_insert_users(
 def _admit_users(draft: Draft, batch: DataFrame) -> None:
     rows = validate(first_deliveries(draft, batch, "seq"), USERS)
     new_claims = _SIGNUP_CLAIMS.conform(rows.where(is_accepted()))
-    known = union_all([draft.read(_SIGNUP_CLAIMS), new_claims.withColumn("is_new", F.lit(True))])
-    claims, stored = user_key_values(known, draft.read(USERS), "is_new")
-    # Only the values in this batch can have a new conflict, so the others aren't shuffled.
+    # Only the values in this batch can have a new conflict, so one scan picks out their holders.
+    users = draft.read(USERS).select("id_usuario", *USERS.unique)
+    holders = union_all([draft.read(_SIGNUP_CLAIMS), users])
+    holders = possible_matches(holders, USERS.unique, new_claims.select(*USERS.unique))
+    earlier = holders.where("seq IS NOT NULL")
+    known = union_all([earlier, new_claims.withColumn("is_new", F.lit(True))])
+    claims, stored = user_key_values(known, holders.where("seq IS NULL"), "is_new")
     touched = claims.where("is_new").select("key_name", "value").distinct()
     claims, stored = (
         lookup(values, touched, touched.columns, "left_semi") for values in (claims, stored)

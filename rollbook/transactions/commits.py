@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.constraints import is_accepted
+from rollbook.operators.intake import new_updates
 from rollbook.operators.joins import lookup
 from rollbook.operators.updates import last_write, update_by_key
-from rollbook.operators.writes import quarantine
+from rollbook.operators.writes import quarantine, write_changes
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Store
 from rollbook.sources.tables import TXN_HEADERS, TXN_STATEMENTS, USERS
 from rollbook.transactions.statements import IS_COMMITTED, IS_WRITE, judge_writes
 
+_COMMIT_ORDER = ("ended_at", "tx_id", "seq")
+
 
 def apply_committed_transactions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
@@ -27,8 +30,10 @@ def apply_committed_transactions(
         reason = F.expr("IF(began_at IS NULL, 'tx_id:foreign_key', reason)")
         judged = judge_writes(statements).withColumn("reason", reason)
         judged = materialize(judged.where(f"reason IS NOT NULL OR {IS_WRITE} AND {IS_COMMITTED}"))
+        # A statement counts as new when its header arrives, or comes to say that it committed.
+        judged = new_updates(draft, judged, _COMMIT_ORDER)
 
-        order, kind = F.struct("ended_at", "tx_id", "seq"), F.col("kind")
+        order, kind = F.struct(*_COMMIT_ORDER), F.col("kind")
         updates = (
             judged.where(is_accepted())
             .groupBy("id_usuario")
@@ -39,6 +44,6 @@ def apply_committed_transactions(
             )
         )
         users = update_by_key(draft.read(USERS), updates, "id_usuario")
-        draft.replace(USERS, users)
+        write_changes(draft, USERS, users)
         quarantine(draft, judged.select(*TXN_STATEMENTS.columns, "reason").distinct())
     return users.select("id_usuario", "nombre", "activo", "last_tx_id")

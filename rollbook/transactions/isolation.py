@@ -38,7 +38,7 @@ def non_repeatable_reads(
     statements = _with_own_writes(store.read(TXN_STATEMENTS), store.read(TXN_HEADERS))
     reads = materialize(_names_seen(_committed_by_others(statements), store.read(USERS)))
     repeated = Timeline(reads, ["tx_id", "id_usuario"], ["seq"]).scan(
-        reads, earlier_seq=previous("seq"), earlier_nombre=previous("nombre")
+        reads, cheap=True, earlier_seq=previous("seq"), earlier_nombre=previous("nombre")
     )
     changed = repeated.where("nombre != earlier_nombre")
     return changed.select(*reads.columns, "earlier_seq", "earlier_nombre")

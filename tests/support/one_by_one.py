@@ -211,6 +211,25 @@ def assign_auto_increment_ids(tables: Tables) -> list[dict]:
     return results
 
 
+def insert_users_with_ids(tables: Tables) -> list[dict]:
+    held = {value for row in tables["usuario"] for value in unique_values(row)}
+    held |= {("id", row["id_usuario"]) for row in tables["usuario"]}
+    held |= {("id", row["usuario_id"]) for row in tables["credencial_acceso"]}
+    results = []
+    for row, numbered in zip(in_order(tables["user_batch"]), assign_auto_increment_ids(tables)):
+        values = [("id", numbered["id_usuario"]), *unique_values(row)]
+        refusals = ["invalid"] * (not is_valid_user(row))
+        refusals += [f"duplicate_{value[0]}" for value in values if value in held]
+        defaults = {"activo": True, "eliminado": False, "fecha_registro": row["received_at"]}
+        held.update([] if refusals else values)
+        results.append(
+            {name: row[name] for name in ("seq", *_USER_LIMITS, "estado")}
+            | {"outcome": [*refusals, "inserted"][0], "id_usuario": numbered["id_usuario"]}
+            | (dict.fromkeys(defaults) if refusals else defaults)
+        )
+    return results
+
+
 def duplicate_signup_clusters(tables: Tables) -> list[dict]:
     records = in_order(tables["user_batch"]) + tables["usuario"]
     sharing = defaultdict(list)

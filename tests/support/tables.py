@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -83,6 +83,12 @@ def quarantined(spark: SparkSession, store_dir: str, job: str, key: str = "seq")
     return column_by(stored(spark, store_dir, quarantine_table(job)), key, "reason")
 
 
+def rows_written(store_dir: str, table: str) -> int:
+    """The rows in all folders that the store ever wrote for a table."""
+    files = Path(store_dir, table).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """The same rows, as often, with the same columns; the order of rows doesn't matter."""
 
@@ -187,3 +193,21 @@ def key_change(seq: int, kind: str, id_usuario: int | None, new_id=None, **colum
         "id_usuario": id_usuario,
         "new_id": new_id,
     } | columns
+
+
+def header(tx_id: int, ended: int, **columns) -> dict:
+    """A transaction from noon until `ended` seconds later."""
+    ended_at = NOON + timedelta(seconds=ended)
+    return {"tx_id": tx_id, "began_at": NOON, "ended_at": ended_at, "outcome": "COMMIT"} | columns
+
+
+def statement(seq: int, tx_id: int, kind: str, id_usuario: int, nombre=None, **columns) -> dict:
+    """A statement issued `seq` seconds after noon."""
+    return {
+        "seq": seq,
+        "tx_id": tx_id,
+        "issued_at": NOON + timedelta(seconds=seq),
+        "kind": kind,
+        "id_usuario": id_usuario,
+        "nombre": nombre,
+    } | columns

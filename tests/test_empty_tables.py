@@ -13,6 +13,8 @@ FIXED_ROWS = {
     "full_setup_run": 13,
     "key_cardinality": 10,
     "key_cardinality_approx": 10,
+    "key_layout_rebuild": 3,
+    "single_account_updates": 3,
     "status_catalog_load": 2,
 }
 

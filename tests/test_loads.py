@@ -1,13 +1,15 @@
 """What the loads write, and how they behave when they fail or run twice."""
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 
 from rollbook.jobs import JOBS
 from rollbook.loads.credentials import insert_credentials, upsert_credentials
 from rollbook.loads.duplicates import username_taken_screen
 from rollbook.loads.numbering import assign_auto_increment_ids
-from rollbook.loads.signups import STAGED_SIGNUPS, import_signup_files
-from rollbook.loads.users import insert_missing_users, insert_users
+from rollbook.loads.signups import STAGED_SIGNUPS, import_signup_files, insert_signup_users
+from rollbook.loads.users import insert_missing_users, insert_users, insert_users_with_ids
 from rollbook.operators.writes import ConstraintViolation
 from rollbook.sources.store import Store
 from rollbook.sources.tables import CREDENTIALS, USER_BATCH, USERS
@@ -183,6 +185,8 @@ def test_signup_lines_must_be_exactly_one_well_typed_object(spark, delivered, st
         '"activo":1,"activo":false',
         '"activo":false,"activo":1',
         '"username":7',
+        '"username":{"a":1,"a":2},"username":"last"',
+        '"username":{"a":1,"a":2}',
         '"username":"\\u00f1\\ud83c\\udf3b\\n"',
         '"user\\u006eame":null',
         '"other":{"estado":null,"x":1,"x":2}',
@@ -211,3 +215,33 @@ def test_signup_lines_must_be_exactly_one_well_typed_object(spark, delivered, st
     assert set(column_by(stored(spark, store_dir, STAGED_SIGNUPS), "line_id", "email")) == ready
     refused = quarantined(spark, store_dir, "import_signup_files", "line_id")
     assert set(refused) == set(range(len(lines))) - ready
+
+
+def test_every_signup_line_is_stored_or_quarantined(spark, delivered, store_dir):
+    # These lines are made up for the test, and two are broken on purpose.
+    good = '{"username":"u","nombre":"n","apellido":"a","email":"e"}'
+    payloads = [good, good, good[:-1], good.replace('"e"', "null")]
+    lines = [dict(line_id=n, file_name="f", payload=text) for n, text in enumerate(payloads)]
+    insert_signup_users(spark, delivered(signup_lines=lines), store_dir, now=None)
+    assert quarantined(spark, store_dir, "insert_signup_users") == {
+        1: "email:unique,username:unique",
+        2: "payload:malformed",
+        3: "email:not_null",
+    }
+    (added,) = rows_of(stored(spark, store_dir, USERS))
+    age = datetime.now(UTC) - added["fecha_registro"].replace(tzinfo=UTC)
+    assert timedelta(0) <= age < timedelta(minutes=5)
+
+
+def test_wanted_ids_are_stored_or_quarantined_and_lift_the_counter(spark, delivered, store_dir):
+    wanted = [None, 20, 0, 20, 7, 3, -4]
+    batch = [signup(seq, wanted_id=wanted_id) for seq, wanted_id in enumerate(wanted)]
+    batch.append(signup(7, wanted_id=50, email=None))
+    data = delivered(usuario=[user(7)], credencial_acceso=[credential(3)], user_batch=batch)
+    insert_users_with_ids(spark, data, store_dir)
+    deliver(data, USER_BATCH, [signup(8)])
+    insert_users_with_ids(spark, data, store_dir)
+    ids = column_by(stored(spark, store_dir, USERS), "username", "id_usuario")
+    assert ids == {"user7": 7, "new0": 8, "new1": 20, "new2": 21, "new6": -4, "new8": 51}
+    refused = quarantined(spark, store_dir, "insert_users_with_ids")
+    assert refused == dict.fromkeys([3, 4, 5], "id_usuario:unique") | {7: "email:not_null"}

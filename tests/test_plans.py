@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from rollbook.changes.history import user_status_history
 from rollbook.jobs import sql_of
 from rollbook.operators.joins import lookup
 from rollbook.reports.accounts import latest_password_changes
 from rollbook.reports.logins import sessions_between
 from rollbook.reports.views import SAFE_CREDENTIALS, reset_status_lookup, safe_credentials_view
+from rollbook.session import GROUP_ROWS_SETTING
 from rollbook.transactions.conflicts import opposite_order_transactions
 from tests.support.tables import NOON, assert_same_rows, run_sql
 
@@ -58,6 +61,18 @@ def test_the_top_ten_need_no_full_sort(spark, sample_data, plan_of):
     assert "TakeOrderedAndProject" in plan_of(latest_password_changes(spark, sample_data))
 
 
+def test_a_history_in_chunks_scans_its_feed_once(spark, odd_data, set_conf, plan_of, monkeypatch):
+    def explain_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    set_conf(GROUP_ROWS_SETTING, 25)
+    user_status_history(spark, odd_data)
+    assert "_carry_" in plans[-1] and "".join(plans).count("account_changes.parquet") == 1
+
+
 @pytest.mark.parametrize("narrow_users", [0, 3, 100])
 def test_both_ways_of_matching_transactions_find_the_same_pairs(spark, odd_data, narrow_users):
     expected = run_sql(odd_data, sql_of(opposite_order_transactions))

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from rollbook.operators.writes import ConstraintViolation
 from rollbook.plans.access import CREDENTIALS_BY_LOGIN, by_status
 from rollbook.provisioning.bulk import backfill_credentials, bulk_load_accounts, bulk_top_up_users
 from rollbook.provisioning.catalog import status_catalog_load
@@ -64,6 +65,15 @@ def test_bulk_load_adds_only_what_is_missing(spark, delivered, store_dir, stop_a
         assert bulk_load_accounts(spark, data, store_dir, accounts=accounts).count() == accounts
 
 
+def test_bulk_load_refuses_a_store_with_other_accounts(spark, delivered, store_dir):
+    data = delivered(usuario=[user(50)], name_list=NAMES)
+    bulk_load_accounts(spark, data, store_dir, accounts=2)
+    account_store_import(spark, data, store_dir)
+    with pytest.raises(ConstraintViolation, match="other accounts"):
+        bulk_load_accounts(spark, data, store_dir, accounts=3)
+    assert rows_of(stored(spark, store_dir, USERS)) == [user(50)]
+
+
 def test_top_up_skips_usernames_and_refuses_emails(spark, delivered, store_dir):
     users = [user(7, username="NOMBRE1.apel1.1"), user(9, email="nombre2.apel2.2@EXAMPLE.com")]
     data = delivered(usuario=users, name_list=NAMES)

@@ -6,7 +6,9 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from rollbook.changes.users import rename_users
 from rollbook.sources import store as store_module
 from rollbook.sources.deliveries import SchemaMismatch, delivery_path, verify_delivery
 from rollbook.sources.literals import literal_rows
@@ -46,7 +48,7 @@ def test_a_failed_write_publishes_none_of_the_tables(spark, store_dir, notes, co
 def test_appends_and_patches_add_up_and_get_compacted(
     spark, store_dir, notes, contents, monkeypatch
 ):
-    monkeypatch.setattr(store_module, "MAX_LAYERS", 4)
+    monkeypatch.setattr(store_module, "MERGE_WIDTH", 2)
     store = Store(spark, None, store_dir)
     steps = [
         (lambda d: d.append(NOTES, notes({1: "a", 2: "b"})), {1: "a", 2: "b"}),
@@ -59,7 +61,9 @@ def test_appends_and_patches_add_up_and_get_compacted(
         with store.commit("edit") as draft:
             write(draft)
         assert contents() == expected
-    assert len(store.current.manifest["tables"]["notes"]["layers"]) == 1
+    first_folder, merged = store.current.manifest["tables"]["notes"]["layers"]
+    assert [first_folder] == store.snapshot(1).manifest["tables"]["notes"]["layers"]
+    assert merged["level"] == 2
 
 
 def test_a_delivery_is_applied_once_and_a_new_one_again(
@@ -88,7 +92,7 @@ def test_a_second_writer_fails_rather_than_overwrite_a_commit(spark, store_dir,
     assert contents() == {1: "first"}
 
 
-def test_a_copy_is_withdrawn_when_its_table_changes(spark, store_dir, notes):
+def test_a_copy_is_withdrawn_when_its_table_is_written_anew(spark, store_dir, notes):
     store = Store(spark, None, store_dir)
     with store.commit("copy") as draft:
         draft.replace("sorted_notes", notes({}), copy_of=NOTES)
@@ -98,6 +102,30 @@ def test_a_copy_is_withdrawn_when_its_table_changes(spark, store_dir, notes):
     assert not store.current.holds("sorted_notes")
 
 
+def test_changes_show_through_a_copy(spark, store_dir, notes, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_WIDTH", 2)
+    store, is_x = Store(spark, None, store_dir), F.col("text") == "x"
+    for write in (
+        lambda d: d.append(NOTES, notes({1: "x", 2: "y"})),
+        lambda d: d.append(NOTES, notes({3: "x", 4: "x"})),
+        lambda d: d.replace("sorted_notes", d.read(NOTES), copy_of=NOTES),
+        lambda d: d.patch(NOTES, notes({2: "x", 3: "y"})),
+        lambda d: d.append(NOTES, notes({5: "x"})),
+    ):
+        with store.commit("edit") as draft:
+            write(draft)
+    found = store.current.read_through(NOTES, "sorted_notes", is_x).where(is_x)
+    assert store.current.holds("sorted_notes")
+    assert set(column_by(found, "id", "text")) == {1, 2, 4, 5}
+
+
+def test_a_job_changes_no_setting_of_the_session_but_its_time_zone(spark, delivered):
+    session = spark.newSession()
+    before = session.conf.getAll
+    rename_users(session, delivered(usuario=[user(1)])).collect()
+    assert session.conf.getAll == before | {"spark.sql.session.timeZone": "UTC"}
+
+
 def test_the_first_append_takes_the_delivered_rows_along(spark, delivered, store_dir):
     data = delivered(usuario=[user(1)])
     files = sorted(Path(data).rglob("*"))

@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.jobs import JOBS, sql_of
+from rollbook.operators.intake import seen_table
+from rollbook.operators.writes import quarantine_table
 from rollbook.provisioning.exports import account_store_import
 from rollbook.sources.store import Store
 from rollbook.sources.tables import (
@@ -14,7 +16,7 @@ from rollbook.sources.tables import (
     USER_BATCH,
     USERS,
 )
-from rollbook.streaming.accounts import stream_last_login
+from rollbook.streaming.accounts import stream_last_login, stream_rotate_passwords
 from rollbook.streaming.inserts import stream_insert_users
 from tests.support.odd_data import OddData
 from tests.support.tables import (
@@ -24,6 +26,7 @@ from tests.support.tables import (
     credential,
     deliver,
     quarantined,
+    rows_written,
     run_sql,
     signup,
     user,
@@ -98,3 +101,20 @@ def test_a_late_row_displaces_an_admitted_user(spark, delivered, store_dir):
         7: "email:not_null",
         9: "username:unique",
     }
+
+
+def test_many_batches_write_each_row_at_most_twice(spark, delivered, store_dir):
+    job, batches, accounts = "stream_rotate_passwords", 18, 500
+    data = delivered(credencial_acceso=map(credential, range(accounts)))
+    for n in range(batches):
+        changes = [change(2 * n, "password", n, "new"), change(2 * n + 1, "password", n, None)]
+        deliver(data, ACCOUNT_CHANGES, changes)
+    assert stream_rotate_passwords(spark, data, store_dir, files_per_batch=1).count() == batches
+    assert len(quarantined(spark, store_dir, job)) == batches
+    assert rows_written(store_dir, quarantine_table(job)) < 2 * batches
+    assert rows_written(store_dir, seen_table(job)) < 2 * 2 * batches
+    # Merged patches also list the keys that they replace.
+    assert rows_written(store_dir, CREDENTIALS.name) < accounts + 3 * batches
+    store = Store(spark, None, store_dir)
+    for name, early in store.snapshot(10).manifest["tables"].items():
+        assert store.current.manifest["tables"][name]["layers"][:2] == early["layers"][:2]
