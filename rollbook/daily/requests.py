@@ -4,52 +4,151 @@ Within a day the feeds take their turns: new users, new credentials, account cha
 calls, transactions, and last deletions and id changes. Within a feed, its own order holds.
 """
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.changes.rules import CREDENTIAL_KINDS, is_kind
 from rollbook.functions.times import micros
-from rollbook.operators.joins import lookup, union_all
+from rollbook.operators.joins import in_range_of, lookup, union_all
+from rollbook.operators.updates import first_per_key
 from rollbook.sources import tables
+from rollbook.sources.deliveries import delivered_files, read_files
+from rollbook.sources.literals import literal_rows
+from rollbook.sources.scratch import spool
 from rollbook.sources.spec import Table
-from rollbook.sources.store import Store
+from rollbook.sources.store import Draft, Store
 
 # What became of every request that has been dealt with.
 LEDGER = Table.internal(
     "feed_ledger", feed="string", feed_seq="bigint", day="date", outcome="string"
 )
+# The requests whose day hasn't come, and, without a day, the writes of unfinished transactions.
+WAITING = Table.internal(
+    "waiting_requests",
+    day="date",
+    feed="string",
+    feed_seq="bigint",
+    turn="int",
+    changed_at="timestamp_ntz",
+    kind="string",
+    nuevo_activo="boolean",
+    attempt_states="array<string>",
+    **dict.fromkeys(("id_usuario", "new_id", "group_id", "tx_id", "committed_at"), "bigint"),
+    **dict.fromkeys(("new_value", "new_salt", "estado"), "string"),
+    **dict.fromkeys(("username", "nombre", "apellido", "email"), "string"),
+)
+_READ_FILES = Table.internal(
+    "feed_files", feed="string", path="string", size="bigint", modified="bigint"
+)
+_ENDED = Table.internal(
+    "ended_transactions", tx_id="bigint", ended_at="timestamp_ntz", outcome="string"
+)
 
 # Sorting by these columns gives the order in which requests apply.
 ORDER = ("day", "turn", "committed_at", "tx_id", "feed_seq")
+_IDENTITY = ["feed", "feed_seq"]
+
+
+class Inbox:
+    """The feed files that no earlier run has read, and the requests that earlier runs left."""
+
+    def __init__(self, store: Store):
+        self._store = store
+        self.unread = [
+            (table.name, *file)
+            for table in (*_FEEDS, tables.TXN_HEADERS)
+            for file in delivered_files(store.spark, store.data_dir, table)
+        ]
+        if store.current.holds(_READ_FILES):
+            read = store.read(_READ_FILES)
+            self.unread = self._unread_files().join(read, read.columns, "left_anti").collect()
+        self._ended = _ENDED.conform(self._read(tables.TXN_HEADERS).where("ended_at IS NOT NULL"))
+
+    def pending(self, first_open_day: date | None, today: date) -> DataFrame:
+        """The requests that the ledger doesn't list, each once, with the `day` on which it applies.
+
+        A request that has nothing to do, such as a write that was rolled back, has no `kind`.
+        """
+        requests = self._new_requests()
+        if self._store.current.holds(WAITING):
+            requests, _ = spool(requests)
+            left = self._store.read(WAITING).join(requests, _IDENTITY, "left_anti")
+            requests = union_all([requests, left])
+        requests, _ = spool(self._with_transaction_ends(requests))
+        reached = F.expr(_day_reached(requests, today))
+        days = (F.to_date("changed_at"), reached, F.lit(first_open_day))
+        return requests.withColumn("day", F.when(F.isnotnull("changed_at"), F.greatest(*days)))
+
+    def mark_read(self, draft: Draft) -> None:
+        """Record the files. The same commit must store their requests, as applied or waiting."""
+        if self.unread:
+            draft.append(_READ_FILES, self._unread_files())
+            draft.append(_ENDED, self._ended)
+
+    def _unread_files(self) -> DataFrame:
+        return literal_rows(self._store.spark, _READ_FILES.ddl, self.unread)
+
+    def _read(self, table: Table) -> DataFrame:
+        paths = [path for feed, path, *_ in self.unread if feed == table.name]
+        return read_files(self._store.spark, table, paths)
+
+    def _new_requests(self) -> DataFrame:
+        feeds = []
+        for turn, (feed, as_requests) in enumerate(_FEEDS.items()):
+            rows = self._read(feed).withColumnRenamed(feed.key, "feed_seq")
+            fresh = rows.distinct()
+            if self._store.current.holds(LEDGER):
+                dealt_with = self._store.read(LEDGER).where(F.col("feed") == feed.name)
+                dealt_with = in_range_of(dealt_with, rows, "feed_seq")
+                fresh = fresh.join(dealt_with, "feed_seq", "left_anti")
+            feeds.append(as_requests(fresh).selectExpr("*", f"'{feed.name}' feed", f"{turn} turn"))
+        return union_all(feeds)
+
+    def _with_transaction_ends(self, requests: DataFrame) -> DataFrame:
+        """Writes fall due when their transaction ends, and have no time until a header says so."""
+        is_write = F.col("feed") == tables.TXN_STATEMENTS.name
+        writes, ended = requests.where(is_write), self._ended
+        if self._store.current.holds(_ENDED):
+            ended = ended.union(in_range_of(self._store.read(_ENDED), writes, "tx_id"))
+        writes = lookup(writes, first_per_key(ended, "tx_id", "ended_at"), "tx_id").withColumns(
+            {
+                "changed_at": F.col("ended_at"),
+                "committed_at": micros("ended_at"),
+                "kind": F.expr("IF(ended_at IS NULL OR outcome = 'COMMIT', kind, NULL)"),
+            }
+        )
+        return union_all([requests.where(~is_write), writes.drop("ended_at", "outcome")])
 
 
-def pending_requests(store: Store, closed: date | None) -> DataFrame:
-    """The requests that the ledger doesn't list, each once, with the `day` on which it applies.
+def _day_reached(requests: DataFrame, today: date) -> str:
+    """SQL for the latest day that a request's feed has reached by then.
 
-    That is the day of its own time, or the first open day if it arrives after its day was
-    `closed`. A request that has nothing to do, such as a write that was rolled back, has no `kind`.
+    Senders' clocks may lag, so no request applies on an earlier day than one before it in its feed
+    or with it in its group. A time in the future can't be true, and holds no other request up.
     """
-    feeds = {
-        tables.USER_BATCH: _new_users,
-        tables.CREDENTIAL_BATCH: _new_credentials,
-        tables.ACCOUNT_CHANGES: _account_changes,
-        tables.ACTIVATION_CALLS: _activation_calls,
-        tables.TXN_STATEMENTS: lambda rows: _transaction_writes(rows, store),
-        tables.KEY_CHANGES: _key_changes,
-    }
-    for feed in (*feeds, tables.TXN_HEADERS):
-        store.verify(feed)
-    requests = union_all(
-        as_requests(store.read(feed).withColumnRenamed(feed.key, "feed_seq")).selectExpr(
-            "*", f"'{feed.name}' AS feed", f"{turn} AS turn"
-        )
-        for turn, (feed, as_requests) in enumerate(feeds.items())
+    stamped = requests.withColumn("day", F.to_date("changed_at")).where("tx_id IS NULL")
+    groups = stamped.where(F.col("day") <= today).groupBy(
+        "feed", "group_id", F.expr("IF(group_id IS NULL, day, NULL)")
     )
-    first_open_day = F.lit(closed + timedelta(days=1) if closed else None).cast("date")
-    pending = lookup(requests, store.read(LEDGER), ["feed", "feed_seq"], "left_anti").distinct()
-    return pending.withColumn("day", F.greatest(F.to_date("changed_at"), first_open_day))
+    openings = groups.agg(F.max("day").alias("day"), F.min("feed_seq").alias("feed_seq"))
+    openings = openings.groupBy("feed", "day").agg(F.min("feed_seq").alias("feed_seq")).collect()
+    steps = {feed.name: [(0, date.min)] for feed in _FEEDS}
+    for feed, day, feed_seq in sorted(openings, key=lambda row: (row.feed_seq, row.day)):
+        if day > steps[feed][-1][1]:
+            steps[feed].append((feed_seq, day))
+    cases = " ".join(f"WHEN '{feed}' THEN {_search(own)}" for feed, own in steps.items())
+    return f"CASE feed {cases} END"
+
+
+def _search(steps: Sequence[tuple[int, date]]) -> str:
+    """A binary search, as SQL, for the day of the last step at or before `feed_seq`."""
+    if len(steps) == 1:
+        return f"DATE '{steps[0][1]}'"
+    half = len(steps) // 2
+    return f"IF(feed_seq < {steps[half][0]}, {_search(steps[:half])}, {_search(steps[half:])})"
 
 
 def _new_users(rows: DataFrame) -> DataFrame:
@@ -71,7 +170,7 @@ def _new_credentials(rows: DataFrame) -> DataFrame:
 
 def _account_changes(rows: DataFrame) -> DataFrame:
     known = is_kind("first_name", "user_status", "email", *CREDENTIAL_KINDS)
-    return rows.withColumn("kind", F.when(known, F.col("kind"))).drop("group_id")
+    return rows.withColumn("kind", F.when(known, F.col("kind")))
 
 
 def _activation_calls(rows: DataFrame) -> DataFrame:
@@ -86,17 +185,12 @@ def _activation_calls(rows: DataFrame) -> DataFrame:
     )
 
 
-def _transaction_writes(rows: DataFrame, store: Store) -> DataFrame:
-    """Writes fall due when their transaction ends. Until its header says so, they wait."""
-    ended = store.read(tables.TXN_HEADERS).where("ended_at IS NOT NULL")
-    writes = lookup(rows.where(is_kind("set_name", "set_active")), ended, "tx_id", "inner")
-    return writes.withColumn("committed_at", micros("ended_at")).selectExpr(
+def _transaction_writes(rows: DataFrame) -> DataFrame:
+    return rows.where(is_kind("set_name", "set_active")).selectExpr(
         "feed_seq",
-        "ended_at AS changed_at",
-        "IF(outcome = 'COMMIT', IF(kind = 'set_name', 'first_name', kind), NULL) AS kind",
+        "IF(kind = 'set_name', 'first_name', kind) AS kind",
         "id_usuario",
         "IF(kind = 'set_name', nombre, CAST(activo AS string)) AS new_value",
-        "committed_at",
         "tx_id",
     )
 
@@ -104,3 +198,14 @@ def _transaction_writes(rows: DataFrame, store: Store) -> DataFrame:
 def _key_changes(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("kind", F.when(is_kind("delete", "rekey"), F.col("kind")))
     return rows.withColumnRenamed("requested_at", "changed_at")
+
+
+# The feeds in the order of their turns, each with what makes requests of its rows.
+_FEEDS = {
+    tables.USER_BATCH: _new_users,
+    tables.CREDENTIAL_BATCH: _new_credentials,
+    tables.ACCOUNT_CHANGES: _account_changes,
+    tables.ACTIVATION_CALLS: _activation_calls,
+    tables.TXN_STATEMENTS: _transaction_writes,
+    tables.KEY_CHANGES: _key_changes,
+}

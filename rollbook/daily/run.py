@@ -1,26 +1,27 @@
 """Applying all feeds to the store, day by day."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.changes.error_log import append_entries, deadlock_entries, refusal_entries
-from rollbook.changes.keys import applied_key_changes, identify_users, judge_key_changes
+from rollbook.changes.keys import judge_key_changes, write_cascade
 from rollbook.changes.replay import apply_accepted
 from rollbook.changes.rules import USER_COLUMNS, is_kind
-from rollbook.daily.requests import LEDGER, ORDER, pending_requests
-from rollbook.daily.verdicts import judge_under_status_rule, judge_unique_values
+from rollbook.daily.population import identify, settle_population
+from rollbook.daily.requests import LEDGER, ORDER, WAITING, Inbox
+from rollbook.daily.verdicts import judge_under_status_rule, mark_overtaken, remember_writes
 from rollbook.loads.credentials import complete
-from rollbook.operators.cascades import follow_keys
-from rollbook.operators.constraints import apply_defaults, is_accepted
 from rollbook.operators.joins import union_all
 from rollbook.operators.moves import destinations
 from rollbook.operators.timeline import number_rows
-from rollbook.operators.writes import last_id, quarantine, retire_ids
-from rollbook.sources.scratch import materialize, spool
+from rollbook.operators.writes import last_id, last_retired_id, quarantine, retire_ids
+from rollbook.sources.scratch import spool
 from rollbook.sources.store import Draft, Store
-from rollbook.sources.tables import CREDENTIALS, KEY_CHANGES, USERS
+from rollbook.sources.tables import CREDENTIALS, USERS
+
+OUTCOMES = ("applied", "refused", "ignored", "overtaken", "waiting")
 
 _CLOSED_MARK = "last_closed_day"
 # Counting never gets this far, so a request for a higher id needn't use up the ids below it.
@@ -35,81 +36,94 @@ def apply_all_feeds(
     through: str | None = None,
     days_per_commit: int = 31,
 ) -> DataFrame:
-    """Bring the store up to date with all feeds, as far as the day `through` if that is given.
+    """Bring the store up to date with all feeds, as far as the day `through` or else today.
 
     Requests apply day by day and under every rule. A backlog is worked off `days_per_commit` days
-    at a time, each time with one rewrite of the tables and with the result of applying those days
-    singly. A request can't name a user whose id is only handed out in the same commit.
-
-    A commit holds both tables, the log entries for failures, the quarantine and a ledger of the
-    requests dealt with. A rerun therefore takes up only what is new, late arrivals included.
-    Returns, per day and feed, how many requests were applied, refused and ignored.
+    at a time, which affects the cost but not the result. Naming `through` closes the days up to it:
+    a request for one of them that arrives later applies on the next open day.
+
+    A feed's order goes before its senders' clocks. A write that arrives after a later one to the
+    same column of the same user is `overtaken`. A request is `waiting` while its day hasn't come or
+    its transaction has no header with an end. The name and credential status changes of a group
+    stand or fall together, as in `atomic_change_groups`; a member that arrives late falls with its
+    group, but can't undo what was committed. Changes of other kinds stand alone, so that a bad name
+    never takes back a deactivation or a new password.
+
+    A commit holds the changed rows of both tables, the log entries, the quarantine, a ledger of the
+    requests dealt with and a list of the files read. A rerun reads only new files. Returns, per day
+    and feed, how many requests had each of the `OUTCOMES`.
     """
     if days_per_commit < 1:
         raise ValueError(f"days_per_commit must be positive, not {days_per_commit}")
-    store = Store(spark, data_dir, store_dir)
-    closed = store.current.marks.get(_CLOSED_MARK)
-    pending = pending_requests(store, date.fromisoformat(closed) if closed else None)
-    if through:
-        pending = pending.where(F.col("day") <= date.fromisoformat(through))
-    pending, _ = spool(pending)
-    days = sorted(day for (day,) in pending.select("day").distinct().collect())
-    for first in range(0, len(days), days_per_commit):
-        due = days[first : first + days_per_commit]
-        with store.commit("apply_all_feeds") as draft:
-            _apply(draft, pending.where(F.col("day").between(due[0], due[-1])))
-            draft.marks[_CLOSED_MARK] = due[-1].isoformat()
-
-    outcomes = ("applied", "refused", "ignored")
-    return (
-        store.read(LEDGER)
-        .groupBy("day", "feed")
-        .agg(
-            F.count("*").alias("requests"),
-            *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes),
-        )
-    )
+    store, today = Store(spark, data_dir, store_dir), datetime.now(UTC).date()
+    cut_off = date.fromisoformat(through) if through else today
+    closed = store.current.marks.get(_CLOSED_MARK, "")
+    closes = max(closed, min(cut_off, today).isoformat()) if through else closed
+    first_open_day = date.fromisoformat(closed) + timedelta(days=1) if closed else None
+
+    inbox = Inbox(store)
+    pending = inbox.pending(first_open_day, max(today, cut_off))
+    day = F.col("day")
+    days = sorted(due for (due,) in pending.where(day <= cut_off).select(day).distinct().collect())
+    if days or inbox.unread or closes != closed:
+        for first in range(0, max(len(days), 1), days_per_commit):
+            due, rest = days[first : first + days_per_commit], days[first + days_per_commit :]
+            with store.commit("apply_all_feeds") as draft:
+                if first == 0:
+                    inbox.mark_read(draft)
+                if due:
+                    _retire_ids_in_use(draft, pending)
+                    _apply(draft, pending.where(day.isin(due)))
+                if first and rest:
+                    done = pending.where(day.isin(due)).select(day).distinct()
+                    draft.patch(WAITING, WAITING.empty(spark), drops=done)
+                else:
+                    waits = day.isNull() | (day > (due[-1] if rest else cut_off))
+                    draft.replace(WAITING, pending.where(waits))
+                draft.marks[_CLOSED_MARK] = closed if rest else closes
+    return _summary(store)
+
+
+def _summary(store: Store) -> DataFrame:
+    waiting = store.read(WAITING).selectExpr("day", "feed", "'waiting' AS outcome")
+    counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES)
+    requests = union_all([store.read(LEDGER), waiting])
+    return requests.groupBy("day", "feed").agg(F.count("*").alias("requests"), *counts)
+
+
+def _retire_ids_in_use(draft: Draft, pending: DataFrame) -> None:
+    """New ids also stay clear of those that orphan credentials name or id changes ask for."""
+    ids = draft.read(USERS).selectExpr("id_usuario AS id")
+    ids = ids.union(draft.read(CREDENTIALS).select("usuario_id")).union(pending.select("new_id"))
+    highest = ids.where(F.col("id") < _UNREACHABLE_ID).agg(F.max("id")).first()[0]
+    retire_ids(draft, USERS, highest or 0)
 
 
 def _apply(draft: Draft, due: DataFrame) -> None:
-    """Apply the requests in one pass.
-
-    Deletions and id changes are decided first. They depend on no other request, and they settle
-    which stored user every other request reaches.
-    """
+    """Apply the requests in one pass: first settle whom each one reaches, then judge the rest."""
     users, credentials = draft.read(USERS), draft.read(CREDENTIALS)
-    requests, _ = spool(number_rows(due, ORDER, "seq"))
-    is_key_change = is_kind("delete", "rekey")
-    moves = applied_key_changes(requests.where(is_key_change), users, credentials)
-    requests, _ = spool(identify_users(requests, moves, users))
-
-    signups, emails = judge_unique_values(requests, moves, users)
-    sent_credentials, changes = judge_under_status_rule(requests, users, credentials)
-    changes = materialize(union_all([changes, emails]))
-    key_changes = judge_key_changes(requests.where(is_key_change), moves)
-
-    credentials = union_all([credentials, _new_credentials(draft, sent_credentials)])
-    users, credentials = apply_accepted(changes, users, credentials, list(USER_COLUMNS))
-    fates = destinations(moves)
-    users = follow_keys(USERS.conform(users), "id_usuario", fates)
-    draft.replace(USERS, union_all([users, _new_users(draft, signups)]))
-    draft.replace(CREDENTIALS, follow_keys(credentials, "usuario_id", fates))
-    _record(draft, requests, [signups, sent_credentials, changes, key_changes])
-
-
-def _new_users(draft: Draft, signups: DataFrame) -> DataFrame:
-    """New ids also stay clear of those that orphan credentials name or id changes ask for."""
-    spoken_for = union_all(
-        [
-            draft.read(CREDENTIALS).selectExpr("usuario_id AS id"),
-            draft.read(KEY_CHANGES).selectExpr("new_id AS id"),
-        ]
+    requests, _ = spool(number_rows(mark_overtaken(draft, due), ORDER, "seq"))
+    last_user = last_retired_id(draft, USERS)
+    people = settle_population(requests, users, credentials, last_user)
+    retire_ids(draft, USERS, last_user + people.newcomer_count)
+    requests, _ = spool(identify(requests, users, people.newcomers, people.moves))
+
+    users = _with_new(users, USERS.conform(people.newcomers))
+    sent_credentials, changes = judge_under_status_rule(draft, requests, users, credentials)
+    changes, _ = spool(union_all([changes, people.emails]))
+    key_changes = judge_key_changes(requests.where(is_kind("delete", "rekey")), people.moves)
+
+    credentials = _with_new(credentials, _new_credentials(draft, sent_credentials))
+    users, credentials = (
+        rows.withColumn("is_changed", F.expr("is_changed OR is_new"))
+        for rows in apply_accepted(changes, users, credentials, list(USER_COLUMNS))
     )
-    highest = spoken_for.where(F.col("id") < _UNREACHABLE_ID).agg(F.max("id")).first()[0]
-    after = max(last_id(draft, USERS), highest or 0)
-    retire_ids(draft, USERS, after)
-    numbered = number_rows(signups.where(is_accepted()), ["seq"], "id_usuario", after)
-    return USERS.conform(apply_defaults(numbered, USERS, now=F.col("changed_at")))
+    write_cascade(draft, users, credentials, destinations(people.moves))
+    _record(draft, requests, [people.signups, sent_credentials, changes, key_changes])
+
+
+def _with_new(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
 
 
 def _new_credentials(draft: Draft, sent: DataFrame) -> DataFrame:
@@ -123,9 +137,13 @@ def _record(draft: Draft, requests: DataFrame, judged: list[DataFrame]) -> None:
     """Write ledger, quarantine and log. A request that nothing judged had no target."""
     outcome = "IF(reason IS NULL, 'applied', 'refused') AS outcome"
     verdicts = union_all(rows.selectExpr("seq", "reason", outcome) for rows in judged)
-    decided = materialize(requests.join(verdicts, "seq", "left").fillna("ignored", ["outcome"]))
+    decided = requests.join(verdicts, "seq", "left").withColumn(
+        "outcome", F.expr("coalesce(outcome, IF(overtaken, 'overtaken', 'ignored'))")
+    )
+    decided, _ = spool(decided)
     draft.append(LEDGER, decided)
-    quarantine(draft, decided.drop("seq", "turn", "committed_at", "origin", "outcome"))
+    remember_writes(draft, decided.where("outcome = 'applied'"))
+    quarantine(draft, decided.select(*WAITING.columns, "reason").drop("turn", "committed_at"))
 
     deadlocks = deadlock_entries(requests.withColumnRenamed("changed_at", "called_at"), "seq")
     refusals = refusal_entries(decided.where("reason != 'attempts:deadlocks'"), F.col("kind"))

@@ -1,6 +1,6 @@
-"""Which of a sequence of mixed requests are accepted.
+"""Which changes to existing accounts are accepted, in a sequence of mixed requests.
 
-The requests are ordered by `seq`, and `origin` is the stored id of the user whom each one reaches.
+The requests are ordered by `seq`, and `origin` names the user whom each one reaches.
 """
 
 from pyspark.sql import DataFrame
@@ -8,73 +8,58 @@ from pyspark.sql import functions as F
 
 from rollbook.changes import rules
 from rollbook.changes.activation import call_reason
-from rollbook.changes.replay import judge_in_order, with_statuses_in_force
+from rollbook.changes.groups import GROUP_KINDS, ROLLED_BACK
+from rollbook.changes.replay import judge_in_order, mends_breach, with_statuses_in_force
 from rollbook.loads.credentials import classify, refuse_second_credentials
-from rollbook.operators.claims import refused_updates
-from rollbook.operators.constraints import is_accepted, key_values, refuse, validate
-from rollbook.operators.joins import lookup, union_all
-from rollbook.operators.text_keys import with_text_keys
-from rollbook.sources.scratch import materialize
-from rollbook.sources.tables import ACTIVATION_CALLS, USERS
+from rollbook.operators.constraints import is_accepted, refuse
+from rollbook.operators.joins import in_range_of, lookup, union_all
+from rollbook.sources.scratch import spool
+from rollbook.sources.spec import Table
+from rollbook.sources.store import Draft
+from rollbook.sources.tables import ACTIVATION_CALLS
 
+_USER_KINDS = ("first_name", "user_status", "set_active")
 
-def judge_unique_values(
-    requests: DataFrame, applied_moves: DataFrame, users: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The new users and the email changes, judged together since they compete for addresses.
+# For each feed, kind of write and user id, where in the feed the last applied write stood.
+_PLACE = ("committed_at", "tx_id", "feed_seq")
+_LAST_WRITES = Table.internal("last_writes", subject="string", **dict.fromkeys(_PLACE, "bigint"))
+_SUBJECT = "feed || ' ' || kind || ' ' || id_usuario AS subject"
+_FAILED_GROUPS = Table.internal("failed_groups", group_id="bigint", failed_on="date")
 
-    Deleting a user frees that user's username and email from then on.
-    """
-    sent = ("seq", "changed_at", "username", "nombre", "apellido", "email", "estado")
-    signups = validate(requests.where("kind = 'new_user'").select(*sent), USERS)
-    emails = requests.where("kind = 'email' AND origin IS NOT NULL")
-    emails = emails.selectExpr("seq", "kind", "origin AS id_usuario", "new_value")
-    emails = rules.judge(emails, "email")
-
-    asking = union_all([signups, emails.withColumnRenamed("new_value", "email")])
-    deletions = applied_moves.where("target IS NULL")
-    refused = materialize(_outbid(asking.where(is_accepted()), deletions, users))
-    signups, emails = (
-        refuse(rows.join(refused.withColumn("taken", F.lit(reason)), "seq", "left"), "taken")
-        for rows, reason in ((signups, "username_or_email:unique"), (emails, "email:unique"))
+
+def mark_overtaken(draft: Draft, requests: DataFrame) -> DataFrame:
+    """Mark the writes that arrive after a later one was applied, and take away their `kind`."""
+    if not draft.holds(_LAST_WRITES):
+        return requests.withColumn("overtaken", F.lit(False))
+    standing = draft.read(_LAST_WRITES).select("subject", F.struct(*_PLACE).alias("standing"))
+    late = F.struct(*_PLACE) < F.col("standing")
+    marked = lookup(requests.selectExpr("*", _SUBJECT), standing, "subject").withColumns(
+        {"overtaken": late, "kind": F.when(late, None).otherwise(F.col("kind"))}
     )
-    return materialize(signups), emails
+    return spool(marked.drop("subject", "standing"))[0]
 
 
-def _outbid(asking: DataFrame, deletions: DataFrame, users: DataFrame) -> DataFrame:
-    """The `seq` of each request whose username or email someone else has at that moment."""
-    asking, users = with_text_keys(USERS.unique, asking, users)
-    # A stored user holds username and email separately, since only the email can be exchanged. A
-    # deletion frees both, so every request gets two positions.
-    holder, key = "key_name || ' of ' || id_usuario", "key_name || ' ' || value AS key"
-    claims = key_values(asking, USERS.unique, "seq", "id_usuario").selectExpr(
-        "2 * seq AS position", f"coalesce({holder}, 'new ' || seq) AS holder", key
-    )
-    releases = deletions.selectExpr(
-        "position",
-        "origin AS id_usuario",
-        "stack(2, 0, 'username', 1, 'email') AS (step, key_name)",
-    ).selectExpr("2 * position + step AS position", f"{holder} AS holder")
-    holdings = key_values(users, USERS.unique, "id_usuario").selectExpr(f"{holder} AS holder", key)
-    refused = refused_updates(union_all([claims, releases]), holdings)
-    return refused.selectExpr("position DIV 2 AS seq")
+def remember_writes(draft: Draft, applied: DataFrame) -> None:
+    """Store what `mark_overtaken` needs. Logins need nothing, since the latest time stands."""
+    writes = applied.where(rules.is_kind(*rules.USER_COLUMNS, "credential_status", "password"))
+    last = writes.groupBy(F.expr(_SUBJECT)).agg(F.max(F.struct(*_PLACE)).alias("place"))
+    draft.patch(_LAST_WRITES, last.select("subject", "place.*"))
 
 
 def judge_under_status_rule(
-    requests: DataFrame, users: DataFrame, credentials: DataFrame
+    draft: Draft, requests: DataFrame, users: DataFrame, credentials: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The new credentials and all changes but those of emails, judged by the statuses in force."""
-    user_kinds = ("first_name", "user_status", "set_active")
-    carried = ("seq", "changed_at", "kind", "new_value", "new_salt", "estado")
+    carried = ("seq", "day", "group_id", "changed_at", "kind", "new_value", "new_salt", "estado")
     reaching = requests.where(
-        rules.is_kind("new_credential", *user_kinds, *rules.CREDENTIAL_KINDS)
+        rules.is_kind("new_credential", *_USER_KINDS, *rules.CREDENTIAL_KINDS)
         & F.isnotnull("origin")
     ).select(
         F.col("origin").alias("id_usuario"),
         F.when(F.col("feed") == ACTIVATION_CALLS.name, call_reason()).alias("failed_call"),
         *carried,
     )
-    changes = materialize(with_statuses_in_force(reaching, users, credentials, like=reaching))
+    changes, _ = spool(with_statuses_in_force(reaching, users, credentials, like=reaching))
 
     sent = union_all([changes, requests.where("origin IS NULL")]).where("kind = 'new_credential'")
     sent = sent.selectExpr(
@@ -90,5 +75,33 @@ def judge_under_status_rule(
     created = new_credentials.where("is_new").selectExpr("usuario_id AS id_usuario", "seq AS since")
     changes = lookup(changes, created, "id_usuario")
     changes = changes.withColumn("has_credential", F.expr("has_credential OR seq > since"))
-    judged = judge_in_order(changes, user_kinds)
-    return new_credentials, judged.withColumn("reason", F.coalesce("failed_call", "reason"))
+    judged = judge_in_order(changes, _USER_KINDS)
+    judged, _ = spool(judged.withColumn("reason", F.coalesce("failed_call", "reason")))
+    return new_credentials, _without_failed_groups(draft, judged)
+
+
+def _without_failed_groups(draft: Draft, judged: DataFrame) -> DataFrame:
+    """Roll back the name and credential status changes of each group in which one is refused.
+
+    A change that is rolled back mends no breach, so passwords and logins are judged once more.
+    """
+    in_group = rules.is_kind(*GROUP_KINDS)
+    members, others = judged.where(in_group), judged.where(~in_group)
+    failed = members.where(~is_accepted()).selectExpr("group_id", "day AS failed_on").distinct()
+    earlier = in_range_of(draft.read(_FAILED_GROUPS), members, "group_id")
+    draft.append(_FAILED_GROUPS, failed)
+    failed = failed.union(earlier).groupBy("group_id").agg(F.min("failed_on").alias("failed_on"))
+    failure = F.when(F.col("failed_on") <= F.col("day"), ROLLED_BACK)
+    members = refuse(lookup(members, failed, "group_id"), failure).drop("failed_on")
+
+    breaches = rules.per_user(
+        union_all([members, others]),
+        F.bool_or("in_breach").alias("began_in_breach"),
+        F.min(F.when(mends_breach() & is_accepted(), F.col("seq"))).alias("mended_at"),
+    )
+    others = lookup(others, spool(breaches.where("began_in_breach"))[0], "id_usuario").withColumn(
+        "in_breach", F.expr("began_in_breach AND (mended_at IS NULL OR seq < mended_at)")
+    )
+    guarded = ("password", "login")
+    rejudged = rules.judge(others.where(rules.is_kind(*guarded)), *guarded)
+    return union_all([members, rejudged, judged.where(~in_group & ~rules.is_kind(*guarded))])

@@ -1,33 +1,76 @@
 """Applying all feeds, against a loop that takes one request at a time."""
 
+import os
+import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
-from rollbook.daily.requests import LEDGER
+from rollbook.daily.requests import LEDGER, WAITING
 from rollbook.daily.run import apply_all_feeds
 from rollbook.operators.writes import quarantine_table
 from rollbook.sources.store import Store
 from rollbook.sources.tables import ACCOUNT_CHANGES, CREDENTIALS, ERROR_LOG, TXN_HEADERS, USERS
+from tests.support.odd_data import OddData
 from tests.support.one_by_one import Accounts, Tables, deadlocks, in_order
 from tests.support.tables import (
     NOON,
     assert_same_rows,
     change,
     column_by,
+    credential,
     deliver,
+    deliver_all,
+    header,
+    key_change,
     load_all,
+    new_credential,
     rows_of,
+    rows_written,
+    signup,
+    statement,
     user,
 )
 
+CLOCKS = {
+    "user_batch": "received_at",
+    "credential_batch": "received_at",
+    "account_changes": "changed_at",
+    "activation_calls": "called_at",
+    "key_changes": "requested_at",
+}
+
+
+def day(number: float) -> datetime:
+    return NOON + timedelta(days=number)
+
+
+def outcomes(store: Store, feed: str = "account_changes") -> dict[int, str]:
+    return column_by(store.read(LEDGER).where(f"feed = '{feed}'"), "feed_seq", "outcome")
+
+
+@pytest.fixture(scope="module")
+def busy_data(tmp_path_factory) -> str:
+    """Odd tables whose clocks follow the feeds but for some lag, and which often name new users."""
+    tables, draw = OddData(seed=3).tables(), random.Random(3)
+    for feed, clock in CLOCKS.items():
+        rows = in_order(tables[feed], "call_id" if feed == "activation_calls" else "seq")
+        for index, row in enumerate(rows):
+            row[clock] = day(2.9 * index / len(rows) - 0.45 - draw.choice([0, 0, 0, 0.04]))
+            row["group_id"] = index // 5
+            if draw.random() < 0.3:
+                row["id_usuario"] = row["usuario_id"] = draw.randrange(121, 160)
+    return deliver_all(tmp_path_factory.mktemp("busy"), **tables)
+
 
 class OneRequestAtATime:
     """Applies the feeds day by day, and within a day feed by feed."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, failed_groups: dict[int, date]):
         self.accounts = Accounts(tables)
+        self.failed_groups = failed_groups
         self.ledger = []
         new_ids = (row["new_id"] or 0 for row in tables["key_changes"])
         self._last_user = max(0, *self.accounts.users, *self.accounts.credentials, *new_ids)
@@ -44,21 +87,41 @@ class OneRequestAtATime:
         ordered = {"txn_statements": writes, "activation_calls": in_order(calls)}
 
         days = defaultdict(list)
-        for feed, time, apply in (
-            ("user_batch", "received_at", self._add_user),
-            ("credential_batch", "received_at", self._add_credential),
-            ("account_changes", "changed_at", self.accounts.change),
-            ("activation_calls", "called_at", self._call),
-            ("txn_statements", "ended_at", self._write),
-            ("key_changes", "requested_at", self.accounts.change_key),
+        for feed, apply in (
+            ("user_batch", self._add_user),
+            ("credential_batch", self._add_credential),
+            ("account_changes", self._change),
+            ("activation_calls", self._call),
+            ("txn_statements", self._write),
+            ("key_changes", self.accounts.change_key),
         ):
-            for row in ordered[feed] if feed in ordered else in_order(tables[feed]):
-                days[row[time].date()].append((feed, row, apply))
-        for day in sorted(days):
-            for feed, row, apply in days[day]:
-                entry = {"feed": feed, "feed_seq": row["seq"], "day": day}
+            rows = ordered[feed] if feed in ordered else in_order(tables[feed])
+            stamps, reached = defaultdict(list), date.min
+            for row in rows:
+                stamps[row.get("group_id", row["seq"])].append(row[CLOCKS.get(feed, "ended_at")])
+            for row in rows:
+                reached = max(reached, max(stamps[row.get("group_id", row["seq"])]).date())
+                days[reached].append((feed, row, apply))
+        for self._today in sorted(days):
+            for feed, row, apply in days[self._today]:
+                entry = {"feed": feed, "feed_seq": row["seq"], "day": self._today}
                 self.ledger.append(entry | {"outcome": apply(row)})
 
+    def _change(self, row: dict) -> str:
+        """A change of a group that is known to fail is tried, and then taken back."""
+        if row["kind"] not in ("first_name", "credential_status"):
+            return self.accounts.change(row)
+        table = self.accounts.users if row["kind"] == "first_name" else self.accounts.credentials
+        before = dict(table.get(row["id_usuario"], {}))
+        outcome = self.accounts.change(row)
+        if outcome == "refused":
+            self.failed_groups.setdefault(row["group_id"], self._today)
+        has_failed = self.failed_groups.get(row["group_id"], date.max) <= self._today
+        if outcome == "applied" and has_failed:
+            table[row["id_usuario"]] = before
+            return "refused"
+        return outcome
+
     def _add_user(self, row: dict) -> str:
         outcome = self.accounts.add_user(row, self._last_user + 1)
         self._last_user += outcome == "applied"
@@ -84,7 +147,8 @@ class OneRequestAtATime:
 
 
 def assert_store_matches_loop(store: Store, data_dir: str) -> None:
-    expected = OneRequestAtATime(load_all(data_dir))
+    rehearsal = OneRequestAtATime(load_all(data_dir), {})
+    expected = OneRequestAtATime(load_all(data_dir), rehearsal.failed_groups)
     assert_same_rows(store.read(LEDGER), expected.ledger)
     assert_same_rows(store.read(USERS), list(expected.accounts.users.values()))
     assert_same_rows(store.read(CREDENTIALS), list(expected.accounts.credentials.values()))
@@ -111,36 +175,132 @@ def test_backlog_in_one_commit_equals_one_request_at_a_time(spark, any_data, sto
     assert len(logged) == len(tables["log_errores"]) + sum(lost) + lost.count(3) + other_failures
 
 
-def test_one_commit_per_day_with_a_break_gives_the_same_store(spark, odd_data, store_dir):
-    apply_all_feeds(spark, odd_data, store_dir, through="2025-10-17")
-    apply_all_feeds(spark, odd_data, store_dir, days_per_commit=1)
-    store = Store(spark, None, store_dir)
-    assert store.current.manifest["version"] == 4
-    assert_store_matches_loop(store, odd_data)
+def test_the_days_per_commit_and_a_stop_change_nothing(spark, busy_data, tmp_path, stop_at_commit):
+    folders = {days: str(tmp_path / str(days)) for days in (31, 2, 1)}
+    stop_at_commit(3)
+    with pytest.raises(OSError):
+        apply_all_feeds(spark, busy_data, folders[1], days_per_commit=1)
+    for days, folder in folders.items():
+        apply_all_feeds(spark, busy_data, folder, days_per_commit=days)
+    whole, *split = (Store(spark, None, folder) for folder in folders.values())
+    assert [store.current.manifest["version"] for store in (whole, *split)] == [1, 2, 3]
+    assert_store_matches_loop(whole, busy_data)
+    for store in split:
+        refused = quarantine_table("apply_all_feeds")
+        for table in (USERS, CREDENTIALS, ERROR_LOG, LEDGER, WAITING, refused):
+            assert_same_rows(store.read(table), whole.read(table))
 
-    apply_all_feeds(spark, odd_data, store_dir)
-    assert Store(spark, None, store_dir).current.manifest == store.current.manifest
+    apply_all_feeds(spark, busy_data, folders[31])
+    assert Store(spark, None, folders[31]).current.manifest == whole.current.manifest
 
 
-def test_late_requests_and_late_headers_apply_on_the_next_open_day(spark, delivered, store_dir):
-    write = {"seq": 1, "tx_id": 5, "issued_at": NOON, "kind": "set_active", "id_usuario": 1}
+def test_new_users_live_their_whole_lives_within_one_commit(spark, delivered, store_dir):
     data = delivered(
-        usuario=[user(1)],
-        account_changes=[change(2, "first_name", 1, "Prompt", changed_at=NOON + timedelta(days=2))],
-        txn_statements=[write | {"activo": False}],
+        user_batch=[
+            signup(1),
+            signup(2),
+            signup(3, username="new2", received_at=day(1)),
+            signup(4, username="new2", email="new1@example.test", received_at=day(3)),
+        ],
+        credential_batch=[new_credential(n, n, received_at=day(1)) for n in (6, 7, 8)],
+        account_changes=[
+            change(1, "first_name", 6, "Renamed", changed_at=day(1)),
+            change(2, "email", 6, "moved@example.test", changed_at=day(1)),
+            change(3, "first_name", 8, "Too early", changed_at=day(1)),
+            change(4, "password", 5, "rotated", changed_at=day(3)),
+        ],
+        key_changes=[
+            key_change(1, "rekey", 6, 5, requested_at=day(2)),
+            key_change(2, "delete", 7, requested_at=day(2)),
+            key_change(3, "delete", 8, requested_at=day(2)),
+        ],
     )
     apply_all_feeds(spark, data, store_dir)
-    deliver(data, ACCOUNT_CHANGES, [change(1, "user_status", 1, "INACTIVO")])
-    deliver(data, TXN_HEADERS, [dict(tx_id=5, began_at=NOON, ended_at=NOON, outcome="COMMIT")])
-    summary = apply_all_feeds(spark, data, store_dir)
-
-    expected = user(1, nombre="Prompt", estado="INACTIVO", activo=False)
-    assert_same_rows(Store(spark, None, store_dir).read(USERS), [expected])
-    assert sorted((row.day, row.feed, row.applied) for row in summary.collect()) == [
-        (date(2025, 10, 19), "account_changes", 1),
-        (date(2025, 10, 20), "account_changes", 1),
-        (date(2025, 10, 20), "txn_statements", 1),
+    store = Store(spark, None, store_dir)
+    users = store.read(USERS).select("id_usuario", "username", "nombre", "email")
+    assert sorted(map(tuple, users.collect())) == [
+        (5, "new1", "Renamed", "moved@example.test"),
+        (8, "new2", "Nomi", "new1@example.test"),
+    ]
+    assert column_by(store.read(CREDENTIALS), "usuario_id", "hash_password") == {5: "rotated"}
+    assert outcomes(store, "credential_batch") == {6: "applied", 7: "applied", 8: "refused"}
+
+
+class TestTwoRuns:
+    """A first run through 18 October, more files, and a second run through the end of the year."""
+
+    FIRST = [
+        change(10, "password", 1, "older", changed_at=datetime(2025, 10, 18, 0, 30)),
+        change(11, "password", 1, "newer", changed_at=datetime(2025, 10, 17, 22)),
+        change(12, "login", 1, changed_at=datetime(2099, 1, 1)),
+        change(20, "password", 2, "newer"),
+        change(30, "first_name", 3, "Half", group_id=7),
+        change(31, "credential_status", 4, "INACTIVO", group_id=7),
+        change(32, "credential_status", 4, "ACTIVO", group_id=7),
+        change(33, "password", 4, "still in breach"),
     ]
+    SECOND = [
+        change(19, "password", 2, "older"),
+        change(29, "first_name", 3, "Straggler", group_id=7),
+        change(18, "first_name", 2, "Late"),
+        change(40, "first_name", 1, "December", changed_at=datetime(2025, 12, 1)),
+    ]
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, spark, tmp_path_factory) -> tuple[list[dict], Store]:
+        """The first run's summary, and the store after the second."""
+        data = deliver_all(
+            tmp_path_factory.mktemp("data"),
+            usuario=[user(n, estado="INACTIVO" if n == 4 else "ACTIVO") for n in range(100)],
+            credencial_acceso=map(credential, range(100)),
+            account_changes=cls.FIRST,
+            txn_statements=[statement(1, 5, "set_name", 5, "Committed")],
+        )
+        folder = str(tmp_path_factory.mktemp("store"))
+        summary = rows_of(apply_all_feeds(spark, data, folder, through="2025-10-18"))
+        # The files that have been read are corrupted on purpose, so that reading them again fails.
+        for file in Path(data).rglob("part-*"):
+            status = file.stat()
+            file.write_bytes(bytes(status.st_size))
+            os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+        deliver(data, ACCOUNT_CHANGES, cls.SECOND + cls.FIRST)
+        deliver(data, TXN_HEADERS, [header(5, ended=9)])
+        apply_all_feeds(spark, data, folder, through="2025-12-31")
+        return summary, Store(spark, None, folder)
+
+    @pytest.fixture
+    def store(self, runs) -> Store:
+        return runs[1]
+
+    def test_a_lagging_clock_does_not_bring_back_an_older_password(self, store):
+        assert column_by(store.read(CREDENTIALS), "usuario_id", "hash_password")[1] == "newer"
+
+    def test_a_late_lower_seq_is_overtaken_only_in_its_own_column(self, store):
+        assert column_by(store.read(CREDENTIALS), "usuario_id", "hash_password")[2] == "newer"
+        assert (outcomes(store)[19], outcomes(store)[18]) == ("overtaken", "applied")
+
+    def test_a_date_in_the_future_waits_and_closes_no_day(self, store):
+        days = column_by(store.read(LEDGER), "feed_seq", "day")
+        assert (days[18], days[40]) == (date(2025, 10, 19), date(2025, 12, 1))
+        assert column_by(store.read(WAITING), "feed_seq", "day") == {12: date(2099, 1, 1)}
+
+    def test_a_failed_group_leaves_no_trace(self, store):
+        assert {outcomes(store)[seq] for seq in (29, 30, 31, 32, 33)} == {"refused"}
+        assert_same_rows(store.read(USERS).where("id_usuario = 3"), [user(3)])
+        assert_same_rows(store.read(CREDENTIALS).where("usuario_id = 4"), [credential(4)])
+
+    def test_a_statement_is_reported_as_waiting_until_its_header_arrives(self, runs, store):
+        (entry,) = (row for row in runs[0] if row["feed"] == "txn_statements")
+        assert (entry["day"], entry["requests"], entry["waiting"]) == (None, 1, 1)
+        assert column_by(store.read(USERS), "id_usuario", "nombre")[5] == "Committed"
+
+    def test_the_second_run_writes_only_what_is_new(self, store):
+        folder = store.root.removeprefix("file:")
+        # Three users changed. Their rows are written, and the three keys that these replace.
+        assert [rows_written(folder, table.name) for table in (USERS, CREDENTIALS)] == [106, 100]
+        for table in (LEDGER.name, ERROR_LOG.name, quarantine_table("apply_all_feeds")):
+            assert rows_written(folder, table) == store.read(table).count()
 
 
 def test_a_commit_must_cover_at_least_one_day(spark, odd_data):
