@@ -35,7 +35,8 @@ class Encoder:
         word_offsets = self._pretokenizer.word_offsets(data, offsets)
         words = binary_rows(data, word_offsets).dictionary_encode()
         ids, id_offsets = self._vocabulary.encode_words(*flat_bytes(words.dictionary))
-        ids, id_offsets = _flat_ids(binary_rows(ids.astype(ID_TYPE), id_offsets).take(words.indices))
+        by_word = binary_rows(ids.astype(ID_TYPE), id_offsets)
+        ids, id_offsets = _flat_ids(by_word.take(words.indices))
         return ids, id_offsets[np.searchsorted(word_offsets, offsets)]
 
 

@@ -42,7 +42,8 @@ def fit_chain(
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         scores = _scores(features, point[4:].reshape(3, -1), neighbours)
         marginals, pairs, log_partition = forward_backward(scores, point[:4].reshape(2, 2), offsets)
-        loss = log_partition - scores @ labels - point[:4] @ seen_pairs + penalty * point @ point / 2
+        loss = log_partition - scores @ labels - point[:4] @ seen_pairs
+        loss += penalty * point @ point / 2
         errors = np.stack([np.bincount(at, marginals - labels, len(labels)) for at in neighbours])
         return loss, np.append(pairs.ravel() - seen_pairs, errors @ features) + penalty * point
 
@@ -53,12 +54,13 @@ def fit_chain(
 def forward_backward(
     scores: np.ndarray, transitions: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """Each item's marginal of label 1, the expected count of each transition, and the log partition."""
+    """Each item's marginal of label 1, each transition's expected count, and the log partition."""
     chain = owners(offsets)
     place = np.arange(len(scores)) - offsets[chain]
     own, moves = np.stack([np.ones(len(scores)), np.exp(scores)]), np.exp(transitions)
     forward = _filtered(own, moves, place)
-    backward = _filtered(own[:, ::-1], moves.T, (np.diff(offsets)[chain] - 1 - place)[::-1])[:, ::-1]
+    from_end = np.diff(offsets)[chain] - 1 - place
+    backward = _filtered(own[:, ::-1], moves.T, from_end[::-1])[:, ::-1]
 
     before = np.roll(forward, 1, axis=1) * (place > 0)
     arriving = np.where(place > 0, moves.T @ before, 1)

@@ -41,7 +41,7 @@ class CrossPolytopeHash:
             raise ValueError(f"up to 128 tables, 8 hashes and {_AXES} probes are possible")
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """For each row, its own bucket in each table and those that its neighbours likeliest have."""
+        """For each row, its own bucket in each table and the likeliest ones of its neighbours."""
         count, dimension = vectors.shape
         padded = np.zeros((max(_AXES, 1 << (dimension - 1).bit_length()), count), np.float32)
         padded[:dimension] = vectors.T

@@ -79,7 +79,7 @@ class Transducer:
 
 @cache
 def standard_transducers() -> tuple[Transducer, ...]:
-    """Homoglyphs, spelled digits, and spelled `+`, `@` and `.`, in the order in which they apply."""
+    """Homoglyphs, spelled digits, and spelled `+`, `@` and `.`, in the order of their use."""
     plain = _plain_forms()
     gap = f"(?:[ ().-]+|{_DOT})"
     return (

@@ -59,7 +59,9 @@ def embedding_duplicates(
         & F.exists("vector", lambda value: value != 0)
     )
     distinct, _ = spool(
-        usable.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"))
+        usable.groupBy("label", "vector").agg(
+            F.min("vec_id").alias("id"), F.count("*").alias("weight")
+        )
     )
     points, _ = spool(_hashed(distinct, hasher))
     linked = distinct.join(_link(points, threshold, block_rows), "id").drop("id", "weight")
@@ -120,7 +122,7 @@ def _link(points: DataFrame, threshold: float, block_rows: int) -> DataFrame:
 
 
 def _cliques(crowded: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
-    """`id`, `group` and `group_weight` of the points close to the centre of their fullest bucket."""
+    """`id`, `group` and `group_weight` of the points near the centre of their fullest bucket."""
     fullest = crowded.groupBy("id").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("bucket"))
     chosen = points.join(fullest, "id").select("id", "weight", "unit", *_BUCKET)
     means = chosen.select(*_BUCKET, F.posexplode("unit")).groupBy(*_BUCKET, "pos")
@@ -129,7 +131,8 @@ def _cliques(crowded: DataFrame, points: DataFrame, threshold: float) -> DataFra
     centres, _ = spool(means.agg(centre.alias("centre")))
 
     def dot(left: str, right: str) -> Column:
-        return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+        products = F.zip_with(left, right, lambda x, y: x * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
     close = lookup(chosen, centres, _BUCKET, "inner").where(
@@ -137,10 +140,13 @@ def _cliques(crowded: DataFrame, points: DataFrame, threshold: float) -> DataFra
     )
     close, _ = spool(close.select("id", "weight", *_BUCKET))
     totals = close.groupBy(*_BUCKET).agg(F.min("id").alias("group"), F.sum("weight").alias("total"))
-    return lookup(close, totals, _BUCKET, "inner").selectExpr("id", "group", "total AS group_weight")
+    grouped = lookup(close, totals, _BUCKET, "inner")
+    return grouped.selectExpr("id", "group", "total AS group_weight")
 
 
-def _compare_tiles(batch: pa.RecordBatch, offsets: np.ndarray, threshold: float) -> Iterator[Columns]:
+def _compare_tiles(
+    batch: pa.RecordBatch, offsets: np.ndarray, threshold: float
+) -> Iterator[Columns]:
     """For each point with links in a tile: their weight, and the lowest id that they lead to."""
     names = ("id", "weight", "group", "bucket", "left", "right", "unit", "buckets")
     columns = [batch[name].to_numpy(zero_copy_only=False) for name in names]
@@ -162,7 +168,7 @@ def _compare_tiles(batch: pa.RecordBatch, offsets: np.ndarray, threshold: float)
 
 
 def _met_before(buckets: np.ndarray, here: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs share a bucket below this one. A pair counts only in the lowest that it shares."""
+    """Which pairs share a bucket below this one. A pair counts only in the lowest it shares."""
     lower = buckets < here
     distinct, column = np.unique(buckets[lower], return_inverse=True)
     holds = np.zeros((len(buckets), len(distinct)), bool)

@@ -89,7 +89,8 @@ def _recipes(chunked: DataFrame, fingerprint: Transform) -> DataFrame:
     A fingerprint is an identifier once the distinct chunks show that only one of them has it. The
     chunks that do share a fingerprint are told apart by adding their bytes to it.
     """
-    uses = chunked.select("doc_id", "text_sha256", F.posexplode_outer("chunks").alias("at", "chunk"))
+    numbered = F.posexplode_outer("chunks").alias("at", "chunk")
+    uses = chunked.select("doc_id", "text_sha256", numbered)
     mark = fingerprint(F.col("chunk")).alias("fingerprint")
     holders = uses.select("chunk").distinct().groupBy(mark).count()
     ambiguous, collisions = spool(holders.where("count > 1"))

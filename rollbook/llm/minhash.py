@@ -80,7 +80,8 @@ class CirculantMinHash:
         places = initial[hashes % _UNIVERSE]
         lowest = np.full(self._coordinates, _UNIVERSE, np.uint32)
         for start in range(0, len(places), _SHINGLES_AT_ONCE):
-            np.minimum(lowest, shifted[places[start : start + _SHINGLES_AT_ONCE]].min(0), out=lowest)
+            images = shifted[places[start : start + _SHINGLES_AT_ONCE]]
+            np.minimum(lowest, images.min(0), out=lowest)
         return lowest
 
     @cached_property

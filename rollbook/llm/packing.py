@@ -74,7 +74,8 @@ class Packer:
                 yield block["doc_id"].take(document), piece, end - length, length, packed
 
         texts = one_row_per_id(texts_of(documents))
-        return map_batches(texts, task, "doc_id long, piece int, start long, length long, ids binary")
+        ddl = "doc_id long, piece int, start long, length long, ids binary"
+        return map_batches(texts, task, ddl)
 
     def place(self, pieces: DataFrame) -> DataFrame:
         """Add `sequence_id` and `offset` to pieces, each a unique `doc_id`, `piece` and a `length`.
@@ -86,7 +87,8 @@ class Packer:
         groups = max(1, math.ceil(count / self.group_items))
         group = F.pmod(F.xxhash64(*_PIECE_KEY), groups).alias("group")
         items = pieces.select(group, *_PIECE_KEY, "length", F.struct("*").alias("row"))
-        return self._pack_level(items, _PIECE_KEY, groups, 0).select("row.*", "sequence_id", "offset")
+        placed = self._pack_level(items, _PIECE_KEY, groups, 0)
+        return placed.select("row.*", "sequence_id", "offset")
 
     def _pack_level(
         self, items: DataFrame, key: Sequence[str], groups: int, earlier_groups: int
@@ -96,7 +98,8 @@ class Packer:
         quota = self.group_items // self.fan_in
 
         def pack_group(table: pa.Table) -> pa.Table:
-            table = table.sort_by([("length", "descending"), *((name, "ascending") for name in key)])
+            ties = [(name, "ascending") for name in key]
+            table = table.sort_by([("length", "descending"), *ties])
             bins, offsets, fills = best_fit(table["length"].to_pylist(), capacity)
             first_id = (earlier_groups + table["group"][0].as_py()) << 32
             residual = fills[bins] * (_passed_up(fills, enough, quota)[bins] & (offsets == 0))
@@ -104,7 +107,8 @@ class Packer:
             return pa.table(dict(zip(table.column_names, table.columns)) | added)
 
         added = StructType.fromDDL("sequence_id long, offset long, residual long")
-        placed = items.groupBy("group").applyInArrow(pack_group, StructType([*items.schema, *added]))
+        schema = StructType([*items.schema, *added])
+        placed = items.groupBy("group").applyInArrow(pack_group, schema)
         placed, _ = spool(placed)
         if groups == 1:
             return placed
@@ -127,7 +131,7 @@ def _passed_up(fills: np.ndarray, enough: float, quota: int) -> np.ndarray:
     """The underfull bins, emptiest first, as far as the next level's group has room for them.
 
     Best fit leaves a group at most one bin that is half empty, and any merge needs such a bin. So
-    a level can use only a few partners, and the emptiest bins are the best ones. The rest are final.
+    a level can use only a few partners, and the emptiest bins are the best. The rest are final.
     """
     passed = np.zeros(len(fills), bool)
     passed[np.argsort(fills, kind="stable")[:quota]] = True

@@ -84,7 +84,8 @@ def _split_further(fragments: DataFrame, window: int, gram: int, limit: int) ->
     """
     distinct = fragments.groupBy("text").count().withColumn("id", F.monotonically_increasing_id())
     distinct, _ = spool(distinct)
-    spans = distinct.where("count > 1").selectExpr("id", "0L AS start", "bigint(length(text)) AS end")
+    copied = distinct.where("count > 1")
+    spans = copied.selectExpr("id", "0L AS start", "bigint(length(text)) AS end")
     if gram < window:
         longer = window - (window - gram) // 8
         spans = spans.union(_repeated_spans(distinct.select("id", "text"), window, longer, limit))

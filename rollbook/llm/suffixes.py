@@ -34,7 +34,8 @@ class Minimizers:
             hashes, anchors = self._anchors(data[low : low + (1 << _SLICE_BITS) + self._window - 1])
             moves = np.flatnonzero(run_heads(anchors))
             borders = np.concatenate([offsets, offsets - self._window + 1]) - low
-            cuts = np.union1d(moves[run_heads(hashes[anchors[moves]])], borders.clip(0, len(anchors)))
+            changes = moves[run_heads(hashes[anchors[moves]])]
+            cuts = np.union1d(changes, borders.clip(0, len(anchors)))
 
             # Only periodic text makes runs longer than this.
             longest = 4 * (self._window - self._gram) + 1

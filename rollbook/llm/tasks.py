@@ -105,7 +105,8 @@ def summed_stripes(
         for start in range(0, len(counts), _STRIPE_CELLS):
             stripe = counts[start : start + _STRIPE_CELLS]
             if len(cells := np.flatnonzero(stripe)):
-                yield [start], [cells.astype("<u2").tobytes()], [stripe[cells].astype("<u4").tobytes()]
+                values = stripe[cells].astype("<u4")
+                yield [start], [cells.astype("<u2").tobytes()], [values.tobytes()]
 
     def add(batches: Batches) -> Iterator[Columns]:
         parts = (part for batch in batches for part in zip(*batch.columns))

@@ -24,7 +24,9 @@ def hash_sample(rows: DataFrame, key: list[str], max_rows: int) -> DataFrame:
     return likely.orderBy(draw, *key).limit(max_rows)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, label: str, max_rows: int
+) -> DataFrame:
     """`doc_id`, `text` and a boolean `label` of at most `max_rows` documents.
 
     Null labels and null ids are ignored. Where an id repeats, its greatest label and text stand.
@@ -42,7 +44,9 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def minimise(objective: Objective, size: int, steps: int = 100, tolerance: float = 1e-5) -> np.ndarray:
+def minimise(
+    objective: Objective, size: int, steps: int = 100, tolerance: float = 1e-5
+) -> np.ndarray:
     """The minimum of a convex function, given with its gradient, by L-BFGS from the origin."""
     point = np.zeros(size)
     value, gradient = objective(point)

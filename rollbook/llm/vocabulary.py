@@ -46,7 +46,8 @@ class Vocabulary:
 
         The file is only needed where the job is submitted.
         """
-        spec = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes())
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+        spec = json.loads(file.read_bytes())
         _require_plain_byte_level(spec)
         ids = spec["model"]["vocab"]
         specials = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}

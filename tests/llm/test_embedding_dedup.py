@@ -57,7 +57,8 @@ def test_tight_and_loose_crowds_match_all_pairs(spark):
     crowds = ((150, 0.01), (150, 0.1), (150, 0.15), (40, 0.0), (5, 0.1), (100, 5.0))
     vectors = np.vstack([draw.normal(size=48) + draw.normal(0, s, (n, 48)) for n, s in crowds])
     vectors = np.vstack([vectors, vectors[::7], draw.normal(0, 0.1, (60, 48)).cumsum(0) + 1])
-    ids, labels = draw.permutation(len(vectors)).tolist(), (draw.random(len(vectors)) < 0.2).tolist()
+    ids = draw.permutation(len(vectors)).tolist()
+    labels = (draw.random(len(vectors)) < 0.2).tolist()
     rows = zip(ids, vectors.tolist(), map(int, labels))
     result = embedding_duplicates(frame_of(spark, rows), block_rows=32)
     assert rows_by(result, "vec_id") == by_all_pairs(ids, vectors, labels)

@@ -60,7 +60,8 @@ def test_each_shingle_has_one_hash(texts):
 def test_signatures_agree_as_often_as_sets_overlap():
     minhash, banding = CirculantMinHash(210), Banding(30, 7)
     sets = np.random.default_rng(1).integers(0, 2**64, (300, 200), np.uint64)
-    one, other = (np.stack([minhash.signature(s) for s in half]) for half in (sets[:, 15:], sets[:, :185]))
+    overlapping = sets[:, 15:], sets[:, :185]
+    one, other = (np.stack(list(map(minhash.signature, side))) for side in overlapping)
     assert abs((one == other).mean() - 0.85) < 0.01
     assert abs((banding.buckets(one) == banding.buckets(other)).mean() - 0.85**7) < 0.02
 
@@ -68,19 +69,23 @@ def test_signatures_agree_as_often_as_sets_overlap():
 @settings(deadline=None)
 @given(st.integers(0, 2000), st.integers(0, 600), st.integers(0, 600))
 def test_bitmaps_never_overstate_a_difference(shared, only_one, only_other):
-    hashes = np.random.default_rng(shared).integers(0, 2**64, only_one + shared + only_other, np.uint64)
-    one, other = folded([parity_bitmap(hashes[: only_one + shared]), parity_bitmap(hashes[only_one:])])
+    count = only_one + shared + only_other
+    hashes = np.random.default_rng(shared).integers(0, 2**64, count, np.uint64)
+    sets = hashes[: only_one + shared], hashes[only_one:]
+    one, other = folded(list(map(parity_bitmap, sets)))
     assert np.bitwise_count(one ^ other).sum() <= only_one + only_other
 
 
 def test_members_of_different_groups_meet_in_exactly_one_tile(spark):
     groups = {1: [0] * 200 + list(range(1, 30)), 2: [0] * 50, 3: [0, 0, 1], 4: [0] * 30 + [1] * 30}
     members = [(bucket, *member) for bucket, own in groups.items() for member in enumerate(own)]
-    dealt = rows_of(tiles(literal_rows(spark, "bucket long, id long, group long", members), ["bucket"], 10))
+    frame = literal_rows(spark, "bucket long, id long, group long", members)
+    dealt = rows_of(tiles(frame, ["bucket"], 10))
     met = Counter()
     for a, b in itertools.combinations(dealt, 2):
         facing = a["left"] and b["right"] or a["right"] and b["left"]
-        if (a["bucket"], a["tile"]) == (b["bucket"], b["tile"]) and facing and a["group"] != b["group"]:
+        together = (a["bucket"], a["tile"]) == (b["bucket"], b["tile"])
+        if together and facing and a["group"] != b["group"]:
             met[a["bucket"], *sorted((a["id"], b["id"]))] += 1
     pairs = itertools.combinations(members, 2)
     assert met == Counter((a[0], a[1], b[1]) for a, b in pairs if a[0] == b[0] and a[2] != b[2])
@@ -109,7 +114,7 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
 
 def test_crowded_buckets_with_borderline_members_lose_no_link(spark):
     draw, original = random.Random(1), prose(1, 150)
-    chain = itertools.accumulate(range(30), lambda text, _: edited(text, 2, draw), initial=prose(2, 150))
+    chain = itertools.accumulate([prose(2, 150), *[2] * 30], lambda text, n: edited(text, n, draw))
     texts = [edited(original, draw.randint(1, 4), draw) for _ in range(120)]
     texts += [f"{prose(3, 100)} {prose(100 + n, draw.randint(3, 30))}" for n in range(80)]
     texts += [*chain, *[prose(4, 50)] * 100]

@@ -23,14 +23,16 @@ def pieces_of(texts, tokenizer, capacity):
         ids = [*tokenizer.encode(text).ids, 2]
         cuts = sorted({0, *range(len(ids), 0, -capacity)})
         for piece, (start, end) in enumerate(itertools.pairwise(cuts)):
-            pieces[doc_id, piece] = start, end - start, struct.pack(f"<{end - start}I", *ids[start:end])
+            packed = struct.pack(f"<{end - start}I", *ids[start:end])
+            pieces[doc_id, piece] = start, end - start, packed
     return pieces
 
 
 def gapless_sequences(rows, capacity):
     """The rows of each sequence, which must follow each other from 0 and fit."""
     ordered = sorted(rows, key=itemgetter("sequence_id", "offset"))
-    sequences = {key: list(own) for key, own in itertools.groupby(ordered, itemgetter("sequence_id"))}
+    grouped = itertools.groupby(ordered, itemgetter("sequence_id"))
+    sequences = {key: list(own) for key, own in grouped}
     for own in sequences.values():
         *offsets, total = itertools.accumulate((row["length"] for row in own), initial=0)
         assert [row["offset"] for row in own] == offsets and total <= capacity
@@ -60,7 +62,7 @@ def test_an_item_longer_than_a_bin_is_refused():
 def test_the_samples(spark, sample_data, tokenizer):
     rows = rows_of(best_fit_packing(spark, sample_data))
     pieces = pieces_of(sample_column(sample_data, "documents", "text"), tokenizer, 1024)
-    expected = [(*key, start, length, zlib.crc32(ids)) for key, (start, length, ids) in pieces.items()]
+    expected = [(*key, *place, zlib.crc32(ids)) for key, (*place, ids) in pieces.items()]
     found = map(itemgetter("doc_id", "piece", "start", "length", "ids_crc32"), rows)
     assert sorted(found) == sorted(expected)
     fewest = math.ceil(sum(row["length"] for row in rows) / 1024)
@@ -71,7 +73,8 @@ def test_odd_documents_are_assembled_into_sequences(spark, vocabulary, tokenizer
     documents = [*odd_documents(), (20, " x" * 63), (21, " x" * 64), (22, " x" * 127)]
     packed = Packer(capacity=64).pack(frame_of(spark, documents), vocabulary)
     rows = rows_of(packed)
-    found = {(row["doc_id"], row["piece"]): itemgetter("start", "length", "ids")(row) for row in rows}
+    key, content = itemgetter("doc_id", "piece"), itemgetter("start", "length", "ids")
+    found = {key(row): content(row) for row in rows}
     assert len(found) == len(rows) and found == pieces_of(by_id(documents), tokenizer, 64)
     assembled = rows_by(assemble_sequences(packed), "sequence_id")
     for sequence_id, own in gapless_sequences(rows, 64).items():
@@ -80,7 +83,8 @@ def test_odd_documents_are_assembled_into_sequences(spark, vocabulary, tokenizer
 
 
 def test_underfull_bins_merge_up_the_tree(spark):
-    rows = rows_of(Packer(capacity=100, group_items=6, fan_in=2).place(lengths_frame(spark, [2] * 48)))
+    packer = Packer(capacity=100, group_items=6, fan_in=2)
+    rows = rows_of(packer.place(lengths_frame(spark, [2] * 48)))
     assert len(rows) == 48 and len(gapless_sequences(rows, 100)) == 1
 
 

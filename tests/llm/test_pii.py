@@ -36,7 +36,8 @@ def passes(kind, found):
 
 def by_plain_patterns(text):
     matches = ((kind, m) for kind, pattern in PATTERNS.items() for m in re.finditer(pattern, text))
-    return sorted(((kind, *m.span()) for kind, m in matches if passes(kind, m[0])), key=lambda s: s[1])
+    spans = [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def spans_of(text):
@@ -100,7 +101,8 @@ def test_the_samples(spark, sample_data):
         spans = by_plain_patterns(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected[doc_id] = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind in KINDS}
-        expected[doc_id] |= {"base_sha256": hashlib.sha256(listed.encode()).hexdigest(), "spans": listed}
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected[doc_id] |= {"base_sha256": digest, "spans": listed}
     assert rows_by(personal_data(spark, sample_data)) == expected
     assert all(any(row[f"n_{kind}"] for row in expected.values()) for kind in KINDS)
 
@@ -110,7 +112,8 @@ def test_only_identifiers_are_masked_among_odd_documents(spark):
     documents = frame_of(spark, [*odd_documents(), (20, sent)])
     masked = frame_of(spark, [*odd_documents(), (20, "😀 <EMAIL>, <IP> or <EMAIL>.")])
     assert_same_rows(mask_personal_data(documents), masked)
-    counts = [{"doc_id": doc_id, "n": 0} for doc_id, _ in odd_documents()] + [{"doc_id": 20, "n": 4}]
+    counts = [{"doc_id": doc_id, "n": 0} for doc_id, _ in odd_documents()]
+    counts.append({"doc_id": 20, "n": 4})
     assert_same_rows(find_personal_data(documents).selectExpr("doc_id", "size(spans) AS n"), counts)
 
 

@@ -26,7 +26,8 @@ def data_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
     frame_of(spark, INSULTING + CLEAN + PLANTED).write.parquet(delivery_path(folder, "documents"))
     labels = [(doc_id, int(doc_id < 130)) for doc_id, _ in INSULTING + CLEAN]
-    literal_rows(spark, "doc_id long, toxic int", labels).write.parquet(delivery_path(folder, "labels"))
+    labels = literal_rows(spark, "doc_id long, toxic int", labels)
+    labels.write.parquet(delivery_path(folder, "labels"))
     return folder
 
 

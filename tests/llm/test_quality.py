@@ -44,7 +44,8 @@ def test_forward_backward_matches_summing_over_all_labellings():
 def test_held_out_accuracy_on_the_samples(spark, larger_sample):
     found = rows_by(quality_scores(spark, larger_sample))
     labels = sample_column(larger_sample, "labels", "quality")
-    truth, said = np.array([(labels[n], found[n]["predicted"]) for n in labels if found[n]["held_out"]]).T
+    held_out = [doc_id for doc_id in labels if found[doc_id]["held_out"]]
+    truth, said = np.array([(labels[n], found[n]["predicted"]) for n in held_out]).T
     assert said[truth == 1].mean() >= 0.98 and said[truth == 0].mean() <= 0.05
 
 

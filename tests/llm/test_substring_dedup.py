@@ -29,7 +29,7 @@ def by_counting_windows(texts, window):
                 covered[at : at + window] = b"\1" * window
         expected[doc_id] = {
             "n_bytes": len(data),
-            "spans": [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", covered)],
+            "spans": [dict(start=m.start(), end=m.end()) for m in re.finditer(b"\1+", covered)],
             "remaining": b"".join(data[slice(*run.span())] for run in re.finditer(b"\0+", covered)),
         }
     return expected
@@ -60,7 +60,7 @@ def test_the_samples_match_counting_all_windows(spark, sample_data):
 
 
 def test_odd_documents_and_the_edges_of_a_window(spark):
-    exact, short, split = (prose(seed, 200).encode("ascii", "ignore").decode() for seed in (1, 2, 3))
+    exact, short, split = (prose(n, 200).encode("ascii", "ignore").decode() for n in (1, 2, 3))
     documents = [
         *odd_documents(),
         *enumerate([f"<{exact[:400]}>", f"[{exact[:400]}]", f"<{short[:399]}>", short[:399]], 20),
@@ -68,7 +68,7 @@ def test_odd_documents_and_the_edges_of_a_window(spark):
     ]
     found = rows_by(remove_repeats(frame_of(spark, documents).coalesce(1).sort("doc_id")))
     assert found == by_counting_windows(by_id(documents), 400)
-    assert [found[doc_id]["remaining"] for doc_id in (1, 7, 11, 20, 34)] == [b"", b"", b"", b"<>", b""]
+    assert [found[n]["remaining"] for n in (1, 7, 11, 20, 34)] == [b"", b"", b"", b"<>", b""]
     assert not any(found[doc_id]["spans"] for doc_id in (6, 22, 23, 30, 31, 32, 33))
 
 
@@ -80,7 +80,8 @@ def test_crowded_buckets_get_further_passes(spark, window, bucket_suffixes):
         return "".join(draw.choices("abé", k=draw.randrange(60)))
 
     texts = [noise() + draw.choice([passage, passage, "ab" * 50, ""]) + noise() for _ in range(90)]
-    result = remove_repeats(frame_of(spark, enumerate(texts)), window, bucket_suffixes=bucket_suffixes)
+    documents = frame_of(spark, enumerate(texts))
+    result = remove_repeats(documents, window, bucket_suffixes=bucket_suffixes)
     assert rows_by(result) == by_counting_windows(dict(enumerate(texts)), window)
 
 
