@@ -10,7 +10,7 @@ Table cells are addressed by half-bytes. A cell holds the log odds of its own fo
 lookup serves four predictions, and a positive number always favours the bit that really follows.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,9 +32,9 @@ _STEPS_PER_NAT = 16
 _PSEUDOCOUNT = 0.2
 _WELL_SUPPORTED = 8
 
-_LANES = 64
+_LANES = 32
 _STRIDE, _LONGEST_STRIDE = 128, 2048
-_GATES = 8
+_GATES = 4
 _CONFIDENCE_LEVELS = 12
 _MIXER_RATE, _MAP_RATE, _LARGEST_UPDATE = 0.002, 0.004, 0.1
 _BLOCK_BYTES = 8 << 20
@@ -69,8 +69,8 @@ def fit_contexts(
             grams = np.delete(windows >> unused_bits, between_texts)
             grams.sort()
             runs = run_offsets(grams)
-            repeats = np.tile(np.diff(runs).astype(np.uint32), 2)
-            for cells in _cells(grams[runs[:-1]] << unused_bits, contexts):
+            repeats = np.diff(runs).astype(np.uint32)
+            for cells in _cells(grams[runs[:-1]] << unused_bits, contexts).reshape(-1, len(repeats)):
                 np.add.at(counts, cells, repeats)
         return counts
 
@@ -105,9 +105,8 @@ def code_lengths(texts: pa.Array, model: ContextModel) -> tuple[np.ndarray, np.n
         while len(lanes := lanes[lengths[lanes] > done]):
             places = done + np.arange(np.clip(done // 8, _STRIDE, _LONGEST_STRIDE))
             ahead = windows[np.minimum(starts[lanes, None] + places, len(windows) - 1)]
-            costs = mixer.step(np.stack([model.cells[at] for at in _cells(ahead, model.contexts)]))
-            inside = np.tile(places < lengths[lanes, None], 2)
-            nats[lanes] += (costs * inside).sum(1, np.float64)
+            costs = mixer.step(model.cells.take(_cells(ahead, model.contexts)))
+            nats[lanes] += (costs * (places < lengths[lanes, None])).sum(1, np.float64)
             done += len(places)
     return nats, lengths
 
@@ -120,40 +119,44 @@ class _OnlineMixer:
     """
 
     def __init__(self, predictors: int, lanes: int):
-        first = np.zeros((predictors, _GATES), np.float32)
+        # By predictor, half of the byte, lane, gate and bit.
+        self._weights = np.empty((predictors, 2, lanes, _GATES, 4), np.float32)
         for gate in range(_GATES):
             trust = 5.0 ** np.arange(predictors)
             trust[-2:] *= np.where([gate & 1, gate & 2], 1, 0.15)
-            first[:, gate] = trust / trust.sum()
-        self._weights = np.tile(first[:, None, :, None], (1, lanes, 1, 4))
-        self._corrections = np.zeros((lanes, _CONFIDENCE_LEVELS), np.float32)
+            self._weights[..., gate, :] = (trust / trust.sum()).reshape(-1, 1, 1, 1)
+        self._first_sets = np.arange(2 * lanes).reshape(2, lanes, 1) * _GATES
+        self._corrections = np.zeros(lanes * _CONFIDENCE_LEVELS, np.float32)
 
     def step(self, cells: np.ndarray) -> np.ndarray:
-        """Predict a stride of half-bytes in the first few lanes, then learn from it.
+        """Predict a stride of bytes in the first few lanes, then learn from it.
 
-        `cells` is by predictor, lane and half-byte, all upper halves first. Returns their costs.
+        `cells` is by predictor, half, lane and byte, and is used up. Returns each byte's cost.
         """
-        predictors, lanes, halves = cells.shape
-        lane = np.arange(lanes)[:, None]
-        gate = (cells[-2] & 1) + 2 * (cells[-1] & 1) + 4 * (np.arange(halves) >= halves // 2)
-        inputs = (cells & ~np.uint32(1)).view(np.int8).reshape(*cells.shape, 4).astype(np.float32)
-        weights = self._weights.reshape(predictors, -1, 4).take(lane * _GATES + gate, axis=1)
-        mixed = np.einsum("plhb,plhb->lhb", inputs, weights) / _STEPS_PER_NAT
+        predictors, _, lanes, stride = cells.shape
+        gate = (cells[-2] & 1 | (cells[-1] & 1) << 1).astype(np.uint8)
+        cells &= ~np.uint32(1)
+        inputs = cells.view(np.int8).reshape(*cells.shape, 4).astype(np.float32)
+        weights = self._weights.reshape(predictors, -1, 4).take(self._first_sets[:, :lanes] + gate, 1)
+        mixed = np.einsum("p...,p...->...", inputs, weights)
+        mixed *= 1 / _STEPS_PER_NAT
 
         # The map is an odd function, so the odds of the two values of a bit stay reciprocal.
-        level = np.minimum(abs(mixed), _CONFIDENCE_LEVELS - 1).astype(np.int64)
-        level += lane[:, :, None] * _CONFIDENCE_LEVELS
-        side = np.sign(mixed)
-        against = np.exp(np.clip(-mixed - side * self._corrections.take(level), -30, 30))
+        side, level = np.sign(mixed), np.floor(abs(mixed).clip(0, _CONFIDENCE_LEVELS - 1))
+        level += np.arange(lanes, dtype=np.float32).reshape(-1, 1, 1) * _CONFIDENCE_LEVELS
+        level = level.astype(np.intp)
+        mixed += side * self._corrections.take(level)
+        against = np.exp(np.negative(mixed, out=mixed).clip(-30, 30, out=mixed), out=mixed)
         error = against / (1 + against)
 
-        rate = 2 * _STRIDE / halves
-        chosen = (gate[:, None] == np.arange(_GATES)[:, None]).astype(np.float32)
-        slopes = chosen @ np.multiply(inputs, error, out=inputs) / _STEPS_PER_NAT
-        self._weights[:, :lanes] += _bounded(_MIXER_RATE * rate * slopes)
-        slopes = np.bincount(level.ravel(), (side * error).ravel(), lanes * _CONFIDENCE_LEVELS)
-        self._corrections[:lanes] += _bounded(_MAP_RATE * rate * slopes).reshape(lanes, -1)
-        costs = np.log1p(against)
+        rate = _STRIDE / stride
+        chosen = (gate[:, :, None] == np.arange(_GATES, dtype=np.uint8)[:, None]).astype(np.float32)
+        slopes = chosen @ np.multiply(inputs, error, out=inputs)
+        self._weights[:, :, :lanes] += _bounded(_MIXER_RATE * rate / _STEPS_PER_NAT * slopes)
+        slopes = np.zeros_like(self._corrections)
+        np.add.at(slopes, level.ravel(), np.multiply(side, error, out=side).ravel())
+        self._corrections += _bounded(_MAP_RATE * rate * slopes)
+        costs = np.add(*np.log1p(against, out=against))
         return costs[..., 0] + costs[..., 1] + costs[..., 2] + costs[..., 3]
 
 
@@ -170,16 +173,19 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return windows, offsets_of(lengths + 6)[:-1], lengths
 
 
-def _cells(windows: np.ndarray, contexts: Mapping[int, int]) -> Iterator[np.ndarray]:
-    """For each predictor, the cells of the bytes' upper halves followed by those of the lower."""
-    upper = windows >> 60
-    halves = np.concatenate([upper, windows >> 56 & 15], -1)
-    known = np.concatenate([np.zeros_like(upper), (upper + 1) * _HASH_FACTORS[1]], -1)
-    history, first_slot = np.concatenate([windows << 8] * 2, -1), 0
-    for order, bits in contexts.items():
-        slots = ((history >> 64 - 8 * order) * _HASH_FACTORS[0] + known) >> 64 - bits
-        yield ((slots + first_slot) << 4 | halves).view(np.int64)
-        first_slot += 1 << bits
+def _cells(windows: np.ndarray, contexts: Mapping[int, int]) -> np.ndarray:
+    """Where the cells of the windows' bytes are, by predictor and by upper and lower half."""
+    halves, history = np.stack([windows >> 60, windows >> 56 & 15]), windows << 8
+    after_upper = (halves[0] + 1) * _HASH_FACTORS[1]
+    cells = np.empty((len(contexts), *halves.shape), np.uint64)
+    for own, (order, bits) in zip(cells, contexts.items()):
+        np.multiply(history >> 64 - 8 * order, _HASH_FACTORS[0], out=own[0])
+        np.add(own[0], after_upper, out=own[1])
+        own >>= 64 - bits
+        own <<= 4
+        own += halves
+        halves += 16 << bits
+    return cells.view(np.int64)
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:

@@ -36,10 +36,14 @@ def count_words(documents: DataFrame) -> WordCounts:
     """Count the words, with A-Z lower-cased, of every row. A null text counts as empty."""
 
     def task(batches: Batches) -> Iterator[Columns]:
-        for block in blocks(batches, size=_BLOCK_BYTES):
-            words, _ = lower_words(block["text"])
-            yield words.dictionary, np.bincount(words.indices.to_numpy())
-            yield [None], [len(block)]
+        for batch in filter(len, batches):
+            tallies = []
+            for block in blocks([batch], size=_BLOCK_BYTES):
+                words, _ = lower_words(block["text"])
+                tallies.append(pa.table({"word": words.dictionary, "n": np.bincount(words.indices)}))
+            by_word = pa.concat_tables(tallies).group_by("word", use_threads=False)
+            yield from (part.columns for part in by_word.aggregate([("n", "sum")]).to_batches())
+            yield [None], [len(batch)]
 
     partial = map_batches(texts_of(documents).select("text"), task, "word string, count long")
     table, _ = spool(partial.groupBy("word").agg(F.sum("count").alias("count")))
@@ -55,15 +59,13 @@ def score_words(
     """`doc_id`, `n_tokens`, `n_known`, `train_tokens` and `base_score` of each document.
 
     Its tokens are its words and one end. The score adds up log10((c + s) / (N + s * (V + 1))) for a
-    token counted c times among N tokens of V kinds. A word that makes up at least one in
-    `common_words` of the corpus is looked up within the task, as there can't be more such words
-    than that; the others are joined with their counts.
+    token counted c times among N tokens of V kinds. The most frequent words, `common_words` at
+    most, are looked up within the task; the others are joined with their counts.
 
     A null or empty text is only its end. Rows without an id are left out, and rows that share one
     are one document, with the greatest of their texts. No documents give no rows.
     """
-    common = counts.table.where(F.col("count") >= counts.words / common_words)
-    common = common.where(F.octet_length("word") <= _LONGEST_COMMON_WORD).toArrow()
+    common = _most_frequent(counts.table, common_words).toArrow()
     known_words = common["word"].combine_chunks()
     logs = np.append(np.log10(common["count"].to_numpy() + smoothing), 0)
 
@@ -95,3 +97,14 @@ def score_words(
         F.lit(total).cast("long").alias("train_tokens"),
         (log_counts - tokens * math.log10(total + smoothing * (kinds + 1))).alias("base_score"),
     )
+
+
+def _most_frequent(table: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` short words: those whose count reaches a power of two that allows it."""
+    short = table.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    magnitude, taken = F.floor(F.log2("count")), 0
+    for level, words in sorted(short.groupBy(magnitude).count().collect(), reverse=True):
+        taken += words
+        if taken > limit:
+            return short.where(magnitude > level)
+    return short

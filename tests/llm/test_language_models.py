@@ -65,8 +65,7 @@ def test_the_odds_of_all_next_bytes_add_up_to_one(model):
     def costs_after_learning(ahead):
         mixer = context_mixing._OnlineMixer(len(model.contexts), len(ahead))
         for stride in (np.tile(windows[:128], (len(ahead), 1)), ahead):
-            cells = [model.cells[at] for at in context_mixing._cells(stride, model.contexts)]
-            costs = mixer.step(np.stack(cells))
+            costs = mixer.step(model.cells[context_mixing._cells(stride, model.contexts)])
         return costs.sum(1)
 
     windows, _, _ = context_mixing._windows(pa.array([prose(1, 40)]))
