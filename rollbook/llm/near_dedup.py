@@ -31,6 +31,7 @@ from rollbook.llm.minhash import (
     shingle_hashes,
     shingle_set,
 )
+from rollbook.llm.sieve import sieve
 from rollbook.llm.tasks import Batches, Columns, blocks, map_batches, map_groups, map_texts
 from rollbook.llm.tiles import tiles
 from rollbook.operators.components import connected_components
@@ -73,7 +74,8 @@ def near_duplicates(
     copies, _ = spool(copies.where("doc_id != id").select("doc_id", "id"))
 
     members, _ = spool(_shared_buckets(filled.join(copies, "doc_id", "left_anti")))
-    candidates = texts.toDF("id", "text").join(members.select("id").distinct(), "id", "left_semi")
+    suspects, _ = sieve(texts.toDF("id", "text"), members.select("id"))
+    candidates = suspects.join(members.select("id").distinct(), "id", "left_semi")
     exact = Fraction(threshold).limit_denominator(10**6)
     components = _connect(members, spool(candidates)[0], exact, shingle_words, block_rows)
 
