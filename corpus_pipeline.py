@@ -15,6 +15,7 @@ from rollbook.llm.near_dedup import near_duplicates
 from rollbook.llm.packing import Packer
 from rollbook.llm.pii import mask_personal_data
 from rollbook.llm.queries import training_labels
+from rollbook.llm.sieve import sieve
 from rollbook.llm.toxicity import drop_toxic, fit_toxicity
 from rollbook.llm.vocabulary import Vocabulary
 from rollbook.sources.scratch import spool
@@ -74,5 +75,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    dropped = verdicts.where("NOT kept").select("doc_id")
-    return one_row_per_id(docs.select(*COLUMNS)).join(dropped, "doc_id", "left_anti")
+    dropped, _ = spool(verdicts.where("NOT kept").select("doc_id"))
+    suspects, others = sieve(one_row_per_id(docs.select(*COLUMNS)), dropped)
+    return others.union(suspects.join(dropped, "doc_id", "left_anti"))
