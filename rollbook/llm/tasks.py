@@ -30,6 +30,8 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in task(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        # The worker lives on, and its next task may need the memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

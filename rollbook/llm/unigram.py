@@ -16,7 +16,7 @@ from rollbook.llm.tasks import Batches, Columns, blocks, map_batches, map_texts
 from rollbook.operators.joins import lookup
 from rollbook.sources.scratch import spool
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _LONGEST_COMMON_WORD = 64
 # Logarithms are added as integers, so that a sum doesn't depend on the order of its terms.
 _LOG_UNITS = 1 << 32
