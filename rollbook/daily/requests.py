@@ -49,7 +49,7 @@ _ENDED = Table.internal(
 
 # Sorting by these columns gives the order in which requests apply.
 ORDER = ("day", "turn", "committed_at", "tx_id", "feed_seq")
-_IDENTITY = ["feed", "feed_seq"]
+IDENTITY = ["feed", "feed_seq"]
 
 
 class Inbox:
@@ -72,15 +72,16 @@ class Inbox:
 
         A request that has nothing to do, such as a write that was rolled back, has no `kind`.
         """
-        requests = self._new_requests()
-        if self._store.current.holds(WAITING):
-            requests, _ = spool(requests)
-            left = self._store.read(WAITING).join(requests, _IDENTITY, "left_anti")
-            requests = union_all([requests, left])
-        requests, _ = spool(self._with_transaction_ends(requests))
-        reached = F.expr(_day_reached(requests, today))
-        days = (F.to_date("changed_at"), reached, F.lit(first_open_day))
-        return requests.withColumn("day", F.when(F.isnotnull("changed_at"), F.greatest(*days)))
+        delivered = {feed: self._read(feed) for feed in _FEEDS}
+        sent = union_all(_as_requests(feed, rows) for feed, rows in delivered.items())
+        new = [_as_requests(feed, self._new(feed, rows)) for feed, rows in delivered.items()]
+        left = self._store.read(WAITING).drop("day")
+        reached = F.expr(_day_reached(union_all([sent, left]), today))
+        # A waiting request that is delivered again gives way to the newer copy.
+        left = left.join(sent.select(*IDENTITY).distinct(), IDENTITY, "left_anti")
+        requests = self._with_transaction_ends(union_all([*new, left]))
+        day = F.greatest(F.to_date("changed_at"), reached, F.lit(first_open_day))
+        return spool(requests.withColumn("day", F.when(F.isnotnull("changed_at"), day)))[0]
 
     def mark_read(self, draft: Draft) -> None:
         """Record the files. The same commit must store their requests, as applied or waiting."""
@@ -95,17 +96,12 @@ class Inbox:
         paths = [path for feed, path, *_ in self.unread if feed == table.name]
         return read_files(self._store.spark, table, paths)
 
-    def _new_requests(self) -> DataFrame:
-        feeds = []
-        for turn, (feed, as_requests) in enumerate(_FEEDS.items()):
-            rows = self._read(feed).withColumnRenamed(feed.key, "feed_seq")
-            fresh = rows.distinct()
-            if self._store.current.holds(LEDGER):
-                dealt_with = self._store.read(LEDGER).where(F.col("feed") == feed.name)
-                dealt_with = in_range_of(dealt_with, rows, "feed_seq")
-                fresh = fresh.join(dealt_with, "feed_seq", "left_anti")
-            feeds.append(as_requests(fresh).selectExpr("*", f"'{feed.name}' feed", f"{turn} turn"))
-        return union_all(feeds)
+    def _new(self, feed: Table, rows: DataFrame) -> DataFrame:
+        if not self._store.current.holds(LEDGER):
+            return rows.distinct()
+        dealt_with = self._store.read(LEDGER).where(F.col("feed") == feed.name)
+        dealt_with = in_range_of(dealt_with.selectExpr(f"feed_seq AS {feed.key}"), rows, feed.key)
+        return rows.distinct().join(dealt_with, feed.key, "left_anti")
 
     def _with_transaction_ends(self, requests: DataFrame) -> DataFrame:
         """Writes fall due when their transaction ends, and have no time until a header says so."""
@@ -151,6 +147,11 @@ def _search(steps: Sequence[tuple[int, date]]) -> str:
     return f"IF(feed_seq < {steps[half][0]}, {_search(steps[:half])}, {_search(steps[half:])})"
 
 
+def _as_requests(feed: Table, rows: DataFrame) -> DataFrame:
+    requests = _FEEDS[feed](rows.withColumnRenamed(feed.key, "feed_seq"))
+    return requests.withColumns({"feed": F.lit(feed.name), "turn": F.lit(list(_FEEDS).index(feed))})
+
+
 def _new_users(rows: DataFrame) -> DataFrame:
     sent = ("username", "nombre", "apellido", "email", "estado")
     return rows.selectExpr("feed_seq", "received_at AS changed_at", "'new_user' AS kind", *sent)

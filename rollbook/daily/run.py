@@ -10,7 +10,7 @@ from rollbook.changes.keys import judge_key_changes, write_cascade
 from rollbook.changes.replay import apply_accepted
 from rollbook.changes.rules import USER_COLUMNS, is_kind
 from rollbook.daily.population import identify, settle_population
-from rollbook.daily.requests import LEDGER, ORDER, WAITING, Inbox
+from rollbook.daily.requests import IDENTITY, LEDGER, ORDER, WAITING, Inbox
 from rollbook.daily.verdicts import judge_under_status_rule, mark_overtaken, remember_writes
 from rollbook.loads.credentials import complete
 from rollbook.operators.joins import union_all
@@ -100,13 +100,19 @@ def _retire_ids_in_use(draft: Draft, pending: DataFrame) -> None:
 
 
 def _apply(draft: Draft, due: DataFrame) -> None:
-    """Apply the requests in one pass: first settle whom each one reaches, then judge the rest."""
+    """Apply the requests in one pass: first settle whom each one reaches, then judge the rest.
+
+    Ordering and identifying the requests takes few of their columns; the others join them later.
+    """
     users, credentials = draft.read(USERS), draft.read(CREDENTIALS)
-    requests, _ = spool(number_rows(mark_overtaken(draft, due), ORDER, "seq"))
+    heads = mark_overtaken(draft, due.select("feed", *ORDER, "kind", "id_usuario"))
+    heads, _ = spool(number_rows(heads, ORDER, "seq"))
+    on_population = is_kind("new_user", "email", "delete", "rekey")
+    requests = _with_values(heads.where(on_population), due.where(on_population))
     last_user = last_retired_id(draft, USERS)
     people = settle_population(requests, users, credentials, last_user)
     retire_ids(draft, USERS, last_user + people.newcomer_count)
-    requests, _ = spool(identify(requests, users, people.newcomers, people.moves))
+    requests = _with_values(identify(heads, users, people.newcomers, people.moves), due)
 
     users = _with_new(users, USERS.conform(people.newcomers))
     sent_credentials, changes = judge_under_status_rule(draft, requests, users, credentials)
@@ -122,6 +128,11 @@ def _apply(draft: Draft, due: DataFrame) -> None:
     _record(draft, requests, [people.signups, sent_credentials, changes, key_changes])
 
 
+def _with_values(heads: DataFrame, requests: DataFrame) -> DataFrame:
+    values = requests.drop(*(column for column in heads.columns if column not in IDENTITY))
+    return spool(heads.join(values, IDENTITY))[0]
+
+
 def _with_new(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
 
@@ -137,14 +148,15 @@ def _record(draft: Draft, requests: DataFrame, judged: list[DataFrame]) -> None:
     """Write ledger, quarantine and log. A request that nothing judged had no target."""
     outcome = "IF(reason IS NULL, 'applied', 'refused') AS outcome"
     verdicts = union_all(rows.selectExpr("seq", "reason", outcome) for rows in judged)
-    decided = requests.join(verdicts, "seq", "left").withColumn(
-        "outcome", F.expr("coalesce(outcome, IF(overtaken, 'overtaken', 'ignored'))")
-    )
-    decided, _ = spool(decided)
+    heads = requests.select("seq", "feed", *ORDER, "kind", "id_usuario", "overtaken")
+    unjudged = F.expr("IF(overtaken, 'overtaken', 'ignored')")
+    decided = heads.join(verdicts, "seq", "left")
+    decided, _ = spool(decided.withColumn("outcome", F.coalesce("outcome", unjudged)))
     draft.append(LEDGER, decided)
     remember_writes(draft, decided.where("outcome = 'applied'"))
-    quarantine(draft, decided.select(*WAITING.columns, "reason").drop("turn", "committed_at"))
 
+    refused = requests.join(decided.select("seq", "reason").dropna(), "seq")
+    quarantine(draft, refused.select(*WAITING.columns, "reason").drop("turn", "committed_at"))
     deadlocks = deadlock_entries(requests.withColumnRenamed("changed_at", "called_at"), "seq")
-    refusals = refusal_entries(decided.where("reason != 'attempts:deadlocks'"), F.col("kind"))
+    refusals = refusal_entries(refused.where("reason != 'attempts:deadlocks'"), F.col("kind"))
     append_entries(draft, union_all([deadlocks, refusals]), ["seq", "entry"])

@@ -14,7 +14,7 @@ from rollbook.functions.times import DEFAULT_NOW, time_literal, time_or_clock
 from rollbook.loads.credentials import add_credentials
 from rollbook.loads.users import add_users
 from rollbook.operators.joins import union_all
-from rollbook.plans.layouts import lay_out_by_login, lay_out_by_status
+from rollbook.plans.layouts import lay_out_by_login, lay_out_by_status, lay_out_by_user
 from rollbook.provisioning.bulk import load_generated_credentials, load_generated_users, load_size
 from rollbook.provisioning.catalog import load_catalog
 from rollbook.reports.accounts import latest_password_changes, users_requiring_reset
@@ -91,6 +91,7 @@ class _Setup:
             self.credential_without_user,
             self.first_password_change,
             self.first_activation,
+            lay_out_by_user,
             self.layouts,
             self.reports,
         ]
