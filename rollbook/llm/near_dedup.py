@@ -105,8 +105,9 @@ def _sketch(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """`bucket`, `id` and `size` for the members of the buckets that have several."""
     members = sketches.selectExpr("doc_id AS id", "explode(buckets) AS bucket")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    return lookup(members, sizes.where("size > 1"), "bucket", "inner")
+    shared, _ = spool(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    suspects, _ = sieve(members, shared.select("bucket"))
+    return lookup(suspects, shared, "bucket", "inner")
 
 
 def _connect(
