@@ -121,21 +121,25 @@ class Draft:
         buckets: Buckets | None = None,
         copy_of: Table | None = None,
     ) -> None:
-        """Write the whole table, which withdraws every `copy_of` it."""
+        """Write the whole table, which withdraws every `copy_of` it.
+
+        A copy with all of its table's columns outlasts appends and patches, since these can be read
+        on top of it. Any other, such as a summary, is withdrawn by the first change.
+        """
         declared = isinstance(table, Table)
         rows = table.conform(rows) if declared else rows
         name, tables = self._begin_write(table), self.manifest["tables"]
-        for stale in [other for other, entry in tables.items() if entry["copy_of"] == name]:
+        for stale in self._copies(name):
             del tables[stale]
-        covers = len(tables[copy_of.name]["layers"]) if copy_of and self.holds(copy_of) else 0
-        of_delivery = copy_of and copy_of.delivered and not covers
+        of_delivery = copy_of and copy_of.delivered and not self.holds(copy_of)
+        lasts = copy_of and self.holds(copy_of) and set(copy_of.columns) <= set(rows.columns)
         plain = rows.write.partitionBy(*partition_by).parquet
         folder = self._folder(name, partial(buckets.write, rows) if buckets else plain)
         tables[name] = {
             "schema": rows.schema.jsonValue(),
             "key": table.key if declared else None,
             "copy_of": copy_of.name if copy_of else None,
-            "covers": covers,
+            "covers": len(tables[copy_of.name]["layers"]) if lasts else 0,
             "copied_files": self._store.fingerprint(copy_of) if of_delivery else None,
             "layers": [{"rows": folder, "buckets": buckets and list(buckets)}],
         }
@@ -159,10 +163,11 @@ class Draft:
             self.replace(table, overlay([Layer(self.read(table)), layer], table.key))
             return
         name, tables = self._begin_write(table), self.manifest["tables"]
-        entry = tables[name]
-        # Copies refer to the folders that they cover by their number, so those stay apart.
-        copies = (other.get("covers", 0) for other in tables.values() if other["copy_of"] == name)
-        settled, level = _merge_point(entry["layers"], max([1, *copies]))
+        entry, copies = tables[name], self._copies(name)
+        for stale in [other for other, covers in copies.items() if not covers]:
+            del tables[stale]
+        # Copies refer to the layers that they cover by their number, so those stay apart.
+        settled, level = _merge_point(entry["layers"], max([1, *copies.values()]))
         if recent := self._store.layers(entry, entry["layers"][settled:]):
             layer = merge_layers([*recent, layer], entry["key"])
         listed = {"rows": self._folder(name, layer.rows.write.parquet), "level": level}
@@ -172,6 +177,11 @@ class Draft:
             listed["drops"] = self._folder(name, layer.drops.write.parquet)
         entry["layers"][settled:] = [listed]
 
+    def _copies(self, name: str) -> dict[str, int]:
+        """The copies of a table, each with how many of its layers it covers if it outlasts more."""
+        tables = self.manifest["tables"].items()
+        return {other: at.get("covers", 0) for other, at in tables if at["copy_of"] == name}
+
     def _begin_write(self, table: Table | str) -> str:
         name = name_of(table)
         if name in self._written:

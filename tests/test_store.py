@@ -102,6 +102,17 @@ def test_a_copy_is_withdrawn_when_its_table_is_written_anew(spark, store_dir, no
     assert not store.current.holds("sorted_notes")
 
 
+def test_a_summary_is_withdrawn_by_any_change(spark, store_dir, notes):
+    store = Store(spark, None, store_dir)
+    with store.commit("summarise") as draft:
+        draft.replace(NOTES, notes({1: "a"}))
+        draft.replace("note_ids", notes({1: "a"}).select("id"), copy_of=NOTES)
+    assert store.current.holds("note_ids")
+    with store.commit("edit") as draft:
+        draft.append(NOTES, notes({2: "b"}))
+    assert not store.current.holds("note_ids")
+
+
 def test_changes_show_through_a_copy(spark, store_dir, notes, monkeypatch):
     monkeypatch.setattr(store_module, "MERGE_WIDTH", 2)
     store, is_x = Store(spark, None, store_dir), F.col("text") == "x"
