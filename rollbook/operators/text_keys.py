@@ -10,6 +10,9 @@ from rollbook.functions.text import collated, fold, needs_collation
 from rollbook.operators.joins import lookup, union_all
 from rollbook.sources.scratch import spool
 
+# Comparing every text with so few uncommon ones costs less than hashing it under the collation.
+_FEW_UNCOMMON = 8
+
 
 def folds_suffice(*frames: DataFrame) -> bool:
     """Whether comparing folds is exact for all texts in all columns of the frames. One scan."""
@@ -45,10 +48,13 @@ class TextKeys:
 
     @cached_property
     def _twins(self) -> DataFrame:
-        spellings = _texts(self._frames).select(_spelling("text").alias("_spelling")).distinct()
-        spellings = spellings.withColumn("text", collated("_spelling"))
-        uncommon = spellings.where(needs_collation("_spelling"))
-        classes = uncommon.groupBy("text").agg(F.min("_spelling").alias("_twin"))
+        spellings = _texts(self._frames).select(_spelling("text").alias("_spelling"))
+        uncommon, count = spool(_texts(self._frames).where(needs_collation("text")).distinct())
+        if count <= _FEW_UNCOMMON:
+            few = [text for (text,) in uncommon.collect()]
+            spellings = spellings.where(collated("_spelling").isin(few))
+        spellings = spellings.distinct().withColumn("text", collated("_spelling"))
+        classes = uncommon.groupBy(collated("text").alias("text")).agg(F.min("text").alias("_twin"))
         # A sort-merge join would compute two collation keys for every comparison of its sorts.
         twins = spellings.join(classes.hint("shuffle_hash"), "text").where("_spelling != _twin")
         return spool(twins.select("_spelling", "_twin"))[0]

@@ -10,7 +10,7 @@ from rollbook.operators.joins import lookup, union_all
 from rollbook.operators.text_keys import possible_matches
 from rollbook.operators.writes import quarantine
 from rollbook.sources.deliveries import stream_delivery
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import spool
 from rollbook.sources.spec import Table
 from rollbook.sources.store import Draft, Store
 from rollbook.sources.tables import CREDENTIAL_BATCH, USER_BATCH, USERS
@@ -85,7 +85,7 @@ def _admit_users(draft: Draft, batch: DataFrame) -> None:
     claims, stored = (
         lookup(values, touched, touched.columns, "left_semi") for values in (claims, stored)
     )
-    violations = materialize(key_violations(claims, stored))
+    violations, _ = spool(key_violations(claims, stored))
 
     judged = refuse_duplicates(rows, violations)
     displaced = draft.read(ADMITTED_USERS).join(violations, "seq", "left_semi")

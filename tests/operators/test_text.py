@@ -6,6 +6,7 @@ import pytest
 
 from rollbook.functions.status import status_of
 from rollbook.functions.text import collated, fold, is_blank, needs_collation
+from rollbook.operators import text_keys
 from rollbook.operators.bloom import BloomFilter
 from rollbook.operators.text_keys import with_text_keys
 from rollbook.sources.literals import literal_rows
@@ -47,7 +48,9 @@ def test_folding_agrees_with_the_collation_on_every_character_it_claims(spark):
     assert distinct.groupBy(collated("folded")).count().where("count > 1").take(5) == []
 
 
-def test_keys_are_equal_exactly_for_equal_texts(spark):
+@pytest.mark.parametrize("few", [0, 100])
+def test_keys_are_equal_exactly_for_equal_texts(spark, monkeypatch, few):
+    monkeypatch.setattr(text_keys, "_FEW_UNCOMMON", few)
     spellings = [*itertools.chain(*CLASSES), None]
     left, right = with_text_keys(
         ["text"], texts(spark, spellings[::2]), texts(spark, spellings[1::2])
