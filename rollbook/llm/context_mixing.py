@@ -70,12 +70,14 @@ def fit_contexts(
             grams.sort()
             runs = run_offsets(grams)
             repeats = np.diff(runs).astype(np.uint32)
-            for cells in _cells(grams[runs[:-1]] << unused_bits, contexts).reshape(-1, len(repeats)):
+            distinct = grams[runs[:-1]] << unused_bits
+            for cells in _cells(distinct, contexts).reshape(-1, len(repeats)):
                 np.add.at(counts, cells, repeats)
         return counts
 
     texts = texts_of(documents).select("text")
-    return ContextModel(contexts, summed_stripes(texts, count, _log_odds, np.zeros(size, np.uint32)))
+    cells = summed_stripes(texts, count, _log_odds, np.zeros(size, np.uint32))
+    return ContextModel(contexts, cells)
 
 
 def score_texts(documents: DataFrame, model: ContextModel) -> DataFrame:
@@ -95,7 +97,7 @@ def score_texts(documents: DataFrame, model: ContextModel) -> DataFrame:
 
 
 def code_lengths(texts: pa.Array, model: ContextModel) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's cost in nats, and its bytes with the end. Texts of like length run side by side."""
+    """Each text's cost in nats, and its bytes with the end. Texts of like length run abreast."""
     windows, starts, lengths = _windows(texts)
     order = np.argsort(-lengths)
     nats = np.zeros(len(texts))
@@ -137,7 +139,8 @@ class _OnlineMixer:
         gate = (cells[-2] & 1 | (cells[-1] & 1) << 1).astype(np.uint8)
         cells &= ~np.uint32(1)
         inputs = cells.view(np.int8).reshape(*cells.shape, 4).astype(np.float32)
-        weights = self._weights.reshape(predictors, -1, 4).take(self._first_sets[:, :lanes] + gate, 1)
+        sets = self._first_sets[:, :lanes] + gate
+        weights = self._weights.reshape(predictors, -1, 4).take(sets, axis=1)
         mixed = np.einsum("p...,p...->...", inputs, weights)
         mixed *= 1 / _STEPS_PER_NAT
 
@@ -165,7 +168,7 @@ def _bounded(update: np.ndarray) -> np.ndarray:
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words that hold a byte on top of the seven before it; each text's first word, and how many."""
+    """Words of each byte on top of the seven before it; each text's first word, and how many."""
     lowered = pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()
     joined = (_BORDER * 7).join([b"", *lowered]) + _BORDER
     lengths = np.array([len(text) + 1 for text in lowered])

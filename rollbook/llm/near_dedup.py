@@ -70,7 +70,8 @@ def near_duplicates(
 
     filled = sketches.where("n_shingles > 0")
     firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
-    copies = lookup(filled.select("doc_id", "digest"), firsts.where("copies > 1"), "digest", "inner")
+    firsts = firsts.where("copies > 1")
+    copies = lookup(filled.select("doc_id", "digest"), firsts, "digest", "inner")
     copies, _ = spool(copies.where("doc_id != id").select("doc_id", "id"))
 
     members, _ = spool(_shared_buckets(filled.join(copies, "doc_id", "left_anti")))
@@ -129,7 +130,8 @@ def _connect(
     components = connected_components(links).toDF("id", "component")
     quota = _FIRST_QUOTA
     while True:
-        grouped = lookup(members, components, "id").withColumn("group", F.coalesce("component", "id"))
+        grouped = lookup(members, components, "id")
+        grouped = grouped.withColumn("group", F.coalesce("component", "id"))
         dealt = lookup(tiles(grouped, ["bucket"], block_rows), bitmaps, "id", "inner")
         proposed, _ = spool(_plausible_pairs(dealt, threshold, quota).subtract(tried))
         pairs = proposed.dropna()
@@ -196,7 +198,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction, width: in
                 if a == b:
                     first = shingles
                 shared = len(first & shingles)
-                linked.append(a != b and shared >= threshold * (len(first) + len(shingles) - shared))
+                union = len(first) + len(shingles) - shared
+                linked.append(a != b and shared >= threshold * union)
             yield block.drop_columns("text").filter(linked).columns
 
     loads = pairs.groupBy("a").agg(F.ceil(F.count("*") / _PARTNERS_PER_TASK).alias("portions"))

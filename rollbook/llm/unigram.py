@@ -40,7 +40,8 @@ def count_words(documents: DataFrame) -> WordCounts:
             tallies = []
             for block in blocks([batch], size=_BLOCK_BYTES):
                 words, _ = lower_words(block["text"])
-                tallies.append(pa.table({"word": words.dictionary, "n": np.bincount(words.indices)}))
+                counts = np.bincount(words.indices)
+                tallies.append(pa.table({"word": words.dictionary, "n": counts}))
             by_word = pa.concat_tables(tallies).group_by("word", use_threads=False)
             yield from (part.columns for part in by_word.aggregate([("n", "sum")]).to_batches())
             yield [None], [len(batch)]
@@ -73,7 +74,8 @@ def score_words(
         words, offsets = lower_words(texts)
         found = pc.index_in(words.dictionary, known_words).fill_null(-1).to_numpy()
         found = found[words.indices.to_numpy()]
-        rare = list_rows(words.filter(found < 0).dictionary_decode(), offsets_of(found < 0)[offsets])
+        rare = words.filter(found < 0).dictionary_decode()
+        rare = list_rows(rare, offsets_of(found < 0)[offsets])
         return np.diff(offsets), np.bincount(owners(offsets), logs[found], len(texts)), rare
 
     texts = one_row_per_id(texts_of(documents))

@@ -49,7 +49,8 @@ def test_the_samples(spark, sample_data):
     assert {doc_id for doc_id, row in found.items() if row.pop("held_out")} == held_out
     bits = {doc_id: -row.pop("score") * math.log2(10) for doc_id, row in found.items()}
     for doc_id, row in found.items():
-        assert row.pop("bits_per_byte") == pytest.approx(bits[doc_id] / (len(texts[doc_id].encode()) + 1))
+        length = len(texts[doc_id].encode()) + 1
+        assert row.pop("bits_per_byte") == pytest.approx(bits[doc_id] / length)
     assert found == by_counting_words(texts, [texts[doc_id] for doc_id in texts.keys() - held_out])
     compressed = sum(8 * len(zlib.compress(texts[doc_id].encode().lower())) for doc_id in held_out)
     assert sum(bits[doc_id] for doc_id in held_out) < 0.85 * compressed
@@ -75,7 +76,8 @@ def test_the_odds_of_all_next_bytes_add_up_to_one(model):
 
 def test_familiar_text_is_cheaper_than_its_shuffled_letters(model):
     text = prose(1, 300)
-    nats, lengths = code_lengths(pa.array([text, "".join(random.Random(1).sample(text, len(text)))]), model)
+    shuffled = "".join(random.Random(1).sample(text, len(text)))
+    nats, lengths = code_lengths(pa.array([text, shuffled]), model)
     assert nats[0] / lengths[0] < 2.5 * math.log(2) and nats[1] > 2 * nats[0]
 
 
