@@ -22,9 +22,12 @@ from rollbook.sources.scratch import spool
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a classifier, trained on the folder's labelled documents, finds toxic."""
+    _use_small_batches(spark)
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return drop_toxic(docs.select(*COLUMNS), model)
 
@@ -42,17 +45,20 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Rows without an id go, and of rows that share one the greatest stays.
     """
+    _use_small_batches(spark)
     return _kept(docs, near_duplicates(docs, 0.8, shingle_words=5))
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with tags in place of personal data, and count its characters anew."""
+    _use_small_batches(spark)
     masked = mask_personal_data(docs.select(*COLUMNS))
     return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each document, with its token ids and its place in a sequence of 1024."""
+    _use_small_batches(spark)
     pieces = Packer(capacity=1024, end_id=2).pack(docs, Vocabulary.load())
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -74,6 +80,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size. A task holds several copies of a batch off the heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     dropped, _ = spool(verdicts.where("NOT kept").select("doc_id"))
     suspects, others = sieve(one_row_per_id(docs.select(*COLUMNS)), dropped)
