@@ -2,8 +2,14 @@
 
 An n-gram that occurs n times in a document gives it the feature 1 + ln n, scaled by the n-gram's
 log-count ratio between toxic and clean documents. Logistic regression weighs these features.
+
+Evidence adds up over a text, so enough clean prose would outweigh any insult. A long text is
+therefore scored passage by passage, and its odds are the mean of theirs. One clearly toxic passage
+then decides, but a doubtful one among many clean ones doesn't.
 """
 
+import math
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,6 +30,7 @@ _HASH_BITS = 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_CHARACTERS = 1 << 16
 _SAMPLE_ROWS_PER_TASK = 2000
+_REST_OF_WORD = re.compile(r"\S{0,64}")
 # Each n-gram is credited with this many more documents, shared out in proportion to the classes.
 _SMOOTHING = 20
 _FEATURE = np.dtype([("column", "<u2"), ("value", "<f2")])
@@ -59,12 +66,16 @@ class NgramFeatures:
 
 @dataclass
 class ToxicityModel:
-    """Each feature's log-count ratio and weight, and the log odds of a text without features."""
+    """Each feature's log-count ratio and weight, and the log odds of a text without features.
+
+    A text is scored in passages of about `passage_characters` at most.
+    """
 
     features: NgramFeatures
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
+    passage_characters: int = 1 << 14
 
 
 def fit_toxicity(
@@ -110,10 +121,11 @@ def fit_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`doc_id` and `score` of every row: the probability that its whole text is toxic.
+    """`doc_id` and `score` of every row: the probability that its text is toxic.
 
-    A null or empty text has no features and gets the score of the bias. Rows are scored one by one,
-    so null and repeated ids pass through, equal texts tie, and no documents give no rows.
+    A null or empty text has no features and gets the score of the bias. Of a long text every
+    passage counts. Rows are scored one by one, so null and repeated ids pass through, equal texts
+    tie, and no documents give no rows.
     """
     return map_texts(texts_of(documents), lambda texts: [_scores(texts, model)], "score double")
 
@@ -130,9 +142,20 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
-    rows, columns, values = model.features.values(texts)
+    cut = [_passages(text, model.passage_characters) for text in texts.to_pylist()]
+    passages = pa.array(cut, pa.list_(pa.large_string()))
+    offsets = passages.offsets.to_numpy()
+    rows, columns, values = model.features.values(passages.flatten())
     terms = values * (model.ratios * model.weights)[columns]
-    return sigmoid(model.bias + np.bincount(rows, terms, len(texts)))
+    logits = model.bias + np.bincount(rows, terms, offsets[-1])
+    return sigmoid(np.logaddexp.reduceat(logits, offsets[:-1]) - np.log(np.diff(offsets)))
+
+
+def _passages(text: str, limit: int) -> list[str]:
+    """The whole text in parts of about equal length. A cut moves on to the end of its word."""
+    count = math.ceil(len(text) / limit)
+    cuts = [_REST_OF_WORD.match(text, len(text) * part // count).end() for part in range(1, count)]
+    return [text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)])]
 
 
 def _ngrams(texts: pa.Array, lengths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
