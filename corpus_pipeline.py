@@ -18,6 +18,7 @@ from rollbook.llm.queries import training_labels
 from rollbook.llm.sieve import sieve
 from rollbook.llm.toxicity import drop_toxic, fit_toxicity
 from rollbook.llm.vocabulary import Vocabulary
+from rollbook.session import temporary_setting
 from rollbook.sources.scratch import spool
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -73,17 +74,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and reread.
+
+    The session's settings are afterwards as they were.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs, _ = spool(stage(spark, docs, sf_dir))
+    with temporary_setting(spark, _BATCH_BYTES_SETTING, _batch_bytes(spark)):
+        for _, stage in STAGES:
+            docs, _ = spool(stage(spark, docs, sf_dir))
     return docs
 
 
+def _batch_bytes(spark: SparkSession) -> str:
+    """Small, unless the session has chosen. A task holds several copies of a batch off the heap."""
+    return spark.conf.get(_BATCH_BYTES_SETTING, None) or "8m"
+
+
 def _use_small_batches(spark: SparkSession) -> None:
-    """Unless the session has chosen a size. A task holds several copies of a batch off the heap."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+    """A stage's rows are computed after it has returned, so it has to leave the limit set."""
+    spark.conf.set(_BATCH_BYTES_SETTING, _batch_bytes(spark))
 
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
