@@ -32,7 +32,9 @@ def data_dir(spark, tmp_path_factory):
 
 
 def test_each_stage_takes_effect(spark, data_dir, vocabulary):
+    settings = spark.conf.getAll
     pieces = corpus_pipeline.run(spark, data_dir)
+    assert spark.conf.getAll == settings
     expected = {doc_id: text for doc_id, text in CLEAN + PLANTED if doc_id not in (300, 301, 304)}
     expected[305] = "Write to <EMAIL> today."
     without_ends = pieces.selectExpr("doc_id", "substring(ids, 1, length(ids) - 4) AS ids")
