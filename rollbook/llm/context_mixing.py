@@ -1,113 +1,140 @@
 """A language model that predicts text bit by bit, by logistic context mixing (Mahoney, 2005).
 
-Each predictor hashes a context, which is the last few bytes and the known bits of the present one,
-into a table of log odds. Spark counts these tables over all training documents. A mixer adds up the
-predictions, with a set of weights that a gate selects, and an adaptive map refines the result. Both
-learn online: they start afresh for each document, and are updated from the part of it that has
-been scored. A score therefore depends on the text and the tables alone.
-
-Table cells are addressed by half-bytes. A cell holds the log odds of its own four bits, so one
-lookup serves four predictions, and a positive number always favours the bit that really follows.
+Each predictor looks up a context, which is the last few bytes and the known bits of the present
+one, in a table of log odds. Spark counts this table over all training documents, with a row for
+each context. A mixer adds up the predictions, with a set of weights that a gate selects, and an
+adaptive map refines the result. Both learn online: they start afresh for each document, and are
+updated from the part of it that has been scored. A score therefore depends on the text and the
+model alone.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from rollbook.llm.arrays import offsets_of, run_offsets
+from pyspark.sql import functions as F
+
+from rollbook.llm.arrays import list_rows
+from rollbook.llm.contexts import (
+    STEPS_PER_NAT,
+    Slots,
+    context_table,
+    count_grams,
+    distinct,
+    look_up,
+    missing_keys,
+    split_by_frequency,
+    windows_of,
+    with_slots,
+)
 from rollbook.llm.corpus import texts_of
-from rollbook.llm.tasks import Batches, Columns, blocks, map_texts, summed_stripes
-
-# For each predictor, the bytes of context and the binary logarithm of its slots of 64 bytes.
-DEFAULT_CONTEXTS = {1: 13, 2: 16, 3: 17, 5: 19}
+from rollbook.llm.tasks import Batches, Columns, blocks, map_batches, map_texts
+from rollbook.sources.scratch import spool
 
-# UTF-8 never has this byte. It fills the contexts at the start of a text, and marks its end.
-_BORDER = b"\xff"
-_HASH_FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
-_STEPS_PER_NAT = 16
-_PSEUDOCOUNT = 0.2
-_WELL_SUPPORTED = 8
+# For each predictor, the bytes of context.
+DEFAULT_ORDERS = (1, 2, 3, 5)
 
 _LANES = 32
 _STRIDE, _LONGEST_STRIDE = 128, 2048
 _GATES = 4
 _CONFIDENCE_LEVELS = 12
 _MIXER_RATE, _MAP_RATE, _LARGEST_UPDATE = 0.002, 0.004, 0.1
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The predictors' contexts, and their tables one after the other."""
+    """The predictors' orders, the frequent contexts, and a table of all others if there are any."""
 
-    contexts: Mapping[int, int]
-    cells: np.ndarray
+    orders: tuple[int, ...]
+    common: Slots
+    rare: DataFrame | None
 
 
 def fit_contexts(
-    documents: DataFrame, contexts: Mapping[int, int] = DEFAULT_CONTEXTS
+    documents: DataFrame, orders: Iterable[int] = DEFAULT_ORDERS, common_contexts: int = 750_000
 ) -> ContextModel:
     """Count every bit of every text, with A-Z lower-cased, in each context.
 
-    `contexts` alone decides the model's size: 46 MB by default. A null text counts as empty, and a
-    repeated row counts each time. Without documents every bit has even odds.
+    The model has a slot of 72 bytes for each distinct context. The most frequent ones,
+    `common_contexts` at most, are held in memory; that number has no effect on any score.
+
+    A null text counts as empty, and a repeated row counts each time. Without documents every bit
+    has even odds.
     """
-    if len(contexts) < 2 or not all(0 < order < 8 for order in contexts):
+    orders = tuple(sorted(set(orders)))
+    if len(orders) < 2 or not all(0 < order < 8 for order in orders):
         raise ValueError("at least two contexts of 1 to 7 bytes are needed")
-    contexts = dict(sorted(contexts.items()))
-    size, unused_bits = sum(16 << bits for bits in contexts.values()), 56 - 8 * max(contexts)
-
-    def count(batches: Batches) -> np.ndarray:
-        counts = np.zeros(size, np.uint32)
-        for block in blocks(batches):
-            windows, starts, _ = _windows(block["text"])
-            between_texts = (starts[1:, None] - np.arange(1, 7)).ravel()
-            grams = np.delete(windows >> unused_bits, between_texts)
-            grams.sort()
-            runs = run_offsets(grams)
-            repeats = np.diff(runs).astype(np.uint32)
-            distinct = grams[runs[:-1]] << unused_bits
-            for cells in _cells(distinct, contexts).reshape(-1, len(repeats)):
-                np.add.at(counts, cells, repeats)
-        return counts
-
-    texts = texts_of(documents).select("text")
-    cells = summed_stripes(texts, count, _log_odds, np.zeros(size, np.uint32))
-    return ContextModel(contexts, cells)
+    grams = count_grams(documents, orders[-1])
+    table = context_table(grams, orders)
+    return ContextModel(orders, *split_by_frequency(table, common_contexts))
 
 
 def score_texts(documents: DataFrame, model: ContextModel) -> DataFrame:
     """`doc_id`, `score` (the log10 probability of the text and its end) and `bits_per_byte`.
 
+    A text with frequent contexts only is scored at once. Any other is first joined with the slots
+    of its rare ones.
+
     A null or empty text is scored by its end alone, and a long one whole. Rows are scored one by
     one, so null and repeated ids pass through, equal texts tie, and no documents give no rows.
     """
-    cells, contexts = documents.sparkSession.sparkContext.broadcast(model.cells), model.contexts
-
-    def kernel(block: pa.Array) -> Columns:
-        nats, lengths = code_lengths(block, ContextModel(contexts, cells.value))
-        return -nats / np.log(10), nats / np.log(2) / lengths
-
-    texts = texts_of(documents)
-    return map_texts(texts, kernel, "score double, bits_per_byte double", _BLOCK_BYTES)
-
-
-def code_lengths(texts: pa.Array, model: ContextModel) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's cost in nats, and its bytes with the end. Texts of like length run abreast."""
-    windows, starts, lengths = _windows(texts)
+    shared = documents.sparkSession.sparkContext.broadcast(replace(model, rare=None))
+
+    def score(texts: pa.Array, *rare: Slots) -> Columns:
+        return code_lengths(texts, shared.value, *rare)
+
+    def score_or_defer(texts: pa.Array) -> Columns:
+        keys, offsets = missing_keys(texts, shared.value.orders, shared.value.common)
+        ready = np.diff(offsets) == 0
+        nats, lengths = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+        if ready.any():
+            nats[ready], lengths[ready] = score(texts.filter(ready))
+        waiting = texts.take(pa.array(np.arange(len(texts)), mask=ready))
+        return nats, lengths, waiting, list_rows(keys, offsets)
+
+    def score_deferred(batches: Batches) -> Iterator[Columns]:
+        for block in blocks(batches, size=_BLOCK_BYTES):
+            rare = Slots.of(*block["slots"].flatten().flatten())
+            yield block["doc_id"], *score(block["text"], rare)
+
+    texts, ddl = texts_of(documents), "nats double, bytes long"
+    if model.rare is None:
+        costs = map_texts(texts, score, ddl, _BLOCK_BYTES)
+    else:
+        parts_ddl = f"{ddl}, text string, keys array<long>"
+        parts = map_texts(texts, score_or_defer, parts_ddl, _BLOCK_BYTES)
+        parts, _ = spool(parts.withColumn("part", F.monotonically_increasing_id()))
+        deferred = with_slots(parts.where("text IS NOT NULL"), model.rare)
+        costs = map_batches(deferred, score_deferred, f"doc_id long, {ddl}")
+        costs = costs.union(parts.where("size(keys) = 0").select(costs.columns))
+    return costs.selectExpr(
+        "doc_id", "-nats / ln(10) AS score", "nats / ln(2) / bytes AS bits_per_byte"
+    )
+
+
+def code_lengths(
+    texts: pa.Array, model: ContextModel, *rare: Slots
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's cost in nats, and its bytes with the end. `rare` has the texts' rare contexts."""
+    if model.rare is not None and not rare:
+        raise ValueError("the model's rare contexts aren't in memory; use score_texts")
+    windows, starts, lengths = windows_of(texts)
+    unused_bits = 56 - 8 * model.orders[-1]
+    grams, gram_at = distinct(windows >> unused_bits)
+    cells = look_up(grams << unused_bits, model.orders, model.common, *rare)
+    # Texts of like length run abreast.
     order = np.argsort(-lengths)
     nats = np.zeros(len(texts))
     for first in range(0, len(texts), _LANES):
         lanes = order[first : first + _LANES]
-        mixer, done = _OnlineMixer(len(model.contexts), len(lanes)), 0
+        mixer, done = _OnlineMixer(len(model.orders), len(lanes)), 0
         while len(lanes := lanes[lengths[lanes] > done]):
             places = done + np.arange(np.clip(done // 8, _STRIDE, _LONGEST_STRIDE))
-            ahead = windows[np.minimum(starts[lanes, None] + places, len(windows) - 1)]
-            costs = mixer.step(model.cells.take(_cells(ahead, model.contexts)))
+            ahead = gram_at.take(starts[lanes, None] + places, mode="clip")
+            costs = mixer.step(cells.take(ahead, axis=0).transpose(2, 3, 0, 1).copy())
             nats[lanes] += (costs * (places < lengths[lanes, None])).sum(1, np.float64)
             done += len(places)
     return nats, lengths
@@ -142,7 +169,7 @@ class _OnlineMixer:
         sets = self._first_sets[:, :lanes] + gate
         weights = self._weights.reshape(predictors, -1, 4).take(sets, axis=1)
         mixed = np.einsum("p...,p...->...", inputs, weights)
-        mixed *= 1 / _STEPS_PER_NAT
+        mixed *= 1 / STEPS_PER_NAT
 
         # The map is an odd function, so the odds of the two values of a bit stay reciprocal.
         side, level = np.sign(mixed), np.floor(abs(mixed).clip(0, _CONFIDENCE_LEVELS - 1))
@@ -155,7 +182,7 @@ class _OnlineMixer:
         rate = _STRIDE / stride
         chosen = (gate[:, :, None] == np.arange(_GATES, dtype=np.uint8)[:, None]).astype(np.float32)
         slopes = chosen @ np.multiply(inputs, error, out=inputs)
-        self._weights[:, :, :lanes] += _bounded(_MIXER_RATE * rate / _STEPS_PER_NAT * slopes)
+        self._weights[:, :, :lanes] += _bounded(_MIXER_RATE * rate / STEPS_PER_NAT * slopes)
         slopes = np.zeros_like(self._corrections)
         np.add.at(slopes, level.ravel(), np.multiply(side, error, out=side).ravel())
         self._corrections += _bounded(_MAP_RATE * rate * slopes)
@@ -165,38 +192,3 @@ class _OnlineMixer:
 
 def _bounded(update: np.ndarray) -> np.ndarray:
     return update.clip(-_LARGEST_UPDATE, _LARGEST_UPDATE)
-
-
-def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of each byte on top of the seven before it; each text's first word, and how many."""
-    lowered = pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()
-    joined = (_BORDER * 7).join([b"", *lowered]) + _BORDER
-    lengths = np.array([len(text) + 1 for text in lowered])
-    windows = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
-    return windows, offsets_of(lengths + 6)[:-1], lengths
-
-
-def _cells(windows: np.ndarray, contexts: Mapping[int, int]) -> np.ndarray:
-    """Where the cells of the windows' bytes are, by predictor and by upper and lower half."""
-    halves, history = np.stack([windows >> 60, windows >> 56 & 15]), windows << 8
-    after_upper = (halves[0] + 1) * _HASH_FACTORS[1]
-    cells = np.empty((len(contexts), *halves.shape), np.uint64)
-    for own, (order, bits) in zip(cells, contexts.items()):
-        np.multiply(history >> 64 - 8 * order, _HASH_FACTORS[0], out=own[0])
-        np.add(own[0], after_upper, out=own[1])
-        own >>= 64 - bits
-        own <<= 4
-        own += halves
-        halves += 16 << bits
-    return cells.view(np.int64)
-
-
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """Cells from their counts: four signed bytes, all even, and a lowest bit for good support."""
-    counts = counts.reshape(-1, 16)
-    odds = np.zeros((len(counts), 16, 4), np.int8)
-    for bit in range(4):
-        sides = np.log(counts.reshape(len(counts), 1 << bit, 2, -1).sum(3) + _PSEUDOCOUNT)
-        steps = 2 * np.rint((sides - sides[:, :, ::-1]) * _STEPS_PER_NAT / 2).clip(-63, 63)
-        odds[:, :, bit] = np.repeat(steps.reshape(len(counts), -1), 8 >> bit, axis=1)
-    return (odds.view(np.uint32)[:, :, 0] | (counts.sum(1) >= _WELL_SUPPORTED)[:, None]).ravel()

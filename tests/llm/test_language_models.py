@@ -1,5 +1,6 @@
 import math
 import random
+import string
 import zlib
 from collections import Counter
 
@@ -9,12 +10,13 @@ import pytest
 
 from rollbook.llm import context_mixing
 from rollbook.llm.context_mixing import code_lengths, fit_contexts, score_texts
+from rollbook.llm.contexts import look_up, windows_of
 from rollbook.llm.queries import language_model_scores
 from rollbook.llm.unigram import count_words, score_words
 from tests.llm.corpora import by_id, frame_of, odd_documents, prose, rows_by, sample_column
-from tests.support.tables import rows_of
+from tests.support.tables import assert_same_rows, rows_of
 
-SMALL_CONTEXTS = {1: 10, 2: 12, 4: 14}
+SMALL_CONTEXTS = (1, 2, 4)
 TRAINING = [(number, prose(number, 200)) for number in range(100, 200)] + [(None, None)]
 
 
@@ -62,14 +64,45 @@ def test_rare_words_are_looked_up_by_a_join(spark):
     assert found == by_counting_words(by_id(odd_documents()), [text or "" for _, text in TRAINING])
 
 
+def test_unseen_contexts_borrow_no_counts(spark):
+    # Made-up noise, varied enough to crowd a table of fixed size.
+    noise = "".join(random.Random(1).choices(string.ascii_lowercase, k=200_000))
+    fitted = fit_contexts(frame_of(spark, [(1, noise)]))
+    found = rows_by(score_texts(frame_of(spark, [(1, "0"), (2, "0" + string.digits * 10)]), fitted))
+    assert (found[1]["score"] - found[2]["score"]) * math.log2(10) == pytest.approx(8 * 100)
+
+
+def test_every_context_has_a_slot_of_its_own(spark):
+    contexts = set()
+    for _, text in TRAINING:
+        padded = b"\xff" * 7 + (text or "").encode().lower() + b"\xff"
+        for at in range(7, len(padded)):
+            for before in (padded[at - 1 : at], padded[at - 7 : at]):
+                contexts |= {(before, None), (before, padded[at] >> 4)}
+    fitted = fit_contexts(frame_of(spark, TRAINING), (1, 7), common_contexts=500)
+    assert 0 < len(fitted.common.keys) <= 500
+    assert len(fitted.common.keys) + fitted.rare.count() == len(contexts)
+
+
+@pytest.mark.parametrize("common_contexts", [0, 3000])
+def test_rare_contexts_are_looked_up_by_a_join(spark, model, monkeypatch, common_contexts):
+    monkeypatch.setattr(context_mixing, "_BLOCK_BYTES", 5000)
+    split = fit_contexts(frame_of(spark, TRAINING), SMALL_CONTEXTS, common_contexts)
+    assert model.rare is None and split.rare.count()
+    documents = frame_of(spark, odd_documents() + TRAINING)
+    assert_same_rows(score_texts(documents, split), rows_of(score_texts(documents, model)))
+    assert rows_of(score_texts(frame_of(spark, []), split)) == []
+
+
 def test_the_odds_of_all_next_bytes_add_up_to_one(model):
     def costs_after_learning(ahead):
-        mixer = context_mixing._OnlineMixer(len(model.contexts), len(ahead))
+        mixer = context_mixing._OnlineMixer(len(model.orders), len(ahead))
         for stride in (np.tile(windows[:128], (len(ahead), 1)), ahead):
-            costs = mixer.step(model.cells[context_mixing._cells(stride, model.contexts)])
+            cells = look_up(stride.ravel(), model.orders, model.common)
+            costs = mixer.step(cells.reshape(*stride.shape, -1, 2).transpose(2, 3, 0, 1).copy())
         return costs.sum(1)
 
-    windows, _, _ = context_mixing._windows(pa.array([prose(1, 40)]))
+    windows, _, _ = windows_of(pa.array([prose(1, 40)]))
     candidates = windows[128] << 8 >> 8 | np.arange(256, dtype=np.uint64) << 56
     assert np.exp(-costs_after_learning(candidates[:, None])).sum() == pytest.approx(1, abs=1e-4)
 
@@ -89,7 +122,8 @@ def test_the_mixer_adapts_to_a_foreign_text(model):
 
 def test_tables_are_independent_of_partitioning(spark, model):
     again = fit_contexts(frame_of(spark, TRAINING[::-1]).coalesce(1), SMALL_CONTEXTS)
-    assert np.array_equal(again.cells, model.cells)
+    assert np.array_equal(again.common.keys, model.common.keys)
+    assert np.array_equal(again.common.cells, model.common.cells)
 
 
 def test_odd_documents_score_as_they_would_alone(spark, model):
