@@ -3,9 +3,9 @@
 Each predictor looks up a context, which is the last few bytes and the known bits of the present
 one, in a table of log odds. Spark counts this table over all training documents, with a row for
 each context. A mixer adds up the predictions, with a set of weights that a gate selects, and an
-adaptive map refines the result. Both learn online: they start afresh for each document, and are
-updated from the part of it that has been scored. A score therefore depends on the text and the
-model alone.
+adaptive map refines the result. Both start each document from values fitted on the training
+documents, and go on learning from it after every stride of 128 to 2,048 bytes. A score therefore
+depends on the text and the model alone.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,6 +23,7 @@ from rollbook.llm.contexts import (
     context_table,
     count_grams,
     distinct,
+    left_out_cells,
     look_up,
     missing_keys,
     split_by_frequency,
@@ -30,6 +31,7 @@ from rollbook.llm.contexts import (
     with_slots,
 )
 from rollbook.llm.corpus import texts_of
+from rollbook.llm.mixer_start import CONFIDENCE_LEVELS, GATES, MixerStart, fit_start, gate_of
 from rollbook.llm.tasks import Batches, Columns, blocks, map_batches, map_texts
 from rollbook.sources.scratch import spool
 
@@ -38,17 +40,16 @@ DEFAULT_ORDERS = (1, 2, 3, 5)
 
 _LANES = 32
 _STRIDE, _LONGEST_STRIDE = 128, 2048
-_GATES = 4
-_CONFIDENCE_LEVELS = 12
 _MIXER_RATE, _MAP_RATE, _LARGEST_UPDATE = 0.002, 0.004, 0.1
 _BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The predictors' orders, the frequent contexts, and a table of all others if there are any."""
+    """The predictors' orders, the mixer's start, frequent contexts, and a table of any others."""
 
     orders: tuple[int, ...]
+    start: MixerStart
     common: Slots
     rare: DataFrame | None
 
@@ -56,7 +57,7 @@ class ContextModel:
 def fit_contexts(
     documents: DataFrame, orders: Iterable[int] = DEFAULT_ORDERS, common_contexts: int = 750_000
 ) -> ContextModel:
-    """Count every bit of every text, with A-Z lower-cased, in each context.
+    """Count every bit of every text, with A-Z lower-cased, in each context, and fit the mixer.
 
     The model has a slot of 72 bytes for each distinct context. The most frequent ones,
     `common_contexts` at most, are held in memory; that number has no effect on any score.
@@ -69,7 +70,8 @@ def fit_contexts(
         raise ValueError("at least two contexts of 1 to 7 bytes are needed")
     grams = count_grams(documents, orders[-1])
     table = context_table(grams, orders)
-    return ContextModel(orders, *split_by_frequency(table, common_contexts))
+    start = fit_start(left_out_cells(grams, table, orders), len(orders))
+    return ContextModel(orders, start, *split_by_frequency(table, common_contexts))
 
 
 def score_texts(documents: DataFrame, model: ContextModel) -> DataFrame:
@@ -130,7 +132,7 @@ def code_lengths(
     nats = np.zeros(len(texts))
     for first in range(0, len(texts), _LANES):
         lanes = order[first : first + _LANES]
-        mixer, done = _OnlineMixer(len(model.orders), len(lanes)), 0
+        mixer, done = _OnlineMixer(model.start, len(lanes)), 0
         while len(lanes := lanes[lengths[lanes] > done]):
             places = done + np.arange(np.clip(done // 8, _STRIDE, _LONGEST_STRIDE))
             ahead = gram_at.take(starts[lanes, None] + places, mode="clip")
@@ -144,18 +146,14 @@ class _OnlineMixer:
     """The weights and the refining map of each of several documents.
 
     The gate looks at which half of the byte is due, and at whether the two longest contexts were
-    seen often. At first the longest well-supported context has most of the say.
+    seen often.
     """
 
-    def __init__(self, predictors: int, lanes: int):
+    def __init__(self, start: MixerStart, lanes: int):
         # By predictor, half of the byte, lane, gate and bit.
-        self._weights = np.empty((predictors, 2, lanes, _GATES, 4), np.float32)
-        for gate in range(_GATES):
-            trust = 5.0 ** np.arange(predictors)
-            trust[-2:] *= np.where([gate & 1, gate & 2], 1, 0.15)
-            self._weights[..., gate, :] = (trust / trust.sum()).reshape(-1, 1, 1, 1)
-        self._first_sets = np.arange(2 * lanes).reshape(2, lanes, 1) * _GATES
-        self._corrections = np.zeros(lanes * _CONFIDENCE_LEVELS, np.float32)
+        self._weights = start.weights.astype(np.float32)[:, :, None].repeat(lanes, axis=2)
+        self._first_sets = np.arange(2 * lanes).reshape(2, lanes, 1) * GATES
+        self._corrections = np.tile(start.corrections.astype(np.float32), lanes)
 
     def step(self, cells: np.ndarray) -> np.ndarray:
         """Predict a stride of bytes in the first few lanes, then learn from it.
@@ -163,7 +161,7 @@ class _OnlineMixer:
         `cells` is by predictor, half, lane and byte, and is used up. Returns each byte's cost.
         """
         predictors, _, lanes, stride = cells.shape
-        gate = (cells[-2] & 1 | (cells[-1] & 1) << 1).astype(np.uint8)
+        gate = gate_of(cells)
         cells &= ~np.uint32(1)
         inputs = cells.view(np.int8).reshape(*cells.shape, 4).astype(np.float32)
         sets = self._first_sets[:, :lanes] + gate
@@ -172,15 +170,15 @@ class _OnlineMixer:
         mixed *= 1 / STEPS_PER_NAT
 
         # The map is an odd function, so the odds of the two values of a bit stay reciprocal.
-        side, level = np.sign(mixed), np.floor(abs(mixed).clip(0, _CONFIDENCE_LEVELS - 1))
-        level += np.arange(lanes, dtype=np.float32).reshape(-1, 1, 1) * _CONFIDENCE_LEVELS
+        side, level = np.sign(mixed), np.floor(abs(mixed).clip(0, CONFIDENCE_LEVELS - 1))
+        level += np.arange(lanes, dtype=np.float32).reshape(-1, 1, 1) * CONFIDENCE_LEVELS
         level = level.astype(np.intp)
         mixed += side * self._corrections.take(level)
         against = np.exp(np.negative(mixed, out=mixed).clip(-30, 30, out=mixed), out=mixed)
         error = against / (1 + against)
 
         rate = _STRIDE / stride
-        chosen = (gate[:, :, None] == np.arange(_GATES, dtype=np.uint8)[:, None]).astype(np.float32)
+        chosen = (gate[:, :, None] == np.arange(GATES, dtype=np.uint8)[:, None]).astype(np.float32)
         slopes = chosen @ np.multiply(inputs, error, out=inputs)
         self._weights[:, :, :lanes] += _bounded(_MIXER_RATE * rate / STEPS_PER_NAT * slopes)
         slopes = np.zeros_like(self._corrections)

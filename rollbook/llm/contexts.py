@@ -30,6 +30,7 @@ _PSEUDOCOUNT = 0.2
 _WELL_SUPPORTED = 8
 # A task passes its tally on to the shuffle, and starts another, once it has this many grams.
 _TALLY_GRAMS = 1 << 20
+_PORTION_GRAMS = 2500
 
 
 class Slots(NamedTuple):
@@ -85,7 +86,10 @@ def count_grams(documents: DataFrame, order: int) -> DataFrame:
 
 
 def context_table(grams: DataFrame, orders: Sequence[int]) -> DataFrame:
-    """The `key`, `count` and `cells` of every context in the grams."""
+    """The `key`, `count` and `cells` of every context in the grams.
+
+    `left_out` has each cell as it would be with one occurrence less of its own half-byte.
+    """
     names = [f"half_{half}" for half in range(16)]
 
     def spread(batches: Batches) -> Iterator[Columns]:
@@ -101,11 +105,35 @@ def context_table(grams: DataFrame, orders: Sequence[int]) -> DataFrame:
         for batch in filter(len, batches):
             counts = np.stack([column.to_numpy() for column in batch.columns[1:]], 1)
             rows = 16 * np.arange(len(batch) + 1)
-            yield batch["key"], counts.sum(1), binary_rows(_log_odds(counts), rows)
+            cells = (binary_rows(_log_odds(counts, left_out), rows) for left_out in (0, 1))
+            yield batch["key"], counts.sum(1), *cells
 
     partial = map_batches(grams, spread, ", ".join(f"{name} long" for name in ["key", *names]))
     summed = partial.groupBy("key").sum(*names)
-    return spool(map_batches(summed, finish, "key long, count long, cells binary"))[0]
+    ddl = "key long, count long, cells binary, left_out binary"
+    return spool(map_batches(summed, finish, ddl))[0]
+
+
+def left_out_cells(grams: DataFrame, table: DataFrame, orders: Sequence[int]) -> DataFrame:
+    """All grams in portions: their `counts`, and the `cells` that the other bytes give them."""
+
+    def cut(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for first in range(0, len(batch), _PORTION_GRAMS):
+                own, counts = (c.to_numpy() for c in batch.slice(first, _PORTION_GRAMS).columns)
+                keys, _ = distinct(keys_of(own.view(np.uint64), orders).ravel())
+                yield own[:1], [own.tobytes()], [counts.tobytes()], [keys]
+
+    def fill(batches: Batches) -> Iterator[Columns]:
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            own = np.frombuffer(row["grams"][0].as_py(), np.uint64)
+            slots = Slots.of(*row["slots"].flatten().flatten())
+            yield row["counts"], [look_up(own, orders, slots).tobytes()]
+
+    ddl = "part long, grams binary, counts binary, keys array<long>"
+    parts, _ = spool(map_batches(grams, cut, ddl))
+    parts = with_slots(parts, table.selectExpr("key", "left_out AS cells"))
+    return spool(map_batches(parts, fill, "counts binary, cells binary"))[0]
 
 
 def split_by_frequency(table: DataFrame, limit: int) -> tuple[Slots, DataFrame | None]:
@@ -199,12 +227,15 @@ def _halves(grams: np.ndarray) -> np.ndarray:
     return np.stack([grams >> 60, grams >> 56 & 15], 1).astype(np.uint8)
 
 
-def _log_odds(counts: np.ndarray) -> np.ndarray:
+def _log_odds(counts: np.ndarray, left_out: int) -> np.ndarray:
     """Cells from their counts: four signed bytes, all even, and a lowest bit for good support."""
     counts = counts.reshape(-1, 16)
     odds = np.zeros((len(counts), 16, 4), np.int8)
     for bit in range(4):
-        sides = np.log(counts.reshape(len(counts), 1 << bit, 2, -1).sum(3) + _PSEUDOCOUNT)
-        steps = 2 * np.rint((sides - sides[:, :, ::-1]) * STEPS_PER_NAT / 2).clip(-63, 63)
+        sides = counts.reshape(len(counts), 1 << bit, 2, -1).sum(3)
+        own, other = np.maximum(sides - left_out, 0), sides[:, :, ::-1]
+        nats = np.log(own + _PSEUDOCOUNT) - np.log(other + _PSEUDOCOUNT)
+        steps = 2 * np.rint(nats * STEPS_PER_NAT / 2).clip(-63, 63)
         odds[:, :, bit] = np.repeat(steps.reshape(len(counts), -1), 8 >> bit, axis=1)
-    return (odds.view(np.uint32)[:, :, 0] | (counts.sum(1) >= _WELL_SUPPORTED)[:, None]).ravel()
+    supported = counts.sum(1) - left_out >= _WELL_SUPPORTED
+    return (odds.view(np.uint32)[:, :, 0] | supported[:, None]).ravel()

@@ -3,6 +3,7 @@ import random
 import string
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from rollbook.llm import context_mixing
 from rollbook.llm.context_mixing import code_lengths, fit_contexts, score_texts
 from rollbook.llm.contexts import look_up, windows_of
+from rollbook.llm.mixer_start import default_start
 from rollbook.llm.queries import language_model_scores
 from rollbook.llm.unigram import count_words, score_words
 from tests.llm.corpora import by_id, frame_of, odd_documents, prose, rows_by, sample_column
@@ -96,7 +98,7 @@ def test_rare_contexts_are_looked_up_by_a_join(spark, model, monkeypatch, common
 
 def test_the_odds_of_all_next_bytes_add_up_to_one(model):
     def costs_after_learning(ahead):
-        mixer = context_mixing._OnlineMixer(len(model.orders), len(ahead))
+        mixer = context_mixing._OnlineMixer(model.start, len(ahead))
         for stride in (np.tile(windows[:128], (len(ahead), 1)), ahead):
             cells = look_up(stride.ravel(), model.orders, model.common)
             costs = mixer.step(cells.reshape(*stride.shape, -1, 2).transpose(2, 3, 0, 1).copy())
@@ -120,10 +122,23 @@ def test_the_mixer_adapts_to_a_foreign_text(model):
     assert nats[1] / lengths[1] < 0.9 * nats[0] / lengths[0]
 
 
+def test_texts_shorter_than_a_stride_gain_from_the_fitted_mixer(model):
+    def cost(start):
+        return code_lengths(texts, replace(model, start=start))[0].sum()
+
+    texts = pa.array([prose(seed, 14) for seed in range(1000, 1500)])
+    assert code_lengths(texts, model)[1].max() <= context_mixing._STRIDE
+    default = default_start(len(model.orders))
+    assert cost(model.start) < 0.99 * cost(default)
+    assert cost(default._replace(weights=model.start.weights)) < 0.99 * cost(default)
+    assert model.start.corrections.any()
+
+
 def test_tables_are_independent_of_partitioning(spark, model):
     again = fit_contexts(frame_of(spark, TRAINING[::-1]).coalesce(1), SMALL_CONTEXTS)
     assert np.array_equal(again.common.keys, model.common.keys)
     assert np.array_equal(again.common.cells, model.common.cells)
+    assert all(map(np.array_equal, again.start, model.start))
 
 
 def test_odd_documents_score_as_they_would_alone(spark, model):
