@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollbook.llm.queries import substring_dedup
-from rollbook.llm.substring_dedup import remove_repeats
-from rollbook.llm.suffixes import repeated_suffixes
+from rollbook.llm.substring_dedup import _repeated_spans, remove_repeats
+from rollbook.llm.suffixes import Minimizers, repeated_suffixes
 from tests.llm.corpora import by_id, frame_of, odd_documents, prose, rows_by, sample_column
 from tests.support.tables import rows_of
 
@@ -85,5 +85,15 @@ def test_crowded_buckets_get_further_passes(spark, window, bucket_suffixes):
     assert rows_by(result) == by_counting_windows(dict(enumerate(texts)), window)
 
 
+def test_a_copy_gets_one_span_for_each_run_however_many_variants_there_are(spark):
+    text, copies = prose(1, 30).encode(), 20
+    # Made-up near copies, each with one byte corrupted on purpose.
+    variants = [text[:at] + b"#" + text[at + 1 :] for at in range(0, len(text), 3)]
+    texts = spark.createDataFrame(enumerate([text] * copies + variants), "id long, text binary")
+    spans = _repeated_spans(texts, 40, 10, 60).where(f"id < {copies}")
+    ((runs, *_),) = Minimizers(40, 10).runs(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    assert spans.count() == copies * len(runs)
+
+
 def test_no_documents(spark):
     assert rows_of(remove_repeats(frame_of(spark, []))) == []
