@@ -96,6 +96,24 @@ def test_rare_contexts_are_looked_up_by_a_join(spark, model, monkeypatch, common
     assert rows_of(score_texts(frame_of(spark, []), split)) == []
 
 
+def test_scoring_tasks_get_a_large_partition_in_small_batches(spark, model, monkeypatch):
+    def map_small_batches(rows, task, schema):
+        def checked(batch):
+            assert batch.nbytes < 3 << 20
+            return batch
+
+        return map_in_arrow(rows, lambda batches: task(map(checked, batches)), schema)
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    documents = spark.range(0, 1000, 1, 1).selectExpr("id AS doc_id", "repeat('a b ', 1000) text")
+    map_in_arrow, before = type(documents).mapInArrow, spark.conf.get(setting)
+    monkeypatch.setattr(type(documents), "mapInArrow", map_small_batches)
+    scores = [row["score"] for row in rows_of(score_texts(documents, model))]
+    (nats,), _ = code_lengths(pa.array(["a b " * 1000]), model)
+    assert scores == pytest.approx([-nats / math.log(10)] * 1000)
+    assert spark.conf.get(setting) == before
+
+
 def test_the_odds_of_all_next_bytes_add_up_to_one(model):
     def costs_after_learning(ahead):
         mixer = context_mixing._OnlineMixer(model.start, len(ahead))
