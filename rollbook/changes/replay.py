@@ -81,6 +81,17 @@ def with_statuses_in_force(
     so a breach can only last from the stored state until a change mends it. One scan therefore
     suffices. `like` is a cheap stand-in for the changes; see `Timeline`.
     """
+    scanned = scan_statuses(changes, users, credentials, like)
+    return scanned.where("has_user").drop("has_user", "began_in_breach")
+
+
+def scan_statuses(
+    changes: DataFrame, users: DataFrame, credentials: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
+    """As `with_statuses_in_force`, but all changes, with `has_user` and `began_in_breach`.
+
+    Without `like`, the changes themselves must be cheap to read several times.
+    """
     sets_status = rules.is_kind("user_status") & status_of("new_value").isNotNull()
     # Each user's stored state leads the changes as a row without a `seq`, which spares a join.
     stored_state = F.struct(
@@ -89,18 +100,21 @@ def with_statuses_in_force(
         breaks_status_rule("estado", "credential_estado").alias("in_breach"),
     )
     accounts = join_accounts(users, credentials, "left")
-    scanned = Timeline(like, ["id_usuario"], ["seq"]).scan(
+    scanned = Timeline(changes if like is None else like, ["id_usuario"], ["seq"]).scan(
         union_all([changes, accounts.select("id_usuario", stored_state.alias("stored_state"))]),
+        cheap=like is None,
         stored=previous("stored_state"),
         status=previous(F.when(sets_status, F.struct("seq", "new_value"))),
         mended=previous(F.when(mends_breach(), True)),
     )
-    return scanned.where("stored IS NOT NULL").selectExpr(
+    return scanned.where("stored_state IS NULL").selectExpr(
         *changes.columns,
-        "coalesce(status.new_value, stored.estado) AS user_estado",
+        "IF(stored IS NULL, NULL, coalesce(status.new_value, stored.estado)) AS user_estado",
         "status.seq AS status_seq",
         "stored.has_credential",
         "stored.in_breach AND mended IS NULL AS in_breach",
+        "stored IS NOT NULL AS has_user",
+        "stored.in_breach AS began_in_breach",
     )
 
 

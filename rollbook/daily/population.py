@@ -14,6 +14,7 @@ from rollbook.changes.keys import applied_key_changes, identify_users
 from rollbook.operators.claims import refused_updates
 from rollbook.operators.constraints import apply_defaults, is_accepted, key_values, refuse, validate
 from rollbook.operators.joins import lookup, union_all
+from rollbook.operators.sieve import sieve
 from rollbook.operators.text_keys import with_text_keys
 from rollbook.operators.timeline import number_rows
 from rollbook.sources.scratch import materialize, spool
@@ -54,9 +55,9 @@ def settle_population(
         emails = materialize(rules.judge(emails.drop("origin", "new_id"), "email"))
         judged, emails = _judge_unique_values(signups, emails, moves, users, assumed)
 
-        accepted, count = spool(judged.where(is_accepted()))
+        accepted, count = spool(judged.where(is_accepted()), compact=True)
         numbered = number_rows(accepted, ["seq"], "id_usuario", last_id, count=count)
-        newcomers, _ = spool(apply_defaults(numbered, USERS, now=F.col("changed_at")))
+        newcomers, _ = spool(apply_defaults(numbered, USERS, now=F.col("changed_at")), compact=True)
         named = newcomers.join(changes.select("id_usuario").distinct(), "id_usuario", "left_semi")
         named, named_count = spool(named.select(*assumed.columns))
         if named_count == assumed_count and (not named_count or named.subtract(assumed).isEmpty()):
@@ -73,6 +74,24 @@ def identify(
     return identify_users(requests, union_all([moves, arrivals]), users)
 
 
+def trace_ids(requests: DataFrame, users: DataFrame, people: Population) -> DataFrame:
+    """As `identify`, but only the requests on ids that may have changed hands are shuffled.
+
+    These include all deletions and id changes. Any other id is its own `origin`, even if no user
+    has it.
+    """
+    ids = [
+        requests.where(rules.is_kind("delete", "rekey")).select("id_usuario"),
+        people.moves.selectExpr("target AS id_usuario"),
+        people.newcomers.select("id_usuario"),
+    ]
+    ids, _ = spool(union_all(ids).dropna(), compact=True)
+    doubtful, others = sieve(requests, ids)
+    doubtful, _ = spool(doubtful, compact=True)
+    traced, _ = spool(identify(doubtful, users, people.newcomers, people.moves), compact=True)
+    return union_all([traced, others.withColumn("origin", F.col("id_usuario"))])
+
+
 def _judge_unique_values(
     signups: DataFrame, emails: DataFrame, moves: DataFrame, users: DataFrame, assumed: DataFrame
 ) -> list[DataFrame]:

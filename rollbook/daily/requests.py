@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rollbook.changes.rules import CREDENTIAL_KINDS, is_kind
 from rollbook.functions.times import micros
 from rollbook.operators.joins import in_range_of, lookup, union_all
+from rollbook.operators.timeline import number_without_copies
 from rollbook.operators.updates import first_per_key
 from rollbook.sources import tables
 from rollbook.sources.deliveries import delivered_files, read_files
@@ -71,6 +72,7 @@ class Inbox:
         """The requests that the ledger doesn't list, each once, with the `day` on which it applies.
 
         A request that has nothing to do, such as a write that was rolled back, has no `kind`.
+        `seq` rises in the order in which the requests apply.
         """
         delivered = {feed: self._read(feed) for feed in _FEEDS}
         sent = union_all(_as_requests(feed, rows) for feed, rows in delivered.items())
@@ -79,9 +81,14 @@ class Inbox:
         reached = F.expr(_day_reached(union_all([sent, left]), today))
         # A waiting request that is delivered again gives way to the newer copy.
         left = left.join(sent.select(*IDENTITY).distinct(), IDENTITY, "left_anti")
-        requests = self._with_transaction_ends(union_all([*new, left]))
+        requests = union_all([*new, left])
+        if self._store.current.holds(WAITING):
+            # After the first run these are joins, and numbering reads them several times.
+            requests, _ = spool(requests, compact=True)
+        requests = self._with_transaction_ends(requests)
         day = F.greatest(F.to_date("changed_at"), reached, F.lit(first_open_day))
-        return spool(requests.withColumn("day", F.when(F.isnotnull("changed_at"), day)))[0]
+        requests = requests.withColumn("day", F.when(F.isnotnull("changed_at"), day))
+        return spool(number_without_copies(requests, ORDER, "seq"), compact=True)[0]
 
     def mark_read(self, draft: Draft) -> None:
         """Record the files. The same commit must store their requests, as applied or waiting."""
@@ -98,10 +105,10 @@ class Inbox:
 
     def _new(self, feed: Table, rows: DataFrame) -> DataFrame:
         if not self._store.current.holds(LEDGER):
-            return rows.distinct()
+            return rows
         dealt_with = self._store.read(LEDGER).where(F.col("feed") == feed.name)
         dealt_with = in_range_of(dealt_with.selectExpr(f"feed_seq AS {feed.key}"), rows, feed.key)
-        return rows.distinct().join(dealt_with, feed.key, "left_anti")
+        return rows.join(dealt_with, feed.key, "left_anti")
 
     def _with_transaction_ends(self, requests: DataFrame) -> DataFrame:
         """Writes fall due when their transaction ends, and have no time until a header says so."""
@@ -116,7 +123,8 @@ class Inbox:
                 "kind": F.expr("IF(ended_at IS NULL OR outcome = 'COMMIT', kind, NULL)"),
             }
         )
-        return union_all([requests.where(~is_write), writes.drop("ended_at", "outcome")])
+        writes, _ = spool(writes.drop("ended_at", "outcome"), compact=True)
+        return union_all([requests.where(~is_write), writes])
 
 
 def _day_reached(requests: DataFrame, today: date) -> str:

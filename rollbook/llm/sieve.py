@@ -1,25 +1,5 @@
 """Keeps the texts that a join can't concern out of its shuffle."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from rollbook.operators.sieve import sieve
 
-# The filter is a table of 64-bit words, so this bounds its rows whatever the number of ids.
-_MAX_WORDS = 1 << 21
-_BITS_PER_ID = 3
-
-
-def sieve(rows: DataFrame, ids: DataFrame, words: int = _MAX_WORDS) -> tuple[DataFrame, DataFrame]:
-    """Split the rows into those that may have one of the ids, and those that certainly haven't.
-
-    `ids` is one column of integers, named like the rows' own. They are summarised in a Bloom filter
-    of bounded size, which is broadcast. From some twenty million ids on it holds back fewer and
-    fewer rows, and the caller's exact join does more of the work.
-    """
-    key = f"bigint({ids.columns[0]})"
-    word = f"pmod(xxhash64({key}), {words}) AS _word"
-    bits = (f"shiftleft(1L, int(xxhash64({key}, {number}) & 63))" for number in range(_BITS_PER_ID))
-    mark = f"{' | '.join(bits)} AS _mark"
-    summary = ids.selectExpr(word, mark).groupBy("_word").agg(F.bit_or("_mark").alias("_marks"))
-    probed = rows.selectExpr("*", word, mark).join(F.broadcast(summary), "_word", "left")
-    passes = F.expr("(_marks & _mark) <=> _mark")
-    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+__all__ = ["sieve"]

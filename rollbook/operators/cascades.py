@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
-
 
 def follow_keys(rows: DataFrame, key: str, destinations: DataFrame) -> DataFrame:
     """Move `key` from each `origin` to its `final_id`, and drop the row where that is null.
@@ -12,9 +10,11 @@ def follow_keys(rows: DataFrame, key: str, destinations: DataFrame) -> DataFrame
     Applied to a parent's key and to its children's foreign key, this is a cascade. Every origin
     must be an existing parent, so that children without a parent stay as they are. `is_changed`
     marks the rows that moved, and those that had that mark before.
+
+    A parent has few children, so this is a plain join: rows just joined on `key` stay in place.
     """
     fates = destinations.selectExpr(f"origin AS {key}", "struct(final_id) AS _fate")
-    remaining = lookup(rows, fates, key).where("_fate IS NULL OR _fate.final_id IS NOT NULL")
+    remaining = rows.join(fates, key, "left").where("_fate IS NULL OR _fate.final_id IS NOT NULL")
     changed = F.isnotnull("_fate")
     if "is_changed" in rows.columns:
         changed |= F.col("is_changed")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.operators import kernels
 from rollbook.operators.contention import settle
 from rollbook.operators.joins import lookup, union_all
+from rollbook.operators.sieve import sieve
 from rollbook.operators.timeline import Timeline, following, previous, sum_before
 from rollbook.sources.scratch import materialize, spool
 
@@ -34,7 +35,10 @@ def refused_updates(claims: DataFrame, holdings: DataFrame) -> DataFrame:
     nothing and only frees. A holder with several keys at once must make no further request. Both
     frames are read more than once.
     """
-    contested = materialize(_contested(union_all([claims, holdings])))
+    # Most held keys are claimed by nobody, and needn't be shuffled.
+    digest = "xxhash64(key) AS digest"
+    holdings, _ = sieve(holdings.selectExpr("*", digest), claims.selectExpr(digest))
+    contested = materialize(_contested(union_all([claims, holdings.drop("digest")])))
     releases = contested.selectExpr("ends AS position", "holder").distinct()
     return _refused(
         union_all([contested.select(*_CLAIM), releases]).where("position IS NOT NULL"),

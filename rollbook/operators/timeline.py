@@ -187,3 +187,15 @@ def number_rows(
     scanned = Timeline(rows, [], order, count).scan(rows, cheap=True, _earlier=sum_before(counted))
     numbered = scanned.withColumn(name, F.when(counted, F.col("_earlier") + after + 1))
     return numbered.drop("_earlier", "_chunk")
+
+
+def number_without_copies(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Drop copies and give the other rows rising numbers, with gaps, in a single shuffle.
+
+    Only copies should tie in `order`. The rows are read several times, as in `number_rows`.
+    """
+    scanned = Timeline(rows, [], order).scan(rows, cheap=True, _earlier=sum_before(F.lit(True)))
+    row = F.struct(*rows.columns)
+    is_copy = row.eqNullSafe(F.lag(row).over(Window.partitionBy("_chunk").orderBy(*order)))
+    firsts = scanned.withColumn("_is_copy", is_copy).where("NOT _is_copy")
+    return firsts.select(*rows.columns, (F.col("_earlier") + 1).alias(name))

@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rollbook.daily.requests import LEDGER, WAITING
 from rollbook.daily.run import apply_all_feeds
@@ -226,6 +228,26 @@ def test_new_users_live_their_whole_lives_within_one_commit(spark, delivered, st
     assert outcomes(store, "credential_batch") == {6: "applied", 7: "applied", 8: "refused"}
 
 
+def test_a_plain_request_is_written_three_times_on_its_way_to_the_ledger(
+    spark, delivered, monkeypatch
+):
+    def write_and_count(writer, path):
+        write(writer, path)
+        written.append(ds.dataset(path.removeprefix("file:")).count_rows())
+
+    logins = [change(n, "login", n % 10) for n in range(2000)]
+    data = delivered(
+        usuario=map(user, range(10)),
+        credencial_acceso=map(credential, range(10)),
+        account_changes=logins + logins[::7],
+    )
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    (summary,) = rows_of(apply_all_feeds(spark, data))
+    assert summary["requests"] == summary["applied"] == len(logins)
+    assert sum(written) < 4.1 * len(logins)
+
+
 class TestTwoRuns:
     """A first run through 18 October, more files, and a second run through the end of the year."""
 
